@@ -1,0 +1,3 @@
+-- uses: delays_with_daily_weather, region_stops
+SELECT DISTINCT d.*, stop_lat, stop_lon
+FROM delays_with_daily_weather d JOIN region_stops ON stop_id = bpuic::VARCHAR

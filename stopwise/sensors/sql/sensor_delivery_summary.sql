@@ -1,0 +1,13 @@
+-- uses: climate_values
+WITH readings AS (
+    SELECT *, false AS unlisted FROM climate_values
+    UNION ALL
+    SELECT sensor_unit_id, 'co2', measured_at, co2,
+           location_name NOT IN (SELECT location_name FROM sensor_sites)
+    FROM co2_readings WHERE NOT isnan(co2)
+)
+SELECT sensor_unit_id, measure, count(*) AS n_values, avg(reading) AS mean_value,
+       min(measured_at) AS first_at, max(measured_at) AS last_at,
+       count(*) FILTER (unlisted) AS n_unlisted
+FROM readings
+GROUP BY 1, 2

@@ -1,0 +1,9 @@
+-- uses: local_observations
+SELECT site, year(local_time)::INT AS "year",
+       count(*) AS observations, count(DISTINCT valid_time_gmt) AS instants,
+       count(DISTINCT local_time::DATE)::INT AS "days",
+       count(DISTINCT month(local_time))::INT AS "months",
+       count(precip_hrly) AS with_precip,
+       min(local_time) AS first_time, max(local_time) AS last_time
+FROM local_observations
+GROUP BY 1, 2
