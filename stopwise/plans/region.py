@@ -1,7 +1,7 @@
 """Everything that is prepared for a choice of regions: stops, weather, delay history and rides."""
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from stopwise.delays import history, risk
 from stopwise.functions.times import Period
 from stopwise.network import rides, stops, timetable, walking
 from stopwise.operators.counting import row_counts
+from stopwise.plans.once import computed_once
 from stopwise.session import side_by_side
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
@@ -54,17 +55,17 @@ class Region:
         self.store = StageStore(spark, output_dir, settings, resume)
 
     def prepare(self, *stages: str) -> None:
-        """Build the named properties side by side; they must not share an unbuilt stage."""
+        """Build the named properties side by side."""
         side_by_side(self.spark, [partial(getattr, self, stage) for stage in stages])
 
-    @cached_property
+    @computed_once
     def stops(self) -> DataFrame:
         """The regions' stops, once per region that holds them."""
         return self.store.stage(
             "region_stops", lambda: stops.region_stops(self.tables["stops"], self.shapes)
         )
 
-    @cached_property
+    @computed_once
     def weather_stations(self) -> DataFrame:
         """All weather stations, once per shape of any level that holds them."""
         listed, shapes = self.tables["weather_stations"], self.tables["geo_shapes"]
@@ -72,7 +73,7 @@ class Region:
             "weather_stations_by_region", lambda: stations.stations_in_shapes(listed, shapes)
         )
 
-    @cached_property
+    @computed_once
     def daily_weather(self) -> DataFrame:
         """Precipitation per site and weekday date."""
         downloads = self.tables["weather_history"]
@@ -80,7 +81,7 @@ class Region:
             "daily_precipitation", lambda: aggregates.daily_precipitation(downloads, self.year)
         )
 
-    @cached_property
+    @computed_once
     def hourly_weather(self) -> DataFrame:
         """Precipitation, temperature and wind per site and business hour."""
         downloads = self.tables["weather_history"]
@@ -88,17 +89,17 @@ class Region:
             "hourly_weather", lambda: aggregates.hourly_weather(downloads, self.year)
         )
 
-    @cached_property
+    @computed_once
     def daily_delays(self) -> DataFrame:
         """The modelling table: delays with the day's rain."""
         return self.store.stage("delays_with_daily_weather", self.join_daily_delays)
 
-    @cached_property
+    @computed_once
     def hourly_delays(self) -> DataFrame:
         """Delays with the weather of their hour."""
         return self.store.stage("delays_with_hourly_weather", self._join_hourly_delays)
 
-    @cached_property
+    @computed_once
     def schedule(self) -> DataFrame:
         """The daytime calls, one row per weekday on which they run."""
 
@@ -107,22 +108,29 @@ class Region:
 
         return self.store.stage("weekday_schedule", per_weekday)
 
-    @cached_property
+    @computed_once
     def rides(self) -> DataFrame:
         """The timetable's rides between successive stops."""
         return self.store.stage("timetable_edges", lambda: rides.timetable_edges(self.schedule))
 
-    @cached_property
+    @computed_once
     def walks(self) -> DataFrame:
         """The walking links between the regions' stops."""
         return self.store.stage("walking_edges", lambda: walking.walking_edges(self.stops))
 
-    @cached_property
+    @computed_once
     def observed_risk(self) -> DataFrame:
         """Mean and spread of the recorded arrival delay per station, weekday and hour."""
         events = self.tables["stop_events"]
         return self.store.stage("stop_risk_observed", lambda: risk.observed_risk(events, self.year))
 
+    @computed_once
+    def risk_by_rain(self) -> DataFrame:
+        """The same figures from the modelling table, for days with and without rain."""
+        return self.store.stage(
+            "stop_risk_by_rain", lambda: risk.risk_by_rain(self.join_daily_delays())
+        )
+
     def join_daily_delays(self) -> DataFrame:
         """The plan behind `daily_delays`."""
         self.prepare("stops", "weather_stations", "daily_weather")
@@ -152,8 +160,7 @@ class Region:
 
 def preprocess(region: Region) -> DataFrame:
     """Write the seven stages that planning starts from, and count the rows of each."""
-    region.prepare("stops", "weather_stations", "daily_weather", "hourly_weather")
-    region.prepare("hourly_delays", "rides")
+    region.prepare("daily_weather", "hourly_delays", "rides")
     written = {
         "weather_stations_by_region": region.weather_stations,
         "daily_precipitation": region.daily_weather,

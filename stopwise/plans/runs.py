@@ -1,7 +1,6 @@
 """From the real-time archive to run trajectories and the training rows built on them."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +9,7 @@ from stopwise.delays import features, punctuality, trajectories
 from stopwise.delays.trajectories import FREQUENT_FROM_DAYS
 from stopwise.functions.times import Period
 from stopwise.network import stops
+from stopwise.plans.once import computed_once
 from stopwise.plans.region import Region
 from stopwise.session import side_by_side
 
@@ -31,7 +31,7 @@ class Runs:
         self._week = week
         self.store = region.store.with_settings(min_days=min_days, operators=operators, week=week)
 
-    @cached_property
+    @computed_once
     def frequent_trips(self) -> DataFrame:
         """The trips that served the region on most days of the year."""
         region = self._region
@@ -44,7 +44,7 @@ class Runs:
 
         return self.store.stage("frequent_trips", find)
 
-    @cached_property
+    @computed_once
     def circuit_events(self) -> DataFrame:
         """The year's events on the vehicle duties of those trips."""
         year = self._region.year
@@ -53,7 +53,7 @@ class Runs:
             lambda: trajectories.circuit_events(self._events, self.frequent_trips, year),
         )
 
-    @cached_property
+    @computed_once
     def trajectories(self) -> DataFrame:
         """Those events in the order of their runs, timed from each run's start."""
         return self.store.stage(

@@ -1,7 +1,5 @@
 """The regions' network in one timetable week, and the catalog tables that describe it."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from stopwise.defaults import TIMETABLE_WEEK
 from stopwise.functions.times import Period
 from stopwise.network import stops, timetable, walking
 from stopwise.operators.counting import row_counts
+from stopwise.plans.once import computed_once
 from stopwise.plans.region import RegionIds
 from stopwise.session import side_by_side
 from stopwise.sources import scratch
@@ -38,23 +37,23 @@ class Week:
         self._warehouse = warehouse
         self.shapes = stops.chosen_shapes(self._tables["geo_shapes"], region_ids)
 
-    @cached_property
+    @computed_once
     def stops(self) -> DataFrame:
         """The plain stops inside the regions."""
         found = stops.week_stops(self._tables["stops"], self.shapes, self._week)
         return self._keep("week_region_stops", found)
 
-    @cached_property
+    @computed_once
     def pairs(self) -> DataFrame:
         """The pairs of those stops within walking distance."""
         return self._keep("walking_pairs", walking.walking_pairs(self.stops))
 
-    @cached_property
+    @computed_once
     def calls(self) -> DataFrame:
         """The planned calls at those stops, with their weekday flags."""
         return self._keep("week_stop_times", self.find_calls())
 
-    @cached_property
+    @computed_once
     def realtime_ids(self) -> DataFrame:
         """The stations, anywhere, that reported in the month in which the week starts."""
         return self._keep("realtime_stop_ids", self.find_realtime_ids())

@@ -1,0 +1,173 @@
+"""How far one gets from an origin: on the map of travel times, and by the clock."""
+
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stopwise.functions.times import HOUR, MINUTE, WEEKDAY_NAMES
+from stopwise.network.stops import STOP_COLUMNS
+from stopwise.network.timetable import CALL_COLUMNS, without_copied_trips
+from stopwise.network.walking import leisurely_seconds
+from stopwise.operators.search import SEARCH, Links, Lookup, Step, settle, walking
+from stopwise.routing.graph import runs_on_day
+from stopwise.routing.requests import Searches
+
+ISOCHRONE_LIMIT_SEC = 2 * HOUR
+ISOCHRONE_WALK_M = 100.0
+ALIGHTING_SEC = 30
+
+
+def _with_weekday_bits(week_calls: DataFrame) -> DataFrame:
+    bits = (F.col(day).cast("int") * 2**index for index, day in enumerate(WEEKDAY_NAMES))
+    return week_calls.select(*CALL_COLUMNS, reduce(add, bits).alias("weekdays"))
+
+
+def _walks(pairs: DataFrame, seconds: Column) -> DataFrame:
+    return pairs.select("stop_id_a", "stop_id_b", seconds).toDF("from_stop", "to_stop", "seconds")
+
+
+def isochrones(
+    requests: DataFrame,
+    stops: DataFrame,
+    week_calls: DataFrame,
+    pairs: DataFrame,
+    limit_sec: int = ISOCHRONE_LIMIT_SEC,
+) -> DataFrame:
+    """The least `travel_min` from each request's origin to every stop within the limit.
+
+    Rides of the request's time window and short walks chain freely; waiting isn't counted.
+    """
+    searches = Searches(requests, ["origin_stop_id", "dow", "depart_sec", "arrive_sec"])
+    short = pairs.where(F.col("distance_m") <= ISOCHRONE_WALK_M)
+    links = _window_links(week_calls).unionByName(
+        _walks(short, leisurely_seconds(F.col("distance_m"))), allowMissingColumns=True
+    )
+
+    def is_inside(departure_sec: Column, arrival_sec: Column) -> Column:
+        return (departure_sec > F.col("depart_sec")) & (arrival_sec < F.col("arrive_sec"))
+
+    ride_exists = runs_on_day() & is_inside(F.col("first_departure"), F.col("last_arrival"))
+    interrupted = F.exists("skipped", lambda call: is_inside(call.departure_sec, call.arrival_sec))
+    spent = F.col("spent_sec") + F.col("seconds")
+    step = Step(
+        [Lookup(Links(links), {"from_stop": F.col("stop_id")}, F.col("weekdays").isNull() | ride_exists)],
+        valid=(spent <= limit_sec) & ~interrupted.eqNullSafe(True),
+        becomes={"stop_id": F.col("to_stop"), "spent_sec": spent},
+    )
+    seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
+    with walking(step) as walker:
+        reached = settle(seeds.withColumn("spent_sec", F.lit(0.0)), walker, {"spent_sec": F.min})
+    return searches.answer(
+        reached.join(stops, "stop_id").select(
+            SEARCH, *STOP_COLUMNS, (F.col("spent_sec") / MINUTE).alias("travel_min")
+        )
+    )
+
+
+def _window_links(week_calls: DataFrame) -> DataFrame:
+    """The links between successive calls of a trip, for all time windows at once.
+
+    A link exists in a window that holds both its calls. Where a trip's times run backwards, a
+    window can leave out calls in the middle and so join the calls around them; such a link lists
+    the `skipped` calls, which must all lie outside the window.
+    """
+    along_trip = Window.partitionBy("trip_id", "weekdays")
+    order = ("stop_sequence", "arrival_sec", "departure_sec", "stop_id")
+    forwards, backwards = along_trip.orderBy(*order), along_trip.orderBy(*map(F.desc, order))
+    before, so_far = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, 0)
+    departs, arrives = F.col("departure_sec"), F.col("arrival_sec")
+    can_be_skipped = (F.max(departs).over(forwards.rowsBetween(*before)) > departs) | (
+        F.min(arrives).over(backwards.rowsBetween(*before)) < arrives
+    )
+    since_last_fixed = Window.partitionBy("trip_id", "weekdays", "fixed_calls").orderBy(*order)
+    call = F.struct("stop_id", departs, arrives)
+
+    start = F.col("start")
+    first_departure = F.least(start.departure_sec, departs)
+    last_arrival = F.greatest(start.arrival_sec, arrives)
+    skipped = F.slice("earlier", F.col("index") + 2, F.size("earlier"))
+    return (
+        _trip_variants(week_calls)
+        .withColumn("is_fixed", ~can_be_skipped.eqNullSafe(True))
+        .withColumn("fixed_calls", F.count_if("is_fixed").over(forwards.rowsBetween(*so_far)))
+        .withColumn("stretch", F.collect_list(call).over(since_last_fixed.rowsBetween(*so_far)))
+        .withColumn("earlier", F.lag("stretch").over(forwards))
+        .select("*", F.posexplode("earlier").alias("index", "start"))
+        .where(
+            F.forall(
+                skipped,
+                lambda one: (one.departure_sec < first_departure) | (one.arrival_sec > last_arrival),
+            )
+        )
+        .select(
+            start.stop_id.alias("from_stop"),
+            F.col("stop_id").alias("to_stop"),
+            (F.greatest(arrives - start.departure_sec, F.lit(0.0)) + ALIGHTING_SEC).alias("seconds"),
+            "weekdays",
+            first_departure.alias("first_departure"),
+            last_arrival.alias("last_arrival"),
+            F.when(F.size(skipped) > 0, skipped).alias("skipped"),
+        )
+    )
+
+
+def _trip_variants(week_calls: DataFrame) -> DataFrame:
+    """Timed calls, such that those of one `trip_id` and `weekdays` are all its calls on those days.
+
+    Removing copies can leave a trip with different calls on different days. Only such trips are
+    split into single days.
+    """
+    weekdays, trip = F.col("weekdays"), Window.partitionBy("trip_id")
+    single_days = F.array(*(weekdays.bitwiseAND(2**index) for index in range(len(WEEKDAY_NAMES))))
+    return (
+        without_copied_trips(_with_weekday_bits(week_calls).dropna())
+        .repartition("trip_id")
+        .groupBy(*CALL_COLUMNS)
+        .agg(F.bit_or(weekdays).alias("weekdays"))
+        .withColumn("is_uniform", F.min(weekdays).over(trip) == F.max(weekdays).over(trip))
+        .withColumn(
+            "weekdays", F.explode(F.when(F.col("is_uniform"), F.array(weekdays)).otherwise(single_days))
+        )
+        .where(weekdays != 0)
+    )
+
+
+def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The earliest time at which each request's traveller can be at each stop, waits included.
+
+    One step is a walk, or a whole ride: board a trip that hasn't left yet, and get off at any of
+    its later calls.
+    """
+    searches = Searches(requests, ["origin_stop_id", "dow", "depart_sec", "arrive_sec"])
+    calls = _with_weekday_bits(week_calls)
+    boardings = calls.drop("arrival_sec").dropna().withColumnRenamed("stop_id", "from_stop")
+    walks = _walks(pairs, F.ceil(leisurely_seconds(F.col("distance_m"))).cast("int"))
+    exits = calls.select("trip_id", "stop_sequence", "stop_id", "arrival_sec").dropna()
+    exits = exits.toDF("exit_trip", "exit_sequence", "exit_stop", "exit_sec")
+
+    now, departs, is_walk = F.col("arrival_sec"), F.col("departure_sec"), F.col("trip_id").isNull()
+    board = Lookup(
+        Links(boardings.unionByName(walks, allowMissingColumns=True)),
+        {"from_stop": F.col("stop_id")},
+        is_walk | (departs.between(now, F.col("arrive_sec")) & runs_on_day()),
+    )
+    get_off = Lookup(
+        Links(exits),
+        {"exit_trip": F.coalesce("trip_id", "stop_id")},
+        (F.col("exit_sequence") > F.col("stop_sequence")) & (F.col("exit_sec") >= departs),
+    )
+    arrival = F.coalesce("exit_sec", now + F.col("seconds"))
+    step = Step(
+        [board, get_off],
+        valid=arrival <= F.col("arrive_sec"),
+        becomes={"stop_id": F.coalesce("exit_stop", "to_stop"), "arrival_sec": arrival},
+    )
+    seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
+    with walking(step) as walker:
+        reached = settle(
+            seeds.withColumn("arrival_sec", F.col("depart_sec")), walker, {"arrival_sec": F.min}
+        )
+    travel = (now - F.col("depart_sec")).alias("travel_sec")
+    return searches.answer(reached.select(SEARCH, "stop_id", now, travel))

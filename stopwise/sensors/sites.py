@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.defaults import SEED
 from stopwise.operators.clustering import Positions, elbow
 from stopwise.operators.ordered import exact_median
+from stopwise.sources.literal import small_table
 
 MOST_ALTITUDE_GROUPS = 19
 
@@ -49,5 +50,5 @@ def altitude_groups(
         F.col("group").alias("cluster_id"),
         F.col("center")[0].alias("center"),
     )
-    curve = sites.sparkSession.createDataFrame(distortions.items(), "k int, distortion double")
+    curve = small_table(sites.sparkSession, distortions.items(), "k int, distortion double")
     return grouped, curve

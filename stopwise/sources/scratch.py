@@ -9,6 +9,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from stopwise.sources.files import Location
 
@@ -27,6 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML's iterative fits cut their lineage in the shared folder too."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, empty folder inside the shared one that lasts as long as the application."""
     folder = Location(spark, f"{shared_folder(spark)}/stopwise-{label}-{uuid4().hex}")
@@ -34,12 +42,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return str(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, read_as: StructType | None = None) -> DataFrame:
     """Compute `rows` once and return them as a table without lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
 def materialize_measured(

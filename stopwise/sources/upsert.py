@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stopwise.sources import scratch
+from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 
 PARTITION = "part"
@@ -34,7 +35,7 @@ class UpsertTable:
         if (self._store.root / self._name).exists():
             rows = spark.read.schema(self._schema).parquet(self._store.path(self._name))
         else:
-            rows = spark.createDataFrame([], self._schema).limit(0)
+            rows = small_table(spark, [], self._schema)
         if partitions is not None:
             rows = rows.where(F.col(PARTITION).isin(list(partitions)))
         return rows.drop(PARTITION)
