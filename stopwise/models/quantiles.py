@@ -4,7 +4,7 @@ Spark ML has no quantile loss. Quantiles are therefore taken directly within gro
 arrivals, and an arrival uses the most specific of its groups that is large enough to be trusted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.models.training import ARRIVAL, held_out
@@ -21,35 +21,60 @@ GROUPINGS = (
 )
 SMALLEST_GROUP = 60
 
+_FEATURES = GROUPINGS[0]
+
 
 def predict_quantiles(delays: DataFrame) -> DataFrame:
     """`q10`, `q50` and `q90` for each daytime arrival, learnt on four fifths of them."""
-    features = GROUPINGS[0]
     rows = (
         with_hour_and_wet(delays)
         .where(F.col("hour").between(*DAYTIME_HOURS))
-        .select(*SCORED_ARRIVAL, *features, held_out().alias("held_out"))
+        .select(*SCORED_ARRIVAL, *_FEATURES, held_out().alias("held_out"))
     )
-    training_delay = F.when(~F.col("held_out"), F.col("arr_delay_sec").cast("double"))
-    quantiles = F.percentile_approx(training_delay, list(LEVELS.values()), accuracy=1000)
-    rows, measured = scratch.materialize_measured(rows, "model-rows", overall=quantiles)
-
-    training = rows.where(~F.col("held_out"))
-    # A group's evidence is its arrivals, not their rows for each weather site.
-    arrivals = F.approx_count_distinct(F.xxhash64(*ARRIVAL), rsd=0.15)
-    found = []
-    for level, grouping in enumerate(GROUPINGS):
-        groups = training.groupBy(*grouping).agg(
-            F.when(arrivals >= SMALLEST_GROUP, quantiles).alias(f"level_{level}")
+    rows, measured = scratch.materialize_measured(rows, "model-rows", overall=_training_quantiles())
+    groups = scratch.materialize(_group_quantiles(rows.where(~F.col("held_out"))), "quantiles")
+    for index, grouping in enumerate(GROUPINGS):
+        found = groups.where(F.col("grouping") == index)
+        rows = rows.join(
+            found.select(*grouping, F.col("quantiles").alias(f"found_{index}")), list(grouping), "left"
         )
-        rows = rows.join(groups.dropna(), list(grouping), "left")
-        found.append(f"level_{level}")
-    best = F.coalesce(*found, F.lit(list(measured["overall"] or [0.0] * len(LEVELS))))
+    overall = F.lit(list(measured["overall"] or [0.0] * len(LEVELS)))
+    best = F.coalesce(*(f"found_{index}" for index in range(len(GROUPINGS))), overall)
     return rows.select(
         *SCORED_ARRIVAL, "held_out", *(best[index].alias(name) for index, name in enumerate(LEVELS))
     )
 
 
+def _training_quantiles() -> Column:
+    delay = F.when(~F.col("held_out"), F.col("arr_delay_sec").cast("double"))
+    return F.percentile_approx(delay, list(LEVELS.values()), accuracy=1000)
+
+
+def _group_quantiles(training: DataFrame) -> DataFrame:
+    """The `quantiles` of every trusted group, with the index of its `grouping`.
+
+    A broad group is fitted only on the arrivals that no narrower group takes. It will predict just
+    those, and the small stops among them are later than the big stations that would dominate it.
+    """
+    cells = training.groupBy(*_FEATURES).agg(F.count_distinct(*ARRIVAL).alias("arrivals"))
+    cells = scratch.materialize(cells, "cells").withColumn("grouping", F.lit(None).cast("int"))
+    for index, grouping in enumerate(GROUPINGS):
+        untaken = cells.where(F.col("grouping").isNull())
+        sizes = untaken.groupBy(*grouping).agg(F.sum("arrivals").alias("size"))
+        taken_by = F.coalesce("grouping", F.when(F.col("size") >= SMALLEST_GROUP, index))
+        cells = cells.join(sizes, list(grouping), "left").withColumn("grouping", taken_by).drop("size")
+
+    def group_key(feature: str) -> Column:
+        used_by = [index for index, grouping in enumerate(GROUPINGS) if feature in grouping]
+        return F.when(F.col("grouping").isin(used_by), F.col(feature)).alias(feature)
+
+    return (
+        training.join(cells.dropna(subset=["grouping"]), list(_FEATURES))
+        .groupBy("grouping", *map(group_key, _FEATURES))
+        .agg(_training_quantiles().alias("quantiles"))
+    )
+
+
 def coverage(predictions: DataFrame) -> DataFrame:
     """Per quantile, its `level` and the share of delays that are at or below its prediction."""
     shares = (

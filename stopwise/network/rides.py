@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.network.timetable import without_copied_trips
+from stopwise.functions.times import BUSINESS_DAY_NAMES
+from stopwise.network import weekdays
 
 # Timetables are written to the minute, so a short hop between two stops often reads as zero.
 SAME_MINUTE_RIDE_SEC = 40
@@ -12,30 +13,33 @@ RIDE_KEY = ("route_id", "dow", "from_stop", "to_stop", "arrival_sec", "travel_se
 
 
 def timetable_edges(schedule: DataFrame) -> DataFrame:
-    """One row per distinct ride of a weekday schedule, with the trip and instance that make it.
+    """One row per distinct ride and weekday of `timetable.daytime_calls`, with its trip and instance.
 
-    A trip id that was reused or retimed has several rows per stop sequence. They are numbered by
-    time as `instance`, and only rows of the same instance are linked. Links that stay at a stop or
-    go back in time are dropped.
+    Of calls that differ only in their trip id, the smallest id counts. A trip id that was reused or
+    retimed has several calls per stop sequence; they are numbered by time as `instance`, and only
+    calls of the same instance are linked. Links that stay at a stop or go back in time are dropped.
     """
-    same_call = Window.partitionBy("trip_id", "dow", "stop_sequence").orderBy(
-        "arrival_sec", F.asc_nulls_first("departure_sec"), "stop_id", "route_id"
-    )
-    along_trip = Window.partitionBy("trip_id", "dow", "instance").orderBy("stop_sequence")
+    days = len(BUSINESS_DAY_NAMES)
+    call = ["arrival_sec", "departure_sec", "stop_id", "route_id"]
+    flagged = schedule.withColumn("weekdays", weekdays.from_flags(BUSINESS_DAY_NAMES))
+    originals = weekdays.least_per_day(flagged, [*call, "stop_sequence"], "trip_id", days)
+
+    same_call = Window.partitionBy("trip_id", "weekdays", "stop_sequence").orderBy(*call)
+    along_trip = Window.partitionBy("trip_id", "weekdays", "instance").orderBy("stop_sequence")
     elapsed = F.col("elapsed_sec")
     links = (
-        without_copied_trips(schedule.drop("stop_name"))
-        # One shuffle by trip and weekday serves both windows.
-        .repartition("trip_id", "dow")
+        weekdays.split_uneven_trips(originals)
         .withColumn("instance", F.row_number().over(same_call))
-        .withColumn("from_stop", F.lag("stop_id").over(along_trip))
-        .withColumn("elapsed_sec", F.col("arrival_sec") - F.lag("arrival_sec").over(along_trip))
-        .withColumnRenamed("stop_id", "to_stop")
+        .select(
+            *("route_id", "arrival_sec", "weekdays"),
+            F.struct("trip_id", "instance").alias("vehicle"),
+            F.lag("stop_id").over(along_trip).alias("from_stop"),
+            F.col("stop_id").alias("to_stop"),
+            (F.col("arrival_sec") - F.lag("arrival_sec").over(along_trip)).alias("elapsed_sec"),
+        )
         .where((F.col("from_stop") != F.col("to_stop")) & (elapsed >= 0))
         .withColumn("travel_sec", F.when(elapsed == 0, SAME_MINUTE_RIDE_SEC).otherwise(elapsed))
     )
-    return (
-        links.groupBy(*RIDE_KEY)
-        .agg(F.min(F.struct("trip_id", "instance")).alias("vehicle"))
-        .select(*RIDE_KEY, "vehicle.*")
-    )
+    ride = ["arrival_sec", "travel_sec", "from_stop", "to_stop", "route_id"]
+    distinct = weekdays.least_per_day(links, ride, "vehicle", days)
+    return weekdays.per_day(distinct).select(*RIDE_KEY, "vehicle.*")

@@ -1,9 +1,9 @@
-"""Many graph searches at once, as repeated joins between their labels and tables of links.
+"""Many graph searches at once, as repeated joins between their rows and tables of links.
 
 A search's rows share a value of the column `search`. In a step, each row that is due is copied,
-the copy is joined to the links that leave its place, and the result is reduced together with the
-rows that stayed. Because that is one chain and not a union of two branches, many steps fit into a
-single job, a sweep. After each sweep the rows are written to the shared folder, which cuts their
+the copies are joined to the links that leave its place, and the result is reduced together with
+the rows that stayed. Because that is one chain and not a union of two branches, many steps fit into
+a single job, a sweep. After each sweep the rows are written to the shared folder, which cuts their
 lineage, and the searches that have finished are left behind.
 """
 
@@ -18,8 +18,9 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import BooleanType, NumericType
 
+from stopwise.session import in_session, with_settings
 from stopwise.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -28,31 +29,44 @@ SEARCH = "search"
 MOVED = "moved"
 DUE = "due"
 
+# Links may carry a `slot` from 1, such as their hour, so that a row meets only those it can use.
+SLOT = "slot"
+ANY_TIME = 0
+
 STEPS_PER_SWEEP = 10
-ROWS_PER_TASK = 200_000
+_FEWEST_ROWS_PER_TASK = 2_000
+_MOST_ROWS_PER_TASK = 200_000
 
 # Links of at most this measured size go to every executor, which frees a sweep of all shuffles.
 BROADCAST_SETTING = "spark.stopwise.search.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
+# The steps of a sweep are all alike: let them share their generated code, and spare the optimizer
+# from deriving filters through the whole chain.
+_SWEEP_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
+}
+
 
 class Links:
     """A table that a search joins in every step: stored once, and measured as it is written."""
 
     def __init__(self, rows: DataFrame):
-        self._rows, measured = scratch.materialize_measured(
-            rows.withColumn("_open", F.lit(0)), "links", size=F.sum(_row_bytes(rows))
-        )
+        slot = F.coalesce(SLOT, F.lit(ANY_TIME)) if SLOT in rows.columns else F.lit(ANY_TIME)
+        rows = rows.withColumn(SLOT, slot.cast("int"))
+        self._rows, measured = scratch.materialize_measured(rows, "links", size=F.sum(_row_bytes(rows)))
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        self._is_small = (measured["size"] or 0) <= limit
+        self.is_small = (measured["size"] or 0) <= limit
 
     @contextmanager
     def keyed_by(self, keys: Sequence[str]) -> Iterator[DataFrame]:
         """The table, ready for joins on `keys`: broadcast if small, else partitioned and sorted."""
-        if self._is_small:
+        if self.is_small:
             yield F.broadcast(self._rows)
             return
-        keys = [*keys, "_open"]
+        keys = [*keys, SLOT]
         tasks = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         laid_out = self._rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
         try:
@@ -62,11 +76,9 @@ class Links:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(8 * (len(rows.columns) + 2)).cast("long")
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for column in rows.schema:
-        if isinstance(column.dataType, StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif isinstance(column.dataType, ArrayType):
+        if not isinstance(column.dataType, (NumericType, BooleanType)):
             size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
     return size
 
@@ -84,14 +96,16 @@ class Lookup:
 class Step:
     """How a row moves on.
 
-    It is left-joined to each of `lookups`, and gets the `derived` columns one after the other. It
-    survives if it is `valid`, and its own columns then change as `becomes` says.
+    It is left-joined to each of `lookups`, to the first one in `ANY_TIME` and in all its `slots`.
+    It gets the `derived` columns one after the other, and survives if it is `valid`. Its own
+    columns then change as `becomes` says.
     """
 
     lookups: Sequence[Lookup]
     valid: Column
     becomes: Mapping[str, Column]
     derived: Mapping[str, Column] = field(default_factory=dict)
+    slots: Column | None = None
 
 
 class Walker:
@@ -99,41 +113,55 @@ class Walker:
 
     def __init__(self, step: Step, tables: Sequence[DataFrame]):
         self._step = step
-        moved = F.col(MOVED)
-        # Rows that stay get a key that no link has. Unlike null, it spreads them over the tasks.
-        ticket = F.when(moved, 0).otherwise(F.hash(SEARCH).bitwiseOR(1))
+        self._outputs = {}
+        self.needs_shuffles = not all(lookup.links.is_small for lookup in step.lookups)
+
+        # A copy that moves holds a slot. One that stays holds a negative number, which no link has
+        # and which, unlike null, spreads such copies over the tasks of a join.
+        ticket = F.col("_ticket")
+        self._moved = ticket >= ANY_TIME
+        self._stay = F.array(F.hash(SEARCH).bitwiseOR(-(2**31)).cast("int"))
+        self._go = F.lit([ANY_TIME]) if step.slots is None else F.array_append(step.slots, ANY_TIME)
+        self._branching = F.explode(
+            F.when(F.col(DUE), F.concat(self._stay, self._go)).otherwise(self._stay)
+        )
+        self._advancing = F.explode(F.when(F.col(DUE), self._go).otherwise(self._stay))
+        self._survives = ~self._moved | step.valid
+
         self._joins = []
         for lookup, table in zip(step.lookups, tables, strict=True):
-            terms = [value == F.col(key) for key, value in {**lookup.on, "_open": ticket}.items()]
+            slot = F.least(ticket, F.lit(ANY_TIME)) if self._joins else ticket
+            terms = [value == F.col(key) for key, value in {**lookup.on, SLOT: slot}.items()]
             extra = [] if lookup.where is None else [lookup.where]
             self._joins.append((table, reduce(and_, terms + extra)))
-        self._survives = ~moved | step.valid
-        self._changed = {
-            name: F.when(moved, value).otherwise(F.col(name)) for name, value in step.becomes.items()
-        }
-        self._copies = F.when(F.col(DUE), F.lit([False, True])).otherwise(F.lit([False]))
 
     def options(self, rows: DataFrame) -> DataFrame:
         """Every valid move of every row, with the columns of the links that it takes."""
-        return self._joined(rows.withColumn(MOVED, F.lit(True)))
+        return self._joined(rows, F.explode(self._go))
 
     def branch(self, rows: DataFrame) -> DataFrame:
         """All rows, and next to them, marked as `moved`, what those that are `due` can become."""
-        return self._moved(rows.withColumn(MOVED, F.explode(self._copies)).drop(DUE))
+        return self._joined(rows, self._branching).select(self._output(rows))
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Like `branch`, but the rows that are `due` don't stay."""
-        return self._moved(rows.withColumnRenamed(DUE, MOVED))
-
-    def _moved(self, rows: DataFrame) -> DataFrame:
-        changed = self._changed
-        return self._joined(rows).select(
-            *(changed[name].alias(name) if name in changed else name for name in rows.columns)
-        )
-
-    def _joined(self, rows: DataFrame) -> DataFrame:
-        for table, condition in self._joins:
-            rows = rows.join(table, condition, "left").drop("_open")
+        return self._joined(rows, self._advancing).select(self._output(rows))
+
+    def _output(self, rows: DataFrame) -> list[Column]:
+        names, becomes = tuple(name for name in rows.columns if name != DUE), self._step.becomes
+        if names not in self._outputs:
+            self._outputs[names] = [
+                F.when(self._moved, becomes[name]).otherwise(F.col(name)).alias(name)
+                if name in becomes
+                else F.col(name)
+                for name in names
+            ] + [self._moved.alias(MOVED)]
+        return self._outputs[names]
+
+    def _joined(self, rows: DataFrame, tickets: Column) -> DataFrame:
+        rows = rows.withColumn("_ticket", tickets)
+        for number, (table, condition) in enumerate(self._joins):
+            rows = (rows.drop(SLOT) if number else rows).join(table, condition, "left")
         for name, value in self._step.derived.items():
             rows = rows.withColumn(name, value)
         return rows.where(self._survives)
@@ -147,26 +175,37 @@ def walking(step: Step) -> Iterator[Walker]:
         yield Walker(step, tables)
 
 
-def sweep_until_done(rows: DataFrame, hop: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply `hop` until no row is `due`. It also gets the number of the sweep, from 0."""
-    spark = rows.sparkSession
-    finished, unfinished_rows = [], 0
+def sweep_until_done(
+    seeds: DataFrame, walker: Walker, hop: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Apply `hop`, which also gets the number of the sweep, until it leaves no row `due`."""
+    parallelism = seeds.sparkSession.sparkContext.defaultParallelism
+    # Without shuffles there is nothing to adapt, and planning the chain twice is all it would do.
+    no_replanning = {} if walker.needs_shuffles else {"spark.sql.adaptive.enabled": "false"}
+    sweeper = with_settings(seeds.sparkSession, _SWEEP_SETTINGS | no_replanning)
     is_unfinished = F.max(DUE).over(Window.partitionBy(SEARCH))
+
+    rows = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
+    finished, tasks = [], parallelism
     for sweep in count():
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(unfinished_rows / ROWS_PER_TASK))
-        rows = rows.repartition(tasks, SEARCH)
+        rows = in_session(sweeper, rows).repartition(tasks, SEARCH)
         for _ in range(STEPS_PER_SWEEP):
             rows = hop(rows, sweep)
         stored, measured = scratch.materialize_measured(
             rows.withColumn("_unfinished", is_unfinished), "sweep", left=F.count_if("_unfinished")
         )
-        unfinished_rows = measured["left"]
-        log.info("sweep %d leaves %d rows of unfinished searches", sweep, unfinished_rows)
+        left = measured["left"]
+        log.info("sweep %d leaves %d rows of unfinished searches", sweep, left)
         finished.append(stored.where(~F.col("_unfinished")))
-        if not unfinished_rows:
+        if not left:
             break
         rows = stored.where("_unfinished").drop("_unfinished")
-    return reduce(DataFrame.unionByName, finished).drop("_unfinished", DUE)
+        tasks = max(
+            min(parallelism, math.ceil(left / _FEWEST_ROWS_PER_TASK)),
+            math.ceil(left / _MOST_ROWS_PER_TASK),
+        )
+    results = reduce(DataFrame.unionByName, finished).drop("_unfinished", DUE)
+    return in_session(seeds.sparkSession, results)
 
 
 def settle(
@@ -177,15 +216,11 @@ def settle(
     `labels` maps each label column to `min` or `max`, whichever is better. All other columns name
     a place; the result has one row for each place that was reached.
     """
-    place = [name for name in seeds.columns if name not in labels]
-    stayed = ~F.col(MOVED)
+    place = [F.col(name) for name in seeds.columns if name not in labels]
     best = {name: pick(F.col(name)) for name, pick in labels.items()}
-    improved = reduce(
-        or_, (~best[name].eqNullSafe(pick(F.when(stayed, F.col(name)))) for name, pick in labels.items())
+    known = {name: pick(F.when(~F.col(MOVED), F.col(name))) for name, pick in labels.items()}
+    improved = reduce(or_, (~best[name].eqNullSafe(known[name]) for name in labels))
+    reduced = [value.alias(name) for name, value in {**best, DUE: improved}.items()]
+    return sweep_until_done(
+        seeds, walker, lambda rows, _: walker.branch(rows).groupBy(place).agg(*reduced)
     )
-
-    def hop(rows: DataFrame, _: int) -> DataFrame:
-        reduced = (value.alias(name) for name, value in {**best, DUE: improved}.items())
-        return walker.branch(rows).groupBy(*place).agg(*reduced)
-
-    return sweep_until_done(seeds.withColumn(DUE, F.lit(True)), hop)

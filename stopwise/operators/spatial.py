@@ -17,7 +17,23 @@ _STRIP = f"""
     _strip struct<width: double, column: bigint, strip: bigint, west: double, east: double,
                   parts: array<struct<outer: {_EDGES}, holes: array<{_EDGES}>>>>"""
 
-_OUTSIDE, _ON_BORDER, _INSIDE = 1, 0, -1
+# Where the point lies relative to a ring: 1 outside, 0 on it, -1 inside. Every edge that a ray going
+# east crosses flips the sign.
+_TURN = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
+_SIDE = f"""aggregate({{ring}}, 1, (side, e) -> CASE
+    WHEN _y < least(e.y1, e.y2) OR _y > greatest(e.y1, e.y2) THEN side
+    WHEN {_TURN} = 0 AND _x >= least(e.x1, e.x2) AND _x <= greatest(e.x1, e.x2) THEN 0
+    WHEN (e.y1 > _y) != (e.y2 > _y) AND ({_TURN} > 0) = (e.y2 > e.y1) THEN -side
+    ELSE side END)"""
+
+_STRIP_HOLDS_POINT = f"""
+    _width = _strip.width
+    AND floor(_x / _width) = _strip.column
+    AND floor(_y / (_width / {STRIPS_PER_WIDTH})) = _strip.strip
+    AND _x > _strip.west AND _x < _strip.east
+    AND exists(_strip.parts, part ->
+        {_SIDE.format(ring="part.outer")} = -1
+        AND forall(part.holes, hole -> {_SIDE.format(ring="hole")} = 1))"""
 
 
 def points_in_shapes(
@@ -28,23 +44,11 @@ def points_in_shapes(
     Containment is planar: strictly inside an outer ring and outside that polygon's holes. Points
     on a border or without coordinates lie nowhere. Neither side has to fit into memory.
     """
-    x, y, strip = F.col(lon), F.col(lat), F.col("_strip")
-    width = F.col("_width")
-    in_strip = (
-        (width == strip["width"])
-        & (F.floor(x / width) == strip["column"])
-        & (F.floor(y / (width / STRIPS_PER_WIDTH)) == strip["strip"])
-        & x.between(strip["west"], strip["east"])
-    )
-
-    def in_polygon(part: Column) -> Column:
-        clear_of_holes = F.forall(part["holes"], lambda hole: _side(x, y, hole) == _OUTSIDE)
-        return (_side(x, y, part["outer"]) == _INSIDE) & clear_of_holes
-
+    widths = ", ".join(f"{width}D" for width in GRID_WIDTHS)
     return (
-        points.withColumn("_width", F.explode(F.lit(list(GRID_WIDTHS))))
-        .join(_strips(shapes, geometry), in_strip & F.exists(strip["parts"], in_polygon))
-        .drop("_width", "_strip")
+        points.selectExpr("*", f"{lon} AS _x", f"{lat} AS _y", f"explode(array({widths})) AS _width")
+        .join(_strips(shapes, geometry), F.expr(_STRIP_HOLDS_POINT))
+        .drop("_x", "_y", "_width", "_strip")
     )
 
 
@@ -62,22 +66,6 @@ def _strips(shapes: DataFrame, geometry: str) -> DataFrame:
     return shapes.where(F.col(geometry).isNotNull()).mapInArrow(cut, schema)
 
 
-def _side(x: Column, y: Column, edges: Column) -> Column:
-    """Where a point lies relative to a ring: every edge crossed going east flips the sign."""
-
-    def after_edge(side: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        turn = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), side)
-            .when((turn == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), _ON_BORDER)
-            .when(((y1 > y) != (y2 > y)) & ((turn > 0) == (y2 > y1)), -side)
-            .otherwise(side)
-        )
-
-    return F.aggregate(edges, F.lit(_OUTSIDE), after_edge)
-
-
 def nearby_pairs(points: DataFrame, key: str, lat: str, lon: str, radius_m: float) -> DataFrame:
     """All ordered pairs of different points at most `radius_m` apart on the sphere.
 

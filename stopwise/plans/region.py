@@ -99,19 +99,24 @@ class Region:
         """Delays with the weather of their hour."""
         return self.store.stage("delays_with_hourly_weather", self._join_hourly_delays)
 
+    @computed_once
+    def flagged_schedule(self) -> DataFrame:
+        """The daytime calls with one flag per weekday."""
+        return self.store.stage("flagged_schedule", self._find_calls)
+
     @computed_once
     def schedule(self) -> DataFrame:
         """The daytime calls, one row per weekday on which they run."""
-
-        def per_weekday() -> DataFrame:
-            return timetable.weekday_schedule(self.store.stage("daytime_calls", self._find_calls))
-
-        return self.store.stage("weekday_schedule", per_weekday)
+        return self.store.stage(
+            "weekday_schedule", lambda: timetable.weekday_schedule(self.flagged_schedule)
+        )
 
     @computed_once
     def rides(self) -> DataFrame:
         """The timetable's rides between successive stops."""
-        return self.store.stage("timetable_edges", lambda: rides.timetable_edges(self.schedule))
+        return self.store.stage(
+            "timetable_edges", lambda: rides.timetable_edges(self.flagged_schedule)
+        )
 
     @computed_once
     def walks(self) -> DataFrame:
@@ -160,7 +165,7 @@ class Region:
 
 def preprocess(region: Region) -> DataFrame:
     """Write the seven stages that planning starts from, and count the rows of each."""
-    region.prepare("daily_weather", "hourly_delays", "rides")
+    region.prepare("daily_weather", "hourly_delays", "schedule", "rides")
     written = {
         "weather_stations_by_region": region.weather_stations,
         "daily_precipitation": region.daily_weather,

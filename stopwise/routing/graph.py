@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.ids import station_number, without_platform
-from stopwise.functions.times import HOUR, WEEKDAY_NAMES, service_hour
+from stopwise.functions.times import HOUR, service_hour
 
 # A journey may use the rides that arrive within this time before the wanted arrival.
 WINDOW_SEC = HOUR
 
-EVERY_DAY = 2 ** len(WEEKDAY_NAMES) - 1
-
 
 @dataclass(frozen=True)
 class Network:
@@ -23,14 +21,14 @@ class Network:
     risk: DataFrame
 
 
-def day_bit(dow: Column) -> Column:
-    """A weekday as one bit, so that a link which runs all week is stored once."""
-    return F.call_function("shiftleft", F.lit(1), dow - 1)
+def hour_slot(second: Column) -> Column:
+    """The slot under which a search finds the links of the hour in which `second` falls."""
+    return F.greatest(service_hour(second), F.lit(0)) + 1
 
 
-def runs_on_day() -> Column:
-    """Whether a link's `weekdays` include a search's `dow`."""
-    return F.col("weekdays").bitwiseAND(day_bit(F.col("dow"))) != 0
+def window_slots(arrive_by_sec: Column) -> Column:
+    """The slots of the rides that are available to a journey that must arrive by the given time."""
+    return F.sequence(hour_slot(arrive_by_sec - WINDOW_SEC), hour_slot(arrive_by_sec))
 
 
 def in_window(arrival_sec: Column, arrive_by_sec: Column, window_sec: int = WINDOW_SEC) -> Column:

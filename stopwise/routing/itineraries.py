@@ -102,7 +102,6 @@ def _trace_back(paths: DataFrame, candidates: DataFrame) -> DataFrame:
         (F.col("links") + 1).alias("leg"),
         F.col("arrive_sec").alias("depart_sec"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in {**_EDGE, "wait_sec": "int"}.items()),
-        F.lit(True).alias(DUE),
     )
     with walking(step) as walker:
 
@@ -110,4 +109,4 @@ def _trace_back(paths: DataFrame, candidates: DataFrame) -> DataFrame:
             chosen = walker.branch(rows).withColumn("is_best", is_best).where("is_best")
             return chosen.drop("is_best").withColumnRenamed(MOVED, DUE)
 
-        return sweep_until_done(arrivals, hop)
+        return sweep_until_done(arrivals, walker, hop)

@@ -8,18 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import HOUR
+from stopwise.functions.times import HOUR, WEEKDAY_NAMES
 from stopwise.operators.search import (
     DUE,
     MOVED,
     SEARCH,
+    SLOT,
     Links,
     Lookup,
     Step,
     sweep_until_done,
     walking,
 )
-from stopwise.routing.graph import WINDOW_SEC, Network, risk_weight, with_risk
+from stopwise.routing.graph import WINDOW_SEC, Network, hour_slot, risk_weight, with_risk
 from stopwise.routing.requests import Searches
 
 LONGEST_PATH_SEC = 2 * HOUR
@@ -53,29 +54,34 @@ def best_paths(
 def _static_links(network: Network) -> DataFrame:
     """The weighted links of all time windows, without building a graph for each.
 
-    Equal rides within one stretch of `WINDOW_SEC` become one link with their first and last
-    arrival. A window is as long as the stretch, so if it overlaps that span it holds one of them.
+    Equal rides within one hour become one link with their first and last arrival. A window is no
+    shorter than an hour, so if it overlaps that span it holds one of the two.
     """
-    stretch = F.floor(F.col("arrival_sec") / WINDOW_SEC).alias("stretch")
+    slot = _day_slot(hour_slot(F.col("arrival_sec"))).alias(SLOT)
     rides = (
         with_risk(network.rides, network.risk)
-        .groupBy(
-            "from_stop", "to_stop", risk_weight().alias("weight"), F.col("dow").alias("day"), stretch
-        )
+        .groupBy("from_stop", "to_stop", risk_weight().alias("weight"), slot)
         .agg(
             F.min("arrival_sec").alias("usable_from"),
             (F.max("arrival_sec") + WINDOW_SEC).alias("usable_until"),
         )
-        .drop("stretch")
     )
     walks = network.walks.select("from_stop", "to_stop", F.col("travel_sec").alias("weight"))
     return rides.unionByName(walks, allowMissingColumns=True)
 
 
+def _day_slot(hour: Column) -> Column:
+    return hour * len(WEEKDAY_NAMES) + F.col("dow")
+
+
+def _slots() -> Column:
+    end = F.col("arrive_sec")
+    return F.array(*(_day_slot(hour_slot(end - back)) for back in range(0, WINDOW_SEC + HOUR, HOUR)))
+
+
 def _usable_links(links: Links, end: str) -> Lookup:
     in_time = F.col("arrive_sec").between(F.col("usable_from"), F.col("usable_until"))
-    usable = F.col("day").isNull() | ((F.col("day") == F.col("dow")) & in_time)
-    return Lookup(links, {end: F.col("stop")}, usable)
+    return Lookup(links, {end: F.col("stop")}, F.col("usable_from").isNull() | in_time)
 
 
 def _longer(stop: str, extend: Callable[[str, Column], Column]) -> dict[str, Column]:
@@ -90,7 +96,8 @@ def _longer(stop: str, extend: Callable[[str, Column], Column]) -> dict[str, Col
 
 def _search_backwards(questions: DataFrame, links: Links, limit_sec: int) -> DataFrame:
     becomes = _longer("from_stop", F.array_prepend)
-    step = Step([_usable_links(links, "to_stop")], becomes["total_sec"] <= limit_sec, becomes)
+    within_limit = becomes["total_sec"] <= limit_sec
+    step = Step([_usable_links(links, "to_stop")], within_limit, becomes, slots=_slots())
     seeds = questions.select(
         *_QUESTION,
         F.col("origin_stop_id").alias("goal"),
@@ -115,6 +122,7 @@ def _forward_step(links: Links, remainders: Links, limit_sec: int) -> Step:
         & ~F.array_contains("stops", F.col("to_stop"))
         & ~F.array_contains("taken", F.col("to_stop")),
         becomes={**becomes, "at_least_sec": at_least, "taken": F.array()},
+        slots=_slots(),
     )
 
 
@@ -164,7 +172,7 @@ def _search(seeds: DataFrame, step: Step) -> DataFrame:
                 .drop("keep", MOVED)
             )
 
-        return sweep_until_done(seeds.withColumn(DUE, F.lit(True)), hop)
+        return sweep_until_done(seeds, walker, hop)
 
 
 def _arrived(labels: DataFrame, rank: int) -> DataFrame:

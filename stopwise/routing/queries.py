@@ -156,9 +156,7 @@ def route_confidence_backtest(
     learnt = Period(region.year.first, first_replayed_day - timedelta(days=1))
     planner = Planner(region, requests, lambda: observed_risk(archive, learnt))
     planned = store.write("backtest_routes", routes.robust_routes(*planner.inputs()))
-    outcomes = backtest.replay(
-        planned, planner.requests, archive, Period(first_replayed_day, region.year.last)
-    )
+    outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last))
     replayed = store.write("backtest_outcomes", outcomes)
     store.report("backtest_calibration", backtest.calibration(replayed))
     return replayed

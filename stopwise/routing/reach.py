@@ -1,17 +1,15 @@
 """How far one gets from an origin: on the map of travel times, and by the clock."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import HOUR, MINUTE, WEEKDAY_NAMES
+from stopwise.functions.times import HOUR, MINUTE
+from stopwise.network import weekdays
 from stopwise.network.stops import STOP_COLUMNS
 from stopwise.network.timetable import CALL_COLUMNS, without_copied_trips
 from stopwise.network.walking import leisurely_seconds
-from stopwise.operators.search import SEARCH, Links, Lookup, Step, settle, walking
-from stopwise.routing.graph import runs_on_day
+from stopwise.operators.search import SEARCH, SLOT, Links, Lookup, Step, settle, walking
+from stopwise.routing.graph import hour_slot
 from stopwise.routing.requests import Searches
 
 ISOCHRONE_LIMIT_SEC = 2 * HOUR
@@ -20,8 +18,7 @@ ALIGHTING_SEC = 30
 
 
 def _with_weekday_bits(week_calls: DataFrame) -> DataFrame:
-    bits = (F.col(day).cast("int") * 2**index for index, day in enumerate(WEEKDAY_NAMES))
-    return week_calls.select(*CALL_COLUMNS, reduce(add, bits).alias("weekdays"))
+    return week_calls.select(*CALL_COLUMNS, weekdays.from_flags().alias("weekdays"))
 
 
 def _walks(pairs: DataFrame, seconds: Column) -> DataFrame:
@@ -48,13 +45,14 @@ def isochrones(
     def is_inside(departure_sec: Column, arrival_sec: Column) -> Column:
         return (departure_sec > F.col("depart_sec")) & (arrival_sec < F.col("arrive_sec"))
 
-    ride_exists = runs_on_day() & is_inside(F.col("first_departure"), F.col("last_arrival"))
+    ride_exists = weekdays.includes(F.col("dow")) & is_inside(F.col("first_departure"), F.col("last_arrival"))
     interrupted = F.exists("skipped", lambda call: is_inside(call.departure_sec, call.arrival_sec))
     spent = F.col("spent_sec") + F.col("seconds")
     step = Step(
         [Lookup(Links(links), {"from_stop": F.col("stop_id")}, F.col("weekdays").isNull() | ride_exists)],
         valid=(spent <= limit_sec) & ~interrupted.eqNullSafe(True),
         becomes={"stop_id": F.col("to_stop"), "spent_sec": spent},
+        slots=F.sequence(hour_slot(F.col("depart_sec")), hour_slot(F.col("arrive_sec"))),
     )
     seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
     with walking(step) as walker:
@@ -109,29 +107,20 @@ def _window_links(week_calls: DataFrame) -> DataFrame:
             first_departure.alias("first_departure"),
             last_arrival.alias("last_arrival"),
             F.when(F.size(skipped) > 0, skipped).alias("skipped"),
+            F.when(first_departure <= last_arrival, hour_slot(first_departure)).alias(SLOT),
         )
     )
 
 
 def _trip_variants(week_calls: DataFrame) -> DataFrame:
-    """Timed calls, such that those of one `trip_id` and `weekdays` are all its calls on those days.
-
-    Removing copies can leave a trip with different calls on different days. Only such trips are
-    split into single days.
-    """
-    weekdays, trip = F.col("weekdays"), Window.partitionBy("trip_id")
-    single_days = F.array(*(weekdays.bitwiseAND(2**index) for index in range(len(WEEKDAY_NAMES))))
-    return (
+    """The timed calls without copies, which can leave a trip with other calls on other days."""
+    originals = (
         without_copied_trips(_with_weekday_bits(week_calls).dropna())
         .repartition("trip_id")
         .groupBy(*CALL_COLUMNS)
-        .agg(F.bit_or(weekdays).alias("weekdays"))
-        .withColumn("is_uniform", F.min(weekdays).over(trip) == F.max(weekdays).over(trip))
-        .withColumn(
-            "weekdays", F.explode(F.when(F.col("is_uniform"), F.array(weekdays)).otherwise(single_days))
-        )
-        .where(weekdays != 0)
+        .agg(F.bit_or("weekdays").alias("weekdays"))
     )
+    return weekdays.split_uneven_trips(originals)
 
 
 def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -143,6 +132,7 @@ def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFra
     searches = Searches(requests, ["origin_stop_id", "dow", "depart_sec", "arrive_sec"])
     calls = _with_weekday_bits(week_calls)
     boardings = calls.drop("arrival_sec").dropna().withColumnRenamed("stop_id", "from_stop")
+    boardings = boardings.withColumn(SLOT, hour_slot(F.col("departure_sec")))
     walks = _walks(pairs, F.ceil(leisurely_seconds(F.col("distance_m"))).cast("int"))
     exits = calls.select("trip_id", "stop_sequence", "stop_id", "arrival_sec").dropna()
     exits = exits.toDF("exit_trip", "exit_sequence", "exit_stop", "exit_sec")
@@ -151,7 +141,7 @@ def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFra
     board = Lookup(
         Links(boardings.unionByName(walks, allowMissingColumns=True)),
         {"from_stop": F.col("stop_id")},
-        is_walk | (departs.between(now, F.col("arrive_sec")) & runs_on_day()),
+        is_walk | (departs.between(now, F.col("arrive_sec")) & weekdays.includes(F.col("dow"))),
     )
     get_off = Lookup(
         Links(exits),
@@ -163,6 +153,7 @@ def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFra
         [board, get_off],
         valid=arrival <= F.col("arrive_sec"),
         becomes={"stop_id": F.coalesce("exit_stop", "to_stop"), "arrival_sec": arrival},
+        slots=F.sequence(hour_slot(now), hour_slot(F.col("arrive_sec"))),
     )
     seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
     with walking(step) as walker:

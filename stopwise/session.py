@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they suit the library's workloads.
 SETTINGS = {
@@ -19,10 +20,22 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For one machine and small tables, where planning and compiling take longer than the rows do.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
 
+_twins = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +47,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which leaves the caller's other jobs alone."""
+    twins = _twins.setdefault(spark, {})
+    key = frozenset(settings.items())
+    if key not in twins:
+        twins[key] = spark.newSession()
+    own = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**own, **settings}.items():
+        twins[key].conf.set(name, value)
+    return twins[key]
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be planned under the settings of `spark`: a union takes its left side's."""
+    nothing = spark.range(0).where("false").select()
+    return nothing.unionByName(rows, allowMissingColumns=True)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in the given order.
 

@@ -22,6 +22,11 @@ def _in_order(name: str) -> list[str]:
     return list(dict.fromkeys([*(step for other in used for step in _in_order(other)), name]))
 
 
+def names() -> list[str]:
+    """The results that have a statement."""
+    return sorted(_texts())
+
+
 def statement(name: str) -> str:
     """One self-contained statement over the input tables that computes the named result."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _in_order(name))

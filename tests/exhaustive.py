@@ -1,4 +1,4 @@
-"""Plain single-machine versions of the route searches, for the Spark jobs to be compared with.
+"""Plain single-machine versions of the searches and fits, for the Spark jobs to be compared with.
 
 They favour obviousness over speed. Rows are dicts with the columns of the library's tables.
 """
@@ -9,6 +9,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
+
 from stopwise.functions.times import WEEKDAY_NAMES
 
 
@@ -19,6 +21,20 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict:
     return groups
 
 
+def least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The intercept, followed by the slopes."""
+    return np.linalg.lstsq(np.column_stack([np.ones(len(y)), x]), y, rcond=None)[0]
+
+
+def cross_validated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The residuals of the five folds in time order, one row each."""
+    block, residuals = len(y) // 6, []
+    for start in range(len(y) - 5 * block, len(y), block):
+        intercept, *slopes = least_squares(x[:start], y[:start])
+        residuals.append((y - intercept - x @ slopes)[start : start + block])
+    return np.array(residuals)
+
+
 def chance(slack: float, ride: dict) -> float:
     if ride["std_sec"] == 0 or slack == 0:
         return float(slack >= ride["risk_sec"])
@@ -33,6 +49,17 @@ def same_vehicle(one: dict, other: dict) -> bool:
     return (one["trip_id"], one["instance"]) == (other["trip_id"], other["instance"])
 
 
+def with_risk(rides: list[dict], risk: list[dict]) -> list[dict]:
+    known = {(str(row["bpuic"]), row["dow"], row["hour"]): row for row in risk}
+
+    def figures(ride: dict) -> dict:
+        station, hour = ride["from_stop"].split(":")[0], ride["arrival_sec"] // 3600
+        row = known.get((station, ride["dow"], hour)) or known.get((station, ride["dow"], hour - 1), {})
+        return {"risk_sec": row.get("mean_delay", 0.0), "std_sec": row.get("std_dev_delay", 0.0)}
+
+    return [ride | figures(ride) for ride in rides]
+
+
 def usable_rides(request: dict, rides: list[dict]) -> list[dict]:
     dow, end = request["dow"], request["arrive_sec"]
     return [ride for ride in rides if ride["dow"] == dow and 0 <= end - ride["arrival_sec"] <= 3600]

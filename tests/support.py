@@ -1,14 +1,20 @@
 """Helpers shared by the tests."""
 
 import math
+import struct
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stopwise.session import in_session, with_settings
+from stopwise.sources.literal import small_table
 from stopwise.sources.tables import SCHEMAS
 from stopwise.statements import statement
 
@@ -21,7 +27,35 @@ def at(text: str) -> datetime:
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """A few rows of an input table; columns that a row doesn't name are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.createDataFrame([tuple(map(row.get, schema.names)) for row in rows], schema)
+    return small_table(spark, [tuple(map(row.get, schema.names)) for row in rows], schema)
+
+
+def box(west: float, south: float, east: float, north: float) -> list[tuple]:
+    """A closed rectangular ring."""
+    return [(west, south), (east, south), (east, north), (west, north), (west, south)]
+
+
+def polygon(*rings: list[tuple], order: str = "<") -> bytes:
+    """The WKB of an outer ring and its holes."""
+    encoded = (
+        struct.pack(f"{order}I{2 * len(ring)}d", len(ring), *(value for corner in ring for value in corner))
+        for ring in rings
+    )
+    return struct.pack(f"{order}BII", order == "<", 3, len(rings)) + b"".join(encoded)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task produces, if small tasks are not merged."""
+    unmerged = with_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+    tasks = in_session(unmerged, frame).selectExpr("*", "spark_partition_id() AS task").collect()
+    return Counter(row.task for row in tasks).most_common(1)[0][1] / len(tasks)
 
 
 class Database:
