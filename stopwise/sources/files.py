@@ -1,5 +1,6 @@
 """Folder bookkeeping on whichever file system Spark can reach (local, HDFS, object stores)."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,12 +38,16 @@ class Location:
         return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{changed_at}"
 
     def read_text(self) -> str | None:
-        """The content of a small file, or None if there is none."""
+        """The content of a small file, or None if it is missing or its writing was cut short."""
         if not self.exists():
             return None
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                return None
+            raise
         finally:
             stream.close()
 

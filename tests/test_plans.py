@@ -1,6 +1,5 @@
 """Whole jobs: what they store, what a second run reuses, and what their scans read."""
 
-from itertools import pairwise
 from pathlib import Path
 
 import pytest
