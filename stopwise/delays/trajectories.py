@@ -61,7 +61,7 @@ def trajectories(events: DataFrame) -> DataFrame:
         }
     )
     start = F.col("start_time")
-    return unfold_copies(calls).select(
+    return unfold_copies(calls, RUN).select(
         *RUN,
         (F.col("rows_before") + F.col("copy")).cast("int").alias("sequence"),
         "bpuic",

@@ -65,7 +65,7 @@ class Positions:
         labels = F.lit([row.group for row in centres]).cast("array<int>")
         positions = F.lit([row.center for row in centres]).cast("array<array<double>>")
         number = (F.array_position(labels, F.col("group")) - 1).cast("int")
-        return labelled.select(*self._axes, number.alias("group"), positions[number].alias("center"))
+        return labelled.select(*self._axes, number.alias("group"), F.get(positions, number).alias("center"))
 
 
 def elbow(distortions: Mapping[int, float]) -> int:

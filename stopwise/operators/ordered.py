@@ -94,20 +94,18 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def unfold_copies(folded: DataFrame, batch: int = ROWS_PER_STRETCH) -> DataFrame:
+def unfold_copies(folded: DataFrame, keys: Sequence[str], batch: int = ROWS_PER_STRETCH) -> DataFrame:
     """Repeat each row `copies` times, numbering the repeats from 1 as `copy`.
 
-    Rows with more than `batch` copies are dealt out over the cluster in batches first.
+    Repeats are dealt out over the tasks in batches. Otherwise, rows with equal `keys` stay together.
     """
     copies, first = F.col("copies"), F.col("_first")
-    few = folded.where(copies <= batch).withColumn("_first", F.lit(1).cast("long"))
-    many = (
-        folded.where(copies > batch)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(batch))))
-        .repartition(folded.sparkSession.sparkContext.defaultParallelism, "_first", *folded.columns)
+    return (
+        folded.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(batch))))
+        .repartition(*keys, first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(copies, first + batch - 1))))
+        .drop("_first", "copies")
     )
-    numbers = F.sequence(first, F.least(copies, first + batch - 1))
-    return few.unionByName(many).withColumn("copy", F.explode(numbers)).drop("_first", "copies")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, step: float) -> DataFrame:

@@ -50,7 +50,7 @@ def with_sliding_mean(readings: DataFrame, window_sec: int = SLIDING_WINDOW_SEC)
     distinct = fold_copies(readings.select("site", "valid_time_gmt", "temp"))
     span = max(2 * DAY, window_sec)
     averaged = look_back(distinct, ["site"], "valid_time_gmt", window_sec, mean, span)
-    return unfold_copies(averaged).select(
+    return unfold_copies(averaged, ["valid_time_gmt"]).select(
         "site",
         "valid_time_gmt",
         floor_time(local_time(F.col("valid_time_gmt")), HOUR).alias("hour_start"),

@@ -56,7 +56,7 @@ def test_reach_may_not_exceed_a_stretch(ticks):
 
 def test_folded_copies_come_back_numbered_and_spread(spark):
     rows = small_table(spark, [("many",)] * 1003 + [("few",)] * 10 + [(None,)] * 2, "name string")
-    unfolded = ordered.unfold_copies(ordered.fold_copies(rows), batch=10)
+    unfolded = ordered.unfold_copies(ordered.fold_copies(rows), ["name"], batch=10)
     sizes = {"many": 1003, "few": 10, None: 2}
     expected = [{"name": name, "copy": copy + 1} for name, size in sizes.items() for copy in range(size)]
     assert_same_rows(unfolded, expected)
