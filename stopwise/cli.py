@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one of them."""
+"""The command line: list the jobs, run one of them, or query their tables with SQL."""
 
 import argparse
 import inspect
@@ -8,8 +8,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from stopwise.jobs import JOBS
-from stopwise.session import build_session
+from stopwise.session import LOCAL_SETTINGS, build_session
+from stopwise.sources.catalog import register_view
+from stopwise.sources.stages import StageStore
+from stopwise.sources.tables import SCHEMAS, Tables
 
 
 def _parameter(text: str) -> tuple[str, Any]:
@@ -31,17 +36,44 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands.add_parser("list", help="say what each job does")
 
     run = commands.add_parser("run", help="run one job")
+    run.set_defaults(compute=_run_job)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("data_dir", help="the folder of input tables")
-    run.add_argument("--output-dir", help="where the job keeps its stages, and resumes from")
     run.add_argument("--region", action="append", dest="region_ids", metavar="UUID", help="repeatable")
     run.add_argument("--requests", help="a Parquet table of journey requests to plan")
     run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
-    run.add_argument("--save", metavar="NEW_DIR", help="write the result there and don't show it")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
+    sql = commands.add_parser("sql", help="query the input tables and finished stages by their names")
+    sql.set_defaults(compute=_run_sql)
+    sql.add_argument("statement")
+
+    for command in (run, sql):
+        command.add_argument("data_dir", help="the folder of input tables, or catalog:<schema>")
+        command.add_argument("--output-dir", help="where jobs keep their stages, and resume from")
+        command.add_argument("--save", metavar="NEW_DIR", help="write the result there and don't show it")
+        command.add_argument("--local", action="store_true", help="run on this machine, tuned for that")
     return parser.parse_args(argv)
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    common = {
+        "output_dir": arguments.output_dir,
+        "region_ids": arguments.region_ids,
+        "requests": arguments.requests and spark.read.parquet(arguments.requests),
+    }
+    given = {name: value for name, value in common.items() if value is not None}
+    return JOBS[arguments.job](spark, arguments.data_dir, **given, **dict(arguments.set))
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    tables, store = Tables(spark, arguments.data_dir), StageStore(spark, arguments.output_dir)
+    for name in SCHEMAS:
+        if name in tables:
+            register_view(tables[name], name)
+    for name in store.readable_stages():
+        register_view(store.read(name), name)
+    return spark.sql(arguments.statement)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command line."""
     arguments = _arguments(argv)
@@ -52,14 +84,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stopwise").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    common = {
-        "output_dir": arguments.output_dir,
-        "region_ids": arguments.region_ids,
-        "requests": arguments.requests and spark.read.parquet(arguments.requests),
-    }
-    given = {name: value for name, value in common.items() if value is not None}
-    result = JOBS[arguments.job](spark, arguments.data_dir, **given, **dict(arguments.set))
+    spark = build_session("local[*]", LOCAL_SETTINGS) if arguments.local else build_session()
+    result = arguments.compute(spark, arguments)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

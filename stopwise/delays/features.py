@@ -7,6 +7,7 @@ from stopwise.delays import events
 from stopwise.delays.recent import LATE_RATE_ROWS
 from stopwise.functions.times import HOUR, floor_time
 from stopwise.network.stops import as_stations
+from stopwise.operators.joins import join_splittable
 from stopwise.operators.ordered import ROWS_PER_STRETCH, look_back, number_rows
 
 # Unremarkable weather, assumed wherever none was recorded.
@@ -25,13 +26,9 @@ def with_regional_weather(
     A stop in several regions takes the one with the smallest uuid.
     """
     home = as_stations(region_stops).groupBy("bpuic").agg(F.min("uuid").alias("uuid"))
-    return (
-        rows.withColumn("hour_start", floor_time(moment, HOUR))
-        .join(home, "bpuic", "left")
-        .join(weather, ["uuid", "hour_start"], "left")
-        .fillna(WEATHER_DEFAULTS)
-        .select(*rows.columns, *WEATHER_DEFAULTS)
-    )
+    placed = join_splittable(rows, home, ["bpuic"], "left").withColumn("hour_start", floor_time(moment, HOUR))
+    joined = join_splittable(placed, weather, ["uuid", "hour_start"], "left")
+    return joined.fillna(WEATHER_DEFAULTS).select(*rows.columns, *WEATHER_DEFAULTS)
 
 
 def event_history_features(

@@ -45,8 +45,8 @@ def stop_event_sample(
     cap: int | None = None,
 ) -> DataFrame:
     """A repeatable random sample of the stop events, for quick model trials."""
-    narrow = _archive(spark, data_dir).select(*events.RUN, "line_id", "bpuic", *events.CALL_TIMES)
-    return sample_rows(narrow, share, seed, cap)
+    sample = sample_rows(_archive(spark, data_dir), share, seed, cap)
+    return sample.select(*events.RUN, "line_id", "bpuic", *events.CALL_TIMES)
 
 
 def stop_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.delays.events import RISK_DELAY_SEC, RUN, arrival_delay
 from stopwise.functions.times import Period, add_seconds, iso_weekday
+from stopwise.operators.joins import join_splittable
 
 RISK_KEY = ("bpuic", "dow", "hour")
 
@@ -59,7 +60,7 @@ def delayed_segments(stop_events: DataFrame, risk: DataFrame) -> DataFrame:
         .withColumn("next_bpuic", F.lead("bpuic").over(along_run))
         .where(F.col("next_bpuic").isNotNull())
         .withColumns({"dow": iso_weekday(F.col("operating_day")), "hour": F.hour("dep_time")})
-        .join(risk, list(RISK_KEY), "left")
+        .transform(join_splittable, risk, RISK_KEY, "left")
         .select(
             *RUN,
             "dep_time",

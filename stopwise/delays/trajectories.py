@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stopwise.delays.events import CALL_ORDER, CALL_TIMES, RUN
 from stopwise.functions.ids import normalized_label
 from stopwise.functions.times import MINUTE, Period, seconds_between
+from stopwise.operators.joins import join_splittable
 from stopwise.operators.ordered import fold_copies, unfold_copies
 
 FREQUENT_FROM_DAYS = 200
@@ -39,12 +40,9 @@ def frequent_trips(
 def circuit_events(stop_events: DataFrame, trips: DataFrame, period: Period) -> DataFrame:
     """The planned, completed events of every vehicle duty that one of `trips` was ever part of."""
     circuits = stop_events.join(trips, "trip_id", "left_semi").select("circuit_id").distinct()
-    return (
-        stop_events.where(period.holds(F.col("operating_day")))
-        .where(~F.col("unplanned") & ~F.col("failed"))
-        .join(circuits, "circuit_id", "left_semi")
-        .select(*RUN, "circuit_id", *CALL_ORDER)
-    )
+    regular = stop_events.where(period.holds(F.col("operating_day")) & ~F.col("unplanned") & ~F.col("failed"))
+    on_circuits = join_splittable(regular, circuits, ["circuit_id"], "left_semi")
+    return on_circuits.select(*RUN, "circuit_id", *CALL_ORDER)
 
 
 def trajectories(events: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def travel_time_spread(runs: DataFrame) -> DataFrame:
     minutes = (F.col("arr_actual_rel") - F.col("first_rel")) / MINUTE
     quantiles = F.percentile(minutes, list(_SPREAD.values()))
     return (
-        arrivals.join(firsts, list(RUN))
+        join_splittable(arrivals, firsts, RUN)
         .groupBy("trip_id", "sequence")
         .agg(
             F.count("*").alias("runs"),

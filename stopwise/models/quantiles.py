@@ -7,8 +7,7 @@ arrivals, and an arrival uses the most specific of its groups that is large enou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.models.training import ARRIVAL, held_out
-from stopwise.models.trees import DAYTIME_HOURS, SCORED_ARRIVAL, with_hour_and_wet
+from stopwise.models.training import ARRIVAL, DAYTIME_HOURS, SCORED_ARRIVAL, with_hour_and_wet
 from stopwise.sources import scratch
 
 LEVELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -24,12 +23,12 @@ SMALLEST_GROUP = 60
 _FEATURES = GROUPINGS[0]
 
 
-def predict_quantiles(delays: DataFrame) -> DataFrame:
-    """`q10`, `q50` and `q90` for each daytime arrival, learnt on four fifths of them."""
+def predict_quantiles(delays: DataFrame, is_held_out: Column) -> DataFrame:
+    """`q10`, `q50` and `q90` for each daytime arrival."""
     rows = (
         with_hour_and_wet(delays)
         .where(F.col("hour").between(*DAYTIME_HOURS))
-        .select(*SCORED_ARRIVAL, *_FEATURES, held_out().alias("held_out"))
+        .select(*SCORED_ARRIVAL, *_FEATURES, is_held_out.alias("held_out"))
     )
     rows, measured = scratch.materialize_measured(rows, "model-rows", overall=_training_quantiles())
     groups = scratch.materialize(_group_quantiles(rows.where(~F.col("held_out"))), "quantiles")

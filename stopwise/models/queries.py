@@ -1,21 +1,21 @@
 """Training and evaluating delay models over a folder of input tables.
 
-`options` are those of `Region`: region_ids, output_dir, year and resume. A model's held-out figures
-are logged, and stored next to its predictions as `<name>_report`.
+`options` are those of `Region`: region_ids, output_dir, year and resume. Models that hold rows out
+take a random fifth, or with the option `first_held_out_day` all rows from that day on. Their
+held-out figures are logged, and stored next to the predictions as `<name>_report`.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stopwise.defaults import FIRST_HELD_OUT_DAY, SEED, TIMETABLE_WEEK
 from stopwise.delays.history import with_coordinates
 from stopwise.delays.profiles import stop_delay_map
 from stopwise.models import areas, baseline, classes, history, quantiles, trees
-from stopwise.models.training import ARRIVAL
+from stopwise.models.training import ARRIVAL, held_out
 from stopwise.network.stops import as_stations, week_stops
 from stopwise.operators import metrics
 from stopwise.operators.encoding import OneHotEncoding
@@ -26,63 +26,71 @@ from stopwise.sources.tables import Tables
 
 
 def _stored_and_tested(
-    region: Region,
     name: str,
-    predict: Callable[[], DataFrame],
+    predict: Callable[[Region, Column], DataFrame],
     measure: Callable[[DataFrame], DataFrame],
+    tables: Tables,
+    first_held_out_day: date | None = None,
+    **options,
 ) -> DataFrame:
-    predictions = region.store.stage(f"{name}_predictions", predict)
-    region.store.report(f"{name}_report", measure(predictions.where("held_out")))
+    region = Region(tables.spark, tables.data_dir, **options)
+    store = region.store.with_settings(first_held_out_day=first_held_out_day)
+    predictions = store.stage(f"{name}_predictions", lambda: predict(region, held_out(first_held_out_day)))
+    store.report(f"{name}_report", measure(predictions.where("held_out")))
     return predictions
 
 
+def _delay_classes(
+    spark: SparkSession, data_dir: str, first_held_out_day: date | None = None, **options
+) -> DelayClasses:
+    return DelayClasses(Region(spark, data_dir, **options), first_held_out_day)
+
+
 def _located_delays(region: Region) -> DataFrame:
     return with_coordinates(region.join_daily_delays(), region.stops)
 
 
-def _history_models(region: Region) -> history.HistoryModels:
+def _history_models(region: Region, is_held_out: Column) -> history.HistoryModels:
     stops = week_stops(region.tables["stops"], region.shapes, TIMETABLE_WEEK)
-    return history.HistoryModels(event_features(region), as_stations(stops))
+    return history.HistoryModels(event_features(region), as_stations(stops), is_held_out)
 
 
 def delay_class_cut_points(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The cuts that split arrival delays into three classes, with sizes and training weights."""
-    delays = Region(spark, data_dir, **options).join_daily_delays()
-    return classes.cut_points(classes.classified_delays(delays))
+    return classes.cut_points(Region(spark, data_dir, **options).join_daily_delays())
 
 
 def stop_target_encoding(
-    spark: SparkSession, data_dir: str, *, first_held_out_day: date = FIRST_HELD_OUT_DAY, **options
+    spark: SparkSession, data_dir: str, *, first_held_out_day: date | None = FIRST_HELD_OUT_DAY, **options
 ) -> DataFrame:
     """Each stop as the mean and spread of its delays before the held-out days."""
-    delays = classes.classified_delays(Region(spark, data_dir, **options).join_daily_delays())
-    return classes.stop_encoding(delays, F.col("operating_day") < first_held_out_day)
+    delays = Region(spark, data_dir, **options).join_daily_delays()
+    return classes.stop_encoding(delays, ~held_out(first_held_out_day))
 
 
 def delay_class_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Train and save the three-class delay model, and store its class probabilities."""
-    return DelayClasses(Region(spark, data_dir, **options)).predictions
+    return _delay_classes(spark, data_dir, **options).predictions
 
 
 def delay_class_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Validate the three-class predictions in `output_dir`, training first if there are none."""
-    return DelayClasses(Region(spark, data_dir, **options)).validation
+    return _delay_classes(spark, data_dir, **options).validation
 
 
 def stop_risk_from_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The risk table of the predictions in `output_dir`, training first if there are none."""
-    return DelayClasses(Region(spark, data_dir, **options)).risk
+    return _delay_classes(spark, data_dir, **options).risk
 
 
 def late_arrival_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each arrival's chance of being more than five minutes late."""
-    region = Region(spark, data_dir, **options)
-    return _stored_and_tested(
-        region,
-        "late_arrival",
-        lambda: trees.predict_late_arrivals(region.join_daily_delays()),
-        partial(metrics.binary_report, score="prob_late", label="late"),
-    )
+
+    def predict(region: Region, is_held_out: Column) -> DataFrame:
+        return trees.predict_late_arrivals(region.join_daily_delays(), is_held_out)
+
+    measure = partial(metrics.binary_report, score="prob_late", label="late")
+    return _stored_and_tested("late_arrival", predict, measure, Tables(spark, data_dir), **options)
 
 
 def trip_late_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -92,13 +100,12 @@ def trip_late_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def delay_regression_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each arrival's delay as predicted from time, place, mode and rain."""
-    region = Region(spark, data_dir, **options)
-    return _stored_and_tested(
-        region,
-        "delay_regression",
-        lambda: trees.predict_delays(_located_delays(region)),
-        partial(metrics.regression_report, predicted="predicted_sec", actual="arr_delay_sec"),
-    )
+
+    def predict(region: Region, is_held_out: Column) -> DataFrame:
+        return trees.predict_delays(_located_delays(region), is_held_out)
+
+    measure = partial(metrics.regression_report, predicted="predicted_sec", actual="arr_delay_sec")
+    return _stored_and_tested("delay_regression", predict, measure, Tables(spark, data_dir), **options)
 
 
 def two_part_delay_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -108,13 +115,12 @@ def two_part_delay_model(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def delay_quantile_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the 10%, 50% and 90% quantiles of each arrival's delay."""
-    region = Region(spark, data_dir, **options)
-    return _stored_and_tested(
-        region,
-        "delay_quantile",
-        lambda: quantiles.predict_quantiles(region.join_daily_delays()),
-        quantiles.coverage,
-    )
+
+    def predict(region: Region, is_held_out: Column) -> DataFrame:
+        return quantiles.predict_quantiles(region.join_daily_delays(), is_held_out)
+
+    tables = Tables(spark, data_dir)
+    return _stored_and_tested("delay_quantile", predict, quantiles.coverage, tables, **options)
 
 
 def stop_area_clusters(
@@ -130,36 +136,43 @@ def event_feature_encoding(spark: SparkSession, data_dir: str, **options) -> Dat
     region = Region(spark, data_dir, **options)
     events = region.store.stage("event_history_features", lambda: event_features(region))
     dictionary = region.store.stage("event_dictionary", lambda: history.event_dictionary(events))
-    region.store.stage(
-        "event_vectors", lambda: OneHotEncoding(dictionary).encode(events, [*ARRIVAL, "label"])
-    )
+    keep = [*ARRIVAL, "label"]
+    region.store.stage("event_vectors", lambda: OneHotEncoding(dictionary).encode(events, keep))
     return dictionary
 
 
 def history_delay_regression(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each arrival's delay as predicted from stop trends, line figures and weather."""
-    region = Region(spark, data_dir, **options)
-    return _stored_and_tested(
-        region,
-        "history_regression",
-        lambda: _history_models(region).predict_delays(),
-        partial(metrics.regression_report, predicted="predicted_sec", actual="label"),
-    )
 
+    def predict(region: Region, is_held_out: Column) -> DataFrame:
+        return _history_models(region, is_held_out).predict_delays()
+
+    measure = partial(metrics.regression_report, predicted="predicted_sec", actual="label")
+    return _stored_and_tested("history_regression", predict, measure, Tables(spark, data_dir), **options)
 
-def late_model_grid_search(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+
+def late_model_grid_search(
+    spark: SparkSession, data_dir: str, *, first_held_out_day: date | None = None, **options
+) -> DataFrame:
     """Choose the lateness classifier's depth and tree count by cross-validation, and test it."""
     region = Region(spark, data_dir, **options)
-    grid, report = _history_models(region).grid_search()
+    grid, report = _history_models(region, held_out(first_held_out_day)).grid_search()
     region.store.report("late_grid_search_report", report)
     return grid
 
 
 def late_model_feature_importance(
-    spark: SparkSession, data_dir: str, *, depth: int = 5, tree_count: int = 20, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    depth: int = 5,
+    tree_count: int = 20,
+    first_held_out_day: date | None = None,
+    **options,
 ) -> DataFrame:
     """The ten features that matter most to the lateness classifier."""
-    return _history_models(Region(spark, data_dir, **options)).feature_importance(tree_count, depth)
+    models = _history_models(Region(spark, data_dir, **options), held_out(first_held_out_day))
+    return models.feature_importance(tree_count, depth)
 
 
 def previous_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

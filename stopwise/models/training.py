@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import SparkContext
 from pyspark.ml import Transformer
@@ -24,12 +25,20 @@ HELD_OUT_SHARE = 0.2
 # fall on the same side of a split, or a model would be tested on delays it has seen.
 ARRIVAL = ("operating_day", "trip_id", "bpuic", "arr_time")
 
+# The columns of the modelling table that predictions are delivered with.
+SCORED_ARRIVAL = ("operating_day", "trip_id", "bpuic", "site", "arr_time", "arr_delay_sec")
+
+# The hours of planned arrival that the daytime models cover.
+DAYTIME_HOURS = (7, 20)
+
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def held_out(seed: int = SEED) -> Column:
-    """True for a repeatable random fifth of the arrivals."""
+def held_out(first_day: date | None = None, seed: int = SEED) -> Column:
+    """True for a repeatable random fifth of the arrivals, or for all from `first_day` on."""
+    if first_day is not None:
+        return F.col("operating_day") >= first_day
     return stable_uniform(ARRIVAL, seed) < HELD_OUT_SHARE
 
 
@@ -38,16 +47,22 @@ def fold_number(folds: int, seed: int = SEED) -> Column:
     return F.floor(stable_uniform(ARRIVAL, seed + 1) * folds).cast("int")
 
 
+def with_hour_and_wet(delays: DataFrame, time: str = "arr_time") -> DataFrame:
+    """Add the planned `hour`, and whether the day was `wet` at all."""
+    return delays.withColumns({"hour": F.hour(time), "wet": F.col("total_daily_precip") > 0})
+
+
 @contextmanager
-def laid_out_for_fitting(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+def laid_out_for_fitting(rows: DataFrame, count: int, concurrent_fits: int = 1) -> Iterator[DataFrame]:
     """Keep `rows` in memory, in as many tasks as their `count` is worth.
 
     A fit runs hundreds of short jobs, so idle tasks cost more than they bring.
     """
     context = rows.sparkSession.sparkContext
     scratch.enable_checkpoints(rows.sparkSession)
+    cores = math.ceil(context.defaultParallelism / concurrent_fits)
     tasks = max(
-        min(context.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK)),
+        min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)),
         math.ceil(count / _MOST_ROWS_PER_TASK),
     )
     kept = rows.repartition(tasks).persist()
@@ -68,7 +83,7 @@ class Boosting:
     row_share: float = 1.0
     leaf_rows: int = 1
 
-    def fit(self, training: DataFrame) -> Transformer | None:
+    def fit(self, training: DataFrame, concurrent_fits: int = 1) -> Transformer | None:
         """The fitted model, or None if there are no rows to learn from."""
         count = training.count()
         if not count:
@@ -82,7 +97,7 @@ class Boosting:
             minInstancesPerNode=self.leaf_rows,
             seed=SEED,
         )
-        with laid_out_for_fitting(training.select("features", "target"), count) as rows:
+        with laid_out_for_fitting(training.select("features", "target"), count, concurrent_fits) as rows:
             return estimator.fit(rows)
 
     def score(self, model: Transformer | None, rows: DataFrame, name: str) -> DataFrame:

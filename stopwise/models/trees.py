@@ -1,18 +1,15 @@
 """Tree models of lateness and delay on the modelling table and on trajectories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.delays.events import PLAUSIBLE_DELAY_SEC, RUN, late_flag
 from stopwise.delays.recent import with_recent_delays
-from stopwise.models.training import Boosting, TreeModel, held_out
+from stopwise.models.training import DAYTIME_HOURS, SCORED_ARRIVAL, Boosting, TreeModel, with_hour_and_wet
 from stopwise.sources import scratch
 
-# The columns of the modelling table that predictions are delivered with.
-SCORED_ARRIVAL = (*RUN, "bpuic", "site", "arr_time", "arr_delay_sec")
-
+# The delays that the plain regression learns; the rare longer ones would dominate its squared error.
 EVERYDAY_DELAY_SEC = (-300, 600)
-DAYTIME_HOURS = (7, 20)
 
 LATE_ARRIVAL = TreeModel(
     Boosting(classify=True, trees=30, depth=6, row_share=0.8),
@@ -33,11 +30,6 @@ DELAY_SIGN = TreeModel(Boosting(classify=True, trees=20, depth=5), **_TIME_PLACE
 DELAY_SIZE = TreeModel(Boosting(classify=False, trees=50, depth=5), **_TIME_PLACE_AND_RAIN)
 
 
-def with_hour_and_wet(delays: DataFrame, time: str = "arr_time") -> DataFrame:
-    """Add the planned `hour`, and whether the day was `wet` at all."""
-    return delays.withColumns({"hour": F.hour(time), "wet": F.col("total_daily_precip") > 0})
-
-
 def _stored(rows: DataFrame, model: TreeModel, *columns: str) -> DataFrame:
     """Only what the model reads and delivers. Actual times are never among the features."""
     needed = dict.fromkeys([*columns, *model.categories, *model.numbers])
@@ -48,11 +40,11 @@ def _with_decision(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("prob_late") > 0.5).cast("int"))
 
 
-def predict_late_arrivals(delays: DataFrame) -> DataFrame:
-    """The chance that each plausible arrival is over five minutes late, learnt on four fifths."""
+def predict_late_arrivals(delays: DataFrame, is_held_out: Column) -> DataFrame:
+    """The chance that each plausible arrival is over five minutes late."""
     delay = F.col("arr_delay_sec")
     rows = with_hour_and_wet(with_recent_delays(delays.where(delay.between(*PLAUSIBLE_DELAY_SEC))))
-    rows = rows.withColumns({"late": late_flag(delay), "held_out": held_out()})
+    rows = rows.withColumns({"late": late_flag(delay), "held_out": is_held_out})
     delivered = (*SCORED_ARRIVAL, "late", "held_out")
     scored = LATE_ARRIVAL.fit_and_score(
         _stored(rows, LATE_ARRIVAL, *delivered), F.col("late"), ~F.col("held_out"), "prob_late"
@@ -68,12 +60,12 @@ def predict_late_calls(call_features: DataFrame) -> DataFrame:
     return _with_decision(scored.select(*delivered, "prob_late"))
 
 
-def predict_delays(located_delays: DataFrame) -> DataFrame:
-    """The delay in seconds of each everyday arrival, learnt on four fifths of them."""
+def predict_delays(located_delays: DataFrame, is_held_out: Column) -> DataFrame:
+    """The delay in seconds of each everyday arrival."""
     delay = F.col("arr_delay_sec")
     rows = with_hour_and_wet(located_delays.where(delay.between(*EVERYDAY_DELAY_SEC)), "dep_time")
     delivered = (*SCORED_ARRIVAL, "held_out")
-    rows = _stored(rows.withColumn("held_out", held_out()), DELAY, *delivered)
+    rows = _stored(rows.withColumn("held_out", is_held_out), DELAY, *delivered)
     scored = DELAY.fit_and_score(rows, delay, ~F.col("held_out"), "predicted_sec")
     return scored.select(*delivered, "predicted_sec")
 

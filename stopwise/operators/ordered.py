@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import join_splittable
+
 ROWS_PER_STRETCH = 4096
 
 
@@ -121,7 +123,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, step: float)
     )
     half = F.col("n_values") / 2
     return (
-        ranked.join(sizes, list(keys))
+        join_splittable(ranked, sizes, keys)
         .where((F.col("up_to") >= half) & (F.col("up_to") - F.col("copies") <= half))
         .groupBy(*keys, "n_values")
         .agg(F.avg(value).alias("median"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.functions.stats import stable_uniform
+
 
 def top_per_group(
     rows: DataFrame,
@@ -25,12 +27,22 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
+def top_overall(rows: DataFrame, order: Sequence[Column | str], places: int) -> DataFrame:
+    """The first `places` rows along `order`, numbered as `place` once the others are gone."""
+    return rows.orderBy(*order).limit(places).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the first along `order`: a `dropDuplicates` with a defined winner."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def sample_rows(rows: DataFrame, share: float, seed: int, cap: int | None = None) -> DataFrame:
-    """Keep each row with chance `share`, and of those at most `cap`, again chosen at random."""
-    kept = rows.sample(fraction=share, seed=seed)
-    return kept if cap is None else kept.orderBy(F.rand(seed + 1)).limit(cap)
+def sample_rows(stored: DataFrame, share: float, seed: int, cap: int | None = None) -> DataFrame:
+    """Keep each row of a Parquet table with chance `share`, and of those at most a random `cap`.
+
+    The draw depends on where a row is stored, not on its content or on how the files are split into
+    tasks. Repeated rows are thus drawn independently, and any cluster draws the same sample.
+    """
+    draw = stable_uniform(["_metadata.file_name", "_metadata.file_size", "_metadata.row_index"], seed)
+    kept = stored.where(draw < share)
+    return kept if cap is None else kept.orderBy(draw).limit(cap)

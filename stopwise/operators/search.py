@@ -1,25 +1,27 @@
 """Many graph searches at once, as repeated joins between their rows and tables of links.
 
-A search's rows share a value of the column `search`. In a step, each row that is due is copied,
-the copies are joined to the links that leave its place, and the result is reduced together with
-the rows that stayed. Because that is one chain and not a union of two branches, many steps fit into
-a single job, a sweep. After each sweep the rows are written to the shared folder, which cuts their
-lineage, and the searches that have finished are left behind.
+A search's rows share a value of the column `search`. In a step, each row that is `due` is copied,
+the copies are joined to the links that leave its place, and what they become, marked as `moved`,
+is reduced together with the rows that stayed.
+
+Because that is one chain and not a union of two branches, many steps fit into a single job, a
+sweep. After each sweep the rows are written to the shared folder, which cuts their lineage, and
+the searches that have finished are left behind.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
+from stopwise.operators.links import ANY_TIME, SLOT, Links
 from stopwise.session import in_session, with_settings
 from stopwise.sources import scratch
 
@@ -29,20 +31,12 @@ SEARCH = "search"
 MOVED = "moved"
 DUE = "due"
 
-# Links may carry a `slot` from 1, such as their hour, so that a row meets only those it can use.
-SLOT = "slot"
-ANY_TIME = 0
-
 STEPS_PER_SWEEP = 10
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 200_000
 
-# Links of at most this measured size go to every executor, which frees a sweep of all shuffles.
-BROADCAST_SETTING = "spark.stopwise.search.broadcastBytes"
-BROADCAST_BYTES = 64 * 2**20
-
-# The steps of a sweep are all alike: let them share their generated code, and spare the optimizer
-# from deriving filters through the whole chain.
+# The steps of a sweep are all alike. Let them share their generated code, and spare Spark the
+# checks that walk the whole chain again for every step.
 _SWEEP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -50,39 +44,6 @@ _SWEEP_SETTINGS = {
 }
 
 
-class Links:
-    """A table that a search joins in every step: stored once, and measured as it is written."""
-
-    def __init__(self, rows: DataFrame):
-        slot = F.coalesce(SLOT, F.lit(ANY_TIME)) if SLOT in rows.columns else F.lit(ANY_TIME)
-        rows = rows.withColumn(SLOT, slot.cast("int"))
-        self._rows, measured = scratch.materialize_measured(rows, "links", size=F.sum(_row_bytes(rows)))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        self.is_small = (measured["size"] or 0) <= limit
-
-    @contextmanager
-    def keyed_by(self, keys: Sequence[str]) -> Iterator[DataFrame]:
-        """The table, ready for joins on `keys`: broadcast if small, else partitioned and sorted."""
-        if self.is_small:
-            yield F.broadcast(self._rows)
-            return
-        keys = [*keys, SLOT]
-        tasks = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = self._rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield laid_out.hint("merge")
-        finally:
-            laid_out.unpersist()
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for column in rows.schema:
-        if not isinstance(column.dataType, (NumericType, BooleanType)):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size
-
-
 @dataclass(frozen=True)
 class Lookup:
     """One join of a step. `on` maps key columns of the links to expressions over the row."""
@@ -96,9 +57,13 @@ class Lookup:
 class Step:
     """How a row moves on.
 
-    It is left-joined to each of `lookups`, to the first one in `ANY_TIME` and in all its `slots`.
-    It gets the `derived` columns one after the other, and survives if it is `valid`. Its own
-    columns then change as `becomes` says.
+    Attributes:
+        lookups: The left joins that it goes through. Their columns must not clash with its own.
+        valid: Whether it survives them.
+        becomes: The new values of those of its own columns that change.
+        derived: Helper columns for `valid` and `becomes`, added in order after the joins.
+        slots: An array of the slots, besides `ANY_TIME`, in which the first lookup is made.
+        leaves_trail: Whether a row that moves on also stays where it was.
     """
 
     lookups: Sequence[Lookup]
@@ -106,121 +71,110 @@ class Step:
     becomes: Mapping[str, Column]
     derived: Mapping[str, Column] = field(default_factory=dict)
     slots: Column | None = None
+    leaves_trail: bool = True
+
+
+def settle(seeds: DataFrame, step: Step, labels: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Spread labels from `seeds` until none can be improved any more.
+
+    `labels` maps each label column to `F.min` or `F.max`, whichever is better. All other columns
+    name a place; the result has one row for each place that was reached.
+    """
+    place = [F.col(name) for name in seeds.columns if name not in labels]
+    best = {name: pick(F.col(name)) for name, pick in labels.items()}
+    known = {name: pick(F.when(~F.col(MOVED), F.col(name))) for name, pick in labels.items()}
+    improved = reduce(or_, (~best[name].eqNullSafe(known[name]) for name in labels))
+    reduced = [value.alias(name) for name, value in {**best, DUE: improved}.items()]
+    return run_to_end(seeds, step, lambda rows, _: rows.groupBy(place).agg(*reduced))
+
+
+def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Take `step` from `seeds` again and again, until no row is due.
+
+    After every step, `prune` gets the rows and the number of the sweep. It keeps those worth
+    keeping, and replaces their column `moved` with `due`.
+    """
+    spark = seeds.sparkSession
+    sweeper = _sweep_session(spark, step)
+    is_unfinished = F.max(DUE).over(Window.partitionBy(SEARCH))
+    rows = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
+    finished, tasks = [], spark.sparkContext.defaultParallelism
+
+    with ExitStack() as held:
+        tables = [held.enter_context(lookup.links.keyed_by(list(lookup.on))) for lookup in step.lookups]
+        mover = _Mover(step, tables, seeds.columns)
+        for sweep in count():
+            rows = in_session(sweeper, rows).repartition(tasks, SEARCH)
+            for _ in range(STEPS_PER_SWEEP):
+                rows = prune(mover.move(rows), sweep)
+            stored, measured = scratch.materialize_measured(
+                rows.withColumn("_unfinished", is_unfinished), "sweep", left=F.count_if("_unfinished")
+            )
+            log.info("sweep %d leaves %d rows of unfinished searches", sweep, measured["left"])
+            finished.append(stored.where("NOT _unfinished").select(seeds.columns))
+            if not measured["left"]:
+                return in_session(spark, reduce(DataFrame.unionByName, finished))
+            rows, tasks = stored.where("_unfinished"), _tasks_for(spark, measured["left"])
 
 
-class Walker:
-    """A step whose links are ready to be joined; see `walking`."""
+def possible_moves(rows: DataFrame, step: Step) -> DataFrame:
+    """Every valid move of every row, unchanged but with the columns of the links that it takes."""
+    return _Mover(step, [lookup.links.rows for lookup in step.lookups], rows.columns).options(rows)
 
-    def __init__(self, step: Step, tables: Sequence[DataFrame]):
-        self._step = step
-        self._outputs = {}
-        self.needs_shuffles = not all(lookup.links.is_small for lookup in step.lookups)
 
-        # A copy that moves holds a slot. One that stays holds a negative number, which no link has
-        # and which, unlike null, spreads such copies over the tasks of a join.
+def _sweep_session(spark: SparkSession, step: Step) -> SparkSession:
+    settings = dict(_SWEEP_SETTINGS)
+    if all(lookup.links.is_small for lookup in step.lookups):
+        # Without shuffles there is nothing to adapt to, and the chain would only be planned twice.
+        settings["spark.sql.adaptive.enabled"] = "false"
+    return with_settings(spark, settings)
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
+class _Mover:
+    """A step's expressions, built once for all the times that it is taken.
+
+    Each copy of a row holds a ticket. For a copy that moves, it is the slot to look in. For one that
+    stays, it is a negative number: no link has that, and unlike null it spreads over the tasks.
+    """
+
+    def __init__(self, step: Step, tables: Sequence[DataFrame], columns: Sequence[str]):
         ticket = F.col("_ticket")
-        self._moved = ticket >= ANY_TIME
-        self._stay = F.array(F.hash(SEARCH).bitwiseOR(-(2**31)).cast("int"))
+        moved = ticket >= ANY_TIME
+        stay = F.array(F.hash(SEARCH).bitwiseOR(-(2**31)))
         self._go = F.lit([ANY_TIME]) if step.slots is None else F.array_append(step.slots, ANY_TIME)
-        self._branching = F.explode(
-            F.when(F.col(DUE), F.concat(self._stay, self._go)).otherwise(self._stay)
-        )
-        self._advancing = F.explode(F.when(F.col(DUE), self._go).otherwise(self._stay))
-        self._survives = ~self._moved | step.valid
+        when_due = F.concat(stay, self._go) if step.leaves_trail else self._go
+        self._tickets = F.explode(F.when(F.col(DUE), when_due).otherwise(stay))
 
         self._joins = []
         for lookup, table in zip(step.lookups, tables, strict=True):
             slot = F.least(ticket, F.lit(ANY_TIME)) if self._joins else ticket
             terms = [value == F.col(key) for key, value in {**lookup.on, SLOT: slot}.items()]
-            extra = [] if lookup.where is None else [lookup.where]
-            self._joins.append((table, reduce(and_, terms + extra)))
+            if lookup.where is not None:
+                terms.append(lookup.where)
+            self._joins.append((table, reduce(and_, terms)))
+
+        self._derived = step.derived
+        self._survives = ~moved | step.valid
+        changed = {name: F.when(moved, new).otherwise(F.col(name)) for name, new in step.becomes.items()}
+        self._output = [changed.get(name, F.col(name)).alias(name) for name in columns]
+        self._output.append(moved.alias(MOVED))
+
+    def move(self, rows: DataFrame) -> DataFrame:
+        """The rows that stay, and what those that are due become."""
+        return self._joined(rows.withColumn("_ticket", self._tickets)).select(self._output)
 
     def options(self, rows: DataFrame) -> DataFrame:
-        """Every valid move of every row, with the columns of the links that it takes."""
-        return self._joined(rows, F.explode(self._go))
-
-    def branch(self, rows: DataFrame) -> DataFrame:
-        """All rows, and next to them, marked as `moved`, what those that are `due` can become."""
-        return self._joined(rows, self._branching).select(self._output(rows))
-
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Like `branch`, but the rows that are `due` don't stay."""
-        return self._joined(rows, self._advancing).select(self._output(rows))
-
-    def _output(self, rows: DataFrame) -> list[Column]:
-        names, becomes = tuple(name for name in rows.columns if name != DUE), self._step.becomes
-        if names not in self._outputs:
-            self._outputs[names] = [
-                F.when(self._moved, becomes[name]).otherwise(F.col(name)).alias(name)
-                if name in becomes
-                else F.col(name)
-                for name in names
-            ] + [self._moved.alias(MOVED)]
-        return self._outputs[names]
-
-    def _joined(self, rows: DataFrame, tickets: Column) -> DataFrame:
-        rows = rows.withColumn("_ticket", tickets)
+        """All rows joined to the links that they could take."""
+        return self._joined(rows.withColumn("_ticket", F.explode(self._go)))
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
         for number, (table, condition) in enumerate(self._joins):
             rows = (rows.drop(SLOT) if number else rows).join(table, condition, "left")
-        for name, value in self._step.derived.items():
+        for name, value in self._derived.items():
             rows = rows.withColumn(name, value)
         return rows.where(self._survives)
-
-
-@contextmanager
-def walking(step: Step) -> Iterator[Walker]:
-    """Hold a step's links ready for as long as the block runs."""
-    with ExitStack() as stack:
-        tables = [stack.enter_context(one.links.keyed_by(list(one.on))) for one in step.lookups]
-        yield Walker(step, tables)
-
-
-def sweep_until_done(
-    seeds: DataFrame, walker: Walker, hop: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    """Apply `hop`, which also gets the number of the sweep, until it leaves no row `due`."""
-    parallelism = seeds.sparkSession.sparkContext.defaultParallelism
-    # Without shuffles there is nothing to adapt, and planning the chain twice is all it would do.
-    no_replanning = {} if walker.needs_shuffles else {"spark.sql.adaptive.enabled": "false"}
-    sweeper = with_settings(seeds.sparkSession, _SWEEP_SETTINGS | no_replanning)
-    is_unfinished = F.max(DUE).over(Window.partitionBy(SEARCH))
-
-    rows = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
-    finished, tasks = [], parallelism
-    for sweep in count():
-        rows = in_session(sweeper, rows).repartition(tasks, SEARCH)
-        for _ in range(STEPS_PER_SWEEP):
-            rows = hop(rows, sweep)
-        stored, measured = scratch.materialize_measured(
-            rows.withColumn("_unfinished", is_unfinished), "sweep", left=F.count_if("_unfinished")
-        )
-        left = measured["left"]
-        log.info("sweep %d leaves %d rows of unfinished searches", sweep, left)
-        finished.append(stored.where(~F.col("_unfinished")))
-        if not left:
-            break
-        rows = stored.where("_unfinished").drop("_unfinished")
-        tasks = max(
-            min(parallelism, math.ceil(left / _FEWEST_ROWS_PER_TASK)),
-            math.ceil(left / _MOST_ROWS_PER_TASK),
-        )
-    results = reduce(DataFrame.unionByName, finished).drop("_unfinished", DUE)
-    return in_session(seeds.sparkSession, results)
-
-
-def settle(
-    seeds: DataFrame, walker: Walker, labels: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Spread labels from `seeds` until none can be improved any more.
-
-    `labels` maps each label column to `min` or `max`, whichever is better. All other columns name
-    a place; the result has one row for each place that was reached.
-    """
-    place = [F.col(name) for name in seeds.columns if name not in labels]
-    best = {name: pick(F.col(name)) for name, pick in labels.items()}
-    known = {name: pick(F.when(~F.col(MOVED), F.col(name))) for name, pick in labels.items()}
-    improved = reduce(or_, (~best[name].eqNullSafe(known[name]) for name in labels))
-    reduced = [value.alias(name) for name, value in {**best, DUE: improved}.items()]
-    return sweep_until_done(
-        seeds, walker, lambda rows, _: walker.branch(rows).groupBy(place).agg(*reduced)
-    )

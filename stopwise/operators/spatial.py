@@ -63,7 +63,7 @@ def _strips(shapes: DataFrame, geometry: str) -> DataFrame:
                 rows = [{**shape, "_strip": strip} for strip in strips]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return shapes.where(F.col(geometry).isNotNull()).mapInArrow(cut, schema)
+    return shapes.where(F.col(geometry).isNotNull()).hint("rebalance").mapInArrow(cut, schema)
 
 
 def nearby_pairs(points: DataFrame, key: str, lat: str, lon: str, radius_m: float) -> DataFrame:

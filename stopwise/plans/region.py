@@ -50,7 +50,7 @@ class Region:
         settings = {
             "regions": region_ids and sorted({uuid.lower() for uuid in region_ids}),
             "year": year,
-            "inputs": output_dir and self.tables.versions(*_INPUTS),
+            "inputs": output_dir and [self.tables.version(name) for name in _INPUTS],
         }
         self.store = StageStore(spark, output_dir, settings, resume)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.ids import station_number, without_platform
 from stopwise.functions.times import HOUR, service_hour
+from stopwise.operators.joins import join_splittable
 
 # A journey may use the rides that arrive within this time before the wanted arrival.
 WINDOW_SEC = HOUR
@@ -58,7 +59,7 @@ def with_risk(rides: DataFrame, risk: DataFrame) -> DataFrame:
     return (
         rides.withColumn("station", without_platform(F.col("from_stop")))
         .withColumn("hour", service_hour(F.col("arrival_sec")))
-        .join(risk_by_hour(risk), ["station", "dow", "hour"], "left")
+        .transform(join_splittable, risk_by_hour(risk), ["station", "dow", "hour"], "left")
         .fillna(0.0, subset=["risk_sec", "std_sec"])
         .select(*rides.columns, "risk_sec", "std_sec")
     )

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.stats import normal_cdf
-from stopwise.operators.search import DUE, MOVED, SEARCH, Links, Lookup, Step, sweep_until_done, walking
+from stopwise.operators.links import Links
+from stopwise.operators.picking import first_per_key
+from stopwise.operators.search import DUE, MOVED, SEARCH, Lookup, Step, run_to_end
 from stopwise.routing.graph import Network, in_window, with_risk
 from stopwise.routing.transfers import safety_margin
 
 UNKNOWN_NAME = "Unknown"
 
+_LEG = (SEARCH, "path_rank", "leg")
+
 # What a leg keeps of the edge that it takes, and the types of those columns.
 _EDGE = {
     "edge_type": "string",
@@ -29,31 +33,18 @@ def itineraries(paths: DataFrame, requests: DataFrame, network: Network, stops:
     traveller start it latest, where staying on the following leg's vehicle involves no wait. A link
     without any is marked "none", and ends the trace.
     """
-    asked = requests.select(F.col("request_id").alias(SEARCH), "dow", "arrive_sec")
-    paths = paths.withColumnRenamed("request_id", SEARCH).join(asked, SEARCH)
-    leg = F.col("leg")
+    paths = paths.join(requests.select("request_id", "dow", "arrive_sec"), "request_id")
+    paths = paths.withColumnRenamed("request_id", SEARCH)
     links = paths.withColumn("leg", F.explode(F.sequence(F.lit(1), "links"))).select(
-        *(SEARCH, "path_rank", "leg", "dow", "arrive_sec"),
-        F.col("stops")[leg - 1].alias("from_stop"),
-        F.col("stops")[leg].alias("to_stop"),
-    )
-    traced = _trace_back(paths, _candidates(links, network))
-
-    from_end = Window.partitionBy(SEARCH, "path_rank").orderBy(F.desc("leg"))
-    is_missing = F.col("edge_type").isNull()
-    margin = safety_margin(F.col("wait_sec"), F.col("risk_sec"), F.col("std_sec"))
-    chance = F.when(F.col("wait_sec").isNull(), 1.0).otherwise(normal_cdf(F.col("margin")))
-    legs = (
-        links.join(traced, [SEARCH, "path_rank", "leg"], "left")
-        .withColumn("margin", margin)
-        .withColumn("confidence", F.when(~is_missing, F.product(chance).over(from_end)))
-        .withColumn("missing_links", F.count_if(is_missing).over(from_end))
-        .where(F.col("missing_links") <= 1)
+        *_LEG,
+        "dow",
+        "arrive_sec",
+        F.col("stops")[F.col("leg") - 1].alias("from_stop"),
+        F.col("stops")[F.col("leg")].alias("to_stop"),
     )
-    for end in ("from", "to"):
-        names = stops.select("stop_id", "stop_name").distinct().toDF(f"{end}_stop", f"{end}_name")
-        legs = legs.join(names, f"{end}_stop", "left")
-    return legs.fillna({"edge_type": "none", "from_name": UNKNOWN_NAME, "to_name": UNKNOWN_NAME}).select(
+    traced = _trace_back(paths, Links(_candidates(links, network)))
+    legs = _with_names(_with_confidence(links.join(traced, list(_LEG), "left")), stops)
+    return legs.fillna({"edge_type": "none"}).select(
         F.col(SEARCH).alias("request_id"),
         *("path_rank", "leg", "from_stop", "from_name", "to_stop", "to_name", "edge_type"),
         *("trip_id", "depart_sec", "travel_sec", "risk_sec", "confidence"),
@@ -69,22 +60,20 @@ def _candidates(links: DataFrame, network: Network) -> DataFrame:
     walks = links.join(network.walks, ["from_stop", "to_stop"]).withColumns(
         {"edge_type": F.lit("walk"), "risk_sec": F.lit(0.0)}
     )
-    return (
-        rides.unionByName(walks, allowMissingColumns=True)
-        .select(SEARCH, "path_rank", "leg", F.struct(*_EDGE))
-        .toDF("for_search", "for_path", "for_leg", "edge")
+    return rides.unionByName(walks, allowMissingColumns=True).select(
+        *(F.col(name).alias(f"for_{name}") for name in _LEG), F.struct(*_EDGE).alias("edge")
     )
 
 
-def _trace_back(paths: DataFrame, candidates: DataFrame) -> DataFrame:
+def _trace_back(paths: DataFrame, candidates: Links) -> DataFrame:
     """The chosen edge of each leg, with `depart_sec`, and `wait_sec` after a ride that is left."""
     edge, clock = F.col("edge"), F.col("depart_sec")
-    stays = (edge["trip_id"] == F.col("trip_id")) & (edge["instance"] == F.col("instance"))
-    wait = F.when(~stays.eqNullSafe(True), clock - edge["arrival_sec"])
+    stays_aboard = (edge["trip_id"] == F.col("trip_id")) & (edge["instance"] == F.col("instance"))
+    wait = F.when(~stays_aboard.eqNullSafe(True), clock - edge["arrival_sec"])
     waited = F.coalesce(wait, F.lit(0))
-    leg_before = {"for_search": F.col(SEARCH), "for_path": F.col("path_rank"), "for_leg": F.col("leg") - 1}
+    leg_before = {f"for_{name}": F.col(name) for name in _LEG} | {"for_leg": F.col("leg") - 1}
     step = Step(
-        [Lookup(Links(candidates), leg_before)],
+        lookups=[Lookup(candidates, leg_before)],
         valid=edge.isNotNull() & (waited >= 0),
         becomes={
             **{name: edge[name] for name in _EDGE},
@@ -93,20 +82,36 @@ def _trace_back(paths: DataFrame, candidates: DataFrame) -> DataFrame:
             "depart_sec": clock - waited - edge["travel_sec"],
         },
     )
-    best_first = Window.partitionBy(SEARCH, "path_rank", "leg").orderBy(
-        F.desc("depart_sec"), F.asc_nulls_last("trip_id"), "instance", "arrival_sec"
-    )
-    is_best = F.lag(MOVED).over(best_first).isNull()
-    arrivals = paths.select(
-        *(SEARCH, "path_rank"),
+    past_the_end = paths.select(
+        SEARCH,
+        "path_rank",
         (F.col("links") + 1).alias("leg"),
         F.col("arrive_sec").alias("depart_sec"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in {**_EDGE, "wait_sec": "int"}.items()),
     )
-    with walking(step) as walker:
+    best_first = [clock.desc(), F.asc_nulls_last("trip_id"), F.col("instance"), F.col("arrival_sec")]
+    return run_to_end(
+        past_the_end,
+        step,
+        lambda rows, _: first_per_key(rows, _LEG, best_first).withColumnRenamed(MOVED, DUE),
+    )
+
+
+def _with_confidence(legs: DataFrame) -> DataFrame:
+    """Multiply the chances from each leg to the end, and drop the legs before one without an edge."""
+    from_end = Window.partitionBy(SEARCH, "path_rank").orderBy(F.desc("leg"))
+    wait, is_missing = F.col("wait_sec"), F.col("edge_type").isNull()
+    chance = F.when(wait.isNull(), 1.0).otherwise(normal_cdf(F.col("margin")))
+    return (
+        legs.withColumn("margin", safety_margin(wait, F.col("risk_sec"), F.col("std_sec")))
+        .withColumn("confidence", F.when(~is_missing, F.product(chance).over(from_end)))
+        .withColumn("missing_links", F.count_if(is_missing).over(from_end))
+        .where(F.col("missing_links") <= 1)
+    )
 
-        def hop(rows: DataFrame, _: int) -> DataFrame:
-            chosen = walker.branch(rows).withColumn("is_best", is_best).where("is_best")
-            return chosen.drop("is_best").withColumnRenamed(MOVED, DUE)
 
-        return sweep_until_done(arrivals, walker, hop)
+def _with_names(legs: DataFrame, stops: DataFrame) -> DataFrame:
+    names = stops.select("stop_id", "stop_name").distinct()
+    for end in ("from", "to"):
+        legs = legs.join(names.toDF(f"{end}_stop", f"{end}_name"), f"{end}_stop", "left")
+    return legs.fillna(UNKNOWN_NAME, subset=["from_name", "to_name"])

@@ -9,17 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import HOUR, WEEKDAY_NAMES
-from stopwise.operators.search import (
-    DUE,
-    MOVED,
-    SEARCH,
-    SLOT,
-    Links,
-    Lookup,
-    Step,
-    sweep_until_done,
-    walking,
-)
+from stopwise.operators.links import SLOT, Links
+from stopwise.operators.search import DUE, MOVED, SEARCH, Lookup, Step, run_to_end
 from stopwise.routing.graph import WINDOW_SEC, Network, hour_slot, risk_weight, with_risk
 from stopwise.routing.requests import Searches
 
@@ -71,12 +62,13 @@ def _static_links(network: Network) -> DataFrame:
 
 
 def _day_slot(hour: Column) -> Column:
+    """Weights differ by weekday, so each hour's slot is split into seven."""
     return hour * len(WEEKDAY_NAMES) + F.col("dow")
 
 
 def _slots() -> Column:
-    end = F.col("arrive_sec")
-    return F.array(*(_day_slot(hour_slot(end - back)) for back in range(0, WINDOW_SEC + HOUR, HOUR)))
+    hours_back = range(0, WINDOW_SEC + HOUR, HOUR)
+    return F.array(*(_day_slot(hour_slot(F.col("arrive_sec") - back)) for back in hours_back))
 
 
 def _usable_links(links: Links, end: str) -> Lookup:
@@ -85,6 +77,7 @@ def _usable_links(links: Links, end: str) -> Lookup:
 
 
 def _longer(stop: str, extend: Callable[[str, Column], Column]) -> dict[str, Column]:
+    """A path after one more link, which `extend` puts at its front or its end."""
     return {
         "stop": F.col(stop),
         "total_sec": F.col("total_sec") + F.col("weight"),
@@ -95,6 +88,7 @@ def _longer(stop: str, extend: Callable[[str, Column], Column]) -> dict[str, Col
 
 
 def _search_backwards(questions: DataFrame, links: Links, limit_sec: int) -> DataFrame:
+    """The best path to the target from the origin, and from every stop that is no farther away."""
     becomes = _longer("from_stop", F.array_prepend)
     within_limit = becomes["total_sec"] <= limit_sec
     step = Step([_usable_links(links, "to_stop")], within_limit, becomes, slots=_slots())
@@ -110,6 +104,7 @@ def _search_backwards(questions: DataFrame, links: Links, limit_sec: int) -> Dat
 
 
 def _forward_step(links: Links, remainders: Links, limit_sec: int) -> Step:
+    """One link onwards, noting how long the rest of the way takes `at_least_sec`."""
     # A stop that the backward search didn't reach is farther from the target than the origin is.
     at_least = F.coalesce("rest_sec", "best_sec")
     becomes = _longer("to_stop", F.array_append)
@@ -157,25 +152,14 @@ def _search(seeds: DataFrame, step: Step) -> DataFrame:
     """The best path of each branch to each stop, as far as it can still beat the best to `goal`."""
     at_goal = F.col("stop") == F.col("goal")
     same_stop = Window.partitionBy(SEARCH, "branch", "stop").orderBy(*_PATH, MOVED)
-    is_first = F.lag(MOVED).over(same_stop).isNull()
     to_beat = F.min(F.when(at_goal, F.col("total_sec"))).over(Window.partitionBy(SEARCH))
     can_win = F.coalesce(F.col("total_sec") + F.col("at_least_sec") <= to_beat, F.lit(True))
-
-    with walking(step) as walker:
-
-        def hop(rows: DataFrame, _: int) -> DataFrame:
-            return (
-                walker.branch(rows)
-                .withColumn("keep", is_first & can_win)
-                .where("keep")
-                .withColumn(DUE, F.col(MOVED) & ~at_goal)
-                .drop("keep", MOVED)
-            )
-
-        return sweep_until_done(seeds, walker, hop)
+    marks = {"keep": (F.row_number().over(same_stop) == 1) & can_win, DUE: F.col(MOVED) & ~at_goal}
+    return run_to_end(seeds, step, lambda rows, _: rows.withColumns(marks).where("keep").drop("keep", MOVED))
 
 
 def _arrived(labels: DataFrame, rank: int) -> DataFrame:
+    """Each search's best path among those that reached its goal."""
     return (
         labels.where(F.col("stop") == F.col("goal"))
         .groupBy(*_QUESTION)

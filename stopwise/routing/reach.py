@@ -8,7 +8,8 @@ from stopwise.network import weekdays
 from stopwise.network.stops import STOP_COLUMNS
 from stopwise.network.timetable import CALL_COLUMNS, without_copied_trips
 from stopwise.network.walking import leisurely_seconds
-from stopwise.operators.search import SEARCH, SLOT, Links, Lookup, Step, settle, walking
+from stopwise.operators.links import SLOT, Links
+from stopwise.operators.search import SEARCH, Lookup, Step, settle
 from stopwise.routing.graph import hour_slot
 from stopwise.routing.requests import Searches
 
@@ -55,8 +56,7 @@ def isochrones(
         slots=F.sequence(hour_slot(F.col("depart_sec")), hour_slot(F.col("arrive_sec"))),
     )
     seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
-    with walking(step) as walker:
-        reached = settle(seeds.withColumn("spent_sec", F.lit(0.0)), walker, {"spent_sec": F.min})
+    reached = settle(seeds.withColumn("spent_sec", F.lit(0.0)), step, {"spent_sec": F.min})
     return searches.answer(
         reached.join(stops, "stop_id").select(
             SEARCH, *STOP_COLUMNS, (F.col("spent_sec") / MINUTE).alias("travel_min")
@@ -156,9 +156,6 @@ def earliest_arrivals(requests: DataFrame, week_calls: DataFrame, pairs: DataFra
         slots=F.sequence(hour_slot(now), hour_slot(F.col("arrive_sec"))),
     )
     seeds = searches.rows.withColumnRenamed("origin_stop_id", "stop_id")
-    with walking(step) as walker:
-        reached = settle(
-            seeds.withColumn("arrival_sec", F.col("depart_sec")), walker, {"arrival_sec": F.min}
-        )
+    reached = settle(seeds.withColumn("arrival_sec", F.col("depart_sec")), step, {"arrival_sec": F.min})
     travel = (now - F.col("depart_sec")).alias("travel_sec")
     return searches.answer(reached.select(SEARCH, "stop_id", now, travel))

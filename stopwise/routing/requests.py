@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import WEEKDAY_NAMES, clock_seconds
+from stopwise.operators.joins import join_splittable
 from stopwise.operators.search import SEARCH
 
 OK = "ok"
@@ -17,7 +18,7 @@ def check_requests(requests: DataFrame, stops: DataFrame) -> DataFrame:
         known = stops.select(
             F.col("stop_id").alias(f"{end}_stop_id"), F.lit(True).alias(f"{end}_known")
         )
-        requests = requests.join(known.distinct(), f"{end}_stop_id", "left")
+        requests = join_splittable(requests, known.distinct(), [f"{end}_stop_id"], "left")
 
     confidence = F.col("min_confidence")
     demands = {
@@ -41,7 +42,7 @@ class Searches:
 
     def __init__(self, requests: DataFrame, columns: Sequence[str]):
         self.rows = requests.groupBy(*columns).agg(F.min("request_id").alias(SEARCH))
-        self._askers = requests.join(self.rows, list(columns)).select("request_id", SEARCH)
+        self._askers = join_splittable(requests, self.rows, columns).select("request_id", SEARCH)
 
     def answer(self, results: DataFrame) -> DataFrame:
         """Hand each search's rows to every request that asked for it."""

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.picking import first_per_key
-from stopwise.sensors.drift import similar_sensors, with_neighbour_co2
+from stopwise.sensors.drift import similar_sensors
 from stopwise.sensors.series import CLIMATE, SENSOR
 
 # Readings have one decimal, which puts a floor under the noise of a perfectly steady sensor.
 RESOLUTION_PPM = 0.1
 
+# Enough neighbours that those which drift themselves are very unlikely to be the majority.
+VOTERS = 15
+
 _PAIR = (SENSOR, "neighbour_id")
 
 
@@ -25,11 +28,13 @@ def detect_drift(
     Sensors with too few days to compare have null figures.
     """
     measured = series.dropna(subset=["co2"])
+    # A day's median isn't moved by spikes.
+    days = measured.groupBy(SENSOR, F.col("slot").cast("date").alias("day")).agg(F.median("co2").alias("co2"))
     daily_gaps = (
-        with_neighbour_co2(similar_sensors(measured, CLIMATE), measured)
-        .join(measured, [SENSOR, "slot"])
-        .groupBy(*_PAIR, F.col("slot").cast("date").alias("day"))
-        .agg(F.median(F.col("co2") - F.col("neighbour_co2")).alias("gap"))
+        similar_sensors(measured, CLIMATE, VOTERS)
+        .join(days.toDF("neighbour_id", "day", "neighbour_co2"), "neighbour_id")
+        .join(days, [SENSOR, "day"])
+        .select(*_PAIR, "day", (F.col("co2") - F.col("neighbour_co2")).alias("gap"))
     )
     voted = (
         _changes(daily_gaps, min_days)

@@ -31,8 +31,6 @@ class Location:
 
     def version(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
-        if not self.exists():
-            return f"{self}:absent"
         summary = self._system.getContentSummary(self._path)
         changed_at = self._system.getFileStatus(self._path).getModificationTime()
         return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{changed_at}"

@@ -3,10 +3,12 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,38 +52,19 @@ class StageStore:
         """The folder of a stage."""
         return f"{self.root}/{name}"
 
-    def can_reuse(self, name: str) -> bool:
-        """Whether resuming is on and the stage was written to its end under these settings."""
-        return (
-            self._resume
-            and self._record(name).get("signature") == self._signature
-            and (self.root / f"{name}/_SUCCESS").exists()
-        )
-
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows of a stage, built and written first unless they can be reused."""
         if self.can_reuse(name):
             log.info("reusing %s", self.path(name))
             return self.read(name)
-        return self.write(name, build(), partition_by)
+        return self.write(name, build())
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stage with `rows` and return them as read from the written folder."""
         self._refuse_to_overwrite_input(name, rows)
-        self._begin(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        self._finish(name, schema=rows.schema.jsonValue())
-        return self._open(name, rows.schema)
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of a finished stage, whichever settings it was written under."""
-        record = self._record(name)
-        if "schema" not in record:
-            raise FileNotFoundError(f"{self.path(name)} holds no finished stage")
-        return self._open(name, StructType.fromJson(record["schema"]))
+        with self.writing(name, schema=rows.schema.jsonValue()) as path:
+            rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def report(self, name: str, figures: DataFrame) -> DataFrame:
         """Write a handful of summary rows as a stage, and log them."""
@@ -91,16 +74,49 @@ class StageStore:
                 log.info("%s: %s", name, row.asDict())
         return stored
 
-    def write_model(self, name: str, model: Any) -> None:
+    def write_model(self, name: str, model: MLWritable) -> None:
         """Replace a stage with a fitted Spark ML model; its class loads it from `path(name)`."""
-        self._begin(name)
-        model.write().overwrite().save(self.path(name))
-        (self.root / f"{name}/_SUCCESS").write_text("")
-        self._finish(name)
+        with self.writing(name) as path:
+            model.write().overwrite().save(path)
+            self._success_file(name).write_text("")
+
+    @contextmanager
+    def writing(self, name: str, **details: Any) -> Iterator[str]:
+        """The folder of a stage, which counts as finished only if the block runs to its end."""
+        record, path = self._record_file(name), self.path(name)
+        if not record.exists() and (self.root / name).children():
+            raise FileExistsError(f"{path} holds files that are not a stage of this job")
+        log.info("writing %s", path)
+        record.write_text("{}")
+        yield path
+        record.write_text(json.dumps({"signature": self._signature, **details}))
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a finished stage, whichever settings it was written under."""
+        record = self._record(name)
+        if "schema" not in record:
+            raise FileNotFoundError(f"{self.path(name)} holds no finished stage")
+        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(self.path(name))
 
-    def _open(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+    def readable_stages(self) -> list[str]:
+        """The names that `read` accepts."""
+        names = (file.removesuffix(".json") for file in (self.root / "_stages").children())
+        return [name for name in names if "schema" in self._record(name)]
+
+    def can_reuse(self, name: str) -> bool:
+        """Whether resuming is on and the stage was written to its end under these settings."""
+        return (
+            self._resume
+            and self._record(name).get("signature") == self._signature
+            and self._success_file(name).exists()
+        )
+
+    def was_interrupted(self, name: str) -> bool:
+        """Whether the last write of a stage began and didn't end."""
+        return self._record_file(name).exists() and not self._record(name)
+
+    def _success_file(self, name: str) -> Location:
+        return self.root / f"{name}/_SUCCESS"
 
     def _record_file(self, name: str) -> Location:
         return self.root / f"_stages/{name}.json"
@@ -111,16 +127,6 @@ class StageStore:
         except json.JSONDecodeError:
             return {}
 
-    def _begin(self, name: str) -> None:
-        record = self._record_file(name)
-        if not record.exists() and (self.root / name).children():
-            raise FileExistsError(f"{self.path(name)} holds files that are not a stage of this job")
-        log.info("writing %s", self.path(name))
-        record.write_text("{}")
-
-    def _finish(self, name: str, **details: Any) -> None:
-        self._record_file(name).write_text(json.dumps({"signature": self._signature, **details}))
-
     def _refuse_to_overwrite_input(self, name: str, rows: DataFrame) -> None:
         if not (self.root / name).exists():
             return

@@ -1,8 +1,11 @@
 """The input tables and their declared schemas."""
 
+import hashlib
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stopwise.sources.files import Location
 
@@ -52,28 +55,54 @@ SCHEMAS = {
         depart_at string, arrive_by string, min_confidence double, rain boolean""",
 }
 
+CATALOG_PREFIX = "catalog:"
+
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables in one folder, each a Parquet file or folder called `<name>.parquet`."""
+    """The input tables.
+
+    `data_dir` is a folder with a Parquet file or folder `<name>.parquet` for each, or else
+    `catalog:<schema>` for tables of those names in a catalog that the session knows.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._schema:
+            return self.spark.read.table(f"{self._schema}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def __contains__(self, name: str) -> bool:
+        if self._schema:
+            return self.spark.catalog.tableExists(f"{self._schema}.{name}")
+        return Location(self.spark, self._path(name)).exists()
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream that takes each file once, whenever it arrives."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._schema:
+            return reader.table(f"{self._schema}.{name}")
         # A file stream accepts a single file only as a pattern, hence the braces.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(self._path(f"{{{name}}}"))
+
+    def version(self, name: str) -> str | None:
+        """A text that changes when the table does, to tell stale results from current ones."""
+        if name not in self:
+            return None
+        if self._schema:
+            # A table that doesn't list its files can't be known to be unchanged.
+            files = sorted(self[name].inputFiles()) or [uuid4().hex]
+            return hashlib.sha256("\n".join(files).encode()).hexdigest()
+        return Location(self.spark, self._path(name)).version()
 
-    def versions(self, *names: str) -> list[str]:
-        """Texts that change when the named tables do, to tell stale results from current ones."""
-        return [Location(self.spark, self._path(name)).version() for name in names]
+    @property
+    def _schema(self) -> str | None:
+        source = str(self.data_dir)
+        return source.removeprefix(CATALOG_PREFIX) if source.startswith(CATALOG_PREFIX) else None
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stopwise.sources import scratch
 from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 
@@ -14,25 +13,26 @@ PARTITION = "part"
 
 
 class UpsertTable:
-    """The table `<store>/<name>`, changed in batches that each count exactly once.
+    """The table `<store>/<name>`, changed by one writer in batches that each count exactly once.
 
     Only the partitions that a batch touches are read and rewritten. Their new content is first
-    written as a stage signed with the batch's id, and then published. If the job stops and the
-    batch is applied again, the staged content is published again and nothing is merged twice.
+    written as a stage signed with the batch's id, and then published. If the job stops and the batch
+    is applied again, the staged content is published again and nothing is merged twice.
 
-    `partition` must depend on a row's key alone and have few values: weeks or hash buckets.
+    `partition` must depend on a row's key alone, and have few values: weeks, for example.
     """
 
     def __init__(self, store: StageStore, name: str, schema: StructType, partition: Column):
         self._store = store
         self._name = name
+        self._staging = f"{name}_last_batch"
         self._schema = StructType([*schema.fields, StructField(PARTITION, StringType())])
         self._partition = partition.cast("string")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those named."""
         spark = self._store.spark
-        if (self._store.root / self._name).exists():
+        if self._exists():
             rows = spark.read.schema(self._schema).parquet(self._store.path(self._name))
         else:
             rows = small_table(spark, [], self._schema)
@@ -42,36 +42,31 @@ class UpsertTable:
 
     def merge(
         self, batch_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Fold `changes` into the table, and return the partitions that were rewritten.
+    ) -> DataFrame:
+        """Fold `changes` into the table, and return the new content of the partitions they touch.
 
-        `combine` gets stored and new rows together and leaves one row per key.
+        `combine` leaves one row per key. It gets new rows, and then its own results with stored ones.
         """
 
         def merged() -> DataFrame:
-            if not (self._store.root / self._name).exists():
-                return self._with_partition(combine(changes))
-            new_rows, found = scratch.materialize_measured(
-                combine(changes), "changes", partitions=F.collect_set(self._partition)
-            )
-            together = self.read(found["partitions"]).unionByName(new_rows)
-            return self._with_partition(combine(together))
-
-        batch = self._store.with_settings(batch_id=batch_id)
-        staged = batch.stage(f"{self._name}_last_batch", merged)
-        self.replace_partitions(staged.drop(PARTITION))
-        return [row[PARTITION] for row in staged.select(PARTITION).distinct().collect()]
+            if not self._exists():
+                return combine(changes)
+            if self._store.was_interrupted(self._name):
+                self.replace_partitions(self._store.read(self._staging))
+            new_rows = self._store.write(f"{self._name}_last_changes", combine(changes))
+            touched = [row[0] for row in new_rows.select(self._partition).distinct().collect()]
+            return combine(self.read(touched).unionByName(new_rows))
+
+        staged = self._store.with_settings(batch_id=batch_id).stage(self._staging, merged)
+        self.replace_partitions(staged)
+        return staged
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and leave all others as they are."""
-        (
-            self._with_partition(rows)
-            .hint("rebalance", PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self._store.path(self._name))
-        )
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, self._partition)
+        by_partition = rows.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
+        with self._store.writing(self._name) as path:
+            writer = by_partition.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(PARTITION).parquet(path)
+
+    def _exists(self) -> bool:
+        return (self._store.root / self._name).exists()

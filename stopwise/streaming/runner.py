@@ -63,7 +63,7 @@ class LiveTable:
         """Merge one batch. Spark repeats the last batch after a stop, which changes nothing."""
         weeks = self._kept.merge(str(batch_id), contributions, self._feed.combine)
         if self._feed.summarise is not None:
-            self._result.replace_partitions(self._feed.summarise(self._kept.read(weeks)))
+            self._result.replace_partitions(self._feed.summarise(weeks))
 
     def read(self) -> DataFrame:
         """The result as it stands."""

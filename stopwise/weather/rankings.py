@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import DAY, HOUR, MINUTE, Period, floor_time, local_time
 from stopwise.operators.ordered import fold_copies, look_back, unfold_copies
-from stopwise.operators.picking import top_per_group
+from stopwise.operators.picking import top_overall, top_per_group
 from stopwise.weather.aggregates import PRECIP_DECIMALS, hourly_precipitation
 from stopwise.weather.observations import flatten
 from stopwise.weather.stations import station_positions
@@ -18,15 +18,12 @@ def wettest_site_months(
     downloads: DataFrame, stations: DataFrame, period: Period, places: int = 10
 ) -> DataFrame:
     """The site-months with the most precipitation, numbered by `place`, with their positions."""
-    order = [F.desc("total_precip"), "site", "month"]
-    wettest = (
+    totals = (
         hourly_precipitation(downloads, period)
         .groupBy("site", F.month("day").alias("month"))
         .agg(F.round(F.sum("precip"), PRECIP_DECIMALS).alias("total_precip"))
-        .orderBy(*order)
-        .limit(places)
-        .withColumn("place", F.row_number().over(Window.orderBy(*order)))
     )
+    wettest = top_overall(totals, [F.desc("total_precip"), "site", "month"], places)
     return wettest.join(station_positions(stations), "site", "left").select(
         "place", "site", "month", "total_precip", "lat", "lon"
     )

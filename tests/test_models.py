@@ -8,9 +8,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stopwise.models import classes, queries, trees
-from stopwise.models.classes import CLASSES, DelayClassModel
-from stopwise.models.training import Boosting, first_trees
+from stopwise.models import classes, queries
+from stopwise.models.class_model import DelayClassModel
+from stopwise.models.classes import CLASSES
+from stopwise.models.training import SCORED_ARRIVAL, Boosting, first_trees
 from stopwise.plans.delay_classes import DelayClasses
 from stopwise.plans.region import Region
 from stopwise.sources.literal import small_table
@@ -38,7 +39,7 @@ def stored(spark, shared_output):
 @pytest.fixture(scope="module")
 def assert_covers(database):
     """Asserts that predictions are for exactly those rows of the modelling table that `keep` picks."""
-    table = pd.DataFrame(database.result("delays_with_daily_weather"))[list(trees.SCORED_ARRIVAL)]
+    table = pd.DataFrame(database.result("delays_with_daily_weather"))[list(SCORED_ARRIVAL)]
 
     def check(predictions, keep):
         assert_same_rows(predictions[table.columns].to_dict("records"), table[keep(table)].to_dict("records"))
@@ -155,6 +156,12 @@ def test_delay_quantiles(run, assert_covers):
     assert (tested.q50 - tested.arr_delay_sec).abs().mean() < (median - tested.arr_delay_sec).abs().mean()
 
 
+def test_a_model_can_be_tested_on_later_days(spark, tiny_data_dir):
+    day = date(2024, 10, 20)
+    predictions = queries.delay_quantile_model(spark, tiny_data_dir, first_held_out_day=day).collect()
+    assert {(row.operating_day >= day, row.held_out) for row in predictions} == {(False, False), (True, True)}
+
+
 @pytest.mark.slow
 def test_history_regression(run):
     tested = run(queries.history_delay_regression).query("held_out")

@@ -8,6 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stopwise.operators import ordered, picking
+from stopwise.operators.joins import join_splittable
+from stopwise.session import in_session, with_settings
+from stopwise.sources import scratch
 from stopwise.sources.literal import small_table
 from tests.support import assert_same_rows, largest_task_share, plan_of, rows_of
 
@@ -81,10 +84,23 @@ def test_ties_share_a_place_and_are_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan_of(top)
 
 
-def test_samples_repeat_and_obey_their_cap(spark):
-    rows = spark.range(50_000)
-    sample = picking.sample_rows(rows, 0.01, seed=42).collect()
-    assert sample == picking.sample_rows(rows, 0.01, seed=42).collect()
+def test_samples_repeat_however_files_are_split_and_obey_their_cap(spark):
+    rows = scratch.materialize(spark.range(50_000), "numbers")
+    sample = set(picking.sample_rows(rows, 0.01, seed=42).collect())
     assert len(sample) == pytest.approx(500, abs=100)
-    capped = picking.sample_rows(rows, 0.01, seed=42, cap=50).collect()
-    assert len(capped) == 50 and set(capped) < set(sample) and max(capped).id > 25_000
+    in_one_task = with_settings(spark, {"spark.sql.files.minPartitionNum": "1"})
+    assert set(in_session(in_one_task, picking.sample_rows(rows, 0.01, seed=42)).collect()) == sample
+    capped = set(picking.sample_rows(rows, 0.01, seed=42, cap=50).collect())
+    assert len(capped) == 50 and capped < sample and max(capped).id > 25_000
+
+
+def test_a_join_to_an_aggregate_splits_its_dominant_key(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    rows = with_settings(spark, as_if_large).range(100_000).selectExpr("id", "if(id < 90000, 0, id) AS key")
+    joined = join_splittable(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in plan_of(joined)

@@ -6,12 +6,14 @@ import pytest
 
 from stopwise import cli
 from stopwise.jobs import JOBS
-from stopwise.models.classes import DelayClassModel
+from stopwise.models.class_model import DelayClassModel
 from stopwise.plans.product import region_change_to_journeys
 from stopwise.plans.region import region_preprocessing_run
+from stopwise.sources.catalog import Warehouse
 from stopwise.sources.stages import StageStore
+from stopwise.sources.tables import Tables
 from tests import exhaustive
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import Database, assert_same_rows, plan_of, rows_of
 
 
 def files_by_stage(folder: Path) -> dict[str, set[str]]:
@@ -91,7 +93,22 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_data_dir, tmp_path, ca
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    saved = str(tmp_path / "wettest")
-    cli.main(["run", "top_monthly_precipitation", tiny_data_dir, "--set", "places=3", "--save", saved])
-    assert spark.read.parquet(saved).count() == 3
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    stages, saved = ["--output-dir", str(tmp_path / "stages")], str(tmp_path / "months")
+    cli.main(["run", "daily_precipitation", tiny_data_dir, "--set", "month=3", *stages])
+    statement = "SELECT DISTINCT month(day) AS month FROM daily_precipitation JOIN weather_stations USING (site)"
+    cli.main(["sql", statement, tiny_data_dir, "--save", saved, *stages])
+    assert spark.read.parquet(saved).collect() == [(3,)]
+
+
+def test_inputs_may_be_catalog_tables_and_stages_follow_their_changes(spark, tiny_data_dir, tmp_path):
+    warehouse, tables = Warehouse(spark, "raw"), Tables(spark, tiny_data_dir)
+
+    def found_stops():
+        return JOBS["region_stops"](spark, "catalog:raw", output_dir=str(tmp_path))
+
+    for name in ("stops", "geo_shapes"):
+        warehouse.replace(name, tables[name])
+    assert_same_rows(found_stops(), Database(tiny_data_dir).result("region_stops"))
+    warehouse.replace("stops", tables["stops"].where("false"))
+    assert found_stops().isEmpty()

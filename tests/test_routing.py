@@ -1,7 +1,7 @@
 """The searches against exhaustive enumeration, on a small random network full of oddities.
 
 Its trips loop, share minutes, run backwards in time and have copies; weights tie often; one stop is
-cut off; and some requests are repeated or ask at times without rides.
+cut off; Sunday's only ride lies at the very start of its requests' window; and some requests are repeated or ask at times without rides.
 """
 
 import random
@@ -11,7 +11,7 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from stopwise.functions.times import WEEKDAY_NAMES
-from stopwise.operators.search import BROADCAST_SETTING
+from stopwise.operators.links import BROADCAST_SETTING
 from stopwise.routing import deadlines, graph, itineraries, paths, reach, routes, transfers
 from stopwise.routing.requests import check_requests
 from stopwise.sources import scratch
@@ -53,7 +53,7 @@ class Town:
         return exhaustive.with_risk(rows_of(self.rides), risk)
 
     def _rides(self):
-        draw, rides = self._draw, {("sunday line", 7, "1", "8", NOON, 60): ("only trip", 1)}
+        draw, rides = self._draw, {("sunday line", 7, "1", "terminus", NOON, 60): ("only trip", 1)}
         for number in range(45):
             now, days = NOON + 60 * draw.randrange(90), draw.choice([[1], [2], [1, 2]])
             for start, end in pairwise(draw.choices(STOPS, k=5)):
@@ -89,7 +89,7 @@ class Town:
 
     def _requests(self):
         draw = self._draw
-        forms = [("1", "8", 7, NOON - 60, NOON, None, None)]
+        forms = [(stop, "terminus", 7, NOON - 60, NOON + 3600, None, None) for stop in STOPS]
         for _ in range(60):
             end = NOON + 60 * draw.randrange(-10, 130)
             times = (end - 60 * draw.randrange(70), end)
