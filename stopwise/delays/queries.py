@@ -162,13 +162,13 @@ def punctual_departure_days(spark: SparkSession, data_dir: str, **options) -> Da
 
 
 def planned_actual_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Planned against actual times for all punctual days, also stored with one column per day."""
-    runs = _runs(spark, data_dir, options)
-    matrix = runs.store.stage(
-        "planned_actual_matrix", lambda: punctuality.planned_actual_matrix(runs.trajectories)
-    )
-    runs.store.stage("planned_actual_wide", lambda: punctuality.days_to_columns(matrix))
-    return matrix
+    """Store planned against actual times for all punctual days, as lists and in the wide form."""
+    return _runs(spark, data_dir, options).matrices()[0]
+
+
+def planned_actual_wide(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Store the same two tables, and return the one with a column of actual times per day."""
+    return _runs(spark, data_dir, options).matrices()[1]
 
 
 def delay_flags(spark: SparkSession, data_dir: str, **options) -> DataFrame:

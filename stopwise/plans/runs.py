@@ -60,6 +60,13 @@ class Runs:
             "trip_trajectories", lambda: trajectories.trajectories(self.circuit_events)
         )
 
+    def matrices(self) -> tuple[DataFrame, DataFrame]:
+        """The stored planned and actual times: with the days in lists, and as columns."""
+        listed = self.store.stage(
+            "planned_actual_matrix", lambda: punctuality.planned_actual_matrix(self.trajectories)
+        )
+        return listed, self.store.stage("planned_actual_wide", lambda: punctuality.days_to_columns(listed))
+
     def delay_flags(self) -> DataFrame:
         """Which arrivals and departures of the punctually started runs were off plan."""
         return punctuality.delay_flags(punctuality.planned_actual_matrix(self.trajectories))

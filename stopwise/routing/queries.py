@@ -4,6 +4,7 @@
 region_ids, output_dir, year and resume.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +102,11 @@ def latest_departures(spark: SparkSession, data_dir: str, **options) -> DataFram
     return deadlines.latest_departures(*_planner(spark, data_dir, **options).inputs())
 
 
-def shortest_paths(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """For every request, the stops of its fastest risk-adjusted path; nulls if it has none."""
+def shortest_paths(spark: SparkSession, data_dir: str, *, with_risk: bool = True, **options) -> DataFrame:
+    """For every request, the stops of its fastest path, expected delays included; nulls if none."""
     requests, network = _planner(spark, data_dir, **options).inputs()
+    if not with_risk:
+        network = replace(network, risk=network.risk.limit(0))
     best = paths.best_paths(requests, network, k=1).drop("path_rank")
     return requests.select("request_id").join(best, "request_id", "left")
 
@@ -139,18 +142,26 @@ def robust_routes(
     return planner.deliver("robust_routes", found.drop("alightings"))
 
 
-def route_confidence_backtest(
+def route_confidence_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each robust route's stated confidence, and its success rate on days it wasn't planned from.
+
+    Routes are planned on the delays before `first_replayed_day`, and replayed on the rest of the year.
+    """
+    return _backtest(spark, data_dir, **options)[0]
+
+
+def route_confidence_calibration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """That backtest summed up by band of confidence, to see where the planner promises too much."""
+    return _backtest(spark, data_dir, **options)[1]
+
+
+def _backtest(
     spark: SparkSession,
     data_dir: str,
-    *,
     first_replayed_day: date = FIRST_HELD_OUT_DAY,
     requests: DataFrame | None = None,
     **options,
-) -> DataFrame:
-    """Plan robust routes on the delays before a day, and replay them on the rest of the year.
-
-    Returns each route's stated confidence and success rate, and reports both by band of confidence.
-    """
+) -> tuple[DataFrame, DataFrame]:
     region = Region(spark, data_dir, **options)
     archive, store = region.tables["stop_events"], region.store
     learnt = Period(region.year.first, first_replayed_day - timedelta(days=1))
@@ -158,5 +169,4 @@ def route_confidence_backtest(
     planned = store.write("backtest_routes", routes.robust_routes(*planner.inputs()))
     outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last))
     replayed = store.write("backtest_outcomes", outcomes)
-    store.report("backtest_calibration", backtest.calibration(replayed))
-    return replayed
+    return replayed, store.report("backtest_calibration", backtest.calibration(replayed))

@@ -55,6 +55,11 @@ def altitude_clusters(
     return grouped
 
 
+def altitude_distortion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distortion for each number of altitude groups, for plotting the elbow."""
+    return sites.altitude_groups(Tables(spark, data_dir)["sensor_sites"])[1]
+
+
 def similar_sensors(spark: SparkSession, data_dir: str, *, dates: DriftDates = DATES) -> DataFrame:
     """For every sensor, the five others in the most similar conditions before the drift."""
     return drift.similar_sensors(sensor_series_merge(spark, data_dir).where(dates.is_stable()))

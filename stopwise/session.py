@@ -23,7 +23,10 @@ SETTINGS = {
 # For one machine and small tables, where planning and compiling take longer than the rows do.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "128k",

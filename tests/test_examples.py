@@ -1,11 +1,12 @@
 """Small worked examples of the timetable, weather and delay jobs."""
 
 from datetime import date, timedelta
+from itertools import count
 
 import pytest
 
 from stopwise.delays import punctuality, queries, trajectories
-from stopwise.functions.times import BUSINESS_DAY_NAMES, Period
+from stopwise.functions.times import Period
 from stopwise.network import rides, stops, walking
 from stopwise.routing import backtest
 from stopwise.sources.literal import small_table
@@ -16,9 +17,13 @@ YEAR = Period.of(2024)
 MONDAY = date(2024, 7, 1)
 MONDAY_NOON_EPOCH = 1719828000
 
+SCHEDULE = """route_id string, trip_id string, stop_sequence int, stop_id string, arrival_sec int,
+    departure_sec int, monday boolean, tuesday boolean, wednesday boolean, thursday boolean, friday boolean"""
+
 
 def downloads(spark, field, values, every_sec=1800):
-    reports = [{"valid_time_gmt": MONDAY_NOON_EPOCH + every_sec * n, field: value} for n, value in enumerate(values)]
+    times = count(MONDAY_NOON_EPOCH, every_sec)
+    reports = [{"valid_time_gmt": next(times), field: value} for value in values]
     documents = [{"site": "A", "observations": found} for found in ([*reports, None, {field: 99}], [], None)]
     return table(spark, "weather_history", documents)
 
@@ -37,8 +42,14 @@ def test_an_hours_rain_counts_once(spark):
 
 
 def test_a_station_beats_its_group_and_platforms_are_a_short_walk_away(spark):
-    versions = [("Parent1", "Group", 0, 1.0), ("1", "Station", 0, 1.0), ("1", "Unlocated", 9, None)]
-    versions += [("1:0:A", "Platform", 0, 1.0), ("2", "Before the move", 0, 1.0), ("Parent2", "Moved away", 9, 5.0)]
+    versions = [
+        ("Parent1", "Group", 0, 1.0),
+        ("1", "Station", 0, 1.0),
+        ("1", "Unlocated", 9, None),
+        ("1:0:A", "Platform", 0, 1.0),
+        ("2", "Before the move", 0, 1.0),
+        ("Parent2", "Moved away", 9, 5.0),
+    ]
     listed = [
         dict(stop_id=key, stop_name=name, pub_date=MONDAY + timedelta(days), stop_lat=lat, stop_lon=1.0)
         for key, name, days, lat in versions
@@ -52,13 +63,13 @@ def test_a_station_beats_its_group_and_platforms_are_a_short_walk_away(spark):
 def test_rides_of_copied_and_retimed_trips(spark):
     def calls(trip, days, *stops_and_times):
         flags = [day in days for day in range(1, 6)]
-        return [("line", trip, 10 * n, stop, time, time, *flags) for n, (stop, time) in enumerate(stops_and_times)]
+        numbered = enumerate(stops_and_times)
+        return [("line", trip, 10 * number, stop, time, time, *flags) for number, (stop, time) in numbered]
 
     morning = [("A", 100), ("B", 100), ("B", 160), ("C", 130)]
     rows = calls("first", [1], *morning) + calls("its copy", [1, 2], *morning)
     rows += calls("first", [1], ("A", 900), ("B", 960))
-    schema = "route_id string, trip_id string, stop_sequence int, stop_id string, arrival_sec int, departure_sec int"
-    schedule = small_table(spark, rows, ", ".join([schema, *(f"{day} boolean" for day in BUSINESS_DAY_NAMES)]))
+    schedule = small_table(spark, rows, SCHEDULE)
     assert sorted(rides.timetable_edges(schedule).collect()) == [
         ("line", 1, "A", "B", 100, 40, "first", 1),
         ("line", 1, "A", "B", 960, 60, "first", 2),
@@ -98,9 +109,8 @@ def test_the_matrix_of_punctual_days_long_and_wide(runs):
     assert wide.count() == matrix.count() == 6
     assert wide.where("sequence = 2 AND evt_type = 'arr'").first()[4:] == (120, 140, 421)
     unpivoted = punctuality.columns_to_days(wide).collect()
-    assert sorted((row.operating_day.day, row.actual_sec) for row in unpivoted) == [
-        *((1, 10), (1, 140), (1, 140), (2, -300), (2, 421))
-    ]
+    actual_by_day = sorted((row.operating_day.day, row.actual_sec) for row in unpivoted)
+    assert actual_by_day == [(1, 10), (1, 140), (1, 140), (2, -300), (2, 421)]
 
     flags = punctuality.delay_flags(matrix)
     assert punctuality.flag_counts(flags).first() == (0, 1, 5)

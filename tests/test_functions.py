@@ -26,6 +26,7 @@ def check(spark):
 
 def test_clock_texts_may_pass_midnight_but_must_be_well_formed(check):
     valid = {"7:05:09": 25509, "07:05:09": 25509, "25:10:00": 90600, "0:00:00": 0}
+    # Deliberately garbled texts, made up for this test.
     garbled = ["", "7:5:09", "07:60:00", "07:00:60", "107:00:00", " 7:05:09", "7:05:09\n", "７:05:09", None]
     check(times.clock_seconds, "string", valid | dict.fromkeys(garbled))
 
@@ -43,11 +44,11 @@ def test_local_time_follows_daylight_saving(check):
 
 
 def test_wall_clock_arithmetic_ignores_the_gap_of_the_session_zone(check):
-    skipped_in_new_york = at("2024-03-10 02:40:07")
+    in_the_gap = at("2024-03-10 02:40:07")
     midnight = times.wall_clock(date(2024, 3, 10))
-    check(lambda time: times.floor_time(time, 1800), "timestamp_ntz", {skipped_in_new_york: at("2024-03-10 02:30")})
-    check(lambda time: times.seconds_between(midnight, time), "timestamp_ntz", {skipped_in_new_york: 9607})
-    check(times.clock_text, "timestamp_ntz", {skipped_in_new_york: "02:40:07", None: None})
+    check(lambda time: times.floor_time(time, 1800), "timestamp_ntz", {in_the_gap: at("2024-03-10 02:30")})
+    check(lambda time: times.seconds_between(midnight, time), "timestamp_ntz", {in_the_gap: 9607})
+    check(times.clock_text, "timestamp_ntz", {in_the_gap: "02:40:07", None: None})
 
 
 def test_weekdays_start_on_monday(check):
@@ -84,7 +85,8 @@ def test_great_circle_distance(check):
         return geo.great_circle_m(F.lit(0.0), F.lit(0.0), F.lit(0.0), lon)
 
     half = math.pi * geo.EARTH_RADIUS_M
-    check(from_origin, "double", {0.0: 0, 1.0: pytest.approx(half / 180), 180.0: pytest.approx(half), None: None})
+    cases = {0.0: 0, 1.0: pytest.approx(half / 180), 180.0: pytest.approx(half), None: None}
+    check(from_origin, "double", cases)
 
 
 def test_normal_distribution_is_accurate_to_double_precision(check):

@@ -20,7 +20,7 @@ SAMPLES = "key string, tick int, a double, b double, c double, y double"
 
 
 def samples(key: str, x: np.ndarray, y: np.ndarray) -> list[tuple]:
-    return [(key, tick, *row, value) for tick, (row, value) in enumerate(zip(x.tolist(), y.tolist(), strict=True))]
+    return [(key, tick, *row) for tick, row in enumerate(np.column_stack([x, y]).tolist())]
 
 
 def test_fits_are_validated_in_time_order_and_must_be_unique(spark):
@@ -67,14 +67,16 @@ def test_target_encoding_shrinks_rare_categories_and_accepts_unseen_ones(spark):
     schema = "stop int, target double"
     training = small_table(spark, [(1, 1.0)] * 300 + [(2, 0.0)] * 299 + [(3, 0.0)], schema)
     scored = small_table(spark, [(stop, 9.0) for stop in (1, 2, 3, 4, None)], schema)
-    encoded = {row.stop: row.stop_encoded for row in TargetEncoding(training, ["stop"], "target").apply(scored).collect()}
+    encoding = TargetEncoding(training, ["stop"], "target")
+    encoded = dict(encoding.apply(scored).select("stop", *encoding.columns).collect())
     assert encoded[2] < 0.1 < 0.45 < encoded[3] < 0.5 < 0.9 < encoded[1]
     assert encoded[4] == encoded[None] == 0.5
 
 
 def test_vectors_match_their_dictionary(spark):
     schema = "id int, line string, temp double, steady double"
-    rows = [(0, "b", 1.0, 4.0), (1, "b", 2.0, 4.0), (2, "a", 6.0, 4.0), (3, "B", 7.0, 4.0), (4, None, 9.0, 4.0)]
+    events = [("b", 1.0), ("b", 2.0), ("a", 6.0), ("B", 7.0), (None, 9.0)]
+    rows = [(number, *event, 4.0) for number, event in enumerate(events)]
     dictionary = feature_dictionary(small_table(spark, rows, schema), ["line"], ["temp", "steady"])
     encoding = OneHotEncoding(scratch.materialize(dictionary, "dictionary"))
     positions = encoding.positions().orderBy("position").collect()
@@ -104,14 +106,19 @@ def test_roc_area_is_the_share_of_rightly_ordered_pairs(spark):
 def test_measures_are_null_where_they_are_undefined(spark):
     nothing, one_class = small_table(spark, [], SCORES), small_table(spark, [(0.2, 1), (0.9, 1)], SCORES)
     assert metrics.binary_report(nothing, "score", "label").collect() == [(0, *[None] * 6)]
-    assert metrics.threshold_sweep(nothing, "score", "label", [0.5]).collect() == [(0.5, 0, 0, 0, 0, *[None] * 3)]
+    assert metrics.threshold_sweep(nothing, "score", "label", [0.5]).first() == (0.5, 0, 0, 0, 0, *[None] * 3)
     assert metrics.binary_report(one_class, "score", "label").first()[:4] == (2, None, None, 0.5)
     assert {row.fpr for row in metrics.roc_pr_curve(one_class, "score", "label").collect()} == {None}
     assert metrics.regression_report(one_class, "score", "label").first().r2 is None
 
 
 def test_class_report_with_a_class_that_never_occurs(spark):
-    rows = [("a", "a", 0.7, 0.2, 0.1), ("a", "b", 0.3, 0.6, 0.1), ("a", "c", 0.1, 0.1, 0.8), ("b", "b", 0.3, 0.5, 0.2)]
+    rows = [
+        ("a", "a", 0.7, 0.2, 0.1),
+        ("a", "b", 0.3, 0.6, 0.1),
+        ("a", "c", 0.1, 0.1, 0.8),
+        ("b", "b", 0.3, 0.5, 0.2),
+    ]
     schema = "true_class string, predicted_class string, prob_a double, prob_b double, prob_c double"
     report = metrics.class_report(small_table(spark, rows, schema), "abc", "name")
     expected = [

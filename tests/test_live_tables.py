@@ -6,9 +6,11 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stopwise.network.current_stops import CurrentStops
 from stopwise.sources.stages import StageStore
+from stopwise.sources.upsert import UpsertTable
 from stopwise.streaming import feeds, queries
 from stopwise.streaming.runner import LiveTable
 from tests.support import Database, assert_same_rows, table
@@ -64,8 +66,10 @@ def test_a_batch_that_was_merged_but_not_committed_counts_once(spark, tmp_path,
 
 def test_publications_may_come_in_any_order_and_twice(spark, tmp_path):
     old, middle, new = (date(year, 1, 1) for year in (2023, 2024, 2025))
-    published = [(old, "1", "Old name"), (new, "1", None), (new, "1", None), (old, "2", "Gone"), (middle, "2", "Going")]
-    stops = table(spark, "stops", [dict(pub_date=day, stop_id=key, stop_name=name) for day, key, name in published])
+    published = [(old, "1", "Old name"), (new, "1", None), (new, "1", None)]
+    published += [(old, "2", "Gone"), (middle, "2", "Going")]
+    rows = [dict(pub_date=day, stop_id=key, stop_name=name) for day, key, name in published]
+    stops = table(spark, "stops", rows)
 
     current = CurrentStops(StageStore(spark, str(tmp_path)))
     assert current.read().count() == 0
@@ -78,3 +82,14 @@ def test_publications_may_come_in_any_order_and_twice(spark, tmp_path):
         ("1", None, old, new, True),
         ("2", "Going", old, middle, False),
     ]
+
+
+def test_partitions_lost_while_publishing_are_restored_before_the_next_batch(spark, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+    numbers = UpsertTable(store, "numbers", spark.range(1).schema, partition=F.col("id") > 2)
+    numbers.merge("first", spark.range(5), lambda rows: rows.distinct())
+    with pytest.raises(OSError), store.writing("numbers") as path:
+        spark.range(0).write.mode("overwrite").parquet(f"{path}/part=false")
+        raise OSError("stopped between emptying a partition and filling it")
+    numbers.merge("second", spark.range(4, 7), lambda rows: rows.distinct())
+    assert sorted(row.id for row in numbers.read().collect()) == list(range(7))

@@ -1,6 +1,7 @@
 """The models deliver one row per arrival and beat a constant on rows they weren't fitted on."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from tests.support import assert_same_rows, rows_of
 
-PROBABILITIES = [f"prob_{name}" for name in CLASSES]
+PROBABILITIES = list(classes.PROBABILITIES)
 
 
 def roc_area(scores: pd.Series, is_positive: pd.Series) -> float:
@@ -113,7 +114,8 @@ def test_held_out_delays_stay_out_of_the_stop_encoding(spark):
 def test_late_arrivals(run, assert_covers, stored):
     rows = run(queries.late_arrival_model)
     assert_covers(rows, lambda table: table.arr_delay_sec.between(-600, 7200))
-    assert (rows.late == (rows.arr_delay_sec > 300)).all() and (rows.predicted == (rows.prob_late > 0.5)).all()
+    assert (rows.late == (rows.arr_delay_sec > 300)).all()
+    assert (rows.predicted == (rows.prob_late > 0.5)).all()
     area = roc_area(rows.prob_late[rows.held_out], rows.late[rows.held_out] == 1)
     assert area > 0.85
     assert stored("late_arrival_report").first().auc_roc == pytest.approx(area)
@@ -171,7 +173,7 @@ def test_history_regression(run):
 @pytest.mark.slow
 def test_grid_search_tests_only_its_winner(run, stored):
     grid = run(queries.late_model_grid_search)
-    assert sorted(zip(grid.max_depth, grid.trees, strict=True)) == [(d, n) for d in (3, 5, 7) for n in (10, 20, 30)]
+    assert sorted(zip(grid.max_depth, grid.trees, strict=True)) == list(product((3, 5, 7), (10, 20, 30)))
     (best,) = grid[grid.is_best].itertuples()
     assert best.cv_auc == grid.cv_auc.max() and best.test_auc > 0.7
     assert (grid.test_auc.notna() == grid.is_best).all()

@@ -38,7 +38,8 @@ def test_numbering_equals_the_plain_window(ticks):
 
 def test_running_totals_need_no_key(ticks):
     known = ticks.dropna()
-    totals = ordered.running_totals(known, [], ["tick"], F.floor(F.col("tick") / 64), {"sum": F.col("amount")})
+    stretch = F.floor(F.col("tick") / 64)
+    totals = ordered.running_totals(known, [], ["tick"], stretch, {"sum": F.col("amount")})
     assert_same_rows(totals, rows_of(known.withColumn("sum", F.sum("amount").over(Window.orderBy("tick")))))
 
 

@@ -22,14 +22,17 @@ def files_by_stage(folder: Path) -> dict[str, set[str]]:
 
 def test_a_stopped_preprocessing_run_redoes_only_what_was_unfinished(spark, tiny_data_dir, tmp_path):
     def run(**options):
-        return dict(region_preprocessing_run(spark, tiny_data_dir, output_dir=str(tmp_path), **options).collect())
+        report = region_preprocessing_run(spark, tiny_data_dir, output_dir=str(tmp_path), **options)
+        return dict(report.collect())
 
     counts, written = run(), files_by_stage(tmp_path)
     assert len(counts) == 7 and all(counts.values())
 
+    # A record cut off in mid-write, made up for this test.
     (tmp_path / "_stages" / "timetable_edges.json").write_text('{"signat')
     assert run() == counts
-    assert [stage for stage, files in files_by_stage(tmp_path).items() if files != written[stage]] == ["timetable_edges"]
+    rewritten = [stage for stage, files in files_by_stage(tmp_path).items() if files != written[stage]]
+    assert rewritten == ["timetable_edges"]
 
     emptied = {stage for stage, rows in run(region_ids=["somewhere else"]).items() if rows == 0}
     assert emptied == {"region_stops", "delays_with_hourly_weather", "weekday_schedule", "timetable_edges"}
@@ -50,7 +53,8 @@ def test_the_whole_product_plans_with_the_risk_that_it_learnt(
 ):
     legs = region_change_to_journeys(spark, data_dir, output_dir=shared_output)
     store = StageStore(spark, shared_output)
-    rides = exhaustive.with_risk(database.result("timetable_edges"), rows_of(store.read("stop_risk_from_model")))
+    learnt_risk = rows_of(store.read("stop_risk_from_model"))
+    rides = exhaustive.with_risk(database.result("timetable_edges"), learnt_risk)
     walks = database.result("walking_edges")
     expected = []
     for request in valid_requests:
@@ -96,7 +100,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_data_dir, tmp_path, ca
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     stages, saved = ["--output-dir", str(tmp_path / "stages")], str(tmp_path / "months")
     cli.main(["run", "daily_precipitation", tiny_data_dir, "--set", "month=3", *stages])
-    statement = "SELECT DISTINCT month(day) AS month FROM daily_precipitation JOIN weather_stations USING (site)"
+    statement = "SELECT DISTINCT month(day) FROM daily_precipitation JOIN weather_stations USING (site)"
     cli.main(["sql", statement, tiny_data_dir, "--save", saved, *stages])
     assert spark.read.parquet(saved).collect() == [(3,)]
 

@@ -1,101 +1,16 @@
-"""The searches against exhaustive enumeration, on a small random network full of oddities.
+"""The searches against exhaustive enumeration, on a small random network full of oddities."""
 
-Its trips loop, share minutes, run backwards in time and have copies; weights tie often; one stop is
-cut off; Sunday's only ride lies at the very start of its requests' window; and some requests are repeated or ask at times without rides.
-"""
-
-import random
 from collections import Counter
-from itertools import combinations, pairwise, product
 
 import pytest
 
-from stopwise.functions.times import WEEKDAY_NAMES
 from stopwise.operators.links import BROADCAST_SETTING
 from stopwise.routing import deadlines, graph, itineraries, paths, reach, routes, transfers
 from stopwise.routing.requests import check_requests
 from stopwise.sources import scratch
-from stopwise.sources.literal import small_table
 from tests import exhaustive
 from tests.support import assert_same_rows, rows_of, table
-
-STOPS = ["1", "2", "2:0:A", "3", "4", "5", "6", "7", "8", "10"]
-NOON = 12 * 3600
-
-RIDES = """route_id string, dow int, from_stop string, to_stop string, arrival_sec int, travel_sec int,
-    trip_id string, instance int"""
-WALKS = "from_stop string, to_stop string, distance_m double, travel_sec int"
-RISK = "bpuic bigint, dow int, hour int, mean_delay double, std_dev_delay double, rained boolean"
-CALLS = "trip_id string, stop_id string, stop_sequence int, arrival_sec int, departure_sec int, " + ", ".join(
-    f"{day} boolean" for day in WEEKDAY_NAMES
-)
-REQUESTS = """request_id bigint, origin_stop_id string, target_stop_id string, dow int, depart_sec int,
-    arrive_sec int, min_confidence double, rain boolean"""
-
-
-class Town:
-    """The random network as DataFrames."""
-
-    def __init__(self, spark, seed):
-        self._draw = random.Random(seed)
-        self.rides = small_table(spark, self._rides(), RIDES)
-        self.walks = small_table(spark, self._walks(), WALKS)
-        self.rainy_risk = small_table(spark, self._risk(), RISK)
-        self.calls = small_table(spark, self._calls(), CALLS)
-        self.requests = small_table(spark, self._requests(), REQUESTS)
-        self.pairs = self.walks.drop("travel_sec").toDF("stop_id_a", "stop_id_b", "distance_m")
-        named = [(stop, None if stop == "3" else f"Stop {stop}", 47.0, 8.0) for stop in STOPS]
-        self.stops = small_table(spark, named, "stop_id string, stop_name string, stop_lat double, stop_lon double")
-        self.network = graph.Network(self.rides, self.walks, self.rainy_risk.where("NOT rained").drop("rained"))
-
-    def risky_rides(self, rained=False):
-        risk = [row for row in rows_of(self.rainy_risk) if row["rained"] == rained]
-        return exhaustive.with_risk(rows_of(self.rides), risk)
-
-    def _rides(self):
-        draw, rides = self._draw, {("sunday line", 7, "1", "terminus", NOON, 60): ("only trip", 1)}
-        for number in range(45):
-            now, days = NOON + 60 * draw.randrange(90), draw.choice([[1], [2], [1, 2]])
-            for start, end in pairwise(draw.choices(STOPS, k=5)):
-                elapsed = 60 * draw.randrange(4)
-                now += elapsed - 600 * (draw.random() < 0.05)
-                for dow in days if start != end else []:
-                    rides[f"line {number % 5}", dow, start, end, now, elapsed or 40] = (f"t/{number // 2}", number % 2 + 1)
-        return [(*ride, *vehicle) for ride, vehicle in rides.items()]
-
-    def _walks(self):
-        for one, other in self._draw.sample(list(combinations(STOPS, 2)), 9):
-            metres = self._draw.choice([40.0, 84.0, 100.0, 250.0, 333.3])
-            yield from ((*way, metres, round(metres / 1.4)) for way in ((one, other), (other, one)))
-
-    def _risk(self):
-        draw = self._draw
-        for station, dow, hour, rained in product(range(1, 11), (1, 2), (11, 12, 13), (False, True)):
-            if draw.random() < 0.6:
-                yield station, dow, hour, draw.choice([0.0, 59.5, 60.0, 301.0]), draw.choice([0.0, 45.0, 200.0]), rained
-
-    def _calls(self):
-        draw, calls = self._draw, set()
-        for number in range(30):
-            now, days = NOON + 60 * draw.randrange(90), draw.choice([(True, False), (True, True), (False, True)])
-            for sequence, stop in enumerate(draw.choices(STOPS, k=6)):
-                now += 60 * draw.randrange(4)
-                times = [draw.choices([now + wait, now - 3000, now + 3000, None], [12, 1, 1, 1])[0] for wait in (0, 30)]
-                services = [(f"t{number}", days)]
-                services += [(f"a copy of {number}", days)] * (draw.random() < 0.15)
-                services += [(f"t{number}", days[::-1])] * (number % 4 == 0)
-                calls |= {(trip, stop, 2 * sequence, *times, *flags, *[False] * 5) for trip, flags in services}
-        return sorted(calls, key=repr)
-
-    def _requests(self):
-        draw = self._draw
-        forms = [(stop, "terminus", 7, NOON - 60, NOON + 3600, None, None) for stop in STOPS]
-        for _ in range(60):
-            end = NOON + 60 * draw.randrange(-10, 130)
-            times = (end - 60 * draw.randrange(70), end)
-            wishes = (draw.choice([None, 0.0, 0.5, 0.9, 1.0]), draw.choice([None, False, True]))
-            forms.append((*draw.sample([*STOPS, "island"], 2), draw.choice([1, 1, 2, 2, 6]), *times, *wishes))
-        return [(number, *form) for number, form in enumerate(forms + forms[:5])]
+from tests.town import STOPS, Town
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +44,8 @@ def test_isochrones(town):
 def test_earliest_arrivals(town):
     found = reach.earliest_arrivals(town.requests, town.calls, town.pairs)
     inputs = (rows_of(town.calls), rows_of(town.pairs))
-    assert_same_rows(found.drop("travel_sec"), per_stop(town, "arrival_sec", exhaustive.earliest_arrivals, *inputs))
+    expected = per_stop(town, "arrival_sec", exhaustive.earliest_arrivals, *inputs)
+    assert_same_rows(found.drop("travel_sec"), expected)
 
 
 @pytest.mark.usefixtures("partitioned_links")

@@ -19,10 +19,12 @@ DRIFT = at("2017-10-24")
 
 def test_gaps_are_filled_within_a_sensor_only(spark):
     def line(time, **temperatures):
-        cells = [{"header": f"{sensor}.temperature", "reading": value} for sensor, value in temperatures.items()]
-        return {"measured_at": at(f"2017-10-01 {time}"), "cells": [*cells, None, {"header": "a.Humidity", "reading": 1}]}
+        cells = [{"header": f"{key}.temperature", "reading": value} for key, value in temperatures.items()]
+        ignored = [None, {"header": "a.Humidity", "reading": 1}]
+        return {"measured_at": at(f"2017-10-01 {time}"), "cells": cells + ignored}
 
-    lines = [line("10:00", a=9.0, b=math.nan), line("10:29", a=11.0), line("11:40", a=16.0, b=5.0), line("12:30", a=0.0)]
+    lines = [line("10:00", a=9.0, b=math.nan), line("10:29", a=11.0)]
+    lines += [line("11:40", a=16.0, b=5.0), line("12:30", a=0.0)]
     readings = [("09:00", "X", 999.0), ("10:30", "X", 400.0), ("11:10", "X", math.nan), ("11:30", "X", 500.0)]
     readings += [("14:00", "Z", 999.0), ("14:00", "Y", None)]
     co2 = [
@@ -34,7 +36,7 @@ def test_gaps_are_filled_within_a_sensor_only(spark):
         table(spark, "temp_humidity", lines),
         table(spark, "sensor_sites", [{"location_name": "Y", "altitude": 410.0}]),
     )
-    rows = merged.orderBy("sensor_unit_id", "slot").select("co2", "temperature", "humidity", "altitude").collect()
+    rows = merged.orderBy("sensor_unit_id", "slot").select("co2", *CLIMATE, "altitude").collect()
     filled = [(None, 10), (400, 12), (450, 14), (500, 16), (500, 8), (500, 0)]
     assert rows == [(*values, None, 410) for values in filled] + [(None, 5, None, None)]
 
@@ -100,7 +102,8 @@ def test_feature_selection(spark, data_dir, repair_rows):
     correlated, eliminated, compared = [], [], []
     for sensor, rows in repair_rows.items():
         strengths = rows[rows.index < DRIFT].corr().co2.drop("co2").abs().sort_values(ascending=False)
-        correlated += [(sensor, *entry, rank, rank <= 2) for rank, entry in enumerate(strengths.items(), start=1)]
+        for rank, entry in enumerate(strengths.items(), start=1):
+            correlated.append((sensor, *entry, rank, rank <= 2))
 
         kept = sorted(REPAIR_FEATURES)
         for rank in (5, 4, 3, 2, 1):
@@ -127,7 +130,8 @@ def test_drift_is_told_from_spikes_and_from_changes_that_all_sensors_share(spark
             smog, spike = 150 * (slot.day >= 12), 2000 * (draw.random() < 0.02)
             co2 = 400 + 9 * int(sensor) + smog + spike + shift * (slot.day >= first_day) + draw.gauss(0, 8)
             rows.append((sensor, "site", slot, co2, 10.0 + int(sensor), 50.0))
-    schema = "sensor_unit_id string, location_name string, slot timestamp_ntz, co2 double, temperature double, humidity double"
+    schema = """sensor_unit_id string, location_name string, slot timestamp_ntz, co2 double,
+        temperature double, humidity double"""
 
     verdicts = detection.detect_drift(small_table(spark, rows, schema)).collect()
     assert len(verdicts) == 10
@@ -143,9 +147,10 @@ def grouped_altitudes(spark, altitudes):
 
 
 def test_the_elbow_finds_three_terraces(spark):
-    terraces = [400.0, 520.0, 700.0]
-    grouped, curve = grouped_altitudes(spark, [None, *(level + step for level in terraces for step in (-2, 0, 0, 2))])
-    assert grouped == [(level + step, 3, group, level) for group, level in enumerate(terraces) for step in (-2, 0, 0, 2)]
+    terraces = enumerate([400.0, 520.0, 700.0])
+    expected = [(level + step, 3, group, level) for group, level in terraces for step in (-2, 0, 0, 2)]
+    grouped, curve = grouped_altitudes(spark, [None, *(site[0] for site in expected)])
+    assert grouped == expected
     assert sorted(curve) == list(range(2, 10)) and curve[3] == pytest.approx(24)
 
 

@@ -16,16 +16,18 @@ from tests.support import assert_same_rows, box, polygon
 
 def containing(spark, shapes: dict, points: list) -> dict:
     outlines = small_table(spark, shapes.items(), "shape string, wkb_geometry binary")
+    positions = small_table(spark, points, "x double, y double")
     found = {point: [] for point in points}
-    for row in points_in_shapes(small_table(spark, points, "x double, y double"), outlines, "x", "y").collect():
+    for row in points_in_shapes(positions, outlines, "x", "y").collect():
         found[row.x, row.y].append(row.shape)
     return {point: sorted(names) for point, names in found.items()}
 
 
 def test_holes_borders_exclaves_and_both_byte_orders(spark):
-    island_in_a_lake = [polygon(box(0, 0, 10, 10), box(4, 4, 6, 6)), polygon(box(4.5, 4.5, 5.5, 5.5), order=">")]
+    around_a_lake = polygon(box(0, 0, 10, 10), box(4, 4, 6, 6))
+    island, exclave = polygon(box(4.5, 4.5, 5.5, 5.5), order=">"), polygon(box(-31, -21, -30, -20))
     shapes = {
-        "land": struct.pack(">BII", 0, 6, 3) + b"".join([*island_in_a_lake, polygon(box(-31, -21, -30, -20))]),
+        "land": struct.pack(">BII", 0, 6, 3) + around_a_lake + island + exclave,
         "diamond": polygon([(8, 7), (9, 8), (8, 9), (7, 8), (8, 7)], order=">"),
         "empty": polygon(),
     }
@@ -64,7 +66,8 @@ def test_nearby_pairs_equal_all_pairs_also_at_the_pole_and_the_date_line(spark):
 
     rows = [(index, *place) for index, place in enumerate([*places, (None, 8.0)])]
     pairs = nearby_pairs(small_table(spark, rows, "id int, lat double, lon double"), "id", "lat", "lon", 500)
-    everything = ({"a": a, "b": b, "distance_m": metres(a, b)} for a, b in permutations(range(len(places)), 2))
+    ids = range(len(places))
+    everything = ({"a": a, "b": b, "distance_m": metres(a, b)} for a, b in permutations(ids, 2))
     assert_same_rows(
         pairs.selectExpr("a.id AS a", "b.id AS b", "distance_m"),
         [pair for pair in everything if pair["distance_m"] <= 500],
