@@ -76,7 +76,7 @@ def trip_delay_features(runs: DataFrame, region_stops: DataFrame, weather: DataF
     with_history = look_back(numbered, same_call, "position", LATE_RATE_ROWS, history)
     return with_regional_weather(with_history, F.col("start_time"), region_stops, weather).select(
         *events.RUN,
-        *("sequence", "bpuic", "delay_sec", "late", "hist_obs", "hist_rate"),
+        "sequence", "bpuic", "delay_sec", "late", "hist_obs", "hist_rate",
         F.hour("start_time").alias("hour"),
         *WEATHER_DEFAULTS,
     )

@@ -84,7 +84,7 @@ def delay_flags(matrix: DataFrame) -> DataFrame:
     """Flag each event that was over five minutes off plan; null where it wasn't observed."""
     off_plan = F.abs(F.col("actual_sec") - F.col("planned_sec"))
     return _by_day(matrix.where(F.col("planned_sec").isNotNull())).select(
-        *("trip_id", "operating_day", "sequence", "evt_type", "bpuic", "planned_sec"),
+        "trip_id", "operating_day", "sequence", "evt_type", "bpuic", "planned_sec",
         late_flag(off_plan).alias("flag"),
     )
 

@@ -59,11 +59,16 @@ def week_stop_times(
     return Warehouse(spark, schema).replace("week_stop_times", calls)
 
 
-def stop_realtime_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The week's stops, labelled by real-time coverage and by having a stop in walking distance."""
+def stop_realtime_index(
+    spark: SparkSession, data_dir: str, *, schema: str = DEFAULT_SCHEMA, **options
+) -> DataFrame:
+    """The week's stops, labelled by real-time coverage and by having a stop in walking distance.
+
+    The ids of the stations that reported in the week's month are kept as a catalog table.
+    """
     week = Week(spark, data_dir, **options)
-    pairs = walking.walking_pairs(week.stops)
-    return stops.realtime_index(week.stops, week.find_realtime_ids(), pairs)
+    reporting = Warehouse(spark, schema).replace("realtime_stop_ids", week.find_realtime_ids())
+    return stops.realtime_index(week.stops, reporting, walking.walking_pairs(week.stops))
 
 
 def region_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:

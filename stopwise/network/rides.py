@@ -31,7 +31,7 @@ def timetable_edges(schedule: DataFrame) -> DataFrame:
         weekdays.split_uneven_trips(originals)
         .withColumn("instance", F.row_number().over(same_call))
         .select(
-            *("route_id", "arrival_sec", "weekdays"),
+            "route_id", "arrival_sec", "weekdays",
             F.struct("trip_id", "instance").alias("vehicle"),
             F.lag("stop_id").over(along_trip).alias("from_stop"),
             F.col("stop_id").alias("to_stop"),

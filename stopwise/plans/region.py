@@ -20,8 +20,8 @@ from stopwise.weather import aggregates, stations
 RegionIds = Sequence[str] | None
 
 _INPUTS = (
-    *("stop_events", "stops", "stop_times", "trips", "service_calendar"),
-    *("geo_shapes", "weather_stations", "weather_history"),
+    "stop_events", "stops", "stop_times", "trips", "service_calendar",
+    "geo_shapes", "weather_stations", "weather_history",
 )
 
 

@@ -74,8 +74,8 @@ def routing_edges(
     )
     rides = with_risk(usable, network.risk).select(
         F.lit("transit").alias("edge_type"),
-        *("from_stop", "to_stop", "route_id", "trip_id", "instance"),
-        *("arrival_sec", "travel_sec", "risk_sec", "std_sec"),
+        "from_stop", "to_stop", "route_id", "trip_id", "instance",
+        "arrival_sec", "travel_sec", "risk_sec", "std_sec",
     )
     walks = network.walks.drop("distance_m").withColumns(
         {"edge_type": F.lit("walk"), "risk_sec": F.lit(0.0), "std_sec": F.lit(0.0)}

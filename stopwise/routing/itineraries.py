@@ -46,8 +46,8 @@ def itineraries(paths: DataFrame, requests: DataFrame, network: Network, stops:
     legs = _with_names(_with_confidence(links.join(traced, list(_LEG), "left")), stops)
     return legs.fillna({"edge_type": "none"}).select(
         F.col(SEARCH).alias("request_id"),
-        *("path_rank", "leg", "from_stop", "from_name", "to_stop", "to_name", "edge_type"),
-        *("trip_id", "depart_sec", "travel_sec", "risk_sec", "confidence"),
+        "path_rank", "leg", "from_stop", "from_name", "to_stop", "to_name", "edge_type",
+        "trip_id", "depart_sec", "travel_sec", "risk_sec", "confidence",
     )
 
 

@@ -51,14 +51,18 @@ def _next_departures(rides: DataFrame, change_sec: int) -> DataFrame:
     question for every arriving line without pairing arrivals with departures, and the window sees
     one row per second of the day at most, however busy the stop is.
     """
-    leaves_at, ready_at = F.col("arrival_sec") - F.col("travel_sec"), F.col("arrival_sec") + change_sec
-    moments = F.stack(
-        F.lit(2),
-        *(F.col("from_stop"), leaves_at, F.col("route_id")),
-        *(F.col("to_stop"), ready_at, F.lit(None).cast("string")),
+    leaving = F.struct(
+        F.col("from_stop").alias("stop"),
+        (F.col("arrival_sec") - F.col("travel_sec")).alias("second"),
+        F.col("route_id").alias("line"),
+    )
+    being_ready = F.struct(
+        F.col("to_stop").alias("stop"),
+        (F.col("arrival_sec") + change_sec).alias("second"),
+        F.lit(None).cast("string").alias("line"),
     )
     timeline = (
-        rides.select("dow", moments.alias("stop", "second", "line"))
+        rides.select("dow", F.inline(F.array(leaving, being_ready)))
         .groupBy("stop", "dow", "second")
         .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))
     )
@@ -72,7 +76,7 @@ def _next_departures(rides: DataFrame, change_sec: int) -> DataFrame:
     line_changes = departure.isNotNull() & ~F.col("later.line").eqNullSafe(only_line)
     upcoming = F.coalesce(departure, F.col("later"))
     return timeline.withColumn("later", later).select(
-        *("stop", "dow", "second"),
+        "stop", "dow", "second",
         upcoming["second"].alias("next_sec"),
         upcoming["line"].alias("next_line"),
         F.last(F.when(line_changes, F.col("later.second")), ignorenulls=True)

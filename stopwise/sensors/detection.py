@@ -53,7 +53,7 @@ def detect_drift(
         "location_name",
         F.coalesce(drifting, F.lit(False)).alias("drifting"),
         F.when(drifting, F.col("day")).alias("drift_start"),
-        *("shift_ppm", "score", "neighbours"),
+        "shift_ppm", "score", "neighbours",
     )
 
 

@@ -18,14 +18,15 @@ grid AS (
         FROM known WHERE measure <> 'co2' GROUP BY 1
     )
 ),
+in_span AS (SELECT * FROM known SEMI JOIN grid USING (sensor_unit_id, measure, slot)),
 filled AS (
     SELECT g.*, CASE WHEN b.slot IS NULL OR a.slot = b.slot THEN a.reading
                      ELSE a.reading + (b.reading - a.reading)
                                       * epoch(g.slot - a.slot) / epoch(b.slot - a.slot) END AS reading
     FROM grid g
-    ASOF LEFT JOIN known a
+    ASOF LEFT JOIN in_span a
          ON a.sensor_unit_id = g.sensor_unit_id AND a.measure = g.measure AND g.slot >= a.slot
-    ASOF LEFT JOIN known b
+    ASOF LEFT JOIN in_span b
          ON b.sensor_unit_id = g.sensor_unit_id AND b.measure = g.measure AND g.slot <= b.slot
 ),
 wide AS (

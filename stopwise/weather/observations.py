@@ -9,9 +9,9 @@ from stopwise.functions.times import LOCAL_ZONE, Period, iso_weekday, local_time
 
 # What an observation records besides its time, the commonly used fields first.
 MEASUREMENTS = (
-    *("obs_name", "temp", "rh", "precip_hrly", "wspd", "wx_phrase", "clds", "day_ind", "dew_pt"),
-    *("feels_like", "gust", "heat_index", "precip_total", "pressure", "uv_desc", "uv_index"),
-    *("vis", "wc", "wdir", "wdir_cardinal"),
+    "obs_name", "temp", "rh", "precip_hrly", "wspd", "wx_phrase", "clds", "day_ind", "dew_pt",
+    "feels_like", "gust", "heat_index", "precip_total", "pressure", "uv_desc", "uv_index",
+    "vis", "wc", "wdir", "wdir_cardinal",
 )
 
 

@@ -1,6 +1,7 @@
 """The models deliver one row per arrival and beat a constant on rows they weren't fitted on."""
 
 from datetime import date
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -15,11 +16,21 @@ from stopwise.models.classes import CLASSES
 from stopwise.models.training import SCORED_ARRIVAL, Boosting, first_trees
 from stopwise.plans.delay_classes import DelayClasses
 from stopwise.plans.region import Region
+from stopwise.session import side_by_side
 from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from tests.support import assert_same_rows, rows_of
 
 PROBABILITIES = list(classes.PROBABILITIES)
+BOOSTED = [
+    queries.late_model_grid_search,
+    queries.trip_late_model,
+    queries.history_delay_regression,
+    queries.two_part_delay_model,
+    queries.late_arrival_model,
+    queries.late_model_feature_importance,
+    queries.delay_regression_model,
+]
 
 
 def roc_area(scores: pd.Series, is_positive: pd.Series) -> float:
@@ -32,6 +43,14 @@ def run(spark, data_dir, shared_output):
     return lambda query: query(spark, data_dir, output_dir=shared_output).toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def boosted(spark, data_dir, shared_output, run):
+    """The results of all tree models. Each fit alone would leave most cores idle."""
+    Region(spark, data_dir, output_dir=shared_output).prepare("stops", "weather_stations", "daily_weather")
+    results = side_by_side(spark, [partial(run, query) for query in BOOSTED])
+    return dict(zip(BOOSTED, results, strict=True))
+
+
 @pytest.fixture(scope="module")
 def stored(spark, shared_output):
     return StageStore(spark, shared_output).read
@@ -111,8 +130,8 @@ def test_held_out_delays_stay_out_of_the_stop_encoding(spark):
 
 
 @pytest.mark.slow
-def test_late_arrivals(run, assert_covers, stored):
-    rows = run(queries.late_arrival_model)
+def test_late_arrivals(boosted, assert_covers, stored):
+    rows = boosted[queries.late_arrival_model]
     assert_covers(rows, lambda table: table.arr_delay_sec.between(-600, 7200))
     assert (rows.late == (rows.arr_delay_sec > 300)).all()
     assert (rows.predicted == (rows.prob_late > 0.5)).all()
@@ -122,15 +141,15 @@ def test_late_arrivals(run, assert_covers, stored):
 
 
 @pytest.mark.slow
-def test_late_calls(run, database):
-    rows = run(queries.trip_late_model)
+def test_late_calls(boosted, database):
+    rows = boosted[queries.trip_late_model]
     assert len(rows) == len(database.result("trip_delay_features"))
     assert roc_area(rows.prob_late, rows.late == 1) > 0.9
 
 
 @pytest.mark.slow
-def test_delay_regression(run, assert_covers, stored):
-    rows = run(queries.delay_regression_model)
+def test_delay_regression(boosted, assert_covers, stored):
+    rows = boosted[queries.delay_regression_model]
     assert_covers(rows, lambda table: table.arr_delay_sec.between(-300, 600))
     tested = rows[rows.held_out]
     error = np.sqrt(((tested.predicted_sec - tested.arr_delay_sec) ** 2).mean())
@@ -139,8 +158,8 @@ def test_delay_regression(run, assert_covers, stored):
 
 
 @pytest.mark.slow
-def test_two_part_delay(run, assert_covers):
-    rows = run(queries.two_part_delay_model)
+def test_two_part_delay(boosted, assert_covers):
+    rows = boosted[queries.two_part_delay_model]
     assert_covers(rows, lambda table: table.arr_time.dt.hour.between(7, 20))
     assert roc_area(rows.prob_late, rows.arr_delay_sec >= 0) > 0.65
     assert rows.magnitude_sec.corr(rows.arr_delay_sec.abs()) > 0
@@ -165,14 +184,14 @@ def test_a_model_can_be_tested_on_later_days(spark, tiny_data_dir):
 
 
 @pytest.mark.slow
-def test_history_regression(run):
-    tested = run(queries.history_delay_regression).query("held_out")
+def test_history_regression(boosted):
+    tested = boosted[queries.history_delay_regression].query("held_out")
     assert tested.predicted_sec.rank().corr(tested.label.rank()) > 0.25
 
 
 @pytest.mark.slow
-def test_grid_search_tests_only_its_winner(run, stored):
-    grid = run(queries.late_model_grid_search)
+def test_grid_search_tests_only_its_winner(boosted, stored):
+    grid = boosted[queries.late_model_grid_search]
     assert sorted(zip(grid.max_depth, grid.trees, strict=True)) == list(product((3, 5, 7), (10, 20, 30)))
     (best,) = grid[grid.is_best].itertuples()
     assert best.cv_auc == grid.cv_auc.max() and best.test_auc > 0.7
@@ -195,8 +214,8 @@ def test_the_first_trees_of_a_model_are_the_smaller_model(spark):
 
 
 @pytest.mark.slow
-def test_feature_importance_names_rows_of_the_dictionary(run, database):
-    top = run(queries.late_model_feature_importance).sort_values("place")
+def test_feature_importance_names_rows_of_the_dictionary(boosted, database):
+    top = boosted[queries.late_model_feature_importance].sort_values("place")
     assert list(top.place) == list(range(1, 11))
     assert top.importance.is_monotonic_decreasing and 0.5 < top.importance.sum() < 1 + 1e-9
     known = {(row["feature"], row["category"]) for row in database.result("event_feature_encoding")}

@@ -9,11 +9,12 @@ from stopwise.jobs import JOBS
 from stopwise.models.class_model import DelayClassModel
 from stopwise.plans.product import region_change_to_journeys
 from stopwise.plans.region import region_preprocessing_run
+from stopwise.routing.queries import shortest_paths
 from stopwise.sources.catalog import Warehouse
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from tests import exhaustive
-from tests.support import Database, assert_same_rows, plan_of, rows_of
+from tests.support import Database, assert_same_rows, plan_of, rows_of, table
 
 
 def files_by_stage(folder: Path) -> dict[str, set[str]]:
@@ -82,6 +83,20 @@ def test_the_backtest_reports_on_every_planned_route(spark, data_dir, shared_out
     assert sum(band.routes for band in bands) == len(rates)
 
 
+def test_requests_can_be_passed_in_and_planned_without_risk(
+    spark, data_dir, database, shared_output, valid_requests
+):
+    asked = valid_requests[:10]
+    requests = table(spark, "journey_requests", [*asked, {"request_id": -1}])
+    found = shortest_paths(spark, data_dir, with_risk=False, requests=requests, output_dir=shared_output)
+    rides, walks = database.result("timetable_edges"), database.result("walking_edges")
+    expected = []
+    for request in asked:
+        paths = exhaustive.best_paths(request, exhaustive.static_weights(request, rides, walks), k=1)
+        expected.append((request["request_id"], *(paths[0] if paths else [None] * 3)))
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_date_ranges_reach_the_scan(spark, data_dir):
     plan = plan_of(JOBS["stop_risk_observed"](spark, data_dir))
     assert "GreaterThanOrEqual(operating_day,2024-01-01)" in plan

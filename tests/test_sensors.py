@@ -156,3 +156,4 @@ def test_the_elbow_finds_three_terraces(spark):
 
 def test_a_single_altitude_is_one_group(spark):
     assert grouped_altitudes(spark, [400.0, 400.0]) == ([(400, 1, 0, 400)] * 2, {})
+    assert grouped_altitudes(spark, [None]) == ([], {})

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from stopwise.jobs import JOBS
+from stopwise.plans.region import Region
 from stopwise.statements import names
 from tests.support import assert_same_rows, plan_of
 
@@ -19,8 +20,8 @@ STATEMENT_OF = {name: name for name in JOBS if name in names()} | {
 }
 
 ON_ONE_WEEK = {
-    *("week_region_stops", "walking_pairs", "week_stop_times", "stop_realtime_index"),
-    *("region_coverage", "window_timetable", "transfer_waits"),
+    "week_region_stops", "walking_pairs", "week_stop_times", "stop_realtime_index",
+    "region_coverage", "window_timetable", "transfer_waits",
 }
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -36,3 +37,8 @@ def test_job_equals_its_statement(name, spark, data_dir, database, shared_output
     expected = database.result(STATEMENT_OF[name])
     assert expected
     assert_same_rows(result, expected)
+
+
+def test_the_risk_by_rain_equals_its_statement(spark, data_dir, database, shared_output):
+    risk = Region(spark, data_dir, output_dir=shared_output).risk_by_rain
+    assert_same_rows(risk, database.result("stop_risk_by_rain"))
