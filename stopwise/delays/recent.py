@@ -5,26 +5,14 @@ from pyspark.sql import functions as F
 
 from stopwise.delays.events import PLAUSIBLE_DELAY_SEC, late_flag
 from stopwise.functions.stats import ratio_or_zero, std_from_sums
+from stopwise.functions.times import MINUTE, slot_number
 from stopwise.operators.ordered import look_back, number_rows
 
 RECENT_FEATURES = ("past_late_rate", "past_count", "past_mean", "past_std", "prev_delay_sec")
 
-# How many arrivals back the late rate looks, and the arrivals that mean and spread are taken over.
+# How many arrivals back the late rate looks, and the first and last that mean and spread cover.
 LATE_RATE_ROWS = 7
-SPREAD_ROWS = range(2, 7)
-
-
-def preceding(value: Column, by_position: WindowSpec, rows: int) -> Column:
-    """The values of the `rows` preceding rows as an array, nearest first, null-padded."""
-    return F.array(*(F.lag(value, back).over(by_position) for back in range(1, rows + 1)))
-
-
-def _total(values: list[Column]) -> Column:
-    return sum((F.coalesce(value, F.lit(0)) for value in values), F.lit(0))
-
-
-def _count(values: list[Column]) -> Column:
-    return _total([value.isNotNull().cast("int") for value in values])
+SPREAD_ROWS = (-6, -2)
 
 
 def with_recent_delays(delays: DataFrame) -> DataFrame:
@@ -32,29 +20,25 @@ def with_recent_delays(delays: DataFrame) -> DataFrame:
 
     Positions count rows, not days. A feature is 0 where too few rows precede.
     """
-    order = ["arr_time", "trip_id", "arr_delay_sec"]
+    delay = F.col("arr_delay_sec")
+
+    def features(by_position: WindowSpec) -> dict[str, Column]:
+        latest, spread = by_position.rowsBetween(-LATE_RATE_ROWS, -1), by_position.rowsBetween(*SPREAD_ROWS)
+        return {
+            "past_late_rate": F.avg(late_flag(delay)).over(latest),
+            "past_count": F.count(delay).over(spread).cast("int"),
+            "past_mean": F.avg(delay).over(spread),
+            "past_std": F.stddev(delay).over(spread),
+            "prev_delay_sec": F.lag(delay).over(by_position),
+        }
+
+    order = ["operating_day", "arr_time", "trip_id", "arr_delay_sec"]
     # Rows tied in `order` have equal delays; the other columns make their order repeatable.
-    tie_break = [name for name in delays.columns if name not in {*order, "bpuic", "operating_day"}]
-    numbered = number_rows(delays, ["bpuic"], order + tie_break, stretch=F.col("operating_day"))
-    with_past = look_back(
-        numbered,
-        ["bpuic"],
-        "position",
-        LATE_RATE_ROWS,
-        lambda window: {"past": preceding(F.col("arr_delay_sec"), window, LATE_RATE_ROWS)},
-    )
-    past = [F.col("past")[index] for index in range(LATE_RATE_ROWS)]
-    spread = [past[back - 1] for back in SPREAD_ROWS]
-    features = {
-        "past_late_rate": ratio_or_zero(_total([late_flag(sec) for sec in past]), _count(past)),
-        "past_count": _count(spread),
-        "past_mean": ratio_or_zero(_total(spread), _count(spread)),
-        "past_std": std_from_sums(
-            _count(spread), _total(spread), _total([sec * sec for sec in spread])
-        ),
-        "prev_delay_sec": F.coalesce(past[0], F.lit(0)),
-    }
-    return with_past.withColumns(features).drop("past")
+    tie_break = [name for name in delays.columns if name not in [*order, "bpuic"]]
+    stretch = F.struct("operating_day", slot_number(F.col("arr_time"), 10 * MINUTE))
+    numbered = number_rows(delays, ["bpuic"], order + tie_break, stretch)
+    featured = look_back(numbered, ["bpuic"], "position", LATE_RATE_ROWS, features)
+    return featured.fillna(0, subset=list(RECENT_FEATURES))
 
 
 def weekly_late_rate(delays: DataFrame, days: int = 7) -> DataFrame:

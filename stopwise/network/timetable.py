@@ -109,7 +109,7 @@ def transfer_waits(week_calls: DataFrame, dow: int) -> DataFrame:
         calls,
         keys=["stop_id"],
         order=["departure_sec", "arrival_sec", "trip_id", "stop_sequence"],
-        stretch=F.floor(F.col("departure_sec") / (10 * MINUTE)),
+        stretch=F.floor(F.col("departure_sec") / MINUTE),
     )
     return (
         look_back(numbered, ["stop_id"], "position", 1, preceding_call)

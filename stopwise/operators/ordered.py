@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import join_splittable
+from stopwise.sources import scratch
 
 ROWS_PER_STRETCH = 4096
 
@@ -116,7 +117,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, step: float)
     Spark's own `median` gathers a group in one buffer. Here distinct values are counted and then
     ranked in stretches of width `step`, and only the middle ones are kept.
     """
-    counted = fold_copies(rows.where(F.col(value).isNotNull()).select(*keys, value))
+    known = rows.where(F.col(value).isNotNull()).select(*keys, value)
+    counted = scratch.materialize(fold_copies(known), "value-counts")
     sizes = counted.groupBy(*keys).agg(F.sum("copies").alias("n_values"))
     ranked = running_totals(
         counted, keys, [value], F.floor(F.col(value) / step), {"up_to": F.col("copies")}

@@ -16,7 +16,8 @@ from stopwise.network.walking import walking_pairs
 from stopwise.plans.planner import Planner
 from stopwise.plans.region import Region
 from stopwise.plans.week import Week
-from stopwise.routing import backtest, deadlines, graph, paths, reach, routes, transfers
+from stopwise.routing import arrivals, backtest, deadlines, graph, paths, routes, transfers
+from stopwise.routing.isochrones import travel_times
 from stopwise.session import side_by_side
 
 # The weekday and arrival time for which the graph is shown when no request names them.
@@ -88,13 +89,13 @@ def transfer_confidence(spark: SparkSession, data_dir: str, **options) -> DataFr
 def isochrones(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every request, the travel time to each stop within two hours, in timetable `week`."""
     requests, week = _requests_and_week(spark, data_dir, **options)
-    return reach.isochrones(requests, week.stops, week.calls, walking_pairs(week.stops))
+    return travel_times(requests, week.stops, week.calls, walking_pairs(week.stops))
 
 
 def earliest_arrivals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every request, when each stop can really be reached in timetable `week`."""
     requests, week = _requests_and_week(spark, data_dir, **options)
-    return reach.earliest_arrivals(requests, week.calls, walking_pairs(week.stops))
+    return arrivals.earliest_arrivals(requests, week.calls, walking_pairs(week.stops))
 
 
 def latest_departures(spark: SparkSession, data_dir: str, **options) -> DataFrame:

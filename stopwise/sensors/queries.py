@@ -38,7 +38,7 @@ def _training_rows(spark: SparkSession, data_dir: str, dates: DriftDates) -> Dat
 
 def site_monthly_median_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly median CO2 next to its altitude."""
-    return sites.monthly_median_co2(_stored_series(spark, data_dir))
+    return sites.monthly_median_co2(sensor_series_merge(spark, data_dir))
 
 
 def site_daily_co2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from stopwise.delays import punctuality, queries, trajectories
+from stopwise.delays import punctuality, queries, recent, trajectories
 from stopwise.functions.times import Period
 from stopwise.network import rides, stops, walking
 from stopwise.routing import backtest
@@ -120,6 +120,18 @@ def test_the_matrix_of_punctual_days_long_and_wide(runs):
     }
 
 
+def test_recent_delays_leave_out_the_arrival_itself_and_survive_absurd_ones(spark):
+    two_centuries = 200 * 365 * 86400
+    delays = [400, 0, 30, two_centuries, 0, 0]
+    rows = [(1, MONDAY, at(f"2024-07-01 1{hour}:00"), "t", delay) for hour, delay in enumerate(delays)]
+    schema = "bpuic bigint, operating_day date, arr_time timestamp_ntz, trip_id string, arr_delay_sec bigint"
+    featured = recent.with_recent_delays(small_table(spark, rows, schema))
+    features = featured.orderBy("position").select(*recent.RECENT_FEATURES).collect()
+    assert features[:3] == [(0, 0, 0, 0, 0), (1, 0, 0, 0, 400), (0.5, 1, 400, 0, 0)]
+    assert features[4].prev_delay_sec == two_centuries
+    assert features[5].past_std == pytest.approx(two_centuries / 2)
+
+
 def test_the_event_sample_is_about_one_percent_of_real_rows(spark, data_dir):
     sample = queries.stop_event_sample(spark, data_dir)
     everything = queries.stop_event_sample(spark, data_dir, share=1.0)

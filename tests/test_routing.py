@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from stopwise.operators.links import BROADCAST_SETTING
-from stopwise.routing import deadlines, graph, itineraries, paths, reach, routes, transfers
+from stopwise.routing import arrivals, deadlines, graph, isochrones, itineraries, paths, routes, transfers
 from stopwise.routing.requests import check_requests
 from stopwise.sources import scratch
 from tests import exhaustive
@@ -35,14 +35,14 @@ def per_stop(town, column, search, *inputs):
 
 
 def test_isochrones(town):
-    found = reach.isochrones(town.requests, town.stops, town.calls, town.pairs)
+    found = isochrones.travel_times(town.requests, town.stops, town.calls, town.pairs)
     expected = per_stop(town, "travel_min", exhaustive.isochrone, rows_of(town.calls), rows_of(town.pairs))
     listed = [row for row in expected if row["stop_id"] in STOPS]
     assert_same_rows(found.select("request_id", "stop_id", "travel_min"), listed)
 
 
 def test_earliest_arrivals(town):
-    found = reach.earliest_arrivals(town.requests, town.calls, town.pairs)
+    found = arrivals.earliest_arrivals(town.requests, town.calls, town.pairs)
     inputs = (rows_of(town.calls), rows_of(town.pairs))
     expected = per_stop(town, "arrival_sec", exhaustive.earliest_arrivals, *inputs)
     assert_same_rows(found.drop("travel_sec"), expected)
