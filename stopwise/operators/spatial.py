@@ -26,12 +26,13 @@ _SIDE = f"""aggregate({{ring}}, 1, (side, e) -> CASE
     WHEN (e.y1 > _y) != (e.y2 > _y) AND ({_TURN} > 0) = (e.y2 > e.y1) THEN -side
     ELSE side END)"""
 
+# The last term also names the point outside its lambdas. Otherwise the optimiser can mistake it for a
+# condition on the shapes alone, as happens in an application's first job.
 _STRIP_HOLDS_POINT = f"""
     _width = _strip.width
     AND floor(_x / _width) = _strip.column
     AND floor(_y / (_width / {STRIPS_PER_WIDTH})) = _strip.strip
-    AND _x > _strip.west AND _x < _strip.east
-    AND exists(_strip.parts, part ->
+    AND exists(IF(_x > _strip.west AND _x < _strip.east AND NOT isnan(_y), _strip.parts, array()), part ->
         {_SIDE.format(ring="part.outer")} = -1
         AND forall(part.holes, hole -> {_SIDE.format(ring="hole")} = 1))"""
 
