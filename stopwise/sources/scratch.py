@@ -57,3 +57,9 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows, which the files' footers hold."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
