@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.sources.scratch import materialize_counted, materialize_measured
+from stopwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -76,17 +76,14 @@ def fit_rule_ensemble(
     if positives in (0, count):
         return constant
 
-    def examples(columns: list[Column]) -> DataFrame:
-        return sample.select("label", array_to_vector(F.array(*columns)).alias("features"))
-
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-    forest = forest.fit(examples([F.col(name) for name in features]))
+    forest = forest.fit(sample.select("label", array_to_vector(F.array(*features)).alias("features")))
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree.toDebugString, features)})
     if not rules:
         return constant
     # Unscaled, so that a rule which few rows meet needs more evidence to stay.
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False)
-    fitted = lasso.fit(examples([_holds(rule).cast("double") for rule in rules]))
+    fitted = lasso.setWeightCol("count").fit(_patterns(sample, rules))
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -125,6 +122,13 @@ def _sample(
     return laid_out, seen["n"], int(seen["ones"] or 0)
 
 
+def _patterns(sample: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rows that meet the same rules as one row with their `count`, for the solver's many passes."""
+    met = F.array(*map(_holds, rules)).cast("array<double>").alias("met")
+    patterns = materialize(sample.groupBy("label", met).count().orderBy("label", "met"), "patterns")
+    return patterns.coalesce(1).withColumn("features", array_to_vector(F.col("met")))
+
+
 def _paths(description: str, features: Sequence[str]) -> Iterator[Rule]:
     """The path to every node of a tree, from the indented text in which Spark ML describes it."""
     path: list[tuple[int, Condition]] = []
