@@ -1,7 +1,7 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their word shingles.
 
 1. One pass gives each text its BagMinHash bands. Texts with equal bags then count as one.
-2. In each band's bucket, every member is compared with one pivot only. Verified links form classes.
+2. In each band's bucket, members are compared with one central pivot only. Verified links form classes.
 3. Where a bucket's members still fall into several classes, two of them may be similar although the
    pivot isn't. Those documents go through an exact prefix filter, which proposes only pairs of
    different classes that can reach the threshold.
@@ -26,7 +26,7 @@ from stopwise.llm.texts import Bags, per_text, scramble, span_hashes, split_word
 from stopwise.operators.joins import join_splittable
 from stopwise.sources.scratch import materialize, materialize_counted
 
-_SKETCH = "struct<bag: struct<checksum: bigint, first_bucket: bigint>, size: bigint, buckets: array<bigint>>"
+_SKETCH = "struct<bag: struct<checksum: bigint, first_bucket: bigint>, buckets: array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Similarity:
         return split_words(pc.utf8_lower(texts)).shingles(self.shingle_words)
 
     def sketch(self, text: Column) -> Column:
-        """A struct of `bag` (equal for equal multisets), their `size`, and the `buckets` of the bands."""
+        """A struct of `bag` (equal for equal multisets) and the `buckets` of the bands."""
 
         def compute(texts: pa.Array) -> pa.Array:
             bags = self.bags(texts)
@@ -58,7 +58,6 @@ class Similarity:
             checksums = np.add.reduceat(terms, bags.offsets[:-1])
             return struct_of(
                 bag=struct_of(checksum=checksums, first_bucket=buckets[:: self.bands]),
-                size=bags.sizes,
                 buckets=pa.FixedSizeListArray.from_arrays(buckets, self.bands),
             )
 
@@ -113,9 +112,7 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
     sketches = texts.select("key", similarity.sketch(F.col("text")).alias("sketch"))
     sketches = materialize(sketches.select("key", "sketch.*"), "sketches")
     bags = sketches.groupBy("bag").agg(
-        F.min("key").alias("key"),
-        F.count("*").alias("rows"),
-        *(F.any_value(name).alias(name) for name in ("size", "buckets")),
+        F.min("key").alias("key"), F.count("*").alias("rows"), F.any_value("buckets").alias("buckets")
     )
     bags = materialize(bags, "bags")
 
@@ -128,19 +125,12 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
 
 def _link(bags: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every distinct bag's `key` that is linked to a smaller one."""
-    placed = bags.select("key", "size", F.explode("buckets").alias("bucket"))
-    # Among texts that add something to a common core, the shortest is the closest to all others.
-    pivots = (
-        placed.groupBy("bucket")
-        .agg(F.min(F.struct("size", "key"))["key"].alias("pivot"), F.count("*").alias("crowd"))
-        .where("crowd > 1")
-    )
-    members = materialize(join_splittable(placed.drop("size"), pivots, ["bucket"]), "buckets")
-    candidates = materialize(members.groupBy("key").agg(F.collect_set("pivot").alias("pivots")), "candidates")
+    candidates = materialize(_candidates(bags), "candidates")
     texts = materialize(among(texts, texts["key"], candidates).dropDuplicates(["key"]), "candidate-texts")
+    members = materialize(_members(candidates), "buckets")
 
-    stars = candidates.select(F.col("key").alias("one"), F.explode("pivots").alias("other"))
-    links, _ = _verify(stars.where("one != other"), texts, similarity)
+    stars = members.where("key != pivot").selectExpr("key AS one", "pivot AS other").distinct()
+    links, _ = _verify(stars, texts, similarity)
     roots = connected_components(links)
 
     unsettled, count = materialize_counted(texts.join(_unsettled(members, roots), "key"), "unsettled")
@@ -150,6 +140,30 @@ def _link(bags: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     return connected_components(links.union(roots)) if count else roots
 
 
+def _candidates(bags: DataFrame) -> DataFrame:
+    """The keys that share some `buckets`, and the `company` that they have in all of these together."""
+    placed = bags.select("key", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg((F.count("*") - 1).alias("company")).where("company > 0")
+    return (
+        join_splittable(placed, shared, ["bucket"])
+        .groupBy("key")
+        .agg(F.sum("company").alias("company"), F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _members(candidates: DataFrame) -> DataFrame:
+    """A row per shared bucket and key, with the bucket's `pivot` and its `crowd` of keys.
+
+    The pivot is the member with the most company. In a family of variants that is the one closest to
+    their common core, to which most others are similar even if they aren't to each other.
+    """
+    placed = candidates.select("key", "company", F.explode("buckets").alias("bucket"))
+    pivots = placed.groupBy("bucket").agg(
+        F.max(F.struct("company", "key"))["key"].alias("pivot"), F.count("*").alias("crowd")
+    )
+    return join_splittable(placed.drop("company"), pivots, ["bucket"])
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
 
