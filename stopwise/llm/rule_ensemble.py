@@ -6,18 +6,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from stopwise.sources.scratch import materialize_counted, materialize_measured
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 # A fixed layout of the sample makes the forest's draws the same on every cluster.
 _TRAINING_TASKS = 4
 
+_DAMPING = 1e-9
+_SMALLEST_GAIN = 1e-12
+
 
 class Condition(NamedTuple):
     """A feature is above a threshold, or else at most that."""
@@ -81,11 +85,8 @@ def fit_rule_ensemble(
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree.toDebugString, features)})
     if not rules:
         return constant
-    # Unscaled, so that a rule which few rows meet needs more evidence to stay.
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False)
-    fitted = lasso.setWeightCol("count").fit(_patterns(sample, rules))
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    intercept, *weights = _lasso(*_patterns(sample, rules), penalty).tolist()
+    return RuleEnsemble(intercept, {rule: one for rule, one in zip(rules, weights, strict=True) if one})
 
 
 def _value(feature: str) -> str:
@@ -122,11 +123,43 @@ def _sample(
     return laid_out, seen["n"], int(seen["ones"] or 0)
 
 
-def _patterns(sample: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows that meet the same rules as one row with their `count`, for the solver's many passes."""
-    met = F.array(*map(_holds, rules)).cast("array<double>").alias("met")
-    patterns = materialize(sample.groupBy("label", met).count().orderBy("label", "met"), "patterns")
-    return patterns.coalesce(1).withColumn("features", array_to_vector(F.col("met")))
+def _patterns(sample: DataFrame, rules: Sequence[Rule]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's distinct rows: which rules they meet (after a constant 1), their label and their share."""
+    met = F.array(F.lit(True), *map(_holds, rules)).alias("met")
+    patterns = sample.groupBy(met, "label").count().orderBy("met", "label").toArrow()
+    matrix = patterns["met"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    counts = patterns["count"].to_numpy()
+    return matrix.reshape(len(counts), -1).astype(float), patterns["label"].to_numpy(), counts / counts.sum()
+
+
+def _lasso(met: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
+    """Logistic weights with an L1 penalty on all but the first, by Newton steps and coordinate descent.
+
+    Rules are not scaled, so one that few rows meet needs more evidence to stay.
+    """
+    costs = np.append(0, np.full(met.shape[1] - 1, penalty))
+
+    def loss(weights: np.ndarray) -> float:
+        odds = met @ weights
+        return shares @ (np.logaddexp(0, odds) - labels * odds) + costs @ np.abs(weights)
+
+    weights = np.zeros(met.shape[1])
+    while True:
+        chances = (1 + np.tanh(met @ weights / 2)) / 2
+        gradient = met.T @ (shares * (chances - labels))
+        hessian = met.T * (shares * chances * (1 - chances)) @ met + _DAMPING * np.eye(len(weights))
+        proposal, curvature, gain = weights.copy(), hessian.diagonal(), math.inf
+        while gain > _SMALLEST_GAIN:
+            free = proposal - gradient / curvature
+            moves = np.sign(free) * np.maximum(np.abs(free) - costs / curvature, 0) - proposal
+            best = np.argmax(moves**2 * curvature)
+            proposal[best] += moves[best]
+            gradient += hessian[best] * moves[best]
+            gain = moves[best] ** 2 * curvature[best]
+        better = min((proposal + (weights - proposal) * (1 - 0.5**n) for n in range(12)), key=loss)
+        if loss(weights) - loss(better) <= _SMALLEST_GAIN:
+            return weights
+        weights = better
 
 
 def _paths(description: str, features: Sequence[str]) -> Iterator[Rule]:
