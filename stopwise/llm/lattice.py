@@ -11,6 +11,9 @@ import pyarrow as pa
 
 from stopwise.llm.texts import raw_bytes
 
+# The forward pass takes a step per byte of the longest chunk, so a run like "aaaa..." must end somewhere.
+LONGEST_CHUNK = 4096
+
 
 class _Step(NamedTuple):
     """After one more byte of `chunks`: their `growth`, and the share in it of each path's piece.
@@ -56,6 +59,7 @@ class Vocabulary:
 
         Every segmentation passes these cuts, so a text's probability is exactly the product of those of
         its chunks, and a chunk that repeats is summed once. Also returns each text's number of chunks.
+        The one exception: in a run without any such place, no piece may span a multiple of `LONGEST_CHUNK`.
         """
         raw, bounds = raw_bytes(texts)
         data = np.frombuffer(raw, np.uint8)
@@ -63,6 +67,9 @@ class Vocabulary:
         is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
+        for run in np.flatnonzero(np.diff(cuts) > LONGEST_CHUNK):
+            is_cut[cuts[run] : cuts[run + 1] : LONGEST_CHUNK] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return chunks.dictionary_encode(), np.diff(cuts.searchsorted(bounds))

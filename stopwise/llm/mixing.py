@@ -53,8 +53,9 @@ def with_copies(
     says. Rates are tilted by size to the power `length_power`: at 1 the fewest documents change, at the
     price of moving the long ones most; 0 keeps each source's distribution of lengths.
 
-    Copies are whole numbers up to `max_copies`, the same in every run. A source's words miss its target
-    by about one of its shortest documents, unless a few long ones leave no such choice.
+    Copies are whole numbers up to `max_copies`, the same in every run. Shorter documents make up for the
+    rounding of longer ones, so a source's words miss its target by about one of its shortest documents,
+    unless a few long ones leave no such choice.
 
     Null and empty texts have size 0 and no copies. A null source is a source. Rows that repeat id, text
     and source all count and get the same copies. An empty table stays empty.

@@ -56,7 +56,7 @@ def test_odd_rows(spark):
     labelled = with_clashes(small_table(spark, taught, "text string, lang string"))
     model = fit_language_model(labelled, VOCABULARY)
     expected = {
-        None: "und", "": "und", "12 ?! ½": "und", "AAA": "x", "ccc": "y", "a" * 5000: "x",
+        None: "und", "": "und", "12 ?! ½": "und", "AAA": "x", "ccc": "y", "a" * 2_000_000: "x",
         "aa " * 100_000 + "cc " * 900_000: "y",
     }
     docs = documents(spark, [*enumerate(expected), (None, "ccc")])
