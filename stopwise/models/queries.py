@@ -50,9 +50,14 @@ def _located_delays(region: Region) -> DataFrame:
     return with_coordinates(region.join_daily_delays(), region.stops)
 
 
+def _events_and_dictionary(region: Region) -> tuple[DataFrame, DataFrame]:
+    events = region.store.stage("event_history_features", lambda: event_features(region))
+    return events, region.store.stage("event_dictionary", lambda: history.event_dictionary(events))
+
+
 def _history_models(region: Region, is_held_out: Column) -> history.HistoryModels:
     stops = week_stops(region.tables["stops"], region.shapes, TIMETABLE_WEEK)
-    return history.HistoryModels(event_features(region), as_stations(stops), is_held_out)
+    return history.HistoryModels(*_events_and_dictionary(region), as_stations(stops), is_held_out)
 
 
 def delay_class_cut_points(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -132,12 +137,16 @@ def stop_area_clusters(
 
 
 def event_feature_encoding(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Store a feature vector and label per event, and return what each position stands for."""
+    """Store a feature vector and label per event, and return what each position stands for.
+
+    The stage `event_vectors` is sparse; `event_positions` holds each position's offset, and
+    `OneHotEncoding.scaled_values` adds the two.
+    """
     region = Region(spark, data_dir, **options)
-    events = region.store.stage("event_history_features", lambda: event_features(region))
-    dictionary = region.store.stage("event_dictionary", lambda: history.event_dictionary(events))
-    keep = [*ARRIVAL, "label"]
-    region.store.stage("event_vectors", lambda: OneHotEncoding(dictionary).encode(events, keep))
+    events, dictionary = _events_and_dictionary(region)
+    encoding = OneHotEncoding(dictionary)
+    region.store.stage("event_positions", encoding.positions)
+    region.store.stage("event_vectors", lambda: encoding.encode(events, [*ARRIVAL, "label"]))
     return dictionary
 
 

@@ -31,8 +31,12 @@ SCORED_ARRIVAL = ("operating_day", "trip_id", "bpuic", "site", "arr_time", "arr_
 # The hours of planned arrival that the daytime models cover.
 DAYTIME_HOURS = (7, 20)
 
-_FEWEST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# A call of a run at a stop. All its rows get their categories encoded without any of their targets.
+CALL = ("operating_day", "trip_id", "bpuic")
+
+# The work and memory of a fit go by cells, that is rows times the features stored for each.
+_FEWEST_CELLS_PER_TASK = 500_000
+_MOST_CELLS_PER_TASK = 50_000_000
 
 
 def held_out(first_day: date | None = None, seed: int = SEED) -> Column:
@@ -53,18 +57,16 @@ def with_hour_and_wet(delays: DataFrame, time: str = "arr_time") -> DataFrame:
 
 
 @contextmanager
-def laid_out_for_fitting(rows: DataFrame, count: int, concurrent_fits: int = 1) -> Iterator[DataFrame]:
-    """Keep `rows` in memory, in as many tasks as their `count` is worth.
+def laid_out_for_fitting(rows: DataFrame, cells: int, concurrent_fits: int = 1) -> Iterator[DataFrame]:
+    """Keep `rows` in memory, in as many tasks as their `cells` are worth.
 
     A fit runs hundreds of short jobs, so idle tasks cost more than they bring.
     """
     context = rows.sparkSession.sparkContext
     scratch.enable_checkpoints(rows.sparkSession)
     cores = math.ceil(context.defaultParallelism / concurrent_fits)
-    tasks = max(
-        min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)),
-        math.ceil(count / _MOST_ROWS_PER_TASK),
-    )
+    worthwhile = min(cores, math.ceil(cells / _FEWEST_CELLS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(cells / _MOST_CELLS_PER_TASK), 1)
     kept = rows.repartition(tasks).persist()
     try:
         yield kept
@@ -81,12 +83,16 @@ class Boosting:
     depth: int
     step: float = 0.1
     row_share: float = 1.0
-    leaf_rows: int = 1
 
-    def fit(self, training: DataFrame, concurrent_fits: int = 1) -> Transformer | None:
+    def fit(self, training: DataFrame) -> Transformer | None:
         """The fitted model, or None if there are no rows to learn from."""
-        count = training.count()
-        if not count:
+        examples = training.select("features", "target")
+        with laid_out_for_fitting(examples, tree_cells(examples)) as rows:
+            return self.fit_in_place(rows)
+
+    def fit_in_place(self, rows: DataFrame) -> Transformer | None:
+        """Like `fit`, for some or all of the rows that `laid_out_for_fitting` holds."""
+        if rows.isEmpty():
             return None
         estimator = (GBTClassifier if self.classify else GBTRegressor)(
             labelCol="target",
@@ -94,11 +100,9 @@ class Boosting:
             maxDepth=self.depth,
             stepSize=self.step,
             subsamplingRate=self.row_share,
-            minInstancesPerNode=self.leaf_rows,
             seed=SEED,
         )
-        with laid_out_for_fitting(training.select("features", "target"), count, concurrent_fits) as rows:
-            return estimator.fit(rows)
+        return estimator.fit(rows)
 
     def score(self, model: Transformer | None, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted value, or the chance that the target is 1; 0 without a model."""
@@ -108,6 +112,12 @@ class Boosting:
         return model.transform(rows).select(*rows.columns, output.alias(name))
 
 
+def tree_cells(examples: DataFrame) -> int:
+    """Rows times features: Spark's trees bin every position of every row, however sparse the vector."""
+    first = examples.select("features").first()
+    return examples.count() * first.features.size if first else 0
+
+
 def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model as it was after `count` trees. Only Spark's JVM API offers this constructor."""
     gateway, fitted = SparkContext.getOrCreate()._gateway, model._java_obj
@@ -130,8 +140,9 @@ class TreeModel:
     def fit_and_score(self, rows: DataFrame, target: Column, is_training: Column, name: str) -> DataFrame:
         """Learn `target` on the training rows of a stored table, and score all rows as `name`."""
         labelled = rows.withColumn("target", target.cast("double"))
-        encoding = TargetEncoding(labelled.where(is_training), self.categories, "target")
+        encoding = TargetEncoding(labelled.where(is_training), self.categories, "target", CALL)
         values = (F.col(column).cast("double") for column in (*encoding.columns, *self.numbers))
-        vectors = encoding.apply(labelled).withColumn("features", array_to_vector(F.array(*values)))
+        encoded = scratch.materialize(encoding.apply(labelled), "encoded")
+        vectors = encoded.withColumn("features", array_to_vector(F.array(*values)))
         model = self.boosting.fit(vectors.where(is_training))
         return self.boosting.score(model, vectors, name).select(*rows.columns, name)

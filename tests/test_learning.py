@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from stopwise.operators import metrics
@@ -64,15 +65,26 @@ def test_groups_are_numbered_by_their_weighted_centres(spark):
 
 
 def test_target_encoding_shrinks_rare_categories_and_accepts_unseen_ones(spark):
-    schema = "stop int, target double"
-    training = small_table(spark, [(1, 1.0)] * 300 + [(2, 0.0)] * 299 + [(3, 0.0)], schema)
-    scored = small_table(spark, [(stop, 9.0) for stop in (1, 2, 3, 4, None)], schema)
-    encoding = TargetEncoding(training, ["stop"], "target")
-    encoded = dict(encoding.apply(scored).select("stop", *encoding.columns).collect())
+    schema = "id int, stop int, target double"
+    known = [(1, 1.0)] * 300 + [(2, 0.0)] * 299 + [(3, 0.0)]
+    # Every fold gets as many rows of either target.
+    training = small_table(spark, [(number % 300, *row) for number, row in enumerate(known)], schema)
+    scored = small_table(spark, [(n, stop, 9.0) for n in range(9) for stop in (1, 2, 3, 4, None)], schema)
+    encoding = TargetEncoding(training, ["stop"], "target", ["id"])
+    encoded = dict(encoding.apply(scored).groupBy("stop").min(*encoding.columns).collect())
     assert encoded[2] < 0.1 < 0.45 < encoded[3] < 0.5 < 0.9 < encoded[1]
     assert encoded[4] == encoded[None] == 0.5
 
 
+def test_a_training_rows_own_target_stays_out_of_its_encoding(spark):
+    def encoded(first_target: int) -> dict:
+        rows = spark.range(60).selectExpr("id", "id % 3 AS stop", f"IF(id = 0, {first_target}, id % 2) AS y")
+        return dict(TargetEncoding(rows, ["stop"], "y", ["id"]).apply(rows)["id", "stop_encoded"].collect())
+
+    before, after = encoded(0), encoded(1)
+    assert before[0] == after[0] and before != after
+
+
 def test_vectors_match_their_dictionary(spark):
     schema = "id int, line string, temp double, steady double"
     events = [("b", 1.0), ("b", 2.0), ("a", 6.0), ("B", 7.0), (None, 9.0)]
@@ -84,6 +96,11 @@ def test_vectors_match_their_dictionary(spark):
 
     encoded = encoding.encode(small_table(spark, [*rows, (5, "unseen", 9.0, 4.0)], schema), ["id"])
     vectors = np.array([row.features.toArray() for row in encoded.orderBy("id").collect()])
+    assert all(isinstance(row.features, SparseVector) for row in encoded.collect())
+    scaled = encoded.orderBy("id").select(encoding.scaled_values(F.col("features"))).collect()
+    plain = np.array([[temp, *(line == name for name in "bBa")] for line, temp in [*events, ("unseen", 9.0)]])
+    by_formula = (plain - plain[:5].mean(axis=0)) / plain[:5].std(axis=0, ddof=1)
+    assert np.allclose([row[0] for row in scaled], np.column_stack([np.zeros(6), by_formula]))
     centred = vectors[:5] - [one.mean / one.std if one.category else 0 for one in positions]
     assert centred.mean(axis=0) == pytest.approx([0] * 5)
     assert centred.std(axis=0, ddof=1) == pytest.approx([0, 1, 1, 1, 1])

@@ -10,13 +10,14 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stopwise.models import classes, queries
+from stopwise.models import classes, history, queries
 from stopwise.models.class_model import DelayClassModel
 from stopwise.models.classes import CLASSES
-from stopwise.models.training import SCORED_ARRIVAL, Boosting, first_trees
+from stopwise.models.training import ARRIVAL, SCORED_ARRIVAL, Boosting, first_trees
 from stopwise.plans.delay_classes import DelayClasses
 from stopwise.plans.region import Region
 from stopwise.session import side_by_side
+from stopwise.sources import scratch
 from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from tests.support import assert_same_rows, rows_of
@@ -47,6 +48,7 @@ def run(spark, data_dir, shared_output):
 def boosted(spark, data_dir, shared_output, run):
     """The results of all tree models. Each fit alone would leave most cores idle."""
     Region(spark, data_dir, output_dir=shared_output).prepare("stops", "weather_stations", "daily_weather")
+    run(queries.event_feature_encoding)
     results = side_by_side(spark, [partial(run, query) for query in BOOSTED])
     return dict(zip(BOOSTED, results, strict=True))
 
@@ -107,6 +109,12 @@ def test_the_reloaded_class_model_predicts_the_same_and_accepts_new_stops(spark,
 
     elsewhere = plan.rows.withColumns({"bpuic": F.lit(-1), "stop": F.lit("new"), "product_id": F.lit("Sled")})
     assert sum(reloaded.predict(elsewhere).select(PROBABILITIES).first()) == pytest.approx(1)
+    training = plan.rows.where("NOT held_out")
+    renamed = training.withColumn("stop", F.lit("new"))
+    known, new = reloaded.inputs(training).collect(), reloaded.inputs(renamed).collect()
+    positions, without_stops = ({i for row in rows for i in row.indicators.indices} for rows in (known, new))
+    assert len(positions) == reloaded.dictionary.count()
+    assert len(positions - without_stops) == len({row.stop for row in known})
 
 
 def test_equal_cuts_leave_a_class_out(spark):
@@ -184,11 +192,29 @@ def test_a_model_can_be_tested_on_later_days(spark, tiny_data_dir):
 
 
 @pytest.mark.slow
-def test_history_regression(boosted):
-    tested = boosted[queries.history_delay_regression].query("held_out")
+def test_history_regression(boosted, database):
+    rows, columns = boosted[queries.history_delay_regression], [*ARRIVAL, "label"]
+    events = pd.DataFrame(database.result("event_history_features"), dtype=object)[columns]
+    stations = {row["stop_id"] for row in database.result("week_region_stops")}
+    expected = events[events.label.notna() & events.bpuic.map(str).isin(stations)]
+    assert_same_rows(rows[columns].to_dict("records"), expected.infer_objects().to_dict("records"))
+    tested = rows.query("held_out")
     assert tested.predicted_sec.rank().corr(tested.label.rank()) > 0.25
 
 
+@pytest.mark.slow
+def test_a_rare_stop_that_is_always_late_is_an_important_feature(spark):
+    is_rare = F.col("id") < 8
+    events = spark.range(4000).withColumns({
+        **dict.fromkeys([*ARRIVAL, "line_id", "wx_phrase", *history.NUMBERS], F.lit(1)),
+        "bpuic": F.when(is_rare, 999).otherwise(F.col("id") % 50),
+        "label": F.when(is_rare, 900).otherwise(0),
+    })
+    dictionary = scratch.materialize(history.event_dictionary(events), "dictionary")
+    models = history.HistoryModels(events, dictionary, spark.range(1000).toDF("bpuic"), F.lit(False))
+    assert models.feature_importance(trees=2, depth=2).orderBy("place").first()[1:3] == ("bpuic", "999")
+
+
 @pytest.mark.slow
 def test_grid_search_tests_only_its_winner(boosted, stored):
     grid = boosted[queries.late_model_grid_search]
