@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,23 @@ BROADCAST_SETTING = "spark.stopwise.search.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
 
+# The links of a hub are copied this many times, and each search uses one of the copies.
+SALT = "salt"
+HUB_COPIES = 16
+
+
+@dataclass(frozen=True)
+class KeyedLinks:
+    """Links that are ready to be joined. If there are `hubs`, they have a column `salt` to join on too."""
+
+    rows: DataFrame
+    hubs: Sequence[int] = ()
+
+    def salt(self, keys: Sequence[Column], search: Column) -> Column:
+        """The copy in which a search finds the links of these keys."""
+        return F.when(_key_hash(keys).isin(self.hubs), F.pmod(F.hash(search), HUB_COPIES)).otherwise(0)
+
+
 class Links:
     """Rows stored once in the shared folder, and measured as they are written."""
 
@@ -29,22 +47,39 @@ class Links:
         self.is_small = (measured["size"] or 0) <= limit
 
     @contextmanager
-    def keyed_by(self, keys: Sequence[str]) -> Iterator[DataFrame]:
+    def keyed_by(self, keys: Sequence[str]) -> Iterator[KeyedLinks]:
         """The rows, ready for many joins on `keys` and the slot.
 
         A small table is broadcast. A large one is partitioned and sorted once, so that only the
-        other side of each join moves.
+        other side of each join moves. Adaptive execution can't split such a join, so the links of
+        hubs, where most searches pass, are copied to several tasks.
         """
         if self.is_small:
-            yield F.broadcast(self.rows)
+            yield KeyedLinks(F.broadcast(self.rows))
             return
         tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = self.rows.repartition(tasks, *keys, SLOT).sortWithinPartitions(*keys, SLOT).persist()
+        key = _key_hash([F.col(name) for name in keys])
+        rows, layout, hubs = self.rows, [*keys, SLOT], self._hubs(key, tasks)
+        if hubs:
+            copies = F.when(key.isin(hubs), HUB_COPIES).otherwise(1)
+            rows, layout = rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1))), [*layout, SALT]
+        laid_out = rows.repartition(tasks, *layout).sortWithinPartitions(*layout).persist()
         try:
-            yield laid_out.hint("merge")
+            yield KeyedLinks(laid_out.hint("merge"), hubs)
         finally:
             laid_out.unpersist()
 
+    def _hubs(self, key: Column, tasks: int) -> list[int]:
+        """The keys far above the average with over a quarter of a task's links: `4 * tasks` at most."""
+        degrees = self.rows.groupBy(key.alias("key")).count()
+        total, average = degrees.agg(F.sum("count"), F.avg("count")).first()
+        hubs = degrees.where(F.col("count") > max(total / tasks / 4, 4 * average))
+        return [row.key for row in hubs.collect()]
+
+
+def _key_hash(keys: Sequence[Column]) -> Column:
+    return F.xxhash64(*(key.cast("string") for key in keys))
+
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in memory: a word per column, plus whatever doesn't fit into one."""

@@ -4,8 +4,9 @@ A search's rows share a value of the column `search`. In a step, each row that i
 the copies are joined to the links that leave its place, and what they become, marked as `moved`,
 is reduced together with the rows that stayed.
 
-Because that is one chain and not a union of two branches, many steps fit into a single job, a
-sweep. After each sweep the rows are written to the shared folder, which cuts their lineage, and
+With broadcast links that is one chain without a shuffle, so many steps fit into a single job, a
+sweep. With partitioned links a sweep is one step, and only the rows that are due travel to the
+links. After each sweep the rows are written to the shared folder, which cuts their lineage, and
 the searches that have finished are left behind.
 """
 
@@ -21,7 +22,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.links import ANY_TIME, SLOT, Links
+from stopwise.operators.links import ANY_TIME, SALT, SLOT, KeyedLinks, Links
 from stopwise.session import in_session, with_settings
 from stopwise.sources import scratch
 
@@ -46,11 +47,15 @@ _SWEEP_SETTINGS = {
 
 @dataclass(frozen=True)
 class Lookup:
-    """One join of a step. `on` maps key columns of the links to expressions over the row."""
+    """One join of a step. `on` maps key columns of the links to expressions over the row.
+
+    Moving rows that aren't `needed` are dropped before it; that may be judged over a window of a search.
+    """
 
     links: Links
     on: Mapping[str, Column]
     where: Column | None = None
+    needed: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class Step:
 
     Attributes:
         lookups: The left joins that it goes through. Their columns must not clash with its own.
-        valid: Whether it survives them.
+        valid: Whether it survives them. It must not if the first finds no link.
         becomes: The new values of those of its own columns that change.
         derived: Helper columns for `valid` and `becomes`, added in order after the joins.
         slots: An array of the slots, besides `ANY_TIME`, in which the first lookup is made.
@@ -91,11 +96,12 @@ def settle(seeds: DataFrame, step: Step, labels: Mapping[str, Callable[[Column],
 def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Take `step` from `seeds` again and again, until no row is due.
 
-    After every step, `prune` gets the rows and the number of the sweep. It keeps those worth
-    keeping, and replaces their column `moved` with `due`.
+    After every step, `prune` gets the rows and how many times `STEPS_PER_SWEEP` steps have been
+    taken. It keeps those worth keeping, and replaces their column `moved` with `due`.
     """
     spark = seeds.sparkSession
-    sweeper = _sweep_session(spark, step)
+    is_broadcast = all(lookup.links.is_small for lookup in step.lookups)
+    sweeper = _sweep_session(spark, is_broadcast)
     is_unfinished = F.max(DUE).over(Window.partitionBy(SEARCH))
     rows = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
     finished, tasks = [], spark.sparkContext.defaultParallelism
@@ -104,14 +110,22 @@ def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], D
         tables = [held.enter_context(lookup.links.keyed_by(list(lookup.on))) for lookup in step.lookups]
         mover = _Mover(step, tables, seeds.columns)
         for sweep in count():
-            rows = in_session(sweeper, rows).repartition(tasks, SEARCH)
-            for _ in range(STEPS_PER_SWEEP):
-                rows = prune(mover.move(rows), sweep)
+            rows = in_session(sweeper, rows)
+            if is_broadcast:
+                rows = rows.repartition(tasks, SEARCH)
+                for _ in range(STEPS_PER_SWEEP):
+                    rows = prune(mover.move(rows), sweep)
+            else:
+                rows = prune(mover.move_apart(rows).repartition(tasks, SEARCH), sweep // STEPS_PER_SWEEP)
             stored, measured = scratch.materialize_measured(
-                rows.withColumn("_unfinished", is_unfinished), "sweep", left=F.count_if("_unfinished")
+                rows.withColumn("_unfinished", is_unfinished),
+                "sweep",
+                left=F.count_if("_unfinished"),
+                done=F.count_if(~F.col("_unfinished")),
             )
             log.info("sweep %d leaves %d rows of unfinished searches", sweep, measured["left"])
-            finished.append(stored.where("NOT _unfinished").select(seeds.columns))
+            if measured["done"] or not measured["left"]:
+                finished.append(stored.where("NOT _unfinished").select(seeds.columns))
             if not measured["left"]:
                 return in_session(spark, reduce(DataFrame.unionByName, finished))
             rows, tasks = stored.where("_unfinished"), _tasks_for(spark, measured["left"])
@@ -119,12 +133,12 @@ def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], D
 
 def possible_moves(rows: DataFrame, step: Step) -> DataFrame:
     """Every valid move of every row, unchanged but with the columns of the links that it takes."""
-    return _Mover(step, [lookup.links.rows for lookup in step.lookups], rows.columns).options(rows)
+    return _Mover(step, [KeyedLinks(one.links.rows) for one in step.lookups], rows.columns).options(rows)
 
 
-def _sweep_session(spark: SparkSession, step: Step) -> SparkSession:
+def _sweep_session(spark: SparkSession, is_broadcast: bool) -> SparkSession:
     settings = dict(_SWEEP_SETTINGS)
-    if all(lookup.links.is_small for lookup in step.lookups):
+    if is_broadcast:
         # Without shuffles there is nothing to adapt to, and the chain would only be planned twice.
         settings["spark.sql.adaptive.enabled"] = "false"
     return with_settings(spark, settings)
@@ -139,13 +153,13 @@ class _Mover:
     """A step's expressions, built once for all the times that it is taken.
 
     Each copy of a row holds a ticket. For a copy that moves, it is the slot to look in. For one that
-    stays, it is a negative number: no link has that, and unlike null it spreads over the tasks.
+    stays, it is a negative number, which no link has.
     """
 
-    def __init__(self, step: Step, tables: Sequence[DataFrame], columns: Sequence[str]):
+    def __init__(self, step: Step, tables: Sequence[KeyedLinks], columns: Sequence[str]):
         ticket = F.col("_ticket")
         moved = ticket >= ANY_TIME
-        stay = F.array(F.hash(SEARCH).bitwiseOR(-(2**31)))
+        stay = F.lit([ANY_TIME - 1])
         self._go = F.lit([ANY_TIME]) if step.slots is None else F.array_append(step.slots, ANY_TIME)
         when_due = F.concat(stay, self._go) if step.leaves_trail else self._go
         self._tickets = F.explode(F.when(F.col(DUE), when_due).otherwise(stay))
@@ -156,8 +170,13 @@ class _Mover:
             terms = [value == F.col(key) for key, value in {**lookup.on, SLOT: slot}.items()]
             if lookup.where is not None:
                 terms.append(lookup.where)
-            self._joins.append((table, reduce(and_, terms)))
+            if table.hubs:
+                terms.append(table.salt(list(lookup.on.values()), F.col(SEARCH)) == F.col(SALT))
+            needed = None if lookup.needed is None else ~moved | lookup.needed
+            self._joins.append((table.rows, reduce(and_, terms), needed))
 
+        self._stays = F.lit(True) if step.leaves_trail else ~F.col(DUE)
+        self._unmoved = [*columns, F.lit(False).alias(MOVED)]
         self._derived = step.derived
         self._survives = ~moved | step.valid
         changed = {name: F.when(moved, new).otherwise(F.col(name)) for name, new in step.becomes.items()}
@@ -166,15 +185,24 @@ class _Mover:
 
     def move(self, rows: DataFrame) -> DataFrame:
         """The rows that stay, and what those that are due become."""
-        return self._joined(rows.withColumn("_ticket", self._tickets)).select(self._output)
+        return self._joined(rows.withColumn("_ticket", self._tickets), "left").select(self._output)
+
+    def move_apart(self, stored: DataFrame) -> DataFrame:
+        """The same as `move`, but the rows that stay don't pass through the joins."""
+        moved = self.options(stored.where(DUE)).select(self._output)
+        return moved.unionByName(stored.where(self._stays).select(self._unmoved))
 
     def options(self, rows: DataFrame) -> DataFrame:
         """All rows joined to the links that they could take."""
-        return self._joined(rows.withColumn("_ticket", F.explode(self._go)))
-
-    def _joined(self, rows: DataFrame) -> DataFrame:
-        for number, (table, condition) in enumerate(self._joins):
-            rows = (rows.drop(SLOT) if number else rows).join(table, condition, "left")
+        return self._joined(rows.withColumn("_ticket", F.explode(self._go)), "inner")
+
+    def _joined(self, rows: DataFrame, first_join: str) -> DataFrame:
+        for number, (table, condition, needed) in enumerate(self._joins):
+            if needed is not None:
+                rows = rows.withColumn("_needed", needed).where("_needed")
+            if number:
+                rows = rows.drop(SLOT, SALT)
+            rows = rows.join(table, condition, "left" if number else first_join)
         for name, value in self._derived.items():
             rows = rows.withColumn(name, value)
         return rows.where(self._survives)

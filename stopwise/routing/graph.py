@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.ids import station_number, without_platform
 from stopwise.functions.times import HOUR, service_hour
 from stopwise.operators.joins import join_splittable
+from stopwise.operators.links import ANY_TIME, SLOT
 
 # A journey may use the rides that arrive within this time before the wanted arrival.
 WINDOW_SEC = HOUR
@@ -32,6 +33,13 @@ def window_slots(arrive_by_sec: Column) -> Column:
     return F.sequence(hour_slot(arrive_by_sec - WINDOW_SEC), hour_slot(arrive_by_sec))
 
 
+def in_asked_slots(links: DataFrame, requests: DataFrame, slots: Column) -> DataFrame:
+    """The links that hold at any time, or in a slot that some request lists in its array `slots`."""
+    asked = requests.select(F.explode(F.array_append(slots, ANY_TIME))).distinct()
+    # Clock texts have two digits for the hour, so there are some hundred slots at most.
+    return links.where(F.coalesce(SLOT, F.lit(ANY_TIME)).isin([slot for (slot,) in asked.collect()]))
+
+
 def in_window(arrival_sec: Column, arrive_by_sec: Column, window_sec: int = WINDOW_SEC) -> Column:
     """Whether a ride is available to a journey that must arrive by the given time."""
     return arrival_sec.between(arrive_by_sec - window_sec, arrive_by_sec)

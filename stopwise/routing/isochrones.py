@@ -10,7 +10,7 @@ from stopwise.network.timetable import CALL_COLUMNS, without_copied_trips
 from stopwise.network.walking import leisurely_seconds
 from stopwise.operators.links import SLOT, Links
 from stopwise.operators.search import SEARCH, Lookup, Step, settle
-from stopwise.routing.graph import hour_slot
+from stopwise.routing.graph import hour_slot, in_asked_slots
 from stopwise.routing.requests import Searches
 
 LIMIT_SEC = 2 * HOUR
@@ -30,7 +30,9 @@ def travel_times(
         F.col("stop_id_b").alias("to_stop"),
         leisurely_seconds(F.col("distance_m")).alias("seconds"),
     )
-    links = Links(_ride_links(_original_calls(week_calls)).unionByName(walks, allowMissingColumns=True))
+    slots = F.sequence(hour_slot(F.col("depart_sec")), hour_slot(F.col("arrive_sec")))
+    rides = in_asked_slots(_ride_links(_original_calls(week_calls)), requests, slots)
+    links = Links(rides.unionByName(walks, allowMissingColumns=True))
 
     def in_window(departure_sec: Column, arrival_sec: Column) -> Column:
         return (departure_sec > F.col("depart_sec")) & (arrival_sec < F.col("arrive_sec"))
@@ -41,7 +43,7 @@ def travel_times(
     spent = F.col("spent_sec") + F.col("seconds")
     step = Step(
         lookups=[Lookup(links, on={"from_stop": F.col("stop_id")}, where=is_walk | runs)],
-        slots=F.sequence(hour_slot(F.col("depart_sec")), hour_slot(F.col("arrive_sec"))),
+        slots=slots,
         valid=(spent <= limit_sec) & ~interrupted.eqNullSafe(True),
         becomes={"stop_id": F.col("to_stop"), "spent_sec": spent},
     )

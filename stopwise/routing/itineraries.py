@@ -7,7 +7,8 @@ from stopwise.functions.stats import normal_cdf
 from stopwise.operators.links import Links
 from stopwise.operators.picking import first_per_key
 from stopwise.operators.search import DUE, MOVED, SEARCH, Lookup, Step, run_to_end
-from stopwise.routing.graph import Network, in_window, with_risk
+from stopwise.routing.graph import Network, hour_slot, in_window, window_slots, with_risk
+from stopwise.routing.requests import Searches
 from stopwise.routing.transfers import safety_margin
 
 UNKNOWN_NAME = "Unknown"
@@ -31,10 +32,10 @@ def itineraries(paths: DataFrame, requests: DataFrame, network: Network, stops:
 
     Paths are traced back from the wanted arrival. Each link takes the walk or ride that lets the
     traveller start it latest, where staying on the following leg's vehicle involves no wait. A link
-    without any is marked "none", and ends the trace.
+    without any is marked "none", and ends the trace. Equal requests have equal paths, and are traced once.
     """
-    paths = paths.join(requests.select("request_id", "dow", "arrive_sec"), "request_id")
-    paths = paths.withColumnRenamed("request_id", SEARCH)
+    searches = Searches(requests, ["origin_stop_id", "target_stop_id", "dow", "arrive_sec"])
+    paths = paths.withColumnRenamed("request_id", SEARCH).join(searches.rows, SEARCH)
     links = paths.withColumn("leg", F.explode(F.sequence(F.lit(1), "links"))).select(
         *_LEG,
         "dow",
@@ -43,9 +44,9 @@ def itineraries(paths: DataFrame, requests: DataFrame, network: Network, stops:
         F.col("stops")[F.col("leg")].alias("to_stop"),
     )
     traced = _trace_back(paths, Links(_candidates(links, network)))
-    legs = _with_names(_with_confidence(links.join(traced, list(_LEG), "left")), stops)
-    return legs.fillna({"edge_type": "none"}).select(
-        F.col(SEARCH).alias("request_id"),
+    legs = with_stop_names(_with_confidence(links.join(traced, list(_LEG), "left")), stops)
+    return searches.answer(legs.fillna({"edge_type": "none"})).select(
+        "request_id",
         "path_rank", "leg", "from_stop", "from_name", "to_stop", "to_name", "edge_type",
         "trip_id", "depart_sec", "travel_sec", "risk_sec", "confidence",
     )
@@ -53,8 +54,11 @@ def itineraries(paths: DataFrame, requests: DataFrame, network: Network, stops:
 
 def _candidates(links: DataFrame, network: Network) -> DataFrame:
     """The rides and the walk that are available for each link, each as a struct `edge`."""
-    rides = links.join(network.rides, ["from_stop", "to_stop", "dow"]).where(
-        in_window(F.col("arrival_sec"), F.col("arrive_sec"))
+    by_hour = network.rides.withColumn("hour_slot", hour_slot(F.col("arrival_sec")))
+    rides = (
+        links.withColumn("hour_slot", F.explode(window_slots(F.col("arrive_sec"))))
+        .join(by_hour, ["from_stop", "to_stop", "dow", "hour_slot"])
+        .where(in_window(F.col("arrival_sec"), F.col("arrive_sec")))
     )
     rides = with_risk(rides, network.risk).withColumn("edge_type", F.lit("transit"))
     walks = links.join(network.walks, ["from_stop", "to_stop"]).withColumns(
@@ -110,7 +114,8 @@ def _with_confidence(legs: DataFrame) -> DataFrame:
     )
 
 
-def _with_names(legs: DataFrame, stops: DataFrame) -> DataFrame:
+def with_stop_names(legs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add `from_name` and `to_name`."""
     names = stops.select("stop_id", "stop_name").distinct()
     for end in ("from", "to"):
         legs = legs.join(names.toDF(f"{end}_stop", f"{end}_name"), f"{end}_stop", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.times import HOUR, WEEKDAY_NAMES
 from stopwise.operators.links import SLOT, Links
 from stopwise.operators.search import DUE, MOVED, SEARCH, Lookup, Step, run_to_end
-from stopwise.routing.graph import WINDOW_SEC, Network, hour_slot, risk_weight, with_risk
+from stopwise.routing.graph import WINDOW_SEC, Network, hour_slot, in_asked_slots, risk_weight, with_risk
 from stopwise.routing.requests import Searches
 
 LONGEST_PATH_SEC = 2 * HOUR
@@ -31,7 +31,7 @@ def best_paths(
     which of them cannot win.
     """
     searches = Searches(requests, ["origin_stop_id", "target_stop_id", "dow", "arrive_sec"])
-    links = Links(_static_links(network))
+    links = Links(in_asked_slots(_static_links(network), requests, _slots()))
     to_target = _search_backwards(searches.rows, links, limit_sec)
     found = _arrived(to_target, 1)
     if k > 1:

@@ -1,15 +1,18 @@
 """The searches against exhaustive enumeration, on a small random network full of oddities."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from stopwise.operators.links import BROADCAST_SETTING
+from stopwise.operators.links import BROADCAST_SETTING, SALT, Links
 from stopwise.routing import arrivals, deadlines, graph, isochrones, itineraries, paths, routes, transfers
 from stopwise.routing.requests import check_requests
+from stopwise.session import side_by_side
 from stopwise.sources import scratch
 from tests import exhaustive
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, largest_task_share, rows_of, table
 from tests.town import STOPS, Town
 
 
@@ -48,11 +51,6 @@ def test_earliest_arrivals(town):
     assert_same_rows(found.drop("travel_sec"), expected)
 
 
-@pytest.mark.usefixtures("partitioned_links")
-def test_searches_need_no_broadcast(town):
-    test_earliest_arrivals(town)
-
-
 def test_latest_departures(town):
     found = deadlines.latest_departures(town.requests, town.network)
     inputs = (town.risky_rides(), rows_of(town.walks))
@@ -113,6 +111,27 @@ def test_robust_routes(town):
     )
 
 
+@pytest.mark.slow
+@pytest.mark.usefixtures("partitioned_links")
+def test_searches_need_no_broadcast(spark, town):
+    searches = [
+        test_best_paths_and_their_itineraries, test_robust_routes, test_latest_routes,
+        test_latest_departures, test_earliest_arrivals, test_isochrones,
+    ]
+    side_by_side(spark, [partial(search, town) for search in searches])
+
+
+@pytest.mark.usefixtures("partitioned_links")
+def test_the_searches_at_a_hub_are_spread_over_tasks(spark):
+    links = Links(spark.range(300).selectExpr("IF(id < 100, 0, id) AS from_stop", "id AS to_stop"))
+    at_hub = spark.range(200).selectExpr("id AS search", "id DIV 200 AS stop", "INT(id DIV 200) AS ticket")
+    with links.keyed_by(["from_stop"]) as keyed:
+        copy = keyed.salt([F.col("stop")], F.col("search")) == F.col(SALT)
+        moves = at_hub.join(keyed.rows, F.expr("stop = from_stop AND ticket = slot") & copy)
+        assert moves.count() == moves.dropDuplicates(["search", "to_stop"]).count() == 200 * 100
+        assert largest_task_share(moves) < 0.4
+
+
 def test_transfer_confidence(town):
     rides, expected = town.risky_rides(), []
     for ride in rides:
