@@ -19,6 +19,7 @@ from stopwise.plans.week import Week
 from stopwise.routing import arrivals, backtest, deadlines, graph, paths, routes, transfers
 from stopwise.routing.isochrones import travel_times
 from stopwise.session import side_by_side
+from stopwise.sources import scratch
 
 # The weekday and arrival time for which the graph is shown when no request names them.
 SHOWN_DOW = 4
@@ -127,26 +128,39 @@ def k_latest_routes(spark: SparkSession, data_dir: str, *, k: int = 3, **options
     return routes.latest_routes(*_planner(spark, data_dir, **options).inputs(), k)
 
 
-def robust_routes(
+def robust_routes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Store the `k` latest routes that arrive in time with the wanted confidence, rain or not.
+
+    Further options are `k` (3) and `max_walk_m` (500). The routes' legs are stored next to them.
+    """
+    return _robust_routes(spark, data_dir, **options)[0]
+
+
+def robust_route_legs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Those routes as a traveller follows them: vehicles, walks, names, times and each change's chance."""
+    return _robust_routes(spark, data_dir, **options)[1]
+
+
+def _robust_routes(
     spark: SparkSession,
     data_dir: str,
-    *,
     k: int = 3,
     max_walk_m: float = routes.MAX_WALK_M,
     requests: DataFrame | None = None,
     **options,
-) -> DataFrame:
-    """Store the `k` latest routes that arrive in time with the wanted confidence, rain or not."""
+) -> tuple[DataFrame, DataFrame]:
     region = Region(spark, data_dir, **options)
     planner = Planner(region, requests, lambda: region.risk_by_rain)
-    found = routes.robust_routes(*planner.inputs(), k, max_walk_m)
-    return planner.deliver("robust_routes", found.drop("alightings"))
+    found = scratch.materialize(routes.robust_routes(*planner.inputs(), k, max_walk_m), "routes")
+    legs = region.store.write("robust_route_legs", routes.route_legs(found, region.stops))
+    return planner.deliver("robust_routes", found.drop("alightings", "legs")), legs
 
 
 def route_confidence_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each robust route's stated confidence, and its success rate on days it wasn't planned from.
 
-    Routes are planned on the delays before `first_replayed_day`, and replayed on the rest of the year.
+    Routes are planned on the delays before `first_replayed_day`, and replayed on their weekdays in the
+    rest of the year, in their own hours and `hours_around` them.
     """
     return _backtest(spark, data_dir, **options)[0]
 
@@ -160,6 +174,7 @@ def _backtest(
     spark: SparkSession,
     data_dir: str,
     first_replayed_day: date = FIRST_HELD_OUT_DAY,
+    hours_around: int = 0,
     requests: DataFrame | None = None,
     **options,
 ) -> tuple[DataFrame, DataFrame]:
@@ -167,7 +182,8 @@ def _backtest(
     archive, store = region.tables["stop_events"], region.store
     learnt = Period(region.year.first, first_replayed_day - timedelta(days=1))
     planner = Planner(region, requests, lambda: observed_risk(archive, learnt))
-    planned = store.write("backtest_routes", routes.robust_routes(*planner.inputs()))
-    outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last))
+    found = routes.robust_routes(*planner.inputs())
+    planned = store.write("backtest_routes", found.join(planner.requests["request_id", "dow"], "request_id"))
+    outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last), hours_around)
     replayed = store.write("backtest_outcomes", outcomes)
     return replayed, store.report("backtest_calibration", backtest.calibration(replayed))

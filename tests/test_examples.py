@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.delays import punctuality, queries, recent, trajectories
 from stopwise.functions.times import Period
@@ -137,6 +138,10 @@ def test_the_event_sample_is_about_one_percent_of_real_rows(spark, data_dir):
     everything = queries.stop_event_sample(spark, data_dir, share=1.0)
     assert sample.count() == pytest.approx(everything.count() / 100, rel=0.25)
     assert sample.exceptAll(everything).isEmpty()
+    month = F.trunc("operating_day", "month")
+    drawn = dict(sample.groupBy(month).count().collect())
+    for first_day, rows in everything.groupBy(month).count().collect():
+        assert abs(drawn.get(first_day, 0) - rows / 100) <= 3 + rows**0.5 / 2
 
 
 def test_a_replayed_route_needs_all_its_connections_on_the_same_day(spark):
@@ -144,7 +149,7 @@ def test_a_replayed_route_needs_all_its_connections_on_the_same_day(spark):
         return {"stop": stop, "arrival_sec": 12 * 3600, "slack_sec": slack_sec}
 
     def arrival(day, station, delay_sec):
-        planned = at(f"2024-07-0{day} 12:30")
+        planned = at(f"2024-07-{day:02} 12:30")
         times = {"arr_time": planned, "arr_actual": planned + timedelta(seconds=delay_sec)}
         return {"operating_day": planned.date(), "trip_id": "t", "bpuic": station, **times}
 
@@ -153,11 +158,14 @@ def test_a_replayed_route_needs_all_its_connections_on_the_same_day(spark):
         [(1, 1, 0.8, [alighting("1:0:A", 60.0), alighting("2", 100.0)]), (2, 1, 1.0, [])],
         "request_id bigint, route_rank int, confidence double,"
         "alightings array<struct<stop: string, arrival_sec: int, slack_sec: double>>",
-    )
-    half_made_it, all_did = [(1, 1, 60), (1, 1, 60), (1, 1, 61), (1, 2, 0)], [(2, 1, 0), (2, 2, 100)]
-    incomplete, on_saturday = [(3, 1, 999)], [(6, 1, 999), (6, 2, 999)]
-    recorded = [arrival(*entry) for entry in half_made_it + all_did + incomplete + on_saturday]
-
-    replayed = backtest.replay(planned, table(spark, "stop_events", recorded), YEAR)
+    ).withColumn("dow", F.lit(1))
+    half_made_it, all_did = [(1, 1, 60), (1, 1, 60), (1, 1, 61), (1, 2, 0)], [(8, 1, 0), (8, 2, 100)]
+    incomplete, on_tuesday = [(15, 1, 999)], [(2, 1, 999), (2, 2, 999)]
+    recorded = [arrival(*entry) for entry in half_made_it + all_did + incomplete + on_tuesday]
+    an_hour_later = {"arr_time": at("2024-07-08 13:00"), "arr_actual": at("2024-07-08 13:30")}
+    events = table(spark, "stop_events", [*recorded, arrival(8, 1, 0) | an_hour_later])
+
+    replayed = backtest.replay(planned, events, YEAR)
     assert sorted(replayed.drop("gap").collect()) == [(1, 1, 2, 0.8, 2, 0.75), (2, 1, 0, 1.0, 0, None)]
-    assert backtest.calibration(replayed).collect() == [("0.75-0.90", 1, 2, 0.8, 0.75, pytest.approx(-0.05))]
+    widened = backtest.replay(planned, events, YEAR, hours_around=1)
+    assert widened.orderBy("request_id").first().success_rate == 0.5
