@@ -14,8 +14,13 @@ DELAYS_EXPORT = """
 STOPS_EXPORT = "stop_id string, uuid string, stop_name string, stop_lat double, stop_lon double"
 
 
-def ingest_modelling_table(store: StageStore, delays_path: str, stops_path: str) -> DataFrame:
-    """Store exports of the delay history and the region's stops as one typed table."""
-    delays = read_and_convert(store.spark, delays_path, DELAYS_EXPORT)
+def ingest_modelling_table(
+    store: StageStore, delays_path: str, stops_path: str, line_breaks: bool = True
+) -> DataFrame:
+    """Store exports of the delay history and the region's stops as one typed table.
+
+    A history whose names and ids hold no `line_breaks` is split over tasks, however few files it has.
+    """
+    delays = read_and_convert(store.spark, delays_path, DELAYS_EXPORT, line_breaks=line_breaks)
     stops = read_and_convert(store.spark, stops_path, STOPS_EXPORT)
     return store.write("modelling_table", with_coordinates(delays, stops))

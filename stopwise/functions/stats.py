@@ -68,7 +68,7 @@ def band_label(value: Column, upper_bounds: Mapping[str, float], above: str | No
     return label.otherwise(above)
 
 
-def stable_uniform(columns: Sequence[str], seed: int) -> Column:
+def stable_uniform(columns: Sequence[Column | str], seed: int) -> Column:
     """A pseudo-random number from 0 to below 1 that depends only on the columns and the seed.
 
     Unlike `rand`, it survives repartitioning and the re-run of a lost task.

@@ -19,8 +19,8 @@ class CurrentStops:
     """The table `current_stops` of a store, and a log of the publications applied to it."""
 
     def __init__(self, store: StageStore):
-        # A publication lists nearly every stop, so finer partitions would all be rewritten anyway.
-        self._table = UpsertTable(store, "current_stops", StructType.fromDDL(_SCHEMA), F.lit("all"))
+        # A publication lists nearly every stop, so partitions would all be rewritten anyway.
+        self._table = UpsertTable(store, "current_stops", StructType.fromDDL(_SCHEMA))
         self._log = store.root / "_applied_publications"
 
     def applied(self) -> list[date]:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +16,7 @@ from stopwise.sources import scratch
 _POSITIONS_PER_TASK = 100_000
 _MAX_ITERATIONS = 500
 _SEEDING_STEPS = 4
+_FEWEST_STARTS, _MOST_STARTS = 3, 40
 
 
 class Positions:
@@ -50,6 +52,23 @@ class Positions:
         finally:
             points.unpersist()
 
+    def fit_best(self, group_counts: Sequence[int], seed: int) -> dict[int, KMeansModel]:
+        """For each of the ascending `group_counts`, the best model of several starts derived from `seed`.
+
+        One start often sticks in a local minimum. A model that is no better than one with fewer groups
+        certainly has, and gets further starts.
+        """
+        best, costs, pending = {}, {}, list(group_counts)
+        for start in range(_MOST_STARTS):
+            for k, model in zip(pending, self.fit(pending, seed + start), strict=True):
+                if (cost := model.summary.trainingCost) < costs.get(k, math.inf):
+                    best[k], costs[k] = model, cost
+            if start + 1 >= _FEWEST_STARTS:
+                pending = [k for fewer, k in pairwise(group_counts) if costs[k] >= costs[fewer]]
+            if not pending:
+                break
+        return best
+
     def grouped(self, model: KMeansModel | None) -> DataFrame:
         """Each position's `group`, numbered from 0 by ascending centre, and its `center` array.
 

@@ -1,5 +1,6 @@
 """Choosing rows: one winner per key, the top of each group, or a random sample."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,13 @@ def sample_rows(stored: DataFrame, share: float, seed: int, cap: int | None = No
     The draw depends on where a row is stored, not on its content or on how the files are split into
     tasks. Repeated rows are thus drawn independently, and any cluster draws the same sample.
     """
-    draw = stable_uniform(["_metadata.file_name", "_metadata.file_size", "_metadata.row_index"], seed)
+    draw = stable_uniform([_path_in_table(stored), "_metadata.file_size", "_metadata.row_index"], seed)
     kept = stored.where(draw < share)
     return kept if cap is None else kept.orderBy(draw).limit(cap)
+
+
+def _path_in_table(stored: DataFrame) -> Column:
+    """A row's file below the folder that all files share, which stays the same if the table is moved."""
+    folders = {posixpath.normpath(posixpath.dirname(file)) for file in stored.inputFiles()} or {""}
+    depth = max(folder.count("/") for folder in folders) - posixpath.commonpath(list(folders)).count("/")
+    return F.substring_index("_metadata.file_path", "/", -(depth + 1))

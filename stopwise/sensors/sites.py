@@ -40,7 +40,7 @@ def altitude_groups(
     known = sites.select("location_name", "altitude").dropna()
     altitudes = Positions(known, ["altitude"])
     tried = range(2, min(most_groups, altitudes.count) + 1)
-    models = dict(zip(tried, altitudes.fit(tried, seed), strict=True))
+    models = altitudes.fit_best(tried, seed)
     distortions = {k: model.summary.trainingCost for k, model in models.items()}
     best = elbow(distortions) if distortions else 1
     grouped = known.join(altitudes.grouped(models.get(best)), "altitude").select(

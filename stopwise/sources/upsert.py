@@ -19,15 +19,17 @@ class UpsertTable:
     written as a stage signed with the batch's id, and then published. If the job stops and the batch
     is applied again, the staged content is published again and nothing is merged twice.
 
-    `partition` must depend on a row's key alone, and have few values: weeks, for example.
+    `partition` must depend on a row's key alone, and have few values: weeks, for example. Without it,
+    every batch rewrites the whole table.
     """
 
-    def __init__(self, store: StageStore, name: str, schema: StructType, partition: Column):
+    def __init__(self, store: StageStore, name: str, schema: StructType, partition: Column | None = None):
         self._store = store
         self._name = name
         self._staging = f"{name}_last_batch"
         self._schema = StructType([*schema.fields, StructField(PARTITION, StringType())])
-        self._partition = partition.cast("string")
+        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._spread_by = [] if partition is None else [PARTITION]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those named."""
@@ -63,7 +65,7 @@ class UpsertTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and leave all others as they are."""
-        by_partition = rows.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
+        by_partition = rows.withColumn(PARTITION, self._partition).hint("rebalance", *self._spread_by)
         with self._store.writing(self._name) as path:
             writer = by_partition.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(PARTITION).parquet(path)

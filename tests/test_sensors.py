@@ -7,9 +7,11 @@ from datetime import date, timedelta
 import pandas as pd
 import pytest
 
+from stopwise.operators.clustering import elbow
 from stopwise.sensors import detection, queries, series, sites
 from stopwise.sensors.drift import REPAIR_FEATURES
 from stopwise.sources.literal import small_table
+from stopwise.sources.stages import StageStore
 from tests.exhaustive import cross_validated, least_squares
 from tests.support import assert_same_rows, at, table
 
@@ -157,3 +159,22 @@ def test_the_elbow_finds_three_terraces(spark):
 def test_a_single_altitude_is_one_group(spark):
     assert grouped_altitudes(spark, [400.0, 400.0]) == ([(400, 1, 0, 400)] * 2, {})
     assert grouped_altitudes(spark, [None]) == ([], {})
+
+
+@pytest.mark.slow
+def test_the_altitude_job_picks_the_elbow_of_a_falling_curve(spark, large_data_dir, tmp_path):
+    groups = queries.altitude_clusters(spark, large_data_dir, output_dir=str(tmp_path)).toPandas()
+    curve = dict(sorted(StageStore(spark, str(tmp_path)).read("altitude_distortion").collect()))
+    assert list(curve) == list(range(2, 20)) and pd.Series(curve).is_monotonic_decreasing
+    centres = groups.groupby("cluster_id").altitude.mean()
+    assert set(groups.k) == {elbow(curve)} == {len(centres)} and centres.is_monotonic_increasing
+    assert [(centres - altitude).abs().idxmin() for altitude in groups.altitude] == list(groups.cluster_id)
+
+
+def test_the_drift_job_flags_the_sensors_whose_level_jumps(spark, large_data_dir):
+    readings = pd.read_parquet(f"{large_data_dir}/co2_readings.parquet").dropna(subset=["co2", "measured_at"])
+    levels = readings.groupby(["sensor_unit_id", readings.measured_at >= DRIFT]).co2.mean().unstack()
+    jumped = set(levels.index[(levels[True] - levels[False]).abs() > 70])
+    flagged = queries.sensor_drift_detection(spark, large_data_dir).where("drifting").collect()
+    assert jumped and {row.sensor_unit_id for row in flagged} == jumped
+    assert {row.drift_start for row in flagged} == {DRIFT.date()}
