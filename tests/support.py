@@ -2,8 +2,11 @@
 
 import math
 import struct
+import subprocess
+import sys
 from collections import Counter
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -58,6 +61,23 @@ def largest_task_share(frame: DataFrame) -> float:
     return Counter(row.task for row in tasks).most_common(1)[0][1] / len(tasks)
 
 
+def as_first_jobs(*counts: str) -> list[int]:
+    """Evaluate expressions over `spark`, each as the first job of its own process and plain session."""
+    start = (
+        "from importlib import import_module; from pyspark.sql import SparkSession;"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', False).getOrCreate()"
+    )
+
+    def run(count: str) -> int:
+        command = [sys.executable, "-c", f"{start}; print({count})"]
+        ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=600)
+        assert ended.returncode == 0, ended.stderr.decode()[-2000:]
+        return int(ended.stdout.split()[-1])
+
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(run, counts))
+
+
 class Database:
     """DuckDB with a folder of input tables registered as views."""
 
