@@ -20,11 +20,6 @@ def possibly_among(key: Column, keys: DataFrame) -> Column:
     return BloomFilter.build(keys, keys.count(), error_rate=0.01).might_contain(key)
 
 
-def among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in the stored table `keys`."""
-    return rows.where(possibly_among(key, keys)).join(keys, key == keys["key"], "left_semi")
-
-
 def not_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key is not in the stored table `keys`."""
     suspect = possibly_among(key, keys)

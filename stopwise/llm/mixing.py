@@ -232,6 +232,8 @@ def _deal(units: DataFrame, quotas: DataFrame) -> DataFrame:
     return (
         units.join(quotas, _CELL)
         .withColumn("lot", lot)
+        # The join's partitioning by cell would do for the window, and keep all lots of a cell together.
+        .repartition(*_CELL, "lot")
         .withColumn("dealt", dealt)
         .withColumn("copies", F.expr("CAST(dealt DIV n - (dealt - quota) DIV n AS INT)"))
         .select("key", "source", *_ADDED)

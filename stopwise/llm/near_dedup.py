@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.bag_minhash import signatures, weighted_jaccard
 from stopwise.llm.components import connected_components
-from stopwise.llm.keys import among, document_key, possibly_among
+from stopwise.llm.keys import document_key, possibly_among
 from stopwise.llm.prefix_filter import pairs_across_classes
 from stopwise.llm.texts import Bags, per_text, scramble, span_hashes, split_words, struct_of
 from stopwise.operators.joins import join_splittable
@@ -99,9 +99,9 @@ def drop_near_duplicates(
     survivors = (
         docs.where(suspect)
         .select(key.alias("key"), F.struct("*").alias("row"))
-        .join(grouped.where("NOT stays"), "key", "left_anti")
         .withColumn("repeat", repeat)
         .where("repeat = 1")
+        .join(grouped.where("NOT stays"), "key", "left_anti")
     )
     return docs.where(~suspect).union(survivors.select("row.*"))
 
@@ -126,7 +126,8 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
 def _link(bags: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every distinct bag's `key` that is linked to a smaller one."""
     candidates = materialize(_candidates(bags), "candidates")
-    texts = materialize(among(texts, texts["key"], candidates).dropDuplicates(["key"]), "candidate-texts")
+    texts = texts.where(possibly_among(F.col("key"), candidates)).dropDuplicates(["key"])
+    texts = materialize(texts.join(candidates, "key", "left_semi"), "candidate-texts")
     members = materialize(_members(candidates), "buckets")
 
     stars = members.where("key != pivot").selectExpr("key AS one", "pivot AS other").distinct()
