@@ -15,6 +15,10 @@ from tests.support import largest_task_share, plan_of, rows_of
 SCHEMA = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def log(spark, events):
     return with_clashes(small_table(spark, events, SCHEMA))
 
@@ -47,7 +51,9 @@ def test_the_rendered_text_and_its_mask(spark):
     plan = plan_of(formatted)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "Python" not in plan
     row = formatted.first()
-    assert row.formatted == "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>😀<␛/s><|im_end|>"
+    assert row.formatted == (
+        "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>😀<␛/s><|im_end|>"
+    )
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["😀<␛/s>"]
 
 
@@ -73,21 +79,24 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     ]
     formatted = format_conversations(log(spark, events), turns_per_part=4)
     for row in rows_of(formatted):
-        assert [row["formatted"].count(control) for control in template.controls] == [row["n_turns"]] * 3 + [0] * 5
+        found = [row["formatted"].count(control) for control in template.controls]
+        assert found == [row["n_turns"]] * 3 + [0] * 5
 
     rows = rows_of(read_back(formatted))
     assert len(rows) == len(conversations)
     for row in rows:
-        turns = sorted((n is None, n or 0, role or "", text or "") for n, role, text in conversations[row["conv_id"]])
+        given = conversations[row["conv_id"]]
+        turns = sorted((n is None, n or 0, role or "", text or "") for n, role, text in given)
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), hashlib.sha256(lines.encode()).hexdigest())
-        assert (row["loss_chars"], row["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(lines))
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(loss), sha256(loss))
 
 
 def test_one_huge_conversation_is_spread_over_tasks(spark):
     events = spark.range(30_000).selectExpr(
-        "1 AS conv_id", "id AS turn", "id AS message_id", "0 AS seq", "'message' AS kind", "'user' AS role", "'a' AS text"
+        "1 AS conv_id", "id AS turn", "id AS message_id", "0 AS seq",
+        "'message' AS kind", "'user' AS role", "'a' AS text",
     )
     assert largest_task_share(format_conversations(events)) < 0.25
 

@@ -23,11 +23,12 @@ def segmentations(text: bytes) -> list[list[int]]:
     if not text:
         return [[]]
     fitting = [piece for piece in PIECES if text.startswith(piece)]
-    return [[VOCABULARY.node(piece), *rest] for piece in fitting for rest in segmentations(text[len(piece) :])]
+    return [[VOCABULARY.node(one), *rest] for one in fitting for rest in segmentations(text[len(one) :])]
 
 
 def random_models(count: int) -> np.ndarray:
-    return np.random.default_rng(1).uniform(0.01, 0.2, (count, len(VOCABULARY.is_piece))) * VOCABULARY.is_piece
+    shape = (count, len(VOCABULARY.is_piece))
+    return np.random.default_rng(1).uniform(0.01, 0.2, shape) * VOCABULARY.is_piece
 
 
 def test_the_forward_pass_over_chunks_sums_all_segmentations_of_the_text():
@@ -36,7 +37,8 @@ def test_the_forward_pass_over_chunks_sums_all_segmentations_of_the_text():
     assert counts.max() > 1
     of_chunks = VOCABULARY.log_likelihoods(chunks.dictionary, models)[:, chunks.indices.to_numpy()]
     expected = [
-        [math.log(sum(model[nodes].prod() for nodes in segmentations(text))) for text in TEXTS] for model in models
+        [math.log(sum(model[nodes].prod() for nodes in segmentations(text))) for text in TEXTS]
+        for model in models
     ]
     assert np.allclose(np.add.reduceat(of_chunks, np.cumsum(counts) - counts, axis=1), expected)
 
@@ -63,7 +65,8 @@ def test_odd_rows(spark):
     rows = rows_of(with_language(docs, model))
     assert len(rows) == len(expected) + 1
     assert {row["text"]: row["lang_pred"] for row in rows} == expected
-    assert all(row["score"] == pytest.approx({"und": 0, "x": 1, "y": 0.5}[row["lang_pred"]], abs=0.01) for row in rows)
+    scores = {"und": 0, "x": 1, "y": 0.5}
+    assert all(row["score"] == pytest.approx(scores[row["lang_pred"]], abs=0.01) for row in rows)
 
     kept = keep_languages(docs, model, min_score=0.9)
     assert kept.columns == docs.columns and kept.count() == 2

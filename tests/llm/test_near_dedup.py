@@ -7,7 +7,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from stopwise.llm.bag_minhash import signatures, weighted_jaccard
 from stopwise.llm.components import connected_components
@@ -84,7 +83,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def proposed(spark, texts: dict[int, str], root: str = "doc_id") -> set[tuple[int, int]]:
-    docs = documents(spark, texts.items()).select(F.col("doc_id").alias("key"), F.expr(root).alias("root"), "text")
+    docs = documents(spark, texts.items()).selectExpr("doc_id AS key", f"{root} AS root", "text")
     return set(map(tuple, pairs_across_classes(docs, Similarity().bags, 0.8).collect()))
 
 
@@ -112,7 +111,8 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [
         (1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two others"), (7, long),
-        (8, [*long[:-1], "end"]), (9, "twice"), (9, "twice"), (9, "same id"), (None, "twice"), (None, "no id"),
+        (8, [*long[:-1], "end"]), (9, "twice"), (9, "twice"), (9, "same id"),
+        (None, "twice"), (None, "no id"),
     ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)

@@ -19,7 +19,8 @@ def test_statistics_cover_whole_texts(spark):
     assert all(row[name] == 0 for row in rows[:2] for name in STATISTICS)
     expected = {
         "words": 7, "words_per_line": 7 / 3, "capital_share": 1 / 19, "symbol_share": 2 / 19,
-        "stutter_share": 1 / 7, "top_word_share": 2 / 7, "repeated_word_share": 3 / 7, "repeated_line_share": 1 / 3,
+        "stutter_share": 1 / 7, "top_word_share": 2 / 7, "repeated_word_share": 3 / 7,
+        "repeated_line_share": 1 / 3,
     }
     assert {name: rows[2][name] for name in expected} == pytest.approx(expected)
     assert rows[3]["symbol_share"] == 0.5

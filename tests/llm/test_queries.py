@@ -7,8 +7,10 @@ from stopwise.statements import statement
 from tests.llm.corpus import sql_rows
 from tests.support import assert_same_rows
 
+STATED = ["benchmark_overlap", "url_verdicts", "archived_pages", "closest_embeddings"]
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "url_verdicts", "archived_pages", "closest_embeddings"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_job_equals_its_statement(name, spark, data_dir):
     expected = sql_rows(data_dir, statement(name))
     assert expected

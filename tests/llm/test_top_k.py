@@ -1,6 +1,7 @@
 """The threshold algorithm against scoring everything."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def brute_force(items: list[tuple], queries: list[tuple], k: int) -> list[tuple]
 
     found, candidates = [], usable(items)
     for query_id, query in usable(queries):
-        scores = sorted((-sum(a * b for a, b in zip(query, item)), n) for n, item in candidates if n != query_id)
+        scores = sorted((-sum(map(mul, query, item)), n) for n, item in candidates if n != query_id)
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], start=1)]
     return sorted(found)
 

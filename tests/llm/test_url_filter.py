@@ -15,7 +15,8 @@ from tests.support import plan_of, rows_of
 
 def judge(spark, urls, rules, **options):
     pages = with_clashes(small_table(spark, [(url,) for url in urls], "url string"))
-    return with_url_verdicts(pages, small_table(spark, rules, "host string, path string, verdict string"), **options)
+    listed = small_table(spark, rules, "host string, path string, verdict string")
+    return with_url_verdicts(pages, listed, **options)
 
 
 def test_a_cascade_is_exact_although_its_first_level_is_not(spark):
@@ -62,7 +63,8 @@ def test_odd_urls_and_rules_without_a_join_or_python(spark):
         "://a\n.net/\n": ("a\n.net", "/\n", "net/", "block"),
         "x://" + "a." * 50_000 + "net/": ("a." * 50_000 + "net", "/", "net/", "block"),
     }
-    rules = [*URL_RULES, ("NET", "/", "allow"), (None, "/", "block"), ("", None, "block"), ("net", "/en", None)]
+    ignored = [(None, "/", "block"), ("", None, "block"), ("net", "/en", None)]
+    rules = [*URL_RULES, ("NET", "/", "allow"), *ignored]
     judged = judge(spark, [*expected, None], rules)
     assert not [step for step in ("Join", "Exchange", "Python", "Arrow") if step in plan_of(judged)]
     rows = rows_of(judged)

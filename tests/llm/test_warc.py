@@ -22,7 +22,8 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     if number == 1:
         fields = {"WARC-Type": "response", "WARC-Record-ID": origin, "Content-Type": "application/http"}
     else:
-        fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}{number}", "WARC-Segment-Origin-ID": origin}
+        fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}{number}"}
+        fields["WARC-Segment-Origin-ID"] = origin
     return record({**fields, "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}, block)
 
 
@@ -37,7 +38,7 @@ def test_chunked_framing():
 def test_odd_pages_survive_a_round_trip_across_files(spark, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n0\r\n\r\n\0" * 20
     rows = [
-        (5, "http://a/", tricky), (3, "http://a/\r\nWARC-Type: x", tricky), (3, "http://a/\r\nWARC-Type: x", tricky),
+        (5, "http://a/", tricky), *[(3, "http://a/\r\nWARC-Type: x", tricky)] * 2,
         (None, None, tricky), (6, None, None), (7, "u", ""), (8, "u", "x" * 99), (9, "u", "x" * 99),
         (10, "u", "é" * 50), (11, "u", "é" * 50), (-12, "u", random.Random(1).randbytes(500_000).hex()),
     ]
@@ -45,14 +46,15 @@ def test_odd_pages_survive_a_round_trip_across_files(spark, tmp_path):
     pages = with_clashes(small_table(spark, rows, SCHEMA))
     write_archives(pages, str(folder), segment_bytes=301, chunk_bytes=7, records_per_file=1000)
     files = sorted(folder.glob("*.warc.gz"))
-    assert len(files) > 5 and all(gzip.decompress(file.read_bytes()).endswith(b"\r\n\r\n") for file in files)
+    assert len(files) > 5
+    assert all(gzip.decompress(file.read_bytes()).endswith(b"\r\n\r\n") for file in files)
 
     original = {5: 3, None: 3, 11: 10}
-    payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    assert Counter(map(tuple, payload_index(read_archives(spark, str(folder))).collect())) == Counter(
-        (n, "revisit" if n in original else "response", len(body), hashlib.sha256(body).hexdigest(), original.get(n))
-        for n, body in payloads
-    )
+    expected = Counter()
+    for page_id, _, html in rows:
+        body, kind = (html or "").encode(), "revisit" if page_id in original else "response"
+        expected[page_id, kind, len(body), hashlib.sha256(body).hexdigest(), original.get(page_id)] += 1
+    assert Counter(map(tuple, payload_index(read_archives(spark, str(folder))).collect())) == expected
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(pages, str(folder))
 
