@@ -1,7 +1,8 @@
 """Language identification by unigram models that share one fixed vocabulary.
 
 Each language has its own probability for every piece. A text's likelihood is the sum over all ways to
-cut it into pieces, so no tokenizer's choice of segmentation favours a language.
+cut it into pieces, so no tokenizer's choice of segmentation favours a language. A background model, in
+which all pieces are equally likely, stands for every language that was not learned.
 """
 
 import os
@@ -47,17 +48,19 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest language `lang_pred` and its posterior probability `score`.
 
-        Ties go to the first language in order. A text that is null or has no letter, and any text if
-        nothing was learned, is `und` with score 0.
+        The background competes with the prior of one document, so a text that it explains better than any
+        language scores near 0. Ties go to the first language in order. A text that is null or has no
+        letter, and any text if nothing was learned, is `und` with score 0.
         """
         found = "struct<lang_pred: string, score: double>"
         return per_text(self._predict, found, text, slice_bytes=_SLICE_BYTES)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per language and text, the logarithm of the summed probabilities of all segmentations."""
+        """Per language, then the background, and per text: the logarithm of the sum over segmentations."""
         chunks, counts = self.vocabulary.chunks(_normalise(texts))
         firsts, occurrences = np.cumsum(counts) - counts, chunks.indices.to_numpy()
-        groups = np.split(self.probabilities, range(_MODELS_AT_ONCE, len(self.languages), _MODELS_AT_ONCE))
+        models = np.vstack([self.probabilities, self.vocabulary.uniform_model()])
+        groups = np.split(models, range(_MODELS_AT_ONCE, len(models), _MODELS_AT_ONCE))
         return np.array([
             np.add.reduceat(of_chunks[occurrences], firsts)
             for group in groups
@@ -68,9 +71,10 @@ class LanguageModel:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
         if self.languages and len(lettered):
-            evidence = self.log_likelihoods(texts.take(lettered)) + np.log(self.documents)[:, None]
-            best[lettered] = evidence.argmax(axis=0)
-            scores[lettered] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            evidence = self.log_likelihoods(texts.take(lettered)) + np.log([*self.documents, 1])[:, None]
+            odds = np.exp(evidence - evidence.max(axis=0))
+            best[lettered] = evidence[:-1].argmax(axis=0)
+            scores[lettered] = odds[:-1].max(axis=0) / odds.sum(axis=0)
         return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)
 
 

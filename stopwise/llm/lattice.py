@@ -54,6 +54,10 @@ class Vocabulary:
             node = self._edges.get_loc(node << 8 | value)
         return node
 
+    def uniform_model(self) -> np.ndarray:
+        """The model in which all pieces are equally likely."""
+        return self.is_piece / np.float32(self.is_piece.sum())
+
     def chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Cut texts between any two bytes that are neighbours in no piece.
 

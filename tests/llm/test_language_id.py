@@ -18,6 +18,15 @@ PIECES = [b"a", b"b", b"c", b" ", b"ab", b"bc", b"abca", b" a", b"aa", b"cab"]
 VOCABULARY = Vocabulary(PIECES)
 TEXTS = [b"abcab aab", b"c", b"aaaaaa", b"cc abcabca b", b"abc"]
 
+# Made up for the tests: Russian, Chinese, Finnish, and random keystrokes both short and very long.
+UNLEARNED = [
+    "Это текст на русском языке, который модель не видела",
+    "这是一个模型从未见过的中文句子",
+    "Tämä on suomenkielinen lause, jota malli ei ole nähnyt",
+    "qzx vvkj wpfh zzqk jjxw",
+    "qzx vvkj wpfh " * 50_000,
+]
+
 
 def segmentations(text: bytes) -> list[list[int]]:
     if not text:
@@ -82,3 +91,13 @@ def test_the_job_is_accurate_without_seeing_held_out_languages(spark, data_dir,
     rows = rows_of(document_languages(spark, str(tmp_path)).join(docs.select("doc_id", "lang"), "doc_id"))
     assert len(rows) == docs.count() and "hidden" not in {row["lang_pred"] for row in rows}
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows if row["held_out"]]) >= 0.95
+
+
+def test_texts_in_no_learned_language_are_rejected_and_all_others_kept(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out()))
+    strangers = documents(spark, enumerate(UNLEARNED))
+    rows = rows_of(with_language(strangers, model))
+    assert all(row["lang_pred"] in model.languages and 0 <= row["score"] < 0.01 for row in rows)
+    assert keep_languages(strangers, model).count() == 0
+    assert keep_languages(docs, model).count() == docs.where(F.col("text").rlike(r"\pL")).count()
