@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -37,7 +38,8 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
     [ \t]*(?:\(\s*)?
-    (?: [bfru]?(?P<quote>"{3}|["'`])(?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)
+    (?: [bfru]?(?P<quotes>"{3}|'{3})(?P<lines>(?s:.*?))(?P=quotes)
+      | [bfru]?(?P<quote>["'`])(?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)
       | (?P<variable>\$\{[\w.]+\}|\$[A-Za-z_]\w*)
       | (?P<bare>[^\s"'`,;:=&<>()\[\]{}]+=*)(?P<call>[(\[])?
     )
@@ -45,6 +47,7 @@ _TERM = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\|\|)\s*|[ \t]*\.[ \t]*(?=["'$])|[ \t]*(?=["'])|(?=\$)""")
+_BLOCK_HEADER = re.compile(r"[ \t]*[|>][+-]?[ \t]*\r?\n(?P<indent> +)(?=\S)")
 _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([A-Za-z_][\w.]*) ?\}\}?|(?<!\w)\$([A-Za-z_]\w*)", re.ASCII)
 _IDENTIFIER = re.compile(r"[A-Za-z_.-]+\d?")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -57,12 +60,13 @@ _WORD_DISCOUNT, _SENTENCE_DISCOUNT = 0.7, 0.4
 
 @dataclass(eq=False)
 class _Value:
-    """A folded constant: its own literals, the constants that it includes, and its length and alphabet."""
+    """A constant: its own literals, the constants that it includes, and its length and alphabet."""
 
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list["_Value"] = field(default_factory=list)
     length: int = 0
     alphabet: set[str] = field(default_factory=set)
+    is_folded: bool = False
 
     def add_literal(self, text: str, start: int, end: int) -> None:
         if end > start and not _PLACEHOLDER.search(text[start:end]):
@@ -70,20 +74,46 @@ class _Value:
             self.length += end - start
             self.alphabet.update(text[start:end])
 
-    def add_constant(self, other: "_Value | None") -> None:
-        if other:
-            self.sources.append(other)
-            self.length += min(other.length, _CONVINCING_BITS)
-            self.alphabet |= other.alphabet
+    def fold(self) -> None:
+        """Take in the lengths and alphabets of all sources, theirs first. A cycle is followed once."""
+        waiting = [(self, False)]
+        while waiting:
+            value, sources_are_folded = waiting.pop()
+            if sources_are_folded:
+                value.length += sum(min(source.length, _CONVINCING_BITS) for source in value.sources)
+                value.alphabet.update(*(source.alphabet for source in value.sources))
+            elif not value.is_folded:
+                value.is_folded = True
+                waiting += [(value, True), *((source, False) for source in value.sources)]
 
     def plausibility(self) -> float:
         """From 0 to 1. Plain words, and sentences even more so, count for less than mixed characters."""
+        self.fold()
         strength = min(1.0, self.length * math.log2(max(len(self.alphabet), 1)) / _CONVINCING_BITS)
         if all(character.isalpha() or character in " .,:'" for character in self.alphabet):
             return strength * (_SENTENCE_DISCOUNT if " " in self.alphabet else _WORD_DISCOUNT)
         return strength
 
 
+class _Constants:
+    """What names stand for: their latest value, or before they have any, the first that they will get."""
+
+    def __init__(self) -> None:
+        self._assigned: dict[str, _Value] = {}
+        self._awaited: dict[str, _Value] = defaultdict(_Value)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._assigned
+
+    def __getitem__(self, name: str) -> _Value:
+        return self._assigned.get(name) or self._awaited[name]
+
+    def __setitem__(self, name: str, value: _Value) -> None:
+        self._assigned[name] = value
+        if name in self._awaited:
+            self._awaited.pop(name).sources.append(value)
+
+
 def sensitivity(name: str) -> float:
     """From 0 to 1, by the parts of a name in snake, kebab, dotted or camel case."""
     parts = [part.lower() for part in _NAME_PARTS.findall(name)]
@@ -99,27 +129,31 @@ def scored_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
     """Start, end, target name and score of each literal that flows into a sensitive name.
 
     Targets are the left sides of assignments, the keys of JSON, YAML and INI files, XML elements and
-    key-value attributes, setters, and `define` and `ENV` directives. Constants are propagated in reading
-    order through references, concatenation and interpolation. The score is the name's sensitivity times
-    the folded value's plausibility, for the best such name.
+    key-value attributes, setters, and `define` and `ENV` directives. Triple-quoted strings and YAML blocks
+    may span lines. Constants are propagated through references, concatenation and interpolation, also from
+    further down. The score is the name's sensitivity times the folded value's plausibility, for the best
+    such name.
     """
-    constants: dict[str, _Value] = {}
+    constants = _Constants()
     sinks = []
     position = 0
     while target := _TARGET.search(text, position):
         name = target[target.lastgroup]
-        value, end = _expression(text, target.end(), constants)
-        if target[0].endswith("+="):
-            value.add_constant(constants.get(name))
+        weight = sensitivity(name)
+        block = _block(text, target) if weight else None
+        value, end = block or _expression(text, target.end(), constants)
+        if target[0].endswith("+=") and name in constants:
+            value.sources.append(constants[name])
         constants[name] = value
         # Other values are read again, since a string such as a connection URL holds further assignments.
         position = target.end()
-        if weight := sensitivity(name):
-            sinks.append((weight * value.plausibility(), name, value))
+        if weight:
+            sinks.append((weight, name, value))
             position = end
 
+    scored = [(weight * value.plausibility(), name, value) for weight, name, value in sinks]
     reported = set()
-    for score, name, sink in sorted(sinks, key=lambda found: -found[0]):
+    for score, name, sink in sorted(scored, key=lambda found: -found[0]):
         waiting = [sink]
         while waiting:
             value = waiting.pop()
@@ -129,7 +163,20 @@ def scored_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
                 yield from ((start, end, name, score) for start, end in value.literals)
 
 
-def _expression(text: str, position: int, constants: dict[str, _Value]) -> tuple[_Value, int]:
+def _block(text: str, target: re.Match) -> tuple[_Value, int] | None:
+    """The YAML block scalar that is indented below `target`, if there is one, and where it ends."""
+    if not (header := _BLOCK_HEADER.match(text, target.end())):
+        return None
+    column = target.start() - (text.rfind("\n", 0, target.start()) + 1)
+    if len(header["indent"]) <= column:
+        return None
+    lines = re.compile(rf"[^\r\n]*(?:[\r\n]+{header['indent']}[^\r\n]*)*").match(text, header.end())
+    value = _Value()
+    value.add_literal(text, *lines.span())
+    return value, lines.end()
+
+
+def _expression(text: str, position: int, constants: _Constants) -> tuple[_Value, int]:
     """The constant part of the concatenation that begins at `position`, and where it ends."""
     value = _Value()
     while (term := _TERM.match(text, position)) and not term["call"]:
@@ -138,12 +185,12 @@ def _expression(text: str, position: int, constants: dict[str, _Value]) -> tuple
             if word not in constants and not _IDENTIFIER.fullmatch(word):
                 value.add_literal(text, *term.span("bare"))
                 break
-            value.add_constant(constants.get(word))
+            value.sources.append(constants[word])
         else:
-            start, end = term.span("variable" if term["variable"] else "string")
+            start, end = term.span(term.lastgroup)
             for reference in _INTERPOLATION.finditer(text, start, end):
                 value.add_literal(text, start, reference.start())
-                value.add_constant(constants.get(reference[reference.lastindex]))
+                value.sources.append(constants[reference[reference.lastindex]])
                 start = reference.end()
             value.add_literal(text, start, end)
         if not (joint := _CONCATENATION.match(text, position)):
