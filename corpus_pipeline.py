@@ -18,9 +18,10 @@ from stopwise.sources.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has half the odds.
+    """Drop texts that are null, have no letter, or are less likely than not in their best language.
 
-    The languages are learned from `lang`. If there is nothing to learn them from, all documents stay.
+    The languages are learned from `lang`, so texts that resemble none of them go too. If there is nothing
+    to learn from, all documents stay.
     """
     model = fit_language_model(docs.where(~is_held_out()))
     return keep_languages(docs, model) if model.languages else docs
