@@ -6,8 +6,8 @@ is reduced together with the rows that stayed.
 
 With broadcast links that is one chain without a shuffle, so many steps fit into a single job, a
 sweep. With partitioned links a sweep is one step, and only the rows that are due travel to the
-links. After each sweep the rows are written to the shared folder, which cuts their lineage, and
-the searches that have finished are left behind.
+links. After each sweep the rows are written to the shared folder, which cuts their lineage. The
+searches that have finished are left behind, and the earlier rows of the others are freed.
 """
 
 import logging
@@ -103,8 +103,8 @@ def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], D
     is_broadcast = all(lookup.links.is_small for lookup in step.lookups)
     sweeper = _sweep_session(spark, is_broadcast)
     is_unfinished = F.max(DUE).over(Window.partitionBy(SEARCH))
-    rows = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
-    finished, tasks = [], spark.sparkContext.defaultParallelism
+    rows = start = scratch.materialize(seeds.withColumn(DUE, F.lit(True)), "seeds")
+    state, tasks = scratch.LoopState("sweep"), spark.sparkContext.defaultParallelism
 
     with ExitStack() as held:
         tables = [held.enter_context(lookup.links.keyed_by(list(lookup.on))) for lookup in step.lookups]
@@ -117,18 +117,12 @@ def run_to_end(seeds: DataFrame, step: Step, prune: Callable[[DataFrame, int], D
                     rows = prune(mover.move(rows), sweep)
             else:
                 rows = prune(mover.move_apart(rows).repartition(tasks, SEARCH), sweep // STEPS_PER_SWEEP)
-            stored, measured = scratch.materialize_measured(
-                rows.withColumn("_unfinished", is_unfinished),
-                "sweep",
-                left=F.count_if("_unfinished"),
-                done=F.count_if(~F.col("_unfinished")),
-            )
-            log.info("sweep %d leaves %d rows of unfinished searches", sweep, measured["left"])
-            if measured["done"] or not measured["left"]:
-                finished.append(stored.where("NOT _unfinished").select(seeds.columns))
-            if not measured["left"]:
-                return in_session(spark, reduce(DataFrame.unionByName, finished))
-            rows, tasks = stored.where("_unfinished"), _tasks_for(spark, measured["left"])
+            state.advance(rows, goes_on=is_unfinished)
+            log.info("sweep %d leaves %d rows of unfinished searches", sweep, state.open_count)
+            if state.open is None:
+                finished = reduce(DataFrame.unionByName, state.finished or [start.limit(0)])
+                return in_session(spark, finished.select(seeds.columns))
+            rows, tasks = state.open, _tasks_for(spark, state.open_count)
 
 
 def possible_moves(rows: DataFrame, step: Step) -> DataFrame:

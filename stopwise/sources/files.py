@@ -12,6 +12,7 @@ class Location:
         given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
+        self._made_here = False
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -69,3 +70,11 @@ class Location:
             raise FileExistsError(f"{self} already exists")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        self._made_here = True
+
+    def discard(self, child: str) -> None:
+        """Free a child, if it is there, of the temporary folder that this very object has made."""
+        if not self._made_here:
+            raise PermissionError(f"{self} is not a temporary folder of this run")
+        if child in self.children():
+            self._system.delete((self / child)._path, True)

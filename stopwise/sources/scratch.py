@@ -9,6 +9,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopwise.sources.files import Location
@@ -37,9 +38,13 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, empty folder inside the shared one that lasts as long as the application."""
+    return str(_new_location(spark, label))
+
+
+def _new_location(spark: SparkSession, label: str) -> Location:
     folder = Location(spark, f"{shared_folder(spark)}/stopwise-{label}-{uuid4().hex}")
     folder.make_temporary_folder()
-    return str(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str, read_as: StructType | None = None) -> DataFrame:
@@ -63,3 +68,38 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows, which the files' footers hold."""
     stored = materialize(rows, label)
     return stored, stored.count()
+
+
+class LoopState:
+    """The rows of a loop, which take the space of two passes however many there are.
+
+    Attributes:
+        open: The rows that go on, or None. They can be read until the next `advance` has stored its rows.
+        open_count: Their number.
+        finished: A table for each pass in which some rows came to an end; these stay.
+    """
+
+    _OPEN, _FINISHED = "goes_on=true", "goes_on=false"
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: Location | None = None
+        self.open: DataFrame | None = None
+        self.open_count = 0
+        self.finished: list[DataFrame] = []
+
+    def advance(self, rows: DataFrame, goes_on: Column) -> None:
+        """Store a pass's result in one write, and then free the open rows that it was made from."""
+        spark, observation = rows.sparkSession, Observation()
+        folder = _new_location(spark, self._label)
+        flagged = rows.withColumn("goes_on", goes_on.eqNullSafe(True))
+        counted = flagged.observe(observation, F.count_if("goes_on").alias("open"))
+        counted.write.mode("append").partitionBy("goes_on").parquet(str(folder))
+        if self._folder is not None:
+            self._folder.discard(self._OPEN)
+
+        written = {self._OPEN, self._FINISHED}.intersection(folder.children())
+        parts = {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name in written}
+        self._folder, self.open, self.open_count = folder, parts.get(self._OPEN), observation.get["open"]
+        if self._FINISHED in parts:
+            self.finished.append(parts[self._FINISHED])
