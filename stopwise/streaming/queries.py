@@ -1,8 +1,8 @@
 """Bring a live table up to date with the files of its input table, and return it.
 
 Called again with the same `output_dir`, a query takes in only the files that have arrived since.
-`files_per_batch` bounds the work of one batch. For a stream that keeps running, use
-`LiveTable.start`.
+`files_per_batch` bounds the work of one batch, and `period` ("week" or "day") is the unit in which the
+table is rewritten. For a stream that keeps running, use `LiveTable.start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,8 @@ from stopwise.streaming import feeds
 from stopwise.streaming.runner import Feed, LiveTable
 
 
-def _catch_up(
-    feed: Feed, tables: Tables, output_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    return LiveTable(feed, tables, StageStore(tables.spark, output_dir), files_per_batch).catch_up()
+def _catch_up(feed: Feed, tables: Tables, output_dir: str | None = None, **options) -> DataFrame:
+    return LiveTable(feed, tables, StageStore(tables.spark, output_dir), **options).catch_up()
 
 
 def hourly_weather_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Late rows must count however late they are, so no watermark could ever clear a state store. The
 running figures live in the result table instead: each batch is reduced on its own, and merged
-into the weeks that it touches. Memory stays flat, and the table is plain Parquet.
+into the weeks or days that it touches. Memory stays flat, and the table is plain Parquet.
 """
 
 from collections.abc import Callable
@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.sources.files import Location
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.sources.upsert import UpsertTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The first day of the partition that a day falls into, for each length of partition.
+_PERIODS: dict[str, Callable[[Column], Column]] = {
+    "day": lambda day: day,
+    "week": lambda day: F.trunc(day, "week"),
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,21 +44,31 @@ class Feed:
 
 
 class LiveTable:
-    """A feed's stored table, with the stream checkpoint that belongs to it, in one store."""
+    """A feed's stored table, with the stream checkpoint that belongs to it, in one store.
+
+    A batch rewrites each `period` that it touches. "day" suits a running feed, whose batches touch only
+    the latest; "week" makes fewer files of an archive. A table keeps the period that it began with.
+    """
 
     def __init__(
-        self, feed: Feed, tables: Tables, store: StageStore, files_per_batch: int | None = None
+        self,
+        feed: Feed,
+        tables: Tables,
+        store: StageStore,
+        files_per_batch: int | None = None,
+        period: str = "week",
     ):
+        _fix_period(store.root / f"_{feed.name}_period", period)
         self._feed = feed
         self._contributions = feed.contribute(tables.stream(feed.source, files_per_batch))
         self._checkpoint = store.path(f"_{feed.name}_checkpoint")
         kept = feed.combine(self._contributions)
-        week = _week_of(F.col(feed.moment))
+        partition = _PERIODS[period](F.col(feed.moment).cast("date"))
         if feed.summarise is None:
-            self._kept = self._result = UpsertTable(store, feed.name, kept.schema, week)
+            self._kept = self._result = UpsertTable(store, feed.name, kept.schema, partition)
         else:
-            self._kept = UpsertTable(store, f"{feed.name}_rows", kept.schema, week)
-            self._result = UpsertTable(store, feed.name, feed.summarise(kept).schema, week)
+            self._kept = UpsertTable(store, f"{feed.name}_rows", kept.schema, partition)
+            self._result = UpsertTable(store, feed.name, feed.summarise(kept).schema, partition)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the files that are there and stop, or look for new ones `every` "1 minute"."""
@@ -61,9 +78,9 @@ class LiveTable:
 
     def apply_batch(self, contributions: DataFrame, batch_id: int) -> None:
         """Merge one batch. Spark repeats the last batch after a stop, which changes nothing."""
-        weeks = self._kept.merge(str(batch_id), contributions, self._feed.combine)
+        touched = self._kept.merge(str(batch_id), contributions, self._feed.combine)
         if self._feed.summarise is not None:
-            self._result.replace_partitions(self._feed.summarise(weeks))
+            self._result.replace_partitions(self._feed.summarise(touched))
 
     def read(self) -> DataFrame:
         """The result as it stands."""
@@ -75,5 +92,11 @@ class LiveTable:
         return self.read()
 
 
-def _week_of(moment: Column) -> Column:
-    return F.trunc(moment.cast("date"), "week")
+def _fix_period(record: Location, period: str) -> None:
+    """Under another period, a batch wouldn't find the stored rows that it has to be merged with."""
+    if period not in _PERIODS:
+        raise ValueError(f"period must be one of {sorted(_PERIODS)}")
+    if not (recorded := record.read_text()):
+        record.write_text(period)
+    elif recorded != period:
+        raise ValueError(f"this table is partitioned by {recorded}, not by {period}")

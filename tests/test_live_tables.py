@@ -13,7 +13,7 @@ from stopwise.sources.stages import StageStore
 from stopwise.sources.upsert import UpsertTable
 from stopwise.streaming import feeds, queries
 from stopwise.streaming.runner import LiveTable
-from tests.support import Database, assert_same_rows, table
+from tests.support import Database, assert_same_rows, at, table
 
 STREAMS = [
     (queries.hourly_weather_stream, feeds.HOURLY_WEATHER),
@@ -64,6 +64,23 @@ def test_a_batch_that_was_merged_but_not_committed_counts_once(spark, tmp_path,
     assert_same_rows(catch_up(), Database(tmp_path).result(feeds.CO2_HALF_HOURS.name))
 
 
+def test_with_daily_partitions_a_batch_leaves_the_other_days_of_its_week_alone(spark, tmp_path):
+    def take_in(readings, period="day"):
+        sensor = {"location_name": "A", "sensor_unit_id": "1"}
+        rows = [sensor | {"measured_at": at(f"2017-10-{day} 08:00"), "co2": co2} for day, co2 in readings]
+        table(spark, "co2_readings", rows).write.mode("append").parquet(f"{tmp_path}/co2_readings.parquet")
+        live = queries.co2_half_hour_stream(spark, str(tmp_path), output_dir=str(output), period=period)
+        return {row.slot.day: row.co2 for row in live.collect()}
+
+    output = tmp_path / "live"
+    assert take_in([(10, 400.0), (11, 400.0)]) == {10: 400, 11: 400}
+    earlier_files = list((output / feeds.CO2_HALF_HOURS.name / "part=2017-10-10").iterdir())
+    assert take_in([(11, 600.0)]) == {10: 400, 11: 500}
+    assert earlier_files and all(file.exists() for file in earlier_files)
+    with pytest.raises(ValueError, match="partitioned by day"):
+        take_in([(11, 600.0)], period="week")
+
+
 def test_publications_may_come_in_any_order_and_twice(spark, tmp_path):
     old, middle, new = (date(year, 1, 1) for year in (2023, 2024, 2025))
     published = [(old, "1", "Old name"), (new, "1", None), (new, "1", None)]
