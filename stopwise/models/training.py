@@ -34,6 +34,9 @@ DAYTIME_HOURS = (7, 20)
 # A call of a run at a stop. All its rows get their categories encoded without any of their targets.
 CALL = ("operating_day", "trip_id", "bpuic")
 
+# Categories with at most 24 values, however large the data.
+CLOSED_CATEGORIES = ("dow", "hour", "rained")
+
 # The work and memory of a fit go by cells, that is rows times the features stored for each.
 _FEWEST_CELLS_PER_TASK = 500_000
 _MOST_CELLS_PER_TASK = 50_000_000
@@ -140,7 +143,8 @@ class TreeModel:
     def fit_and_score(self, rows: DataFrame, target: Column, is_training: Column, name: str) -> DataFrame:
         """Learn `target` on the training rows of a stored table, and score all rows as `name`."""
         labelled = rows.withColumn("target", target.cast("double"))
-        encoding = TargetEncoding(labelled.where(is_training), self.categories, "target", CALL)
+        training = labelled.where(is_training)
+        encoding = TargetEncoding(training, self.categories, "target", CALL, CLOSED_CATEGORIES)
         values = (F.col(column).cast("double") for column in (*encoding.columns, *self.numbers))
         encoded = scratch.materialize(encoding.apply(labelled), "encoded")
         vectors = encoded.withColumn("features", array_to_vector(F.array(*values)))

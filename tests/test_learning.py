@@ -15,7 +15,7 @@ from stopwise.operators.regression import eliminate_per_key, fit_per_key
 from stopwise.sources import scratch
 from stopwise.sources.literal import small_table
 from tests.exhaustive import cross_validated, least_squares
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 SAMPLES = "key string, tick int, a double, b double, c double, y double"
 
@@ -85,6 +85,17 @@ def test_a_training_rows_own_target_stays_out_of_its_encoding(spark):
     assert before[0] == after[0] and before != after
 
 
+def test_a_closed_category_gets_the_same_encoding_without_a_join(spark):
+    rows = spark.range(200).selectExpr("id", "NULLIF(id % 8, 0) AS dow", "id % 3 = 0 AS wet", "SQRT(id) AS y")
+    for training in (rows.where("dow < 7"), rows.limit(0)):
+        joined, listed = (
+            TargetEncoding(training, ["dow", "wet"], "y", ["id"], closed).apply(rows)
+            for closed in ([], ["dow", "wet"])
+        )
+        assert "Join" not in plan_of(listed)
+        assert sorted(listed.collect()) == sorted(joined.collect())
+
+
 def test_vectors_match_their_dictionary(spark):
     schema = "id int, line string, temp double, steady double"
     events = [("b", 1.0), ("b", 2.0), ("a", 6.0), ("B", 7.0), (None, 9.0)]
