@@ -1,13 +1,15 @@
 """Conditional quantiles of arrival delay.
 
 Spark ML has no quantile loss. Quantiles are therefore taken directly within groups of similar
-arrivals, and an arrival uses the most specific of its groups that is large enough to be trusted.
+arrivals, and an arrival uses the most specific of its groups that is large enough to be trusted. A stop
+with too few arrivals of its own borrows from its area first, and only then from the whole network.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.models.training import ARRIVAL, DAYTIME_HOURS, SCORED_ARRIVAL, with_hour_and_wet
+from stopwise.operators.joins import join_splittable
 from stopwise.sources import scratch
 
 LEVELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -15,18 +17,19 @@ LEVELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 GROUPINGS = (
     ("stop_name", "product_id", "hour", "wet"),
     ("stop_name", "product_id"),
+    ("area", "product_id", "hour", "wet"),
     ("product_id", "hour", "wet"),
     ("product_id",),
 )
 SMALLEST_GROUP = 60
 
-_FEATURES = GROUPINGS[0]
+_FEATURES = ("stop_name", "area", "product_id", "hour", "wet")
 
 
-def predict_quantiles(delays: DataFrame, is_held_out: Column) -> DataFrame:
-    """`q10`, `q50` and `q90` for each daytime arrival."""
+def predict_quantiles(delays: DataFrame, areas: DataFrame, is_held_out: Column) -> DataFrame:
+    """`q10`, `q50` and `q90` for each daytime arrival. `areas` has one `area` per `bpuic`."""
     rows = (
-        with_hour_and_wet(delays)
+        join_splittable(with_hour_and_wet(delays), areas.select("bpuic", "area"), ["bpuic"], "left")
         .where(F.col("hour").between(*DAYTIME_HOURS))
         .select(*SCORED_ARRIVAL, *_FEATURES, is_held_out.alias("held_out"))
     )

@@ -122,7 +122,8 @@ def delay_quantile_model(spark: SparkSession, data_dir: str, **options) -> DataF
     """Store the 10%, 50% and 90% quantiles of each arrival's delay."""
 
     def predict(region: Region, is_held_out: Column) -> DataFrame:
-        return quantiles.predict_quantiles(region.join_daily_delays(), is_held_out)
+        stop_areas = areas.stop_areas(stop_delay_map(region.daily_delays, region.stops))
+        return quantiles.predict_quantiles(region.daily_delays, stop_areas, is_held_out)
 
     tables = Tables(spark, data_dir)
     return _stored_and_tested("delay_quantile", predict, quantiles.coverage, tables, **options)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stopwise.models import classes, history, queries
+from stopwise.models import classes, history, quantiles, queries
 from stopwise.models.class_model import DelayClassModel
 from stopwise.models.classes import CLASSES
 from stopwise.models.training import ARRIVAL, SCORED_ARRIVAL, Boosting, first_trees
@@ -185,6 +185,18 @@ def test_delay_quantiles(run, assert_covers):
     assert (tested.q50 - tested.arr_delay_sec).abs().mean() < (median - tested.arr_delay_sec).abs().mean()
 
 
+def test_a_quiet_stop_borrows_the_quantiles_of_its_area(spark):
+    areas = spark.range(20).selectExpr("id AS bpuic", "INT(id % 2) AS area")
+    delays = spark.range(400).selectExpr(
+        "DATE '2024-03-04' AS operating_day", "STRING(id) AS trip_id", "id % 20 AS bpuic", "'A' AS site",
+        "TIMESTAMP_NTZ '2024-03-04 08:00:00' AS arr_time", "id % 2 * 600 AS arr_delay_sec",
+        "STRING(id % 20) AS stop_name", "'Bus' AS product_id", "0.0 AS total_daily_precip",
+    )
+    predicted = quantiles.predict_quantiles(delays, areas, F.col("bpuic") < 2).collect()
+    assert len(predicted) == 400
+    assert all(row.q10 == row.q90 == row.arr_delay_sec for row in predicted)
+
+
 def test_a_model_can_be_tested_on_later_days(spark, tiny_data_dir):
     day = date(2024, 10, 20)
     predictions = queries.delay_quantile_model(spark, tiny_data_dir, first_held_out_day=day).collect()
