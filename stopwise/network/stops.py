@@ -34,7 +34,12 @@ def _in_shapes(stops: DataFrame, shapes: DataFrame, *shape_columns: str) -> Data
 
 
 def region_stops(stops: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The newest located version of each stop, once per region that holds it.
+    """The `located_stops`, once per region that holds them."""
+    return _in_shapes(located_stops(stops), shapes, "uuid").select("stop_id", "uuid", *STOP_COLUMNS[1:])
+
+
+def located_stops(stops: DataFrame) -> DataFrame:
+    """The newest located version of each stop.
 
     A station's group is folded into the station, which wins if both are equally new. Platforms
     stay stops of their own.
@@ -45,8 +50,7 @@ def region_stops(stops: DataFrame, shapes: DataFrame) -> DataFrame:
             "stop_id": without_group_prefix(F.col("stop_id")),
         }
     )
-    newest = first_per_key(versions, ["stop_id"], [F.desc("pub_date"), "is_group"])
-    return _in_shapes(newest, shapes, "uuid").select("stop_id", "uuid", *STOP_COLUMNS[1:])
+    return first_per_key(versions, ["stop_id"], [F.desc("pub_date"), "is_group"]).select(*STOP_COLUMNS)
 
 
 def distinct_stops(stops_by_region: DataFrame) -> DataFrame:
@@ -61,10 +65,24 @@ def as_stations(stops: DataFrame) -> DataFrame:
 
 
 def week_stops(stops: DataFrame, shapes: DataFrame, week: Period) -> DataFrame:
-    """The regions' plain stops, without groups and platforms, as last published in `week`."""
+    """The `plain_stops` of `week` that lie in the regions."""
+    return distinct_stops(_in_shapes(plain_stops(stops, week), shapes))
+
+
+def plain_stops(stops: DataFrame, week: Period) -> DataFrame:
+    """The stops without groups and platforms, as last published in `week`."""
     plain = stops.where(week.holds(F.col("pub_date")) & ~is_composite_id(F.col("stop_id")))
-    newest = first_per_key(plain, ["stop_id"], [F.desc("pub_date")]).select(*STOP_COLUMNS)
-    return distinct_stops(_in_shapes(newest, shapes))
+    return first_per_key(plain, ["stop_id"], [F.desc("pub_date")]).select(*STOP_COLUMNS)
+
+
+def on_trips_through(
+    inside: DataFrame, anywhere: DataFrame, stop_times: DataFrame, published: Period
+) -> DataFrame:
+    """Of the stops `anywhere`, those `inside` and all that share a trip with one of these."""
+    calls = stop_times.where(published.holds(F.col("pub_date"))).select("trip_id", "stop_id")
+    passing = calls.join(inside, "stop_id", "left_semi").select("trip_id").distinct()
+    served = calls.join(passing, "trip_id", "left_semi").select("stop_id")
+    return anywhere.join(served.union(inside.select("stop_id")).distinct(), "stop_id", "left_semi")
 
 
 def realtime_stop_ids(stop_events: DataFrame, period: Period) -> DataFrame:

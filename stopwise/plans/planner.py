@@ -66,5 +66,5 @@ class Planner:
         """Store the legs of each request's `k` best paths."""
         requests, network = self.inputs()
         paths = self.region.store.write("journey_paths", best_paths(requests, network, k))
-        legs = itineraries(paths, requests, network, self.region.stops)
+        legs = itineraries(paths, requests, network, self.region.network_stops)
         return self.deliver("journey_itineraries", legs)

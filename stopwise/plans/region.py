@@ -31,6 +31,9 @@ class Region:
     Each property is a stage: written on first use, and read from its folder by whatever follows.
     With `resume`, a stage finished earlier for the same regions, year and input files is reused.
     Methods return plans over those stages, for callers that pass over the rows only once.
+
+    With `outside_changes`, rides and walks also cover the stops at which the regions' trips call elsewhere,
+    so that a journey between two of the regions' stops may change vehicles out there.
     """
 
     def __init__(
@@ -42,8 +45,10 @@ class Region:
         *,
         year: int = YEAR,
         resume: bool = True,
+        outside_changes: bool = False,
     ):
         self.spark = spark
+        self.outside_changes = outside_changes
         self.tables = Tables(spark, data_dir)
         self.year = Period.of(year)
         self.shapes = stops.chosen_shapes(self.tables["geo_shapes"], region_ids)
@@ -53,6 +58,7 @@ class Region:
             "inputs": output_dir and [self.tables.version(name) for name in _INPUTS],
         }
         self.store = StageStore(spark, output_dir, settings, resume)
+        self._network_store = self.store.with_settings(outside_changes=outside_changes)
 
     def prepare(self, *stages: str) -> None:
         """Build the named properties side by side."""
@@ -65,6 +71,16 @@ class Region:
             "region_stops", lambda: stops.region_stops(self.tables["stops"], self.shapes)
         )
 
+    @computed_once
+    def network_stops(self) -> DataFrame:
+        """The stops that a journey may pass."""
+        if not self.outside_changes:
+            return self.stops
+        anywhere, calls = stops.located_stops(self.tables["stops"]), self.tables["stop_times"]
+        return self.store.stage(
+            "network_stops", lambda: stops.on_trips_through(self.stops, anywhere, calls, self.year)
+        )
+
     @computed_once
     def weather_stations(self) -> DataFrame:
         """All weather stations, once per shape of any level that holds them."""
@@ -102,26 +118,26 @@ class Region:
     @computed_once
     def flagged_schedule(self) -> DataFrame:
         """The daytime calls with one flag per weekday."""
-        return self.store.stage("flagged_schedule", self._find_calls)
+        return self._network_store.stage("flagged_schedule", self._find_calls)
 
     @computed_once
     def schedule(self) -> DataFrame:
         """The daytime calls, one row per weekday on which they run."""
-        return self.store.stage(
+        return self._network_store.stage(
             "weekday_schedule", lambda: timetable.weekday_schedule(self.flagged_schedule)
         )
 
     @computed_once
     def rides(self) -> DataFrame:
         """The timetable's rides between successive stops."""
-        return self.store.stage(
+        return self._network_store.stage(
             "timetable_edges", lambda: rides.timetable_edges(self.flagged_schedule)
         )
 
     @computed_once
     def walks(self) -> DataFrame:
-        """The walking links between the regions' stops."""
-        return self.store.stage("walking_edges", lambda: walking.walking_edges(self.stops))
+        """The walking links between the network's stops."""
+        return self._network_store.stage("walking_edges", lambda: walking.walking_edges(self.network_stops))
 
     @computed_once
     def observed_risk(self) -> DataFrame:
@@ -157,9 +173,9 @@ class Region:
     def _find_calls(self) -> DataFrame:
         tables = self.tables
         return timetable.daytime_calls(
-            timetable.planned_calls(tables["stop_times"], self.stops, self.year),
+            timetable.planned_calls(tables["stop_times"], self.network_stops, self.year),
             timetable.trip_services(tables["trips"], tables["service_calendar"], self.year),
-            self.stops,
+            self.network_stops,
         )
 
 

@@ -22,6 +22,7 @@ class Week:
 
     Each property is computed on first use and kept: as a table of `warehouse` if there is one,
     else in the shared scratch folder. The `find_` methods give the same rows without keeping them.
+    With `outside_changes`, the stops include those at which the regions' trips call elsewhere.
     """
 
     def __init__(
@@ -31,7 +32,9 @@ class Week:
         region_ids: RegionIds = None,
         week: Period = TIMETABLE_WEEK,
         warehouse: Warehouse | None = None,
+        outside_changes: bool = False,
     ):
+        self._outside_changes = outside_changes
         self._tables = Tables(spark, data_dir)
         self._week = week
         self._warehouse = warehouse
@@ -39,8 +42,12 @@ class Week:
 
     @computed_once
     def stops(self) -> DataFrame:
-        """The plain stops inside the regions."""
+        """The plain stops of the regions."""
         found = stops.week_stops(self._tables["stops"], self.shapes, self._week)
+        if self._outside_changes:
+            anywhere = stops.plain_stops(self._tables["stops"], self._week)
+            inside = scratch.materialize(found, "inside-stops")
+            found = stops.on_trips_through(inside, anywhere, self._tables["stop_times"], self._week)
         return self._keep("week_region_stops", found)
 
     @computed_once

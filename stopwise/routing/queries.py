@@ -1,7 +1,7 @@
 """Journey planning over a folder of input tables.
 
 `options` are `requests`, a table to plan in place of `journey_requests`, and those of `Region`:
-region_ids, output_dir, year and resume.
+region_ids, output_dir, year, resume and outside_changes.
 """
 
 from dataclasses import replace
@@ -42,7 +42,8 @@ def _requests_and_week(
     spark: SparkSession, data_dir: str, week: Period = TIMETABLE_WEEK, **options
 ) -> tuple[DataFrame, Week]:
     planner = _planner(spark, data_dir, **options)
-    timetable = Week(spark, data_dir, options.get("region_ids"), week)
+    outside_changes = planner.region.outside_changes
+    timetable = Week(spark, data_dir, options.get("region_ids"), week, outside_changes=outside_changes)
     side_by_side(spark, [lambda: planner.requests, lambda: timetable.calls])
     return planner.requests, timetable
 
@@ -152,7 +153,7 @@ def _robust_routes(
     region = Region(spark, data_dir, **options)
     planner = Planner(region, requests, lambda: region.risk_by_rain)
     found = scratch.materialize(routes.robust_routes(*planner.inputs(), k, max_walk_m), "routes")
-    legs = region.store.write("robust_route_legs", routes.route_legs(found, region.stops))
+    legs = region.store.write("robust_route_legs", routes.route_legs(found, region.network_stops))
     return planner.deliver("robust_routes", found.drop("alightings", "legs")), legs
 
 
