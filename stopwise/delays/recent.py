@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopwise.delays.events import PLAUSIBLE_DELAY_SEC, late_flag
 from stopwise.functions.stats import ratio_or_zero, std_from_sums
 from stopwise.functions.times import MINUTE, slot_number
-from stopwise.operators.ordered import look_back, number_rows
+from stopwise.operators.ordered import look_back, running_totals
 
 RECENT_FEATURES = ("past_late_rate", "past_count", "past_mean", "past_std", "prev_delay_sec")
 
@@ -16,9 +16,10 @@ SPREAD_ROWS = (-6, -2)
 
 
 def with_recent_delays(delays: DataFrame) -> DataFrame:
-    """Number each stop's arrivals as `position`, and add the `RECENT_FEATURES` of those before.
+    """Number each stop's rows as `position`, and add the `RECENT_FEATURES` of the arrivals before.
 
-    Positions count rows, not days. A feature is 0 where too few rows precede.
+    Rows with the same day, time, trip and delay, such as those for several weather sites, are one
+    arrival, which therefore never enters its own features. A feature is 0 where too few arrivals precede.
     """
     delay = F.col("arr_delay_sec")
 
@@ -36,9 +37,16 @@ def with_recent_delays(delays: DataFrame) -> DataFrame:
     # Rows tied in `order` have equal delays; the other columns make their order repeatable.
     tie_break = [name for name in delays.columns if name not in [*order, "bpuic"]]
     stretch = F.struct("operating_day", slot_number(F.col("arr_time"), 10 * MINUTE))
-    numbered = number_rows(delays, ["bpuic"], order + tie_break, stretch)
-    featured = look_back(numbered, ["bpuic"], "position", LATE_RATE_ROWS, features)
-    return featured.fillna(0, subset=list(RECENT_FEATURES))
+    arrival, rows = ["bpuic", *order], F.col("_rows")
+    arrivals = delays.groupBy(*arrival).agg(F.count("*").alias("_rows"))
+    numbered = running_totals(arrivals, ["bpuic"], order, stretch, {"_number": F.lit(1), "_up_to": rows})
+    featured = look_back(numbered, ["bpuic"], "_number", LATE_RATE_ROWS, features)
+    position = F.col("_up_to") - rows + F.row_number().over(
+        Window.partitionBy(*arrival).orderBy(*order, *tie_break)
+    )
+    return delays.join(featured.fillna(0, subset=list(RECENT_FEATURES)), arrival).select(
+        *delays.columns, position.alias("position"), *RECENT_FEATURES
+    )
 
 
 def weekly_late_rate(delays: DataFrame, days: int = 7) -> DataFrame:
