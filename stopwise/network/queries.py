@@ -7,7 +7,7 @@ timetable week, those of `Week` (region_ids, week).
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.functions.times import HOUR, MINUTE
-from stopwise.network import audits, stops, timetable, walking
+from stopwise.network import audits, stops, timetable, trip_links, walking
 from stopwise.network.current_stops import CurrentStops
 from stopwise.plans.region import Region
 from stopwise.plans.week import Week
@@ -118,3 +118,9 @@ def current_stops_upsert(
     table = CurrentStops(StageStore(spark, output_dir))
     table.catch_up(Tables(spark, data_dir)["stops"])
     return table.read()
+
+
+def trip_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trip of the real-time archive, the timetable trips that plan the most similar calls."""
+    tables = Tables(spark, data_dir)
+    return trip_links.link_trips(tables["stop_events"], tables["stop_times"])
