@@ -13,11 +13,14 @@ RESOLUTION_PPM = 0.1
 # Enough neighbours that those which drift themselves are very unlikely to be the majority.
 VOTERS = 15
 
+# The smallest lasting change of level that counts as drift.
+MIN_SHIFT_PPM = 30.0
+
 _PAIR = (SENSOR, "neighbour_id")
 
 
 def detect_drift(
-    series: DataFrame, min_shift_ppm: float = 30.0, min_score: float = 6.0, min_days: int = 2
+    series: DataFrame, min_shift_ppm: float = MIN_SHIFT_PPM, min_score: float = 6.0, min_days: int = 2
 ) -> DataFrame:
     """Per sensor, the clearest lasting change of its CO2 against sensors in a similar climate.
 

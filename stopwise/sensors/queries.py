@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.sensors import detection, drift, selection, series, sites
+from stopwise.sensors import curation, detection, drift, selection, series, sites
 from stopwise.sensors.drift import DriftDates
 from stopwise.sources import scratch
 from stopwise.sources.stages import StageStore
@@ -109,3 +109,25 @@ def drift_feature_set_comparison(
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors drift against others in similar conditions, from when, and by how much."""
     return detection.detect_drift(_stored_series(spark, data_dir))
+
+
+def sensor_curation_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_shift_ppm: float = detection.MIN_SHIFT_PPM,
+    output_dir: str | None = None,
+    dates: DriftDates = DATES,
+) -> DataFrame:
+    """Merge the raw tables, find the sensors that drift, and rebuild their readings from sound ones.
+
+    Each step is a stage in `output_dir`, replaced on every run. The last one, `unrepaired_sensors`,
+    lists the sensors that are left with gaps.
+    """
+    store = StageStore(spark, output_dir)
+    merged = store.write("sensor_series", sensor_series_merge(spark, data_dir))
+    verdicts = store.write("drift_verdicts", detection.detect_drift(merged, min_shift_ppm))
+    donors = store.write("drift_donors", curation.choose_donors(merged.where(dates.is_stable()), verdicts))
+    curated = store.write("curated_series", curation.curate(merged, verdicts, donors))
+    store.write("unrepaired_sensors", curation.unrepaired_sensors(curated))
+    return curated
