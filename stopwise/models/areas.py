@@ -1,12 +1,22 @@
-"""Areas: a coarse position feature for the delay models."""
+"""Areas: a coarse position feature, and a source of delay figures for stops with little history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.defaults import SEED
+from stopwise.functions.geo import euclidean
+from stopwise.functions.ids import station_number, without_platform
+from stopwise.functions.times import HOUR
+from stopwise.models.training import DAYTIME_HOURS
 from stopwise.operators.clustering import Positions
+from stopwise.operators.ordered import exact_quantiles, fold_copies
 from stopwise.sources import scratch
 
+QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
+
+# The fewest delays from which a stop or an area gets quantiles of its own.
+MIN_ROWS = 30
+
 
 def stop_areas(stops: DataFrame, k: int = 10, seed: int = SEED) -> DataFrame:
     """Group stops into at most `k` areas by k-means on degrees, each stop weighing `n_rows`."""
@@ -20,3 +30,66 @@ def stop_areas(stops: DataFrame, k: int = 10, seed: int = SEED) -> DataFrame:
         F.col("center")[0].alias("center_lat"),
         F.col("center")[1].alias("center_lon"),
     )
+
+
+def with_area(stops: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each `stop_id` with its station's `bpuic` and `area`, or else the area of the nearest centre."""
+    # There are only the k centres of `stop_areas`.
+    centres = areas.select("area", "center_lat", "center_lon").distinct().collect()
+    here = [F.col("stop_lat"), F.col("stop_lon")]
+    distances = [
+        F.struct(euclidean(here, [F.lit(lat), F.lit(lon)]).alias("distance"), F.lit(area).alias("area"))
+        for area, lat, lon in centres
+    ]
+    nearest = F.array_min(F.array(*distances))["area"] if centres else F.lit(None)
+    return (
+        stops.withColumn("bpuic", station_number(without_platform(F.col("stop_id"))))
+        .join(areas.select("bpuic", "area"), "bpuic", "left")
+        .select("stop_id", "bpuic", F.coalesce("area", nearest).alias("area"))
+    )
+
+
+def delay_quantiles(
+    stops: DataFrame, delays: DataFrame, areas: DataFrame, min_rows: int = MIN_ROWS
+) -> DataFrame:
+    """The exact `QUANTILES` of arrival delay for every stop and daytime hour, with rain and without.
+
+    Their `basis` is the narrowest of "stop", "area" and "all" that has `min_rows` delays in that hour and
+    weather, or "all" in any case. `n_rows` counts the delays used and `own_rows` those of the stop's station.
+    """
+    figures = scratch.materialize(_quantiles_by_basis(delays, areas), "delay-quantiles")
+    wanted = (
+        with_area(stops, areas)
+        .withColumn("hour", F.explode(F.sequence(*map(F.lit, DAYTIME_HOURS))))
+        .withColumn("rained", F.explode(F.lit([False, True])))
+    )
+    found = F.struct("basis", F.col("n_values").alias("n_rows"), *QUANTILES)
+    for basis, key in {"stop": ["bpuic"], "area": ["area"], "all": []}.items():
+        level = figures.where(F.col("basis") == basis).select(
+            *map(F.col("group").alias, key), "hour", "rained", found.alias(f"of_{basis}")
+        )
+        wanted = wanted.join(level, [*key, "hour", "rained"], "left")
+
+    enough = (F.when(level["n_rows"] >= min_rows, level) for level in map(F.col, ("of_stop", "of_area")))
+    chosen = wanted.withColumn("used", F.coalesce(*enough, "of_all")).select(
+        "stop_id", "hour", "rained", F.col("of_stop.n_rows").alias("own_rows"), "area", "used.*"
+    )
+    return chosen.fillna({"own_rows": 0, "basis": "all", "n_rows": 0})
+
+
+def _quantiles_by_basis(delays: DataFrame, areas: DataFrame) -> DataFrame:
+    """Quantiles per `basis`, `group`, hour and weather. Wider groups add up the counts of their stops."""
+    situation, delay = ["hour", "rained"], "arr_delay_sec"
+    timed = delays.select("bpuic", F.hour("arr_time").alias("hour"), "rained", delay)
+    groups = {"stop": F.col("bpuic"), "area": F.col("area").cast("long"), "all": F.lit(0).cast("long")}
+    counted = (
+        fold_copies(timed.where(F.col("hour").between(*DAYTIME_HOURS)))
+        .join(areas.select("bpuic", "area"), "bpuic", "left")
+        .withColumns(groups)
+        .unpivot([*situation, delay, "copies"], list(groups), "basis", "group")
+        .dropna()
+        .groupBy("basis", "group", *situation, delay)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    stored = scratch.materialize(counted, "delay-counts")
+    return exact_quantiles(stored, ["basis", "group", *situation], delay, QUANTILES, HOUR)

@@ -12,16 +12,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stopwise.defaults import FIRST_HELD_OUT_DAY, SEED, TIMETABLE_WEEK
+from stopwise.delays.connections import CONNECTION, recorded_connections
 from stopwise.delays.history import with_coordinates
 from stopwise.delays.profiles import stop_delay_map
-from stopwise.models import areas, baseline, classes, history, quantiles, trees
+from stopwise.models import areas, baseline, classes, connections, history, quantiles, trees
 from stopwise.models.training import ARRIVAL, held_out
-from stopwise.network.stops import as_stations, week_stops
+from stopwise.network.stops import as_stations, distinct_stops, week_stops
 from stopwise.operators import metrics
 from stopwise.operators.encoding import OneHotEncoding
 from stopwise.plans.delay_classes import DelayClasses
 from stopwise.plans.region import Region
 from stopwise.plans.runs import Runs, event_features
+from stopwise.routing.transfers import CHANGE_SEC
+from stopwise.sources import scratch
 from stopwise.sources.tables import Tables
 
 
@@ -137,6 +140,43 @@ def stop_area_clusters(
     return areas.stop_areas(stop_delay_map(region.join_daily_delays(), region.stops), k, seed)
 
 
+def area_delay_quantiles(
+    spark: SparkSession, data_dir: str, *, min_rows: int = areas.MIN_ROWS, **options
+) -> DataFrame:
+    """Every stop's delay quantiles per hour and rain, from its area if it has under `min_rows` delays."""
+    region = Region(spark, data_dir, **options)
+    stop_areas = areas.stop_areas(stop_delay_map(region.daily_delays, region.stops))
+    stop_areas = scratch.materialize(stop_areas, "stop-areas")
+    return areas.delay_quantiles(distinct_stops(region.stops), region.daily_delays, stop_areas, min_rows)
+
+
+def missed_connection_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_held_out_day: date = FIRST_HELD_OUT_DAY,
+    change_sec: int = CHANGE_SEC,
+    **options,
+) -> DataFrame:
+    """Store every recorded connection, whether it was missed, and a saved model's chance of that."""
+    region = Region(spark, data_dir, **options)
+    store = region.store.with_settings(first_held_out_day=first_held_out_day, change_sec=change_sec)
+
+    def find() -> DataFrame:
+        region.prepare("stops", "weather_stations")
+        recorded = recorded_connections(region.tables["stop_events"], change_sec)
+        return connections.with_precipitation(recorded, region.stops, region.regional_weather())
+
+    def predict() -> DataFrame:
+        rows = store.stage("recorded_connections", find).withColumn("held_out", held_out(first_held_out_day))
+        model = connections.MissModel.train(rows.where("NOT held_out"), store)
+        return model.score(rows).select(*CONNECTION, "held_out", "prob_missed")
+
+    predictions = store.stage("missed_connection_predictions", predict)
+    store.report("missed_connection_report", connections.held_out_report(predictions))
+    return predictions
+
+
 def event_feature_encoding(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store a feature vector and label per event, and return what each position stands for.
 

@@ -144,7 +144,7 @@ class TreeModel:
         """Learn `target` on the training rows of a stored table, and score all rows as `name`."""
         labelled = rows.withColumn("target", target.cast("double"))
         training = labelled.where(is_training)
-        encoding = TargetEncoding(training, self.categories, "target", CALL, CLOSED_CATEGORIES)
+        encoding = TargetEncoding.fit(training, self.categories, "target", CALL, CLOSED_CATEGORIES)
         values = (F.col(column).cast("double") for column in (*encoding.columns, *self.numbers))
         encoded = scratch.materialize(encoding.apply(labelled), "encoded")
         vectors = encoded.withColumn("features", array_to_vector(F.array(*values)))

@@ -130,3 +130,27 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, step: float)
         .groupBy(*keys, "n_values")
         .agg(F.avg(value).alias("median"))
     )
+
+
+def exact_quantiles(
+    counted: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], step: float
+) -> DataFrame:
+    """Each group's `n_values` and named quantiles, interpolated linearly between neighbouring ranks.
+
+    `counted` is a stored table of each group's distinct non-null values with their `copies`. They are
+    ranked in stretches of width `step`.
+    """
+    up_to, copies = F.col("up_to"), F.col("copies")
+    sizes = counted.groupBy(*keys).agg(F.sum(copies).alias("n_values"))
+    ranked = running_totals(counted, keys, [value], F.floor(F.col(value) / step), {"up_to": copies})
+
+    def quantile(share: float) -> Column:
+        rank = (F.col("n_values") - 1) * share
+        low, high = (F.min(F.when(up_to > whole(rank), F.col(value))) for whole in (F.floor, F.ceil))
+        return low + (rank - F.floor(rank)) * (high - low)
+
+    return (
+        join_splittable(ranked, sizes, keys)
+        .groupBy(*keys, "n_values")
+        .agg(*(quantile(share).alias(name) for name, share in shares.items()))
+    )

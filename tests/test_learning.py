@@ -70,7 +70,7 @@ def test_target_encoding_shrinks_rare_categories_and_accepts_unseen_ones(spark):
     # Every fold gets as many rows of either target.
     training = small_table(spark, [(number % 300, *row) for number, row in enumerate(known)], schema)
     scored = small_table(spark, [(n, stop, 9.0) for n in range(9) for stop in (1, 2, 3, 4, None)], schema)
-    encoding = TargetEncoding(training, ["stop"], "target", ["id"])
+    encoding = TargetEncoding.fit(training, ["stop"], "target", ["id"])
     encoded = dict(encoding.apply(scored).groupBy("stop").min(*encoding.columns).collect())
     assert encoded[2] < 0.1 < 0.45 < encoded[3] < 0.5 < 0.9 < encoded[1]
     assert encoded[4] == encoded[None] == 0.5
@@ -79,7 +79,7 @@ def test_target_encoding_shrinks_rare_categories_and_accepts_unseen_ones(spark):
 def test_a_training_rows_own_target_stays_out_of_its_encoding(spark):
     def encoded(first_target: int) -> dict:
         rows = spark.range(60).selectExpr("id", "id % 3 AS stop", f"IF(id = 0, {first_target}, id % 2) AS y")
-        return dict(TargetEncoding(rows, ["stop"], "y", ["id"]).apply(rows)["id", "stop_encoded"].collect())
+        return dict(TargetEncoding.fit(rows, ["stop"], "y", ["id"]).apply(rows)["id", "stop_encoded"].collect())
 
     before, after = encoded(0), encoded(1)
     assert before[0] == after[0] and before != after
@@ -89,7 +89,7 @@ def test_a_closed_category_gets_the_same_encoding_without_a_join(spark):
     rows = spark.range(200).selectExpr("id", "NULLIF(id % 8, 0) AS dow", "id % 3 = 0 AS wet", "SQRT(id) AS y")
     for training in (rows.where("dow < 7"), rows.limit(0)):
         joined, listed = (
-            TargetEncoding(training, ["dow", "wet"], "y", ["id"], closed).apply(rows)
+            TargetEncoding.fit(training, ["dow", "wet"], "y", ["id"], closed).apply(rows)
             for closed in ([], ["dow", "wet"])
         )
         assert "Join" not in plan_of(listed)
