@@ -19,10 +19,12 @@ DEFAULT_LEVEL = "district"
 STOP_COLUMNS = ("stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
-def chosen_shapes(shapes: DataFrame, region_ids: Sequence[str] | None) -> DataFrame:
-    """The shapes with the given uuids, in either case; all districts if `region_ids` is None."""
+def chosen_shapes(
+    shapes: DataFrame, region_ids: Sequence[str] | None, level: str = DEFAULT_LEVEL
+) -> DataFrame:
+    """The shapes with the given uuids, in either case; all of `level` if `region_ids` is None."""
     if region_ids is None:
-        return shapes.where(F.col("shape_level") == DEFAULT_LEVEL)
+        return shapes.where(F.col("shape_level") == level)
     if isinstance(region_ids, str) or not region_ids:
         raise ValueError("choose the regions as a list of at least one uuid")
     return shapes.where(F.lower("uuid").isin([uuid.lower() for uuid in region_ids]))

@@ -179,6 +179,19 @@ class Region:
         )
 
 
+class OpenRegion(Region):
+    """Regions whose journeys may use the whole country's network, even stops outside all shapes."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, **options):
+        super().__init__(spark, data_dir, **options)
+        self._network_store = self.store.with_settings(whole_network=True)
+
+    @computed_once
+    def network_stops(self) -> DataFrame:
+        """Every stop with a position."""
+        return self.store.stage("located_stops", lambda: stops.located_stops(self.tables["stops"]))
+
+
 def preprocess(region: Region) -> DataFrame:
     """Write the seven stages that planning starts from, and count the rows of each."""
     region.prepare("daily_weather", "hourly_delays", "schedule", "rides")

@@ -4,19 +4,23 @@
 region_ids, output_dir, year, resume and outside_changes.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.defaults import FIRST_HELD_OUT_DAY, TIMETABLE_WEEK
 from stopwise.delays.risk import observed_risk
 from stopwise.functions.times import HOUR, Period
+from stopwise.network.stops import chosen_shapes
 from stopwise.network.walking import walking_pairs
 from stopwise.plans.planner import Planner
-from stopwise.plans.region import Region
+from stopwise.plans.region import OpenRegion, Region
 from stopwise.plans.week import Week
 from stopwise.routing import arrivals, backtest, deadlines, graph, paths, routes, transfers
+from stopwise.routing.areas import Areas
 from stopwise.routing.isochrones import travel_times
 from stopwise.session import side_by_side
 from stopwise.sources import scratch
@@ -157,6 +161,30 @@ def _robust_routes(
     return planner.deliver("robust_routes", found.drop("alightings", "legs")), legs
 
 
+def routes_via_outside_stops(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    area_level: str = "city",
+    area_ids: Sequence[str] | None = None,
+    max_walk_m: float = routes.MAX_WALK_M,
+    requests: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """Store each request's best route on the whole network, and what changes outside its area gain.
+
+    Areas are made of the shapes with the uuids `area_ids`, or else of all shapes of `area_level`.
+    Delays are those of all days, rainy or not.
+    """
+    region = OpenRegion(spark, data_dir, **options)
+    planner = Planner(region, requests)
+    valid, network = planner.inputs()
+    areas = Areas(region.network_stops, chosen_shapes(region.tables["geo_shapes"], area_ids, area_level))
+    any_weather = valid.withColumn("rain", F.lit(False))
+    compared = routes.compare_with_staying_inside(any_weather, network, areas, max_walk_m)
+    return region.store.write("routes_via_outside_stops", compared)
+
+
 def route_confidence_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each robust route's stated confidence, and its success rate on days it wasn't planned from.
 

@@ -266,7 +266,10 @@ def delayed_routes(request: dict, rides: list[dict], since: float = -math.inf) -
 def confident_routes(
     request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf
 ) -> list[dict]:
-    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence."""
+    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence.
+
+    Its `doors` are the stops at which a vehicle is boarded or left.
+    """
     rides_from = grouped(usable_rides(request, rides), "from_stop")
     walks_from = grouped(walks, "from_stop")
     end, target = request["arrive_sec"], request["target_stop_id"]
@@ -283,6 +286,7 @@ def confident_routes(
                 deadline = (leaves(ride) if ride else end) - metres * 60 / 50
                 if last is None:
                     grown["depart_sec"] = deadline
+                    grown["doors"] = {stops[-1]} if ride else set()
                 elif ride and not walk and same_vehicle(last, ride):
                     if ride["arrival_sec"] < last["arrival_sec"]:
                         continue
@@ -292,6 +296,7 @@ def confident_routes(
                         continue
                     grown["confidence"] *= chance(slack, last)
                     grown["changes"] += ride is not None
+                    grown["doors"] = route["doors"] | ({here, stops[-1]} if ride else {here})
                 if grown["walk_m"] > 500 or grown["confidence"] < wanted or grown["depart_sec"] < since:
                     continue
                 if ride is None:

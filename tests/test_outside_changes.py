@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from stopwise.functions.times import HOUR, MINUTE, WEEKDAY_NAMES
-from stopwise.routing.queries import earliest_arrivals, journey_itineraries
+from stopwise.routing.queries import earliest_arrivals, journey_itineraries, routes_via_outside_stops
 from tests.support import box, polygon, table
 
 PUBLISHED = {"pub_date": date(2024, 7, 3)}
@@ -56,3 +56,9 @@ def test_arrivals_cover_the_junction_but_no_stop_that_the_regions_trips_miss(spa
     reached = dict(arrivals["stop_id", "arrival_sec"].collect())
     assert reached["2"] == 8 * HOUR + 30 * MINUTE
     assert "3" in reached and "4" not in reached
+
+
+def test_a_journey_that_needs_the_junction_has_no_start_within_its_area(spark, border_town):
+    route = routes_via_outside_stops(spark, border_town, area_level="district").first()
+    assert (route.depart_sec, route.changes, route.stops) == (8 * HOUR, 1, ["1", "3", "2"])
+    assert (route.outside_stops, route.inside_depart_sec) == (["3"], None)
