@@ -266,10 +266,15 @@ def delayed_routes(request: dict, rides: list[dict], since: float = -math.inf) -
 def confident_routes(
     request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf
 ) -> list[dict]:
-    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence.
+    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence."""
+    routes = routes_with_doors(request, rides, walks, since)
+    return [{name: value for name, value in route.items() if name != "doors"} for route in routes]
 
-    Its `doors` are the stops at which a vehicle is boarded or left.
-    """
+
+def routes_with_doors(
+    request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf
+) -> list[dict]:
+    """The `confident_routes`, each with its `doors`: the stops at which a vehicle is boarded or left."""
     rides_from = grouped(usable_rides(request, rides), "from_stop")
     walks_from = grouped(walks, "from_stop")
     end, target = request["arrive_sec"], request["target_stop_id"]

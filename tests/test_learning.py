@@ -79,7 +79,8 @@ def test_target_encoding_shrinks_rare_categories_and_accepts_unseen_ones(spark):
 def test_a_training_rows_own_target_stays_out_of_its_encoding(spark):
     def encoded(first_target: int) -> dict:
         rows = spark.range(60).selectExpr("id", "id % 3 AS stop", f"IF(id = 0, {first_target}, id % 2) AS y")
-        return dict(TargetEncoding.fit(rows, ["stop"], "y", ["id"]).apply(rows)["id", "stop_encoded"].collect())
+        encoding = TargetEncoding.fit(rows, ["stop"], "y", ["id"])
+        return dict(encoding.apply(rows)["id", "stop_encoded"].collect())
 
     before, after = encoded(0), encoded(1)
     assert before[0] == after[0] and before != after
