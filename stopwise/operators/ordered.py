@@ -62,6 +62,12 @@ def number_rows(
     return running_totals(rows, keys, order, stretch, {name: F.lit(1)})
 
 
+def number_all(stored: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number all rows of a stored table from 1 along `order`, in stretches cut from a sample of it."""
+    ranged = stored.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return number_rows(scratch.materialize(ranged, "ranges"), [], order, F.col("_range"), name).drop("_range")
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
