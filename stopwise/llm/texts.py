@@ -30,6 +30,9 @@ def byte_class(members: Iterable[int]) -> bytes:
 
 NOT_SPACE = byte_class(set(range(256)) - set(b" \t\n\v\f\r"))
 
+# Digits, a-z and everything beyond ASCII.
+ALPHANUMERIC = byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
+
 
 def as_text(text: Column) -> Column:
     """A text that tasks can take: null becomes empty, and broken UTF-8 the replacement character."""
@@ -137,7 +140,7 @@ class Words:
         """A 64-bit hash of each word."""
         return span_hashes(np.frombuffer(self.data, np.uint8) + 1, self.starts, self.ends)
 
-    def spelled(self, places: np.ndarray, missing: np.ndarray) -> pa.Array:
+    def spelled(self, places: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
         """The words at `places`, or null where `missing`."""
         bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         words_and_gaps = pa.LargeStringArray.from_buffers(
