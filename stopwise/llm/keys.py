@@ -11,6 +11,11 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
+def row_key(rows: DataFrame, doc_id: str) -> Column:
+    """Like `document_key`, but it tells apart rows that differ in any column."""
+    return document_key(rows[doc_id], F.to_json(F.struct("*")))
+
+
 def possibly_among(key: Column, keys: DataFrame) -> Column:
     """True for every key in the column `key` of a stored table, and for few others.
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.llm.decontamination import contamination
+from stopwise.llm.importance import importance_scores
 from stopwise.llm.language_id import fit_language_model, with_language
 from stopwise.llm.mixing import Source, with_copies
 from stopwise.llm.near_dedup import near_duplicate_classes
 from stopwise.llm.quality import fit_quality_model, text_statistics, with_quality
+from stopwise.llm.repetition import repetition_report
 from stopwise.llm.secret_scan import SHAPES, with_secrets
 from stopwise.llm.top_k import top_k_inner_products
 from stopwise.llm.url_filter import with_url_verdicts
@@ -124,3 +126,15 @@ def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20: the 20 others with the largest inner products."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, symbols and repeats, whether the quality rules keep it, and why not."""
+    report = repetition_report(read_table(spark, data_dir, "documents"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return report.select(*base, "kept", F.array_join("broken", ",").alias("broken"))
+
+
+def benchmark_resemblance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much its words resemble the benchmark's, and its rank in a draw of one in ten."""
+    return importance_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
