@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +15,14 @@ MAX_BITS = 1 << 26
 _DEEPER_ERROR_RATE = 1 / 32
 
 
-def bitmap(positions: DataFrame, bits: int) -> list[int]:
+def bitmap(positions: DataFrame, bits: int) -> np.ndarray:
     """The signed 64-bit words of `bits` bits, in which those in the column `position` are set."""
-    words = [0] * (bits // 64)
-    filled = positions.groupBy(F.expr("position DIV 64")).agg(
+    words = np.zeros(bits // 64, np.int64)
+    filled = positions.groupBy(F.expr("INT(position DIV 64)")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(position % 64 AS INT)))")
     )
-    for index, word in filled.collect():
-        words[index] = word
+    places, values = (column.to_numpy() for column in filled.toArrow().columns)
+    words[places] = values
     return words
 
 
@@ -45,7 +46,7 @@ class BloomFilter:
         n_probes = max(1, round(min(bits, wanted) / count * math.log(2)))
         probes = [seed * 1000 + probe for probe in range(n_probes)]
         positions = F.transform(F.lit(probes), lambda probe: _position(F.col("key"), probe, bits))
-        return cls(bitmap(keys.select(F.explode(positions).alias("position")), bits), probes)
+        return cls(bitmap(keys.select(F.explode(positions).alias("position")), bits).tolist(), probes)
 
     def might_contain(self, key: Column) -> Column:
         """Whether all of the key's bits are set. The key must have the type that was built from."""

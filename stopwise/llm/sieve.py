@@ -25,7 +25,7 @@ class Sieve:
         """The sieve for the hashes in a column of a stored table."""
         bits = min(max(stored.count(), 1) * _BITS_PER_KEY, MAX_BITS)
         positions = F.array(*(F.pmod(F.shiftright(column, shift), F.lit(bits)) for shift in _SHIFTS))
-        return cls(np.array(bitmap(stored.select(F.explode(positions).alias("position")), bits), np.int64))
+        return cls(bitmap(stored.select(F.explode(positions).alias("position")), bits))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """The places of those signed `hashes` that may be among the sieve's."""
