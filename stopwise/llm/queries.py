@@ -137,4 +137,5 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_resemblance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much its words resemble the benchmark's, and its rank in a draw of one in ten."""
-    return importance_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents")
+    return importance_scores(docs, read_table(spark, data_dir, "benchmark"))

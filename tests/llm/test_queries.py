@@ -7,7 +7,9 @@ from stopwise.statements import statement
 from tests.llm.corpus import sql_rows
 from tests.support import assert_same_rows
 
-STATED = ["benchmark_overlap", "url_verdicts", "archived_pages", "closest_embeddings", "benchmark_resemblance"]
+STATED = [
+    "benchmark_overlap", "url_verdicts", "archived_pages", "closest_embeddings", "benchmark_resemblance",
+]
 
 
 @pytest.mark.parametrize("name", STATED)

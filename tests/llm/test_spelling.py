@@ -61,7 +61,8 @@ def test_groups_equal_those_of_all_pairs_for_any_number_of_symbols(spark, symbol
 
 def test_ties_limits_and_a_chain_of_forms(spark):
     chain = {"timetable": 200_000, "timetabl": 20_000, "timetab": 2000, "tumetab": 200, "tumetub": 20}
-    counts = chain | {"tumetubs": 2, "platforé": 30, "platforz": 30, "platfor": 3, "stations": 19, "station": 2}
+    tie = {"platforé": 30, "platforz": 30, "platfor": 3}
+    counts = chain | tie | {"tumetubs": 2, "stations": 19, "station": 2}
     ignored = {"statio": 500, "stationz": 1, None: 5}
     found = spelling_variants(occurrences(spark, counts | ignored))
     assert_same_rows(found, brute_force(counts))
@@ -70,10 +71,11 @@ def test_ties_limits_and_a_chain_of_forms(spark):
 
 
 def test_letter_runs_of_odd_documents(spark):
-    texts = [None, "", "ÉTRANGER Étranger×x short under_scores9numbered", *["twice-repeated"] * 2, "straßeœuvre"]
+    texts = [None, "", "ÉTRANGER Étranger×x under_scores9numbered", "repeated", "repeated", "straßeœuvre"]
     found = letter_runs(documents(spark, [(None, text) for text in texts]))
     expected = [run for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or "") if len(run) >= 7]
-    assert Counter(row.word for row in found.collect()) == Counter(run.encode().lower().decode() for run in expected)
+    lowered = [run.encode().lower().decode() for run in expected]
+    assert Counter(row.word for row in found.collect()) == Counter(lowered)
 
 
 def test_very_long_words_take_linear_work(spark):
