@@ -42,6 +42,10 @@ class Period:
         """Seven days starting with `first`."""
         return cls(first, first + timedelta(days=6))
 
+    def days(self) -> list[date]:
+        """Every day of the period."""
+        return [self.first + timedelta(days=day) for day in range((self.last - self.first).days + 1)]
+
     def holds(self, day: Column) -> Column:
         """Whether a date lies in the period, as a plain range that Parquet can prune by."""
         return day.between(F.lit(self.first), F.lit(self.last))

@@ -70,6 +70,23 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+class Relay:
+    """Tables of which each is made from the one before, and takes its place."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like the function, and then free the table that the previous call returned."""
+        spark = rows.sparkSession
+        folder = _new_location(spark, label)
+        rows.write.parquet(f"{folder}/rows")
+        if self._folder is not None:
+            self._folder.discard("rows")
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 class LoopState:
     """The rows of a loop, which take the space of two passes however many there are.
 

@@ -1,13 +1,14 @@
 """Helpers shared by the tests."""
 
 import math
+import re
 import struct
 import subprocess
 import sys
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -61,6 +62,27 @@ def largest_task_share(frame: DataFrame) -> float:
     return Counter(row.task for row in tasks).most_common(1)[0][1] / len(tasks)
 
 
+@contextmanager
+def rows_joined(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the number of rows that each join inside the block has produced."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(store.executionsList())}
+
+    earlier, counts = executions(), []
+    yield counts
+    for execution in executions() - earlier:
+        shown = store.executionMetrics(execution).mkString("", ";", ";")
+        values = dict(re.findall(r"(\d+) -> ([\d,]+);", shown))
+        for node in as_list(store.planGraph(execution).allNodes()):
+            for metric in as_list(node.metrics()) if "Join" in node.name() else []:
+                if metric.name() == "number of output rows":
+                    counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
+
+
 def as_first_jobs(*counts: str) -> list[int]:
     """Evaluate expressions over `spark`, each as the first job of its own process and plain session."""
     start = (
