@@ -16,6 +16,7 @@ from stopwise.delays.connections import CONNECTION, recorded_connections
 from stopwise.delays.history import with_coordinates
 from stopwise.delays.profiles import stop_delay_map
 from stopwise.models import areas, baseline, classes, connections, history, quantiles, trees
+from stopwise.models.quantile_comparison import compare, every_fifth_day, held_out_predictions
 from stopwise.models.training import ARRIVAL, held_out
 from stopwise.network.stops import as_stations, distinct_stops, week_stops
 from stopwise.operators import metrics
@@ -132,6 +133,23 @@ def delay_quantile_model(spark: SparkSession, data_dir: str, **options) -> DataF
     return _stored_and_tested("delay_quantile", predict, quantiles.coverage, tables, **options)
 
 
+def quantile_model_comparison(
+    spark: SparkSession, data_dir: str, *, tree_count: int = 100, depth: int = 5, **options
+) -> DataFrame:
+    """Coverage and pinball loss of boosted, grouped and constant delay quantiles on every fifth day.
+
+    The predictions behind the figures are stored as `quantile_comparison_predictions`.
+    """
+    region = Region(spark, data_dir, **options)
+
+    def predict() -> DataFrame:
+        stop_areas = areas.stop_areas(stop_delay_map(region.daily_delays, region.stops))
+        return held_out_predictions(region.daily_delays, stop_areas, every_fifth_day(), tree_count, depth)
+
+    store = region.store.with_settings(tree_count=tree_count, depth=depth)
+    return compare(store.stage("quantile_comparison_predictions", predict))
+
+
 def stop_area_clusters(
     spark: SparkSession, data_dir: str, *, k: int = 10, seed: int = SEED, **options
 ) -> DataFrame:

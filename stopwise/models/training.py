@@ -6,9 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import SparkContext
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -121,17 +120,6 @@ def tree_cells(examples: DataFrame) -> int:
     return examples.count() * first.features.size if first else 0
 
 
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model as it was after `count` trees. Only Spark's JVM API offers this constructor."""
-    gateway, fitted = SparkContext.getOrCreate()._gateway, model._java_obj
-    ml = gateway.jvm.org.apache.spark.ml
-    trees, all_trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count), fitted.trees()
-    for index in range(count):
-        trees[index] = all_trees[index]
-    weights = fitted.treeWeights()[:count]
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """Boosted trees on plain columns, of which the `categories` are target-encoded."""

@@ -7,13 +7,12 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from stopwise.models import classes, history, quantiles, queries
 from stopwise.models.class_model import DelayClassModel
 from stopwise.models.classes import CLASSES
-from stopwise.models.training import ARRIVAL, SCORED_ARRIVAL, Boosting, first_trees
+from stopwise.models.training import ARRIVAL, SCORED_ARRIVAL
 from stopwise.plans.delay_classes import DelayClasses
 from stopwise.plans.region import Region
 from stopwise.session import side_by_side
@@ -24,6 +23,7 @@ from tests.support import assert_same_rows, rows_of
 
 PROBABILITIES = list(classes.PROBABILITIES)
 BOOSTED = [
+    queries.quantile_model_comparison,
     queries.late_model_grid_search,
     queries.trip_late_model,
     queries.history_delay_regression,
@@ -237,18 +237,25 @@ def test_grid_search_tests_only_its_winner(boosted, stored):
     assert stored("late_grid_search_report").first().accuracy == best.test_accuracy
 
 
-def test_the_first_trees_of_a_model_are_the_smaller_model(spark):
-    rows = spark.range(300).select(
-        "id",
-        array_to_vector(F.array(F.sin("id"), F.cos(F.col("id") * 3))).alias("features"),
-        (F.sin("id") + F.sin(F.col("id") * 7) > 0).cast("int").alias("target"),
-    )
-    small, large = (Boosting(classify=True, trees=count, depth=2) for count in (2, 4))
-    cut, fitted = (
-        small.score(model, rows, "score").drop("features")
-        for model in (first_trees(large.fit(rows), 2), small.fit(rows))
-    )
-    assert_same_rows(cut, rows_of(fitted))
+@pytest.mark.slow
+def test_quantile_models_are_compared_on_every_fifth_day(boosted, stored, database):
+    figures = boosted[queries.quantile_model_comparison].set_index(["model", "percent"])
+    rows = pd.DataFrame(database.result("delays_with_daily_weather"))
+    rows = rows.assign(hour=rows.arr_time.dt.hour).query("7 <= hour <= 20")
+    is_tested = pd.to_datetime(rows.operating_day).dt.dayofyear % 5 == 0
+    training, tested, group = rows[~is_tested], rows[is_tested], ["product_id", "dow", "hour", "rained"]
+    assert len(figures) == 9 and set(figures.n_rows) == {len(tested)}
+    assert stored("quantile_comparison_predictions").count() == len(tested)
+    for percent in (10, 50, 90):
+        q, groups = percent / 100, training.groupby(group).arr_delay_sec
+        constant = training.arr_delay_sec.quantile(q)
+        grouped = tested.join(groups.quantile(q)[groups.size() >= 30].rename("own"), group).own
+        for model, predicted in {"constant": constant, "grouped": grouped.fillna(constant)}.items():
+            error = tested.arr_delay_sec - np.round(predicted, 6)
+            expected = [len(tested), (error <= 0).mean(), np.maximum(q * error, (q - 1) * error).mean()]
+            assert figures.loc[model, percent].tolist() == pytest.approx(expected)
+        assert figures.coverage["boosted", percent] == pytest.approx(q, abs=0.05)
+        assert figures.pinball_loss["boosted", percent] < figures.pinball_loss["constant", percent]
 
 
 @pytest.mark.slow
