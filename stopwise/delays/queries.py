@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from stopwise.defaults import SEED, YEAR
 from stopwise.delays import events, history, profiles, punctuality, recent, risk, trajectories
+from stopwise.delays.propagation import DelayChain, station_patterns
+from stopwise.delays.sketches import DelaySketches
 from stopwise.functions.times import Period
 from stopwise.operators.picking import sample_rows
 from stopwise.plans.region import Region
 from stopwise.plans.runs import Runs, event_features
 from stopwise.sources.catalog import DEFAULT_SCHEMA, Warehouse
+from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 
 
@@ -195,3 +198,26 @@ def trip_delay_features(spark: SparkSession, data_dir: str, **options) -> DataFr
 def event_history_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Training rows for all events: arrival delay, stop trend, line figures and weather."""
     return event_features(Region(spark, data_dir, **options))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """For every stretch of the timetable and band of delay at boarding, the chance of each band at its end.
+
+    The chances from station to station are stored as `link_delay_chances`.
+    """
+    tables = Tables(spark, data_dir)
+    chain = DelayChain(tables["stop_events"])
+    StageStore(spark, output_dir).write("link_delay_chances", chain.link_table())
+    return chain.stretches(station_patterns(tables["stop_times"]))
+
+
+def period_delay_quantiles(
+    spark: SparkSession, data_dir: str, *, days: Period | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The cuts between the delay classes per stop and network-wide, for each month, year and all time.
+
+    They come from stored sketches per stop and day. With `days`, only those are read and added or redone.
+    """
+    sketches = DelaySketches(StageStore(spark, output_dir))
+    sketches.put(Tables(spark, data_dir)["stop_events"], days)
+    return sketches.by_calendar()
