@@ -1,7 +1,7 @@
 """Journey planning over a folder of input tables.
 
 `options` are `requests`, a table to plan in place of `journey_requests`, and those of `Region`:
-region_ids, output_dir, year, resume and outside_changes.
+region_ids, output_dir, year, resume, outside_changes and through_trips.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.defaults import FIRST_HELD_OUT_DAY, TIMETABLE_WEEK
+from stopwise.delays.propagation import DelayChain
 from stopwise.delays.risk import observed_risk
 from stopwise.functions.times import HOUR, Period
 from stopwise.network.stops import chosen_shapes
@@ -161,6 +162,20 @@ def _robust_routes(
     return planner.deliver("robust_routes", found.drop("alightings", "legs")), legs
 
 
+def route_tradeoffs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_walk_m: float = routes.MAX_WALK_M,
+    requests: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """Store every robust route that no other beats in leaving later, walking less and changing less."""
+    region = Region(spark, data_dir, **options)
+    planner = Planner(region, requests, lambda: region.risk_by_rain)
+    return planner.deliver("route_tradeoffs", routes.route_tradeoffs(*planner.inputs(), max_walk_m))
+
+
 def routes_via_outside_stops(
     spark: SparkSession,
     data_dir: str,
@@ -189,7 +204,8 @@ def route_confidence_backtest(spark: SparkSession, data_dir: str, **options) ->
     """Each robust route's stated confidence, and its success rate on days it wasn't planned from.
 
     Routes are planned on the delays before `first_replayed_day`, and replayed on their weekdays in the
-    rest of the year, in their own hours and `hours_around` them.
+    rest of the year, in their own hours and `hours_around` them. `propagated_confidence` is what the chain
+    of delay states, learnt from the same earlier days, would have stated.
     """
     return _backtest(spark, data_dir, **options)[0]
 
@@ -214,5 +230,6 @@ def _backtest(
     found = routes.robust_routes(*planner.inputs())
     planned = store.write("backtest_routes", found.join(planner.requests["request_id", "dow"], "request_id"))
     outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last), hours_around)
-    replayed = store.write("backtest_outcomes", outcomes)
+    chain = DelayChain(archive.where(learnt.holds(F.col("operating_day"))))
+    replayed = store.write("backtest_outcomes", backtest.with_propagated(outcomes, planned, chain))
     return replayed, store.report("backtest_calibration", backtest.calibration(replayed))
