@@ -10,24 +10,24 @@ from stopwise.streaming.runner import Feed
 from stopwise.weather.aggregates import is_rain
 from stopwise.weather.observations import flatten
 
-_WEATHER_MEANS = {"precip_hrly": "avg_precip", "temp": "avg_temp", "wspd": "avg_wspd"}
-WEATHER_TOTALS = tuple(f"{field}_{part}" for field in _WEATHER_MEANS for part in ("sum", "count"))
+WEATHER_MEANS = {"precip_hrly": "avg_precip", "temp": "avg_temp", "wspd": "avg_wspd"}
+WEATHER_TOTALS = tuple(f"{field}_{part}" for field in WEATHER_MEANS for part in ("sum", "count"))
 
 
 def _observations(downloads: DataFrame) -> DataFrame:
-    return flatten(downloads, list(_WEATHER_MEANS)).select(
+    return flatten(downloads, list(WEATHER_MEANS)).select(
         "site",
         floor_time(F.col("local_time"), HOUR).alias("hour_start"),
         F.lit(1).alias("observations"),
-        *(F.col(field).alias(f"{field}_sum") for field in _WEATHER_MEANS),
-        *(F.col(field).isNotNull().cast("int").alias(f"{field}_count") for field in _WEATHER_MEANS),
+        *(F.col(field).alias(f"{field}_sum") for field in WEATHER_MEANS),
+        *(F.col(field).isNotNull().cast("int").alias(f"{field}_count") for field in WEATHER_MEANS),
     )
 
 
 def _weather_per_hour(rows: DataFrame) -> DataFrame:
     means = {
         mean: F.try_divide(f"{field}_sum", f"{field}_count")
-        for field, mean in _WEATHER_MEANS.items()
+        for field, mean in WEATHER_MEANS.items()
     }
     return (
         rows.groupBy("site", "hour_start")
@@ -55,7 +55,8 @@ def _co2_per_slot(rows: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(stop_events: DataFrame) -> DataFrame:
+def complete_arrivals(stop_events: DataFrame) -> DataFrame:
+    """Run, station, planned and actual time of the reports that have them all."""
     return stop_events.select(*RUN, "bpuic", "arr_time", "arr_actual").dropna()
 
 
@@ -104,7 +105,7 @@ STOP_DAY_DELAYS = Feed(
     name="live_stop_day_delays",
     source="stop_events",
     moment="operating_day",
-    contribute=_arrivals,
+    contribute=complete_arrivals,
     combine=lambda arrivals: arrivals.distinct(),
     summarise=_delays_per_stop_day,
 )

@@ -7,9 +7,12 @@ table is rewritten. For a stream that keeps running, use `LiveTable.start`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.plans.region import Region, RegionIds
+from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.streaming import feeds
+from stopwise.streaming.arrival_weather import MatchedArrivals, TimelyMatches, state_figures, station_sites
 from stopwise.streaming.runner import Feed, LiveTable
 
 
@@ -36,3 +39,49 @@ def stop_day_delay_stream(spark: SparkSession, data_dir: str, **options) -> Data
 def live_trip_status_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The last known stop and delay of every run."""
     return _catch_up(feeds.TRIP_STATUS, Tables(spark, data_dir), **options)
+
+
+def _sites_and_feeds(region: Region) -> tuple[DataFrame, Tables, StageStore]:
+    region.prepare("stops", "weather_stations")
+    sites = region.store.stage("station_sites", lambda: station_sites(region.stops, region.weather_stations))
+    return sites, region.tables, StageStore(region.spark, str(region.store.root))
+
+
+def arrival_weather_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region_ids: RegionIds = None,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Every arrival with its delay and its regions' weather of the hour before, late rows included.
+
+    How many rows of each feed came later than `allowed_lateness_sec` is reported as `feed_lateness`.
+    """
+    region = Region(spark, data_dir, region_ids, output_dir)
+    table = MatchedArrivals(*_sites_and_feeds(region), **options)
+    matched = table.catch_up()
+    region.store.report("feed_lateness", table.lateness())
+    return matched
+
+
+def timely_arrival_weather_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region_ids: RegionIds = None,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """The arrivals that met weather within `allowed_lateness_sec`, by a join with watermarks.
+
+    Each batch's dropped rows and size of state are reported as `timely_weather_batches`.
+    """
+    region = Region(spark, data_dir, region_ids, output_dir)
+    matches = TimelyMatches(*_sites_and_feeds(region), **options)
+    query = matches.start()
+    query.awaitTermination()
+    figures = small_table(spark, state_figures(query), "batch_id bigint, late_rows bigint, state_rows bigint")
+    region.store.report("timely_weather_batches", figures)
+    return matches.read()

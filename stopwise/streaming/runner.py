@@ -5,7 +5,7 @@ running figures live in the result table instead: each batch is reduced on its o
 into the weeks or days that it touches. Memory stays flat, and the table is plain Parquet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +33,21 @@ class Feed:
     `contribute` turns input rows into contributions. `combine` leaves one row per key; it accepts
     its own output too, and doesn't depend on order. `moment` names the date or time in the key.
     If the kept rows aren't the result yet, `summarise` derives it from them, day by day.
+    `contribute` also gets the rows of any `further_sources`, each as another argument.
     """
 
     name: str
     source: str
     moment: str
-    contribute: Step
+    contribute: Callable[..., DataFrame]
     combine: Step
     summarise: Step | None = None
+    further_sources: Sequence[str] = ()
+
+
+def trigger(every: str | None) -> dict:
+    """The trigger that looks for new files at an interval, or without one takes those there and stops."""
+    return {"availableNow": True} if every is None else {"processingTime": every}
 
 
 class LiveTable:
@@ -60,7 +67,8 @@ class LiveTable:
     ):
         _fix_period(store.root / f"_{feed.name}_period", period)
         self._feed = feed
-        self._contributions = feed.contribute(tables.stream(feed.source, files_per_batch))
+        streams = (tables.stream(name, files_per_batch) for name in (feed.source, *feed.further_sources))
+        self._contributions = feed.contribute(*streams)
         self._checkpoint = store.path(f"_{feed.name}_checkpoint")
         kept = feed.combine(self._contributions)
         partition = _PERIODS[period](F.col(feed.moment).cast("date"))
@@ -72,9 +80,8 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the files that are there and stop, or look for new ones `every` "1 minute"."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._contributions.writeStream.option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(self.apply_batch).trigger(**trigger).start()
+        return writer.foreachBatch(self.apply_batch).trigger(**trigger(every)).start()
 
     def apply_batch(self, contributions: DataFrame, batch_id: int) -> None:
         """Merge one batch. Spark repeats the last batch after a stop, which changes nothing."""
