@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.defaults import YEAR
 from stopwise.delays import history, risk
 from stopwise.functions.times import Period
-from stopwise.network import rides, stops, timetable, walking
+from stopwise.network import rides, stitching, stops, timetable, walking
 from stopwise.operators.counting import row_counts
 from stopwise.plans.once import computed_once
 from stopwise.session import side_by_side
@@ -33,7 +33,8 @@ class Region:
     Methods return plans over those stages, for callers that pass over the rows only once.
 
     With `outside_changes`, rides and walks also cover the stops at which the regions' trips call elsewhere,
-    so that a journey between two of the regions' stops may change vehicles out there.
+    so that a journey between two of the regions' stops may change vehicles out there. With
+    `through_trips`, trips that one vehicle runs under several ids are one trip, so staying on is no change.
     """
 
     def __init__(
@@ -46,8 +47,10 @@ class Region:
         year: int = YEAR,
         resume: bool = True,
         outside_changes: bool = False,
+        through_trips: bool = False,
     ):
         self.spark = spark
+        self._through_trips = through_trips
         self.outside_changes = outside_changes
         self.tables = Tables(spark, data_dir)
         self.year = Period.of(year)
@@ -58,7 +61,7 @@ class Region:
             "inputs": output_dir and [self.tables.version(name) for name in _INPUTS],
         }
         self.store = StageStore(spark, output_dir, settings, resume)
-        self._network_store = self.store.with_settings(outside_changes=outside_changes)
+        self._network_store = self.store.with_settings(outside_changes=outside_changes, through=through_trips)
 
     def prepare(self, *stages: str) -> None:
         """Build the named properties side by side."""
@@ -171,9 +174,11 @@ class Region:
         return history.delays_by_site(events, self.stops, self.weather_stations, self.year)
 
     def _find_calls(self) -> DataFrame:
-        tables = self.tables
+        tables, stop_times = self.tables, self.tables["stop_times"]
+        if self._through_trips:
+            stop_times = stitching.stitched_stop_times(stop_times, tables["trips"])
         return timetable.daytime_calls(
-            timetable.planned_calls(tables["stop_times"], self.network_stops, self.year),
+            timetable.planned_calls(stop_times, self.network_stops, self.year),
             timetable.trip_services(tables["trips"], tables["service_calendar"], self.year),
             self.network_stops,
         )
@@ -184,7 +189,7 @@ class OpenRegion(Region):
 
     def __init__(self, spark: SparkSession, data_dir: str, **options):
         super().__init__(spark, data_dir, **options)
-        self._network_store = self.store.with_settings(whole_network=True)
+        self._network_store = self._network_store.with_settings(whole_network=True)
 
     @computed_once
     def network_stops(self) -> DataFrame:

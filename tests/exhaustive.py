@@ -5,9 +5,11 @@ They favour obviousness over speed. Rows are dicts with the columns of the libra
 
 import heapq
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 
@@ -311,3 +313,47 @@ def routes_with_doors(
 
     start = {"depart_sec": None, "walk_m": 0.0, "changes": 0, "confidence": 1.0}
     return list(extend(start | {"stops": [request["origin_stop_id"]]}, None))
+
+
+def through_trips(
+    stop_times: list[dict], trips: list[dict], cut: Callable[[list], list] = lambda calls: [calls]
+) -> list[dict]:
+    """The chains of the pieces that `cut` makes of each trip's calls, by sorting all possible pairs."""
+
+    def second(clock: str | None) -> int | None:
+        parts = re.fullmatch(r"([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])", clock or "")
+        return parts and 3600 * int(parts[1]) + 60 * int(parts[2]) + int(parts[3])
+
+    service = itemgetter("pub_date", "route_id", "service_id", "direction_id")
+    by_trip, ending, starting = grouped(stop_times, "pub_date", "trip_id"), {}, defaultdict(list)
+    for key, (trip, *_) in grouped(trips, "pub_date", "trip_id").items():
+        read = {
+            (row["stop_sequence"], row["stop_id"], second(row["arrival_time"]), second(row["departure_time"]))
+            for row in by_trip[key]
+        }
+        for piece in cut(sorted(call for call in read if None not in call)):
+            if len(piece) > 1:
+                (sequence, first_stop, _, departure), (_, last_stop, arrival, _) = piece[0], piece[-1]
+                name = (*key, sequence)
+                ending[name] = (service(trip), last_stop.split(":")[0]), arrival
+                starting[service(trip), first_stop.split(":")[0]].append((name, departure, arrival))
+
+    before, continued = {}, set()
+    for _, one, other in sorted(
+        (departure - arrival, one, other)
+        for one, (place, arrival) in ending.items()
+        for other, departure, end in starting[place]
+        if 0 <= departure - arrival <= 300 and end > arrival
+    ):
+        if one not in continued and other not in before:
+            before[other] = one
+            continued.add(one)
+
+    def row(name: tuple) -> dict:
+        head, position = name, 1
+        while head in before:
+            head, position = before[head], position + 1
+        columns = ("pub_date", "trip_id", "first_sequence", "head_trip_id", "head_sequence", "position")
+        return dict(zip(columns, (*name, *head[1:], position), strict=True))
+
+    return [row(name) for name in ending]
