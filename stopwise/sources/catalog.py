@@ -1,8 +1,11 @@
 """Managed catalog tables and session views, for results that analysts query with SQL."""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.sources import scratch
 
@@ -15,6 +18,23 @@ def _checked(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Folders by the columns `divided_by`, each with one sorted file per hash bucket of `clustered_by`."""
+
+    clustered_by: str
+    buckets: int
+    then_sorted_by: Sequence[str] = ()
+    divided_by: Sequence[str] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Every task writes a file for each bucket that it has rows of, so buckets are gathered first."""
+        bucket = F.pmod(F.hash(self.clustered_by), F.lit(self.buckets))
+        writer = rows.repartition(*self.divided_by, bucket).write.partitionBy(*self.divided_by)
+        writer = writer.bucketBy(self.buckets, self.clustered_by)
+        return writer.sortBy(self.clustered_by, *self.then_sorted_by)
+
+
 class Warehouse:
     """One schema of the session's catalog, created if it is missing."""
 
@@ -24,9 +44,10 @@ class Warehouse:
         if not spark.catalog.databaseExists(schema):
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {self._location_clause()}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Create or replace a managed table and return its stored rows."""
-        rows.write.mode("overwrite").saveAsTable(self._qualified(name))
+        writer = layout.writer(rows) if layout else rows.write
+        writer.mode("overwrite").saveAsTable(self._qualified(name))
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
@@ -42,6 +63,11 @@ class Warehouse:
         """The column names and types of a stored table."""
         return self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}")
 
+    def buckets(self, name: str) -> int:
+        """The number of buckets of a table that was stored with a `Layout`."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(name)}").collect()
+        return int({entry.col_name: entry.data_type for entry in details}["Num Buckets"])
+
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{_checked(name)}"
 
