@@ -4,13 +4,20 @@
 timetable week, those of `Week` (region_ids, week).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.functions.times import HOUR, MINUTE
-from stopwise.network import audits, stops, timetable, trip_links, walking
+from stopwise.defaults import TIMETABLE_WEEK, YEAR
+from stopwise.functions.times import HOUR, MINUTE, Period
+from stopwise.network import audits, service, stitching, stops, timetable, trip_links, walking
 from stopwise.network.current_stops import CurrentStops
+from stopwise.network.departure_board import BUCKETS, DepartureBoard
+from stopwise.network.service_areas import ServiceAreas
+from stopwise.plans.planner import Planner
 from stopwise.plans.region import Region
 from stopwise.plans.week import Week
+from stopwise.session import side_by_side
 from stopwise.sources.catalog import DEFAULT_SCHEMA, Warehouse
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
@@ -124,3 +131,62 @@ def trip_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip of the real-time archive, the timetable trips that plan the most similar calls."""
     tables = Tables(spark, data_dir)
     return trip_links.link_trips(tables["stop_events"], tables["stop_times"])
+
+
+def through_trips(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_wait_sec: int = stitching.MAX_WAIT_SEC,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each trip's place in the chain of trips that one vehicle runs; the chains' calls are stored too."""
+    tables = Tables(spark, data_dir)
+    calls = stitching.whole_trips(tables["stop_times"])
+    return stitching.ThroughTrips(calls, tables["trips"], max_wait_sec).write(StageStore(spark, output_dir))
+
+
+def departure_board_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schema: str = "departure_board",
+    week: Period = TIMETABLE_WEEK,
+    requests: DataFrame | None = None,
+    buckets: int = BUCKETS,
+    **options,
+) -> DataFrame:
+    """Keep the week's departures as a clustered catalog table, and look up those that each request can reach.
+
+    Invalid requests are set aside as `rejected_requests`. `DepartureBoard` answers more from the same tables.
+    """
+    planner = Planner(Region(spark, data_dir, **options), requests)
+    network = Week(spark, data_dir, options.get("region_ids"), week)
+    side_by_side(spark, [lambda: planner.requests, lambda: network.stops])
+    board = DepartureBoard(Warehouse(spark, schema))
+    board.store(network.find_calls(), walking.walking_pairs(network.stops), buckets)
+    return board.in_reach(planner.requests)
+
+
+def service_by_date(spark: SparkSession, data_dir: str, *, period: Period = Period.of(YEAR)) -> DataFrame:
+    """Each line's trips, calls and hours of service on every date, by the publication then in force."""
+    tables = Tables(spark, data_dir)
+    return service.service_by_date(tables["stop_times"], tables["trips"], tables["service_calendar"], period)
+
+
+def timetable_gap_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """For each link of the planner's rides: hours without a ride, and trips that vanish mid-route."""
+    return service.timetable_gaps(Region(spark, data_dir, **options).rides)
+
+
+def service_area_union(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grouped_by: Sequence[str] = ("shape_level", "region_code"),
+    region_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Merge the shapes, or those chosen, that agree in `grouped_by`, and measure each union and its stops."""
+    tables = Tables(spark, data_dir)
+    shapes = stops.chosen_shapes(tables["geo_shapes"], region_ids) if region_ids else tables["geo_shapes"]
+    return ServiceAreas(shapes, grouped_by).summary(stops.located_stops(tables["stops"]))

@@ -17,6 +17,9 @@ STATEMENT_OF = {name: name for name in JOBS if name in names()} | {
     "co2_half_hour_stream": "live_co2_half_hours",
     "stop_day_delay_stream": "live_stop_day_delays",
     "live_trip_status_stream": "live_trip_status",
+    "arrival_weather_stream": "live_arrival_weather",
+    "timely_arrival_weather_stream": "arrivals_with_weather",
+    "departure_board_store": "departures_in_reach",
 }
 
 ON_ONE_WEEK = {
