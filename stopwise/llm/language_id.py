@@ -111,7 +111,10 @@ def fit_language_model(
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score` as `LanguageModel.predict` gives them, to every row there is."""
+    """Add `lang_pred` and `score` as `LanguageModel.predict` gives them.
+
+    Repeated rows each get theirs, and an empty table stays empty.
+    """
     predicted = docs.withColumn("lang_pred", model.predict(docs[text]))
     return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
 
@@ -123,7 +126,10 @@ def keep_languages(
     min_score: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that are in one of `languages` (default: any learned) with at least `min_score`."""
+    """The unchanged rows that are in one of `languages` (default: any learned) with at least `min_score`.
+
+    Null and empty texts go, repeated rows stay or go together, and an empty table stays empty.
+    """
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return (
         docs.select(F.struct("*").alias("row"), model.predict(docs[text]).alias("found"))

@@ -8,11 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stopwise.llm.texts import raw_bytes
 
-# The forward pass takes a step per byte of the longest chunk, so a run like "aaaa..." must end somewhere.
-LONGEST_CHUNK = 4096
+# Chunks up to this length advance together, a byte at a time. That would be slow for a run like "aaaa...",
+# so longer ones are summed one by one, their pieces being looked up a stretch at a time. Both ways are exact.
+_LONGEST_IN_STEP = 256
+_STRETCH_BYTES = 4096
 
 
 class _Step(NamedTuple):
@@ -63,7 +66,6 @@ class Vocabulary:
 
         Every segmentation passes these cuts, so a text's probability is exactly the product of those of
         its chunks, and a chunk that repeats is summed once. Also returns each text's number of chunks.
-        The one exception: in a run without any such place, no piece may span a multiple of `LONGEST_CHUNK`.
         """
         raw, bounds = raw_bytes(texts)
         data = np.frombuffer(raw, np.uint8)
@@ -71,9 +73,6 @@ class Vocabulary:
         is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        for run in np.flatnonzero(np.diff(cuts) > LONGEST_CHUNK):
-            is_cut[cuts[run] : cuts[run + 1] : LONGEST_CHUNK] = True
-        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return chunks.dictionary_encode(), np.diff(cuts.searchsorted(bounds))
@@ -83,6 +82,8 @@ class Vocabulary:
         totals = np.zeros((len(models), len(chunks)))
         for step in self._forward(chunks, models):
             totals[:, step.chunks] += np.log(step.growth)
+        for chunk, run in _long_runs(chunks):
+            totals[:, chunk] = self._log_prefixes(run, models)[-1]
         return totals
 
     def expected_counts(self, chunks: pa.Array, counts: np.ndarray, model: np.ndarray) -> np.ndarray:
@@ -97,16 +98,55 @@ class Vocabulary:
             uses = passing[places] * step.shares[0]
             np.add.at(expected, step.nodes, uses)
             passing[places - self._depths[step.nodes]] += uses
+        for chunk, run in _long_runs(chunks):
+            expected += counts[chunk] * self._uses_in_run(run, model)
+        return expected
+
+    def _pieces_from(self, run: np.ndarray, first: int) -> np.ndarray:
+        """For each byte of a stretch of a run, the nodes of the next 1, 2, ... bytes; 0 beyond the trie."""
+        places = np.arange(first, min(first + _STRETCH_BYTES, len(run)))
+        nodes, reached = np.zeros_like(places), []
+        while (nodes >= 0).any():
+            edges = nodes << 8 | run.take(places, mode="clip")
+            nodes = np.where((nodes >= 0) & (places < len(run)), self._edges.get_indexer(edges), -1)
+            reached.append(nodes)
+            places = places + 1
+        return np.column_stack(reached[:-1]).clip(min=0)
+
+    def _log_prefixes(self, run: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """The forward algorithm on one run: per length and model, the log probability of that beginning."""
+        sums = np.full((len(run) + 1 + int(self._depths.max()), len(models)), -np.inf)
+        sums[0] = 0
+        for first in range(0, len(run), _STRETCH_BYTES):
+            for place, pieces in enumerate(_log(models.T[self._pieces_from(run, first)]), start=first):
+                ends = sums[place + 1 : place + 1 + len(pieces)]
+                np.logaddexp(ends, sums[place] + pieces, out=ends)
+        return sums[: len(run) + 1]
+
+    def _uses_in_run(self, run: np.ndarray, model: np.ndarray) -> np.ndarray:
+        """The backward pass on one run. `passing` is the share of segmentations that cut at a place."""
+        sums = np.append(self._log_prefixes(run, model[None]), np.zeros(self._depths.max()))
+        passing, expected = np.zeros_like(sums), np.zeros(len(model))
+        passing[len(run)] = 1
+        for first in reversed(range(0, len(run), _STRETCH_BYTES)):
+            nodes = self._pieces_from(run, first)
+            starts, longest = first + np.arange(len(nodes))[:, None], nodes.shape[1]
+            ends = starts + 1 + np.arange(longest)
+            shares = np.exp(sums[starts] + _log(model[nodes]) - sums[ends])
+            for place in reversed(range(first, first + len(nodes))):
+                passing[place] = shares[place - first] @ passing[place + 1 : place + 1 + longest]
+            np.add.at(expected, nodes, shares * passing[ends])
         return expected
 
     def _forward(self, chunks: pa.Array, models: np.ndarray) -> Iterator[_Step]:
-        """The forward algorithm, one byte of all chunks at a time.
+        """The forward algorithm, one byte of all chunks but the long runs at a time.
 
         A path is a piece begun earlier; its weight is the probability of what precedes it, relative to
         that of all bytes so far. Rescaling by that `growth` at each byte keeps long chunks in range.
         """
         raw, bounds = raw_bytes(chunks)
         data, lengths = np.frombuffer(raw, np.uint8), np.diff(bounds)
+        lengths[lengths > _LONGEST_IN_STEP] = 0
         longest_first = np.argsort(-lengths, kind="stable")
         starts = bounds[longest_first]
         ranks = nodes = np.empty(0, np.int64)
@@ -124,3 +164,13 @@ class Vocabulary:
             growth = np.array([np.bincount(ranks, ending) for ending in weights * probabilities])
             weights /= growth.take(ranks, axis=1)
             yield _Step(longest_first[:running], growth, ranks, nodes, weights * probabilities)
+
+
+def _long_runs(chunks: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    for chunk in np.flatnonzero(pc.binary_length(chunks).to_numpy() > _LONGEST_IN_STEP):
+        yield chunk, np.frombuffer(chunks[chunk].as_buffer(), np.uint8)
+
+
+def _log(probabilities: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(probabilities, dtype=float)

@@ -1,6 +1,7 @@
 """The lattice sums against enumerated segmentations, and the models against held-out documents."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,57 @@ def test_the_backward_pass_gives_the_expected_uses_of_each_piece():
     assert np.allclose(VOCABULARY.expected_counts(pa.array(TEXTS), counts, model), expected)
 
 
+def forward_backward(text: bytes, chances: dict[bytes, float]) -> tuple[float, Counter]:
+    """The log likelihood of a whole text, and each piece's expected uses, one position at a time."""
+    arcs = [(i, i + len(one), one) for i in range(len(text)) for one in chances if text.startswith(one, i)]
+    before, after = np.full((2, len(text) + 1), -np.inf)
+    before[0] = after[-1] = 0
+    for start, end, piece in arcs:
+        before[end] = np.logaddexp(before[end], before[start] + math.log(chances[piece]))
+    uses = Counter()
+    for start, end, piece in reversed(arcs):
+        after[start] = np.logaddexp(after[start], after[end] + math.log(chances[piece]))
+        uses[piece] += chances[piece] * math.exp(before[start] + after[end] - before[-1])
+    return before[-1], uses
+
+
+def test_a_long_run_without_any_cut_is_summed_exactly():
+    models, runs = random_models(2), [b"abca" * 5000, b"c", b"a" * 256, b"a" * 257, b"cab" * 1366]
+    chunks, counts = VOCABULARY.chunks(pa.array(runs))
+    assert counts.tolist() == [1] * len(runs)
+    for model, found in zip(models, VOCABULARY.log_likelihoods(chunks.dictionary, models), strict=True):
+        chances = {piece: model[VOCABULARY.node(piece)] for piece in PIECES}
+        totals, uses = zip(*(forward_backward(run, chances) for run in runs), strict=True)
+        assert found == pytest.approx(totals, rel=1e-12)
+        expected = VOCABULARY.expected_counts(chunks.dictionary, counts, model)
+        for piece in PIECES:
+            assert expected[VOCABULARY.node(piece)] == pytest.approx(sum(own[piece] for own in uses))
+
+
+def test_the_fit_and_its_scores_equal_plain_expectation_maximisation(spark):
+    taught = {"x": ["AA aab\nabca", "aab", "aab"], "y": ["cc bc ccb cab"]}
+    pieces = {*PIECES, *(bytes([value]) for value in range(256))}
+
+    def spelled(text: str) -> bytes:
+        return f" {text.lower()}".replace("\n", " ").encode()
+
+    models = dict.fromkeys([*taught, "background"], dict.fromkeys(pieces, 1 / len(pieces)))
+    for lang in [*taught] * 3:
+        uses = sum((forward_backward(spelled(text), models[lang])[1] for text in taught[lang]), Counter())
+        models[lang] = {one: (uses[one] + 0.01) / (uses.total() + 0.01 * len(pieces)) for one in pieces}
+
+    labelled = [(text, lang) for lang, texts in taught.items() for text in texts]
+    model = fit_language_model(small_table(spark, labelled, "text string, lang string"), VOCABULARY)
+    for row in rows_of(with_language(documents(spark, enumerate(["b", "ab c", "cab", "zb", "aa"])), model)):
+        odds = {
+            lang: len(taught.get(lang, [None])) * math.exp(forward_backward(spelled(row["text"]), chances)[0])
+            for lang, chances in models.items()
+        }
+        best = max(taught, key=odds.get)
+        assert row["lang_pred"] == best
+        assert row["score"] == pytest.approx(odds[best] / sum(odds.values()), rel=1e-4)
+
+
 def test_odd_rows(spark):
     taught = [("aa aab aaa", "x"), ("cc bc ccb", "y"), ("cc bc ccb", "z"), (None, "x"), ("aaaa", None)]
     labelled = with_clashes(small_table(spark, taught, "text string, lang string"))
