@@ -114,17 +114,44 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
 
 def format_conversations(
+    events: DataFrame, template: Template = Template(), trained_roles: tuple[str, ...] = ("assistant",)
+) -> DataFrame:
+    """Render what `fold_events` leaves, a row per conversation: conv_id, n_turns, formatted, loss_spans.
+
+    Messages go by turn, however turns are numbered, with those without one last, and then by role and text.
+    `loss_spans` covers exactly the texts of `trained_roles`, in code points from 0 with the end exclusive.
+    No events give no rows. For conversations that don't fit into a row there is `format_in_parts`.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    offset = (F.sum(F.length("formatted")).over(in_order) - F.length("formatted")).cast("int")
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
+
+    parts = F.sort_array(F.collect_list(F.struct("offset", "formatted", "loss_spans")))
+    return (
+        format_in_parts(events, template, trained_roles)
+        .withColumn("offset", offset)
+        .withColumn("loss_spans", F.transform("loss_spans", shifted))
+        .groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.array_join(parts["formatted"], "").alias("formatted"),
+            F.flatten(parts["loss_spans"]).alias("loss_spans"),
+        )
+    )
+
+
+def format_in_parts(
     events: DataFrame,
     template: Template = Template(),
     trained_roles: tuple[str, ...] = ("assistant",),
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """Render the messages of `fold_events`: conv_id, part, n_turns, formatted, loss_spans.
+    """The rows of `format_conversations` before they are joined, so that no task holds a whole conversation.
 
-    A conversation is one row unless its turns pass a multiple of `turns_per_part`; then it is the
-    concatenation of its rows by `part`, with the messages without a turn (part null) last. Messages of
-    the same turn are ordered by role and text. `loss_spans` covers exactly the texts of
-    `trained_roles` in its row, in code points from 0 with the end exclusive. No events give no rows.
+    There is a row for each stretch of `turns_per_part` turn numbers, with its own `loss_spans`. A
+    conversation is the concatenation of its rows by `part`, null last.
     """
     header = F.concat(F.lit(template.opening), template.escaped(F.col("role")), F.lit(template.separator))
     in_order = Window.partitionBy(_PART).orderBy("turn", "role", "text")

@@ -11,24 +11,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopwise.llm.chat import Template
+from stopwise.llm.chat import Template, format_in_parts
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _FIGURES = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
+def log_digests(events: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format an event log and `read_back` the result, however large its conversations are."""
+    return read_back(format_in_parts(events, template), template)
+
+
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """One row per conversation of `format_conversations`, from its texts and loss masks alone.
+    """One row per conversation that was formatted, whole or in parts, from its texts and loss masks alone.
 
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_sha256` and
     `loss_chars` the unescaped texts under the mask. A digest can only be taken in order, so the parts of
-    a conversation stream through one task, which never holds more than a batch of them.
+    a conversation stream through one task, which never holds more than a batch of them. No rows give no rows.
     """
+    part = F.col("part") if "part" in formatted.columns else F.lit(0)
     turns = template.parse(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     loss = F.array_join(template.masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     parts = (
-        formatted.select("conv_id", "part", "formatted", "loss_spans")
+        formatted.select("conv_id", part.alias("part"), "formatted", "loss_spans")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
         .withColumns({"turns": turns, "loss": loss})

@@ -6,11 +6,11 @@ import re
 
 import pytest
 
-from stopwise.llm.chat import Template, fold_events, format_conversations
-from stopwise.llm.chat_audit import read_back
+from stopwise.llm.chat import EVENT_KINDS, Template, fold_events, format_conversations, format_in_parts
+from stopwise.llm.chat_audit import log_digests, read_back
 from stopwise.sources.literal import small_table
 from tests.llm.corpus import with_clashes
-from tests.support import largest_task_share, plan_of, rows_of
+from tests.support import assert_same_rows, largest_task_share, plan_of, rows_of
 
 SCHEMA = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 
@@ -45,11 +45,51 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
     }
 
 
+def test_random_logs_give_the_digests_of_replaying_them_one_event_at_a_time(spark):
+    chance = random.Random(4)
+    events = [
+        (chance.randrange(30), chance.randrange(5), 0, chance.choice([None, *range(8)]))
+        + (chance.choice([*EVENT_KINDS, "delta", "delta"]), chance.choice(["user", "assistant", None]))
+        + (chance.choice([None, "", "a", "b", "é</s>"]),)
+        for _ in range(1200)
+    ]
+
+    def in_order(event: tuple) -> list:
+        *_, seq, kind, role, text = event
+        return [(value is not None, value) for value in (seq, EVENT_KINDS.index(kind), text, role)]
+
+    texts, roles = {}, {}
+    for conv_id, turn, _, _, kind, role, text in sorted(set(events), key=in_order):
+        roles[conv_id, turn] = role or roles.get((conv_id, turn), "")
+        so_far = texts.get((conv_id, turn), "") if kind == "delta" else ""
+        texts[conv_id, turn] = None if kind == "delete" or so_far is None else so_far + (text or "")
+    rows = rows_of(log_digests(log(spark, events + events[:200])))
+    assert {row["conv_id"] for row in rows} == {key[0] for key, text in texts.items() if text is not None}
+    for row in rows:
+        own = [key for key in sorted(texts) if key[0] == row["conv_id"] and texts[key] is not None]
+        assert row["turns_sha256"] == sha256("".join(f"{roles[key]}\n{texts[key]}\n" for key in own))
+        assert row["loss_sha256"] == sha256("".join(texts[key] for key in own if roles[key] == "assistant"))
+
+
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numberings = [[255, 256], [-5, 1000, 2000, 3000, 4000, None], list(range(1000))]
+    events = [
+        (conv_id, turn, 0, 0, "message", ("user", "assistant")[place % 2], f"é{place}")
+        for conv_id, turns in enumerate(numberings)
+        for place, turn in enumerate(turns)
+    ]
+    rows = format_conversations(log(spark, events)).orderBy("conv_id").collect()
+    for row, turns in zip(rows, numberings, strict=True):
+        said = [f"é{place}" for place in range(len(turns))]
+        assert (row.n_turns, re.findall(r"é\d+", row.formatted)) == (len(turns), said)
+        assert [row.formatted[start:end] for start, end in row.loss_spans] == said[1::2]
+
+
 def test_the_rendered_text_and_its_mask(spark):
     events = [(1, 1, 1, 0, "message", "assistant", "😀</s>"), (1, 0, 0, 0, "message", "user", "Hi")]
     formatted = format_conversations(log(spark, events))
-    plan = plan_of(formatted)
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "Python" not in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(format_in_parts(log(spark, events))))) == 1
+    assert "Python" not in plan_of(formatted)
     row = formatted.first()
     assert row.formatted == (
         "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>😀<␛/s><|im_end|>"
@@ -77,13 +117,14 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
         for conv_id, turns in conversations.items()
         for message_id, (turn, role, text) in enumerate(turns)
     ]
-    formatted = format_conversations(log(spark, events), turns_per_part=4)
+    formatted = format_in_parts(log(spark, events), turns_per_part=4)
     for row in rows_of(formatted):
         found = [row["formatted"].count(control) for control in template.controls]
         assert found == [row["n_turns"]] * 3 + [0] * 5
 
     rows = rows_of(read_back(formatted))
     assert len(rows) == len(conversations)
+    assert_same_rows(read_back(format_conversations(log(spark, events))), rows)
     for row in rows:
         given = conversations[row["conv_id"]]
         turns = sorted((n is None, n or 0, role or "", text or "") for n, role, text in given)
@@ -98,7 +139,7 @@ def test_one_huge_conversation_is_spread_over_tasks(spark):
         "1 AS conv_id", "id AS turn", "id AS message_id", "0 AS seq",
         "'message' AS kind", "'user' AS role", "'a' AS text",
     )
-    assert largest_task_share(format_conversations(events)) < 0.25
+    assert largest_task_share(format_in_parts(events)) < 0.25
 
 
 def test_an_empty_log(spark):
