@@ -2,7 +2,9 @@
 
 Of every w consecutive hashes of k words, the smallest is a fingerprint. Two texts that share
 w + k - 1 words pick the same fingerprint inside them, so no shared span of that length is missed.
-Fingerprints are joined, and each hit is extended on the words themselves, which makes the result exact.
+A fingerprint that both sides have is extended to the few windows of words that cover it, and these must
+agree too, which makes the result exact. Documents meet distinct fingerprints and distinct windows, never
+items, so a preamble that thousands of items share costs no more than one of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,23 +14,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.bloom import MAX_BITS, bitmap
 from stopwise.llm.keys import document_key, not_among
-from stopwise.llm.texts import byte_class, lists_of, owners_of, per_text, span_hashes, split_words, struct_of
+from stopwise.llm.sieve import Sieve
+from stopwise.llm.texts import (
+    ALPHANUMERIC,
+    lists_of,
+    owners_of,
+    per_text,
+    span_hashes,
+    split_words,
+    struct_of,
+)
 from stopwise.operators.joins import join_splittable
 from stopwise.sources.scratch import materialize, materialize_measured
 
-# After A-Z are lower-cased, words consist of digits, a-z and everything beyond ASCII.
-_WORD_BYTES = byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
-
 _WINNOWED = """struct<n_words: bigint, prints: array<struct<
     fingerprint: bigint, guarantee: int, place: bigint, before: array<string>, after: array<string>>>>"""
 
-_SIEVE_BITS_PER_FINGERPRINT = 1024
-
 
 def contamination(
     docs: DataFrame,
@@ -71,18 +76,9 @@ def drop_contaminated(
 def _judge(
     docs: DataFrame, benchmark: DataFrame, window: int, min_share: float, doc_id: str, text: str
 ) -> DataFrame:
-    item_prints, guarantees, count = _item_fingerprints(benchmark, window)
-
-    # A bitmap of bounded size keeps nearly all fingerprints that no item has out of the join.
-    bits = min(max(count, 1) * _SIEVE_BITS_PER_FINGERPRINT, MAX_BITS)
-    words = bitmap(item_prints.select(F.pmod("fingerprint", F.lit(bits)).alias("position")), bits)
-    sieve = np.array(words, np.int64)
-
-    def in_sieve(fingerprints: np.ndarray) -> np.ndarray:
-        positions = fingerprints % bits
-        return (sieve[positions >> 6] >> (positions & 63) & 1).astype(bool)
-
-    winnow = partial(_winnow, window=window, guarantees=guarantees, wanted=in_sieve)
+    item_prints, guarantees = _item_fingerprints(benchmark, window)
+    sieve = Sieve.of(item_prints, "fingerprint")
+    winnow = partial(_winnow, window=window, guarantees=guarantees, wanted=sieve.passes)
     scanned = docs.select(
         document_key(docs[doc_id], docs[text]).alias("key"),
         per_text(winnow, _WINNOWED, docs[text]).alias("found"),
@@ -101,8 +97,8 @@ def _judge(
     )
 
 
-def _item_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int], int]:
-    """The items' fingerprints, the span lengths that they guarantee, and their number.
+def _item_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """The items' fingerprints with the length of window `needed`, and the span lengths that they guarantee.
 
     An item shorter than the window is winnowed for the largest power of two that it reaches, so
     documents need a few sets of fingerprints at most, and usually one.
@@ -114,20 +110,11 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
         benchmark.select("item_id", found.alias("found"))
         .select("item_id", "found.n_words", F.inline("found.prints"))
         .where(F.col("guarantee") == fitting)
-        .select(
-            "fingerprint",
-            "guarantee",
-            "item_id",
-            F.least("n_words", F.lit(window)).alias("needed"),
-            F.col("before").alias("item_before"),
-            F.col("after").alias("item_after"),
-        )
-        .distinct()
-    )
-    prints, seen = materialize_measured(
-        prints, "items", guarantees=F.collect_set("guarantee"), n=F.count(F.lit(1))
+        .withColumn("needed", F.least("n_words", F.lit(window)).cast("int"))
+        .drop("n_words")
     )
-    return prints, sorted(seen["guarantees"]), seen["n"]
+    prints, seen = materialize_measured(prints, "items", guarantees=F.collect_set("guarantee"))
+    return prints, sorted(seen["guarantees"])
 
 
 def _winnow(
@@ -137,7 +124,7 @@ def _winnow(
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> pa.Array:
     """Each text's fingerprints, with the words before (nearest first) and from their place on."""
-    words = split_words(pc.ascii_lower(texts), _WORD_BYTES)
+    words = split_words(pc.ascii_lower(texts), ALPHANUMERIC)
     hashes, text_of = words.hashes, owners_of(words.counts)
     found = [np.empty((3, 0), np.int64)]
     for guarantee in (length for length in guarantees if length <= len(hashes)):
@@ -171,30 +158,50 @@ def _winnow(
     return struct_of(n_words=words.counts, prints=lists_of(prints, owners, len(texts)))
 
 
+def _windows_around(prints: DataFrame) -> DataFrame:
+    """Add the `start` and the `words` of each window of `needed` words that holds a fingerprint's words."""
+    needed, lead = F.col("needed"), F.col("lead")
+    before, after = F.array_compact("before"), F.array_compact("after")
+    gram_words = F.expr("INT(guarantee DIV 2) + 1")
+    least, most = F.greatest(needed - F.size(after), F.lit(0)), F.least(needed - gram_words, F.size(before))
+    words = F.slice("context", F.col("words_before") - lead + 1, needed)
+    return (
+        prints.where(least <= most)
+        .withColumns({"context": F.concat(F.reverse(before), after), "words_before": F.size(before)})
+        .withColumn("lead", F.explode(F.sequence(least, most)))
+        .withColumns({"start": F.col("place") - lead, "words": F.array_join(words, " ")})
+    )
+
+
 def _extend(doc_prints: DataFrame, item_prints: DataFrame) -> DataFrame:
-    """Per document with a hit: the words and items of the shared runs that are long enough."""
-    start = F.col("place") - _common_words("before", "item_before")
-    end = F.col("place") + _common_words("after", "item_after")
-    runs = (
-        doc_prints.join(item_prints, ["fingerprint", "guarantee"])
-        .where(end - start >= F.col("needed"))
+    """Per document with a hit: the words in windows of the benchmark, and the items that have these windows.
+
+    The items that have a window are its `company`, named by a 128-bit hash. A document is handed the
+    items of each company once, however many of its windows it holds.
+    """
+    fingerprint = ["fingerprint", "guarantee"]
+    item_windows = materialize(_windows_around(item_prints).select("words", "item_id").distinct(), "windows")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("low", "high"))
+    windows = item_windows.groupBy("words").agg(F.struct(*halves).alias("company"))
+    members = join_splittable(item_windows, windows, ["words"]).select("company", "item_id").distinct()
+
+    lengths = item_prints.select(*fingerprint, "needed").distinct()
+    candidates = _windows_around(join_splittable(doc_prints, lengths, fingerprint))
+    run = F.struct("start", (F.col("start") + F.col("needed")).alias("end")).alias("run")
+    found = join_splittable(candidates.select("key", "words", run), windows, ["words"]).groupBy("key")
+    found = found.agg(F.collect_set("run").alias("runs"), F.collect_set("company").alias("companies"))
+    found = materialize(found, "hits")
+    listed = (
+        join_splittable(found.select("key", F.explode("companies").alias("company")), members, ["company"])
         .groupBy("key")
-        .agg(
-            F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("runs"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+
     places = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
     following = F.transform("hit", lambda place: place + 1)
     spans = F.arrays_zip(
         F.array_except("hit", following).alias("start"), F.array_except(following, "hit").alias("end")
     )
-    return runs.withColumn("hit", F.sort_array(F.array_distinct(places))).select(
+    return found.join(listed, "key").withColumn("hit", F.sort_array(F.array_distinct(places))).select(
         "key", F.size("hit").cast("bigint").alias("n_hit"), spans.alias("spans"), "item_ids"
     )
-
-
-def _common_words(one: str, other: str) -> Column:
-    """The length of the common start of two lists of words, in which null marks the end of a text."""
-    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1

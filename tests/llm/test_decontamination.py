@@ -8,7 +8,7 @@ import pytest
 from stopwise.llm.decontamination import contamination, drop_contaminated
 from stopwise.sources.literal import small_table
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_joined, rows_of
 
 
 def words_of(text: str | None) -> list[str]:
@@ -66,6 +66,16 @@ def test_only_documents_from_a_twentieth_on_are_dropped(spark):
     assert contamination(docs, items).where("n_hit = 13").count() == 6
 
 
+def test_a_preamble_that_all_items_share_does_not_pair_them_with_the_documents(spark):
+    preamble, endings = prose(0, 12), [prose(n + 1, 10) for n in range(1000)]
+    items = benchmark(spark, [(n, " ".join(preamble + ending)) for n, ending in enumerate(endings)])
+    texts = [(n, prose(5000 + n, 9) + preamble + prose(9000 + n, 9)) for n in range(4000)]
+    with rows_joined(spark) as joined:
+        found = contamination(documents(spark, [*texts, (-1, preamble + endings[7][:1])]), items)
+        assert found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids").collect() == [(-1, 13, [7])]
+    assert 0 < sum(joined) < 10 * (1000 + 4000)
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words"), (2, None)]), benchmark(spark, [(1, "some words")])
     assert contamination(docs.limit(0), items).count() == 0
