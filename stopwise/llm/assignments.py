@@ -30,8 +30,14 @@ _TARGET = re.compile(
     | \bset(?P<setter>[A-Z_]\w*)\(
     | (?:\#define|^ENV|^setenv)[ \t]+(?P<directive>\w+)[ \t]
     | <(?P<element>[A-Za-z_][\w.-]*)>
-    | (?<![\w.-])[.-]*(?P<name>[A-Za-z_][\w.-]*)["']?\]?[ \t]*
-      (?::[ \t]*&?(?:str|[Ss]tring|bytes|Final)[ \t]*=|:=|=>|<-|\+=|=(?!=)|:(?![:/]))
+    | \b(?:var|const)[ \t]+(?P<declared>\w+)[ \t]+[\w.*\[\]]+[ \t]*=(?!=)
+    | (?<![\w.-])[.-]*(?P<name>[A-Za-z_][\w.-]*)
+      (?: ["'][ \t]*:\s+(?=["'])
+        | (?:["']?\]?|\[\w{0,40}\])[ \t]*
+          (?: :[ \t]*[&*A-Za-z_][\w.&*'?|,\[\]<>\ ]{0,80}?(?:\ =(?!=)|=(?=[ \t]*["']))
+            | :=|=>|<-|\+=|=(?!=)|:(?![:/])
+          )
+      )
     """,
     re.VERBOSE | re.MULTILINE | re.ASCII,
 )
@@ -41,11 +47,23 @@ _TERM = re.compile(
     (?: [bfru]?(?P<quotes>"{3}|'{3})(?P<lines>(?s:.*?))(?P=quotes)
       | [bfru]?(?P<quote>["'`])(?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)
       | (?P<variable>\$\{[\w.]+\}|\$[A-Za-z_]\w*)
+      | (?:Bearer|Basic)[ \t]+(?P<credentials>[\w.~+/${}-]+=*)
       | (?P<bare>[^\s"'`,;:=&<>()\[\]{}]+=*)(?P<call>[(\[])?
     )
     """,
     re.VERBOSE | re.ASCII,
 )
+# An unquoted setting, NAME=value or name: value. Its value may hold what would be punctuation in code.
+_SETTING = re.compile(
+    r"""
+    (?<!\S)[\w.-]+(?:=|:[ \t]+)
+    (?P<value>[^\s"'`{\[(=>][^\s"'`]*)
+    (?:(?P<ends_line>[ \t]*\r?$|[ \t]+\#)|(?=\s))
+    """,
+    re.VERBOSE | re.MULTILINE | re.ASCII,
+)
+# How calls, generic types, arguments and the names of variables begin, which no such value does.
+_CODE = re.compile(r"[A-Za-z_.-]+\d?(?:[(\[<]|[,;)\]}]+$)|[a-z]+(?:[._][a-z]+)+$")
 _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\|\|)\s*|[ \t]*\.[ \t]*(?=["'$])|[ \t]*(?=["'])|(?=\$)""")
 _BLOCK_HEADER = re.compile(r"[ \t]*[|>][+-]?[ \t]*\r?\n(?P<indent> +)(?=\S)")
 _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([A-Za-z_][\w.]*) ?\}\}?|(?<!\w)\$([A-Za-z_]\w*)", re.ASCII)
@@ -101,6 +119,7 @@ class _Constants:
     def __init__(self) -> None:
         self._assigned: dict[str, _Value] = {}
         self._awaited: dict[str, _Value] = defaultdict(_Value)
+        self._doubtful: list[tuple[_Value, int, int]] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._assigned
@@ -113,6 +132,18 @@ class _Constants:
         if name in self._awaited:
             self._awaited.pop(name).sources.append(value)
 
+    def named_or_spelled(self, text: str, start: int, end: int) -> _Value:
+        """A bare word: the constant of that name if the text has one, or else, after `close`, a literal."""
+        value = _Value(sources=[self[text[start:end]]])
+        self._doubtful.append((value, start, end))
+        return value
+
+    def close(self, text: str) -> None:
+        """Settle the bare words, now that all names are known."""
+        for value, start, end in self._doubtful:
+            if text[start:end] not in self:
+                value.add_literal(text, start, end)
+
 
 def sensitivity(name: str) -> float:
     """From 0 to 1, by the parts of a name in snake, kebab, dotted or camel case."""
@@ -130,9 +161,9 @@ def scored_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
 
     Targets are the left sides of assignments, the keys of JSON, YAML and INI files, XML elements and
     key-value attributes, setters, and `define` and `ENV` directives. Triple-quoted strings and YAML blocks
-    may span lines. Constants are propagated through references, concatenation and interpolation, also from
-    further down. The score is the name's sensitivity times the folded value's plausibility, for the best
-    such name.
+    may span lines, declared types are skipped, and an unquoted setting runs to the next white space.
+    Constants are propagated through references, concatenation and interpolation, also from further down.
+    The score is the name's sensitivity times the folded value's plausibility, for the best such name.
     """
     constants = _Constants()
     sinks = []
@@ -141,15 +172,16 @@ def scored_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
         name = target[target.lastgroup]
         weight = sensitivity(name)
         block = _block(text, target) if weight else None
-        value, end = block or _expression(text, target.end(), constants)
+        value, end = block or _setting(text, target, constants) or _expression(text, target.end(), constants)
         if target[0].endswith("+=") and name in constants:
             value.sources.append(constants[name])
         constants[name] = value
         # Other values are read again, since a string such as a connection URL holds further assignments.
-        position = target.end()
+        position = target.end(target.lastgroup)
         if weight:
             sinks.append((weight, name, value))
             position = end
+    constants.close(text)
 
     scored = [(weight * value.plausibility(), name, value) for weight, name, value in sinks]
     reported = set()
@@ -176,6 +208,27 @@ def _block(text: str, target: re.Match) -> tuple[_Value, int] | None:
     return value, lines.end()
 
 
+def _setting(text: str, target: re.Match, constants: _Constants) -> tuple[_Value, int] | None:
+    """The unquoted value of the setting that begins with `target`, if it is one, and where it ends."""
+    setting = _SETTING.match(text, target.start())
+    if not setting or setting.start("value") < target.end() or _CODE.match(word := setting["value"]):
+        return None
+    start, end = setting.span("value")
+    if word in constants or _IDENTIFIER.fullmatch(word):
+        return None if setting["ends_line"] is None else (constants.named_or_spelled(text, start, end), end)
+    value = _Value()
+    _add_interpolated(value, text, start, end, constants)
+    return value, end
+
+
+def _add_interpolated(value: _Value, text: str, start: int, end: int, constants: _Constants) -> None:
+    for reference in _INTERPOLATION.finditer(text, start, end):
+        value.add_literal(text, start, reference.start())
+        value.sources.append(constants[reference[reference.lastindex]])
+        start = reference.end()
+    value.add_literal(text, start, end)
+
+
 def _expression(text: str, position: int, constants: _Constants) -> tuple[_Value, int]:
     """The constant part of the concatenation that begins at `position`, and where it ends."""
     value = _Value()
@@ -187,12 +240,7 @@ def _expression(text: str, position: int, constants: _Constants) -> tuple[_Value
                 break
             value.sources.append(constants[word])
         else:
-            start, end = term.span(term.lastgroup)
-            for reference in _INTERPOLATION.finditer(text, start, end):
-                value.add_literal(text, start, reference.start())
-                value.sources.append(constants[reference[reference.lastindex]])
-                start = reference.end()
-            value.add_literal(text, start, end)
+            _add_interpolated(value, text, *term.span(term.lastgroup), constants)
         if not (joint := _CONCATENATION.match(text, position)):
             break
         position = joint.end()
