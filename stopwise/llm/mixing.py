@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from stopwise.llm.keys import document_key
 from stopwise.llm.texts import per_text, split_words
 from stopwise.operators.joins import join_splittable
+from stopwise.operators.ordered import unfold_copies
 from stopwise.sources.literal import small_table
-from stopwise.sources.scratch import materialize
+from stopwise.sources.scratch import materialize, materialize_measured
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -32,6 +33,7 @@ _TOLERANCE = 1e-6
 _MAX_PASSES = 200
 _STEP_LENGTHS = (1 / 16, 1 / 4, 1 / 2, 1, 2, 4, 16)
 _DOCUMENTS_PER_LOT = 200
+_UNIT = ["key", "source", "variant"]
 _CELL = ["source", "size", "repeats"]
 _ADDED = ["size", "source_size", "target", "rate", "copies"]
 
@@ -57,13 +59,43 @@ def with_copies(
     rounding of longer ones, so a source's words miss its target by about one of its shortest documents,
     unless a few long ones leave no such choice.
 
-    Null and empty texts have size 0 and no copies. A null source is a source. Rows that repeat id, text
-    and source all count and get the same copies. An empty table stays empty.
+    Null and empty texts have size 0 and no copies. A null source is a source. Repeated rows are documents
+    like any others, and their copies differ by one at most. An empty table stays empty.
     """
-    key, named = document_key(docs[doc_id], docs[text]), F.to_json(F.array(docs[source].cast("string")))
+    planned = _plan(docs, weights, budget, max_copies, length_power, doc_id, text, source)
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
+    return planned.select(*kept, *_ADDED)
+
+
+def mix_sources(docs: DataFrame, weights: Weights, copy_number: str | None = None, **options) -> DataFrame:
+    """The mixed corpus: each row, unchanged, as often as `with_copies` says for the same `options`.
+
+    With `copy_number`, a column of that name counts a row's copies from 1.
+    """
+    planned = _plan(docs, weights, **options).where(F.col("copies") > 0)
+    copied = planned.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return copied.select("row.*", *([F.col("copy").alias(copy_number)] if copy_number else []))
+
+
+def _plan(
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_copies: int = 3,
+    length_power: float = 1.0,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """Each `row` with the columns `_ADDED`. Identical rows are planned as one unit, and share its copies."""
+    unit = [
+        document_key(docs[doc_id], docs[text]).alias("key"),
+        F.to_json(F.array(docs[source].cast("string"))).alias("source"),
+        F.xxhash64(F.to_json(F.struct("*").dropFields(text))).alias("variant"),
+    ]
     size = per_text(lambda texts: pa.array(split_words(texts).counts), "bigint", docs[text])
-    sized = docs.select(key.alias("key"), named.alias("source"), size.alias("size"))
-    units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")), "sized")
+    sized = docs.select(*unit, size.alias("size")).groupBy(*_UNIT, "size").agg(F.count("*").alias("repeats"))
+    units, seen = materialize_measured(sized, "sized", repeated=F.count_if(F.col("repeats") > 1))
     cells = materialize(units.groupBy(_CELL).agg(F.count("*").alias("n")), "sizes")
 
     sources = _sources(cells, weights, budget, max_copies)
@@ -73,15 +105,15 @@ def with_copies(
     rated = _balance(tilted, sources, max_copies)
     plan = _deal(units, materialize(_round(rated, max_copies), "quotas"))
 
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), named.alias("source"))
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    return join_splittable(rows, plan, ["key", "source"]).select(*kept, *_ADDED)
-
-
-def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mixed corpus: each row of `with_copies` as often as it says, numbered by `copy` from 1."""
-    planned = with_copies(docs, weights, **options).where(F.col("copies") > 0)
-    return planned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = docs.select(F.struct("*").alias("row"), *unit)
+    alone = plan.where("repeats = 1").withColumn("copies", F.col("copies").cast("int"))
+    single = join_splittable(rows, alone, _UNIT).select("row", *_ADDED)
+    if not seen["repeated"]:
+        return single
+    folded = join_splittable(rows, plan.where("repeats > 1"), _UNIT).dropDuplicates(_UNIT)
+    folded = folded.withColumns({"shared": F.col("copies"), "copies": F.col("repeats")})
+    own_share = F.expr("CAST((shared + repeats - copy) DIV repeats AS INT)")
+    return single.union(unfold_copies(folded, _UNIT).withColumn("copies", own_share).select("row", *_ADDED))
 
 
 def capped_targets(
@@ -200,11 +232,10 @@ def _round(rated: DataFrame, max_copies: int) -> DataFrame:
     """
 
     def diffuse(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.assign(words=cells["size"] * cells["repeats"])
-        cells = cells.sort_values(["words", "size"], ascending=False)
+        cells = cells.sort_values(["size", "repeats"], ascending=False)
         missing, room = cells["target"].iloc[0], max_copies * int(cells["source_size"].iloc[0])
         error, quotas = 0.0, []
-        for words, n, rate in zip(cells["words"], cells["n"], cells["rate"], strict=True):
+        for words, n, rate in zip(cells["size"], cells["n"] * cells["repeats"], cells["rate"], strict=True):
             error, room = error + words * n * rate, room - words * n * max_copies
             wanted = min(max(error / words, 0), n * max_copies) if words else 0
             # Round the other way if the shorter documents could not make up for the nearer one.
@@ -214,7 +245,7 @@ def _round(rated: DataFrame, max_copies: int) -> DataFrame:
             )
             error, missing = error - quota * words, missing - quota * words
             quotas.append(quota)
-        return cells.drop(columns="words").assign(quota=quotas)
+        return cells.assign(quota=quotas)
 
     schema = rated.withColumn("quota", F.lit(0).cast("bigint")).schema
     return rated.groupBy("source").applyInPandas(diffuse, schema)
@@ -227,7 +258,7 @@ def _deal(units: DataFrame, quotas: DataFrame) -> DataFrame:
     """
     draw = F.xxhash64("key")
     lot = F.pmod(draw, F.ceil(F.col("n") / _DOCUMENTS_PER_LOT))
-    rank = F.row_number().over(Window.partitionBy(*_CELL, "lot").orderBy(draw, "key"))
+    rank = F.row_number().over(Window.partitionBy(*_CELL, "lot").orderBy(draw, "key", "variant"))
     dealt = rank * F.col("quota") + F.pmod(F.xxhash64(*_CELL, "lot"), "n")
     return (
         units.join(quotas, _CELL)
@@ -235,6 +266,6 @@ def _deal(units: DataFrame, quotas: DataFrame) -> DataFrame:
         # The join's partitioning by cell would do for the window, and keep all lots of a cell together.
         .repartition(*_CELL, "lot")
         .withColumn("dealt", dealt)
-        .withColumn("copies", F.expr("CAST(dealt DIV n - (dealt - quota) DIV n AS INT)"))
-        .select("key", "source", *_ADDED)
+        .withColumn("copies", F.expr("dealt DIV n - (dealt - quota) DIV n"))
+        .select(*_UNIT, "repeats", *_ADDED)
     )

@@ -15,6 +15,7 @@ CLASHING = [
     "key", "row", "root", "size", "found", "sketch", "score", "rank", "rule", "match", "page", "host",
     "part", "history", "offset", "serial", "vector", "digest", "payload", "name", "label", "words", "n",
     "repeat", "copies", "copy", "target", "secrets", "lang_pred", "n_hit", "class_id", "statistics",
+    "rate", "variant", "figures", "kept", "weight", "position", "near", "form",
 ]
 
 

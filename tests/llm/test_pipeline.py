@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from stopwise.sources.literal import small_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import CLASHING, documents, prose
 from tests.support import rows_of
 
 ITEM = prose(50, 20)
@@ -50,7 +50,7 @@ def planted(spark, tmp_path_factory):
 def test_a_stage_removes_its_cases_and_nothing_else(spark, planted, name):
     docs = spark.read.parquet(f"{planted}/documents.parquet")
     kept = dict(STAGES)[name](spark, docs, planted)
-    assert kept.dtypes == docs.dtypes or name == STAGES[-1][0]
+    assert kept.dtypes == docs.dtypes
     expected = Counter(doc_id for doc_id, _ in ROWS) - Counter(REMOVED[name])
     assert Counter(row["doc_id"] for row in rows_of(kept)) == expected
 
@@ -58,7 +58,8 @@ def test_a_stage_removes_its_cases_and_nothing_else(spark, planted, name):
 def test_the_decisions_of_all_stages_reach_the_mix(spark, planted):
     rows = rows_of(run(spark, planted))
     assert Counter(row["doc_id"] for row in rows) == Counter([*range(6), 16, 17, None])
-    assert all(row["n_chars"] == len(row["text"]) and row["key"] == "extra" for row in rows)
+    assert all(row["n_chars"] == len(row["text"]) for row in rows)
+    assert {row[name] for row in rows for name in CLASHING} == {"extra"}
     assert [row["text"][-19:] for row in rows if row["doc_id"] == 16] == ["password=[REDACTED]"]
 
 
