@@ -44,6 +44,9 @@ _SEGMENT = pa.schema({
 _MEMBER = pa.schema({"member": pa.binary()})
 _BATCH_BYTES = 4 << 20
 
+_FILE_PREFIX = "warc"
+_FINISHED = "_SUCCESS"
+
 
 def write_archives(
     pages: DataFrame,
@@ -57,12 +60,15 @@ def write_archives(
     url: str = "url",
     payload: str = "html",
 ) -> None:
-    """Write a record per row into `.warc.gz` files in `folder`, which must not exist yet.
+    """Write a record per row into gzipped WARC files in `folder`, which must not exist yet.
 
     A page is an HTTP response in chunked framing. A block longer than `segment_bytes` goes on in
     continuation records, possibly in the next file, so no file holds much more than `records_per_file`
     times that. Of equal payloads of at least `min_revisit_bytes`, that with the smallest id (null last)
-    is stored and the others are revisit records. Spark commits the files, so retries leave no doubles.
+    is stored and the others are revisit records.
+
+    Spark commits the files, so retries leave no doubles, and they keep the names that it gives them:
+    `warc-<task>.txt`. Renaming each would mean copying the archive on an object store, file by file.
 
     A null payload is empty, a null URL is `about:blank`, and characters that a URI can't hold are
     percent-encoded. Rows that share the smallest id are all stored, a repeated row repeats its record,
@@ -91,15 +97,13 @@ def write_archives(
     # The text format writes bytes as they are, but ends each row with a separator. A gzip member ends
     # with the top byte of its length, which is 0 below 16 MiB, so the separator stands in for that byte.
     members = _flat_map(planned, encode, _MEMBER).select(F.col("member").cast("string"))
-    members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=records_per_file).text(folder)
-    written = Location(pages.sparkSession, folder)
-    for name in written.children():
-        if name.endswith(".txt"):
-            (written / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
+    writer = members.write.option("mapreduce.output.basename", _FILE_PREFIX)
+    writer.options(lineSep="\0", compression="none", maxRecordsPerFile=records_per_file).text(folder)
+    (Location(pages.sparkSession, folder) / _FINISHED).write_text("")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per logical record of the `.warc` and `.warc.gz` files in `folder`.
+    """One row per logical record of the `.warc` and `.warc.gz` files in `folder`, or of `write_archives`.
 
     Columns: record_id, record_type, url, date, content_type, refers_to, stated_digest, page_id, payload
     and problem. The payload is an HTTP message's body without chunked framing, or else the whole block;
@@ -107,9 +111,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     origin, ordered by number, and checked against the total length.
 
     A record that can't be restored has a null payload and a `problem`, and so has one extra row for a
-    file that breaks off. A record stored twice is returned twice. Each file must fit into a task.
+    file that breaks off. A record stored twice is returned twice. Each file must fit into a task. A folder
+    that `write_archives` didn't finish is an error, and one without archives gives no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    names = f"{{*.warc,*.warc.gz,{_FILE_PREFIX}-*.txt}}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    if not (Location(spark, folder) / _FINISHED).exists():
+        has_parts = any(name.endswith(".txt") for name in files.inputFiles())
+        if has_parts or (Location(spark, folder) / "_temporary").exists():
+            raise FileNotFoundError(f"{folder} lacks {_FINISHED}: its archives were not written to the end")
     files = files.select("path", "content")
     grouped = (
         _flat_map(files, _segments, _SEGMENT)
@@ -128,6 +138,7 @@ def payload_index(archived: DataFrame) -> DataFrame:
 
     Length and SHA-256 are measured on the payloads that were read. A revisit gets those of the record
     that it refers to, and that record's page id as `refers_to`; all three are null if it is missing.
+    No records give no rows.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     measured = archived.select(

@@ -45,7 +45,7 @@ def test_odd_pages_survive_a_round_trip_across_files(spark, tmp_path):
     folder = tmp_path / "archives"
     pages = with_clashes(small_table(spark, rows, SCHEMA))
     write_archives(pages, str(folder), segment_bytes=301, chunk_bytes=7, records_per_file=1000)
-    files = sorted(folder.glob("*.warc.gz"))
+    files = sorted(folder.glob("warc-*.txt"))
     assert len(files) > 5
     assert all(gzip.decompress(file.read_bytes()).endswith(b"\r\n\r\n") for file in files)
 
@@ -58,6 +58,12 @@ def test_odd_pages_survive_a_round_trip_across_files(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(pages, str(folder))
 
+    unfinished = tmp_path / "unfinished"
+    unfinished.mkdir()
+    (unfinished / files[0].name).write_bytes(files[0].read_bytes())
+    with pytest.raises(FileNotFoundError, match="not written to the end"):
+        read_archives(spark, str(unfinished))
+
 
 def test_segments_are_ordered_and_verified(spark, tmp_path):
     a, b, c, size = MESSAGE[:30], MESSAGE[30:-20], MESSAGE[-20:], len(MESSAGE)
@@ -66,8 +72,9 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
         segment("open", 1, a), segment("forked", 1, a), segment("forked", 2, b + c, size),
     ]
     second = [
-        segment("whole", 1, a), segment("whole", 2, b), segment("gap", 3, c, size), segment("short", 2, c, size),
-        segment("orphan", 2, c, size), segment("forked", 2, c + b, size), record({"WARC-Record-ID": "info"}, b"x"),
+        segment("whole", 1, a), segment("whole", 2, b), segment("gap", 3, c, size),
+        segment("short", 2, c, size), segment("orphan", 2, c, size), segment("forked", 2, c + b, size),
+        record({"WARC-Record-ID": "info"}, b"x"),
     ]
     (tmp_path / "one.warc.gz").write_bytes(b"".join(first) + segment("cut", 1, a)[:40])
     (tmp_path / "two.warc").write_bytes(gzip.decompress(b"".join(second)))
