@@ -1,10 +1,18 @@
 """Exact top-k search by inner product with the threshold algorithm (Fagin, Lotem and Naor 2001).
 
-Items are dealt into shards and queries into blocks, both of bounded size; each block meets each shard
-in one task, and the shards' best are merged. Nothing is broadcast, so both sides may be of any size.
+Items that lie close together form shards of bounded size, and each shard's range in every dimension bounds
+what a query can score there. A query first searches a few scouts, items from all over. Its k-th best among
+them is a floor for its result, so it then visits only the shards whose bound reaches that floor.
+
+Items are never copied: a shard goes to one task, and its queries stream past it in blocks. Nothing is
+broadcast, so both sides may be of any size.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +21,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopwise.sources.scratch import materialize_counted
+from stopwise.operators.ordered import number_all
+from stopwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# Scouts and items are vectors, and so are a shard's bounds: its highest components, then its lowest.
+_VECTOR = pa.schema({"id": pa.int64(), "vector": pa.list_(pa.int64()), "shard": pa.int64()})
+_VISIT = pa.schema([*_VECTOR, ("serial", pa.int64()), ("floor", pa.int64())])
 _FOUND = pa.schema(dict.fromkeys(["serial", "query_id", "id", "score"], pa.int64()))
 _LONG = np.iinfo(np.int64)
 
+# Components per shard (32 MiB as doubles), and the share of that which the scouts, or a page of bounds, take.
+_VALUES_PER_SHARD = 1 << 22
+_SCOUT_SHARE = 1 / 8
+
 # Entries taken from all lists together between two checks of the bound, at most.
 _ENTRIES_PER_STEP = 2048
 
+# Shards are cut along a Z-order curve of this many bits through the first few dimensions.
+_CURVE_BITS, _CURVE_DIMENSIONS = 36, 12
+
 
 def top_k_inner_products(
     items: DataFrame,
@@ -29,7 +48,7 @@ def top_k_inner_products(
     scale: float = 64,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    items_per_shard: int = 16_384,
+    items_per_shard: int | None = None,
     queries_per_block: int = 2048,
 ) -> DataFrame:
     """For each query its `k` best items of other ids: query_id, rank (from 1), the item's id, score.
@@ -41,42 +60,81 @@ def top_k_inner_products(
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter vectors are
     padded with zeros. A repeated item can take several ranks; a repeated query is answered each time.
     """
-    items, n_items = materialize_counted(_quantised(items, vec_id, vector, scale), "items")
-    queries, n_queries = materialize_counted(_quantised(queries, vec_id, vector, scale), "queries")
-    blocks = max(math.ceil(n_queries / queries_per_block), 1)
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(max(n_items / items_per_shard, cores / blocks))
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.hash("serial"), F.lit(count))
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    items = items.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    queries = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
-    found = (
-        items.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
-        .applyInArrow(lambda shard, block: _search(shard, block, k), from_arrow_schema(_FOUND))
-    )
+    shards = Shards(quantised(items, vec_id, vector, scale), items_per_shard)
+    visits = shards.visits(quantised(queries, vec_id, vector, scale), k, queries_per_block)
+    found = _stream_past(shards.items, visits, "shard", queries_per_block, partial(_search, k=k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(vec_id), "score")
 
 
+class Shards:
+    """`quantised` vectors, stored as `items` with their `shard`.
+
+    Unless `items_per_shard` is given, shards are as large as a task can hold, but there is one for each core.
+    """
+
+    def __init__(self, vectors: DataFrame, items_per_shard: int | None = None):
+        magnitude = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+        vectors, seen = materialize_measured(
+            vectors, "vectors", n=F.count("*"), dimensions=F.max(F.size("vector")), largest=F.max(magnitude)
+        )
+        self._cores = vectors.sparkSession.sparkContext.defaultParallelism
+        self._dimensions = seen["dimensions"] or 1
+        capacity = items_per_shard or math.ceil(_VALUES_PER_SHARD / self._dimensions)
+        size = items_per_shard or min(capacity, seen["n"] // self._cores + 1)
+        self._per_page = math.ceil(capacity * _SCOUT_SHARE)
+        self._pages, self._capacity = seen["n"] // size // self._per_page + 1, capacity
+        self._scout_every = max(math.ceil(seen["n"] / self._per_page), round(1 / _SCOUT_SHARE))
+
+        on_curve = vectors.withColumn("place", _z_order(self._dimensions, seen["largest"] or 0.0))
+        numbered = number_all(on_curve, ["place", "serial"])
+        self._numbered = materialize(numbered.select("id", "vector", "position"), "items")
+        self.items = self._numbered.selectExpr("id", "vector", f"(position - 1) DIV {size} AS shard")
+
+    def visits(self, queries: DataFrame, k: int, queries_per_block: int = 2048) -> DataFrame:
+        """The `quantised` queries with their `floor`, once for each `shard` that may hold one of their best.
+
+        The bounds are listed in pages of limited size. Queries are dealt into lanes, and each lane has its
+        own copy of the scouts and of each page.
+        """
+        queries, count = materialize_counted(queries, "queries")
+        lanes = max(min(self._cores, count // queries_per_block), count // self._capacity) + 1
+        bounds_of = partial(_bounds, dimensions=self._dimensions)
+        bounds = self.items.groupBy("shard").applyInArrow(lambda own: bounds_of(own), self.items.schema)
+        scouts = self._numbered.where(F.col("position") % self._scout_every == 0).drop("position")
+
+        def at_desks(rows: DataFrame, first: Column, how_many: int, apart: int = 1) -> DataFrame:
+            desks = F.sequence(first, first + (how_many - 1) * apart, F.lit(apart))
+            return rows.withColumn("desk", F.explode(desks))
+
+        guides = at_desks(bounds, F.expr(f"shard DIV {self._per_page}") * lanes, lanes).unionByName(
+            at_desks(scouts, F.lit(0), self._pages * lanes), allowMissingColumns=True
+        )
+        asking = at_desks(queries, F.pmod(F.hash("serial"), F.lit(lanes)), self._pages, apart=lanes)
+        return _stream_past(guides, asking, "desk", queries_per_block, partial(_direct, k=k), _VISIT)
+
+
 def threshold_search(
-    items: np.ndarray, item_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int
+    items: np.ndarray,
+    item_ids: np.ndarray,
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    k: int,
+    floors: np.ndarray | None = None,
+    rising: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Row of the query, row of the item and score of each query's best `k`; and how many were scored.
 
     Every dimension has a list of the items sorted by it, read from the top for a positive component of
     the query and from the bottom for a negative one. An item met in any list is scored in full. No
     unseen item can beat the score of the values at the current depth, so a query stops when its k-th
-    best exceeds that bound. The queries walk the lists together. Ties go to the earlier row.
+    best exceeds that bound, or the floor does below which it wants no result. The queries walk the lists
+    together. Ties go to the earlier row. `rising` passes in the lists if they are already sorted.
     """
     n, dimensions = items.shape
-    rising = np.argsort(items, axis=0)
+    rising = np.argsort(items, axis=0) if rising is None else rising
+    floors = np.full(len(queries), -np.inf) if floors is None else floors
     falling, columns = rising[::-1], np.arange(dimensions)
     # A result is the single number score * n - row, which orders by both.
     best = np.full((len(queries), k), -np.inf, items.dtype)
@@ -97,15 +155,16 @@ def threshold_search(
         best[running] = np.partition(np.hstack([best[running], results]), -k, axis=1)[:, -k:]
         highest, lowest = items[falling[depth - 1], columns], items[rising[depth - 1], columns]
         bounds = np.maximum(asked * highest, asked * lowest).sum(axis=1)
-        running = running[best[running, 0] <= bounds * n]
+        running = running[(best[running, 0] <= bounds * n) & (floors[running] <= bounds)]
 
-    query_rows, places = np.nonzero(best > -np.inf)
+    query_rows, places = np.nonzero(best > ((floors - 1) * n)[:, None])
     results = best[query_rows, places]
     item_rows = -results % n
     return query_rows, item_rows.astype(np.int64), (results + item_rows) // n, scored
 
 
-def _quantised(rows: DataFrame, vec_id: str, vector: str, scale: float) -> DataFrame:
+def quantised(rows: DataFrame, vec_id: str, vector: str, scale: float) -> DataFrame:
+    """The usable rows as a distinct `serial`, their `id`, and their integer `vector`."""
     components = rows[vector].cast("array<double>")
     usable = rows[vec_id].isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf)
     return rows.where(usable).select(
@@ -115,20 +174,111 @@ def _quantised(rows: DataFrame, vec_id: str, vector: str, scale: float) -> DataF
     )
 
 
-def _search(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
-    shard = shard.sort_by("id")
-    vectors = pa.chunked_array([*shard["vector"].chunks, *block["vector"].chunks])
+def _z_order(dimensions: int, largest: float) -> Column:
+    """The bits of a vector's first components, interleaved from the highest down."""
+    used = min(dimensions, _CURVE_DIMENSIONS)
+    bits = _CURVE_BITS // used
+    components = (F.coalesce(F.get("vector", axis), F.lit(0)) for axis in range(used))
+    cells = [F.floor((x + largest) / (2 * largest + 1) * (1 << bits)) for x in components]
+    digits = (F.bit_get(cell, F.lit(bit)) for bit in reversed(range(bits)) for cell in cells)
+    return reduce(lambda place, digit: 2 * place + digit, digits, F.lit(0).cast("bigint"))
+
+
+def _stream_past(
+    residents: DataFrame,
+    visitors: DataFrame,
+    place: str,
+    block_rows: int,
+    meet: Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """What `meet` makes of each place's residents, which it gets at once, and its visitors, in blocks."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Table]]:
+        for batch in batches:
+            kinds = 2 * batch[place].to_numpy() + batch["visits"].to_numpy()
+            firsts = np.union1d(np.flatnonzero(np.diff(kinds)) + 1, np.arange(0, len(batch), block_rows))
+            for first, last in pairwise([*firsts, len(batch)]):
+                yield *divmod(kinds[first], 2), pa.table(batch[first:last])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, at_place in groupby(runs(batches), itemgetter(0)):
+            living = None
+            for visits, parts in groupby(at_place, itemgetter(1)):
+                blocks = map(itemgetter(2), parts)
+                if not visits:
+                    living = pa.concat_tables(blocks)
+                elif living:
+                    for result in meet(living, blocks):
+                        yield from result.cast(schema).to_batches()
+
+    everyone = residents.withColumn("visits", F.lit(0)).unionByName(
+        visitors.withColumn("visits", F.lit(1)), allowMissingColumns=True
+    )
+    residents_first = everyone.repartition(place).sortWithinPartitions(place, "visits")
+    return residents_first.mapInArrow(compute, from_arrow_schema(schema))
+
+
+def _matrix(vectors: pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
+    """Vectors padded with zeros to the longest, or else padded or cut to `dimensions`."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(lengths), max(lengths.max(initial=1), dimensions or 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :dimensions]
+
+
+def _exact(items: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Doubles hold integers exactly up to 2^53 and multiply fast; Python's integers take the rest."""
+    largest = math.prod(max(int(side.max()), -int(side.min()), 1) for side in (items, queries))
+    kind = np.float64 if (largest + 1) * items.size < 1 << 53 else object
+    return items.astype(kind), queries.astype(kind)
+
+
+class _SortedLists:
+    """Items by id, with their lists sorted once for any number of blocks of queries."""
+
+    def __init__(self, items: pa.Table):
+        items = items.sort_by("id")
+        self.ids, self._items = items["id"].to_numpy(), _matrix(items["vector"])
+        self._rising = np.argsort(self._items, axis=0)
+
+    def best(self, block: pa.Table, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of the query, id of the item and score. The least long stands for no floor."""
+        items, queries = _exact(self._items, _matrix(block["vector"], self._items.shape[1]))
+        floors = np.where(floors == _LONG.min, -np.inf, floors.astype(items.dtype))
+        asking, found, scores, _ = threshold_search(
+            items, self.ids, queries, block["id"].to_numpy(), k, floors, self._rising
+        )
+        return asking, self.ids[found], scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
+def _bounds(shard: pa.Table, dimensions: int) -> pa.Table:
+    items = _matrix(shard["vector"], dimensions)
+    extremes = np.append(items.max(axis=0), items.min(axis=0))
+    return pa.table([[None], [extremes], shard["shard"][:1]], schema=_VECTOR)
+
+
+def _direct(guides: pa.Table, blocks: Iterator[pa.Table], k: int) -> Iterator[pa.Table]:
+    page, scouts = guides.filter(guides["shard"].is_valid()), guides.filter(guides["shard"].is_null())
+    bounds, lists = _matrix(page["vector"]), _SortedLists(scouts)
+    for block in blocks if page else []:
+        floors = np.full(len(block), _LONG.min)
+        if scouts:
+            asking, _, scores = lists.best(block, k, floors)
+            has_enough = np.bincount(asking, minlength=len(block)) == k
+            floors[has_enough] = scores[has_enough[asking]].reshape(-1, k).min(axis=1)
+        queries = _matrix(block["vector"], bounds.shape[1] // 2)
+        extremes, signed = _exact(bounds, np.hstack([queries.clip(min=0), queries.clip(max=0)]))
+        query, shard = np.nonzero((signed @ extremes.T).clip(min=_LONG.min) >= floors[:, None])
+        portions = 1 + queries.shape[1] * len(query) // _VALUES_PER_SHARD
+        for some in np.array_split(np.arange(len(query)), portions):
+            sent = block.take(query[some])
+            columns = [sent["id"], sent["vector"], page["shard"].take(shard[some]), sent["serial"]]
+            yield pa.table([*columns, floors[query[some]]], _VISIT.names)
+
 
-    # Doubles hold integers exactly up to 2^53 and multiply fast; Python's integers take the rest.
-    largest = max(int(matrix.max()), -int(matrix.min())) ** 2 * matrix.shape[1]
-    exact = np.float64 if (largest + 1) * len(shard) < 1 << 53 else object
-    items, queries = np.split(matrix.astype(exact), [len(shard)])
-    item_ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-    asking, found, scores, _ = threshold_search(items, item_ids, queries, query_ids, k)
-    scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-    return pa.table([block["serial"].take(asking), query_ids[asking], item_ids[found], scores], schema=_FOUND)
+def _search(shard: pa.Table, blocks: Iterator[pa.Table], k: int) -> Iterator[pa.Table]:
+    lists = _SortedLists(shard)
+    for block in blocks:
+        asking, *found = lists.best(block, k, block["floor"].to_numpy())
+        yield pa.table([block["serial"].take(asking), block["id"].take(asking), *found], _FOUND.names)

@@ -6,7 +6,7 @@ from operator import mul
 import numpy as np
 import pytest
 
-from stopwise.llm.top_k import threshold_search, top_k_inner_products
+from stopwise.llm.top_k import Shards, quantised, threshold_search, top_k_inner_products
 from stopwise.sources.literal import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import plan_of
@@ -53,6 +53,22 @@ def test_shards_and_blocks_give_the_exact_result_with_ties(spark, dimensions, va
     assert sorted(map(tuple, found.collect())) == brute_force(items, items[:40], 5)
 
 
+def test_in_few_dimensions_a_query_skips_most_shards_and_stays_exact(spark):
+    items = list(enumerate(np.random.default_rng(3).normal(0, 9, (40_000, 2)).tolist()))
+    vectors, queries = (
+        quantised(small_table(spark, rows, SCHEMA), "vec_id", "embedding", 64) for rows in (items, items[:10])
+    )
+    assert Shards(vectors, items_per_shard=1000).visits(queries, k=3).count() < 0.3 * 10 * 40
+    found = search(spark, items, items[:10], 3, items_per_shard=1000)
+    assert sorted(map(tuple, found.collect())) == brute_force(items, items[:10], 3)
+
+
+def test_shards_that_fill_several_pages_of_bounds(spark):
+    items = list(enumerate(np.random.default_rng(4).normal(0, 1, (300, 3)).tolist()))
+    found = search(spark, items, items[:50], 2, items_per_shard=20, queries_per_block=7)
+    assert sorted(map(tuple, found.collect())) == brute_force(items, items[:50], 2)
+
+
 def test_odd_vectors(spark):
     items = [
         (1, None), (2, [1.0, None]), (3, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (None, [1.0, 1.0]), (5, []),
