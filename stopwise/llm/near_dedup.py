@@ -72,6 +72,10 @@ class Similarity:
         return per_text(compute, "double", one, other)
 
 
+# An edited word changes five shingles, so 0.8 allows about one edit in 45 words. This allows one in 12.
+EDITED_COPIES = Similarity(threshold=0.4, bands=96, band_slots=3)
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -3,16 +3,20 @@
 Put all shingles into one order. Two bags overlap by no more than what either has left from their first
 common shingle on, so similar bags must meet early. With rare shingles first, a passage that many
 documents share comes too late to pair them. Any order is exact; frequency only makes it selective.
+
+Variants of one template do meet early, even if they differ too much. So each bag also has a short row of
+parity bits, of which every shingle flips one (Sandes et al. 2020). Two bags differ in at least as many
+shingles as their bits do, which rules out nearly all such pairs inside the join, before they are ever rows.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.texts import Bags, lists_of, per_text, struct_of
+from stopwise.llm.texts import Bags, lists_of, owners_of, per_text, ranks_in, scramble, struct_of
 from stopwise.operators.joins import join_splittable
 from stopwise.sources.scratch import materialize
 
@@ -22,6 +26,8 @@ BagsOf = Callable[[pa.Array], Bags]
 _COUNTERS = 1 << 21
 _SLACK = 1e-6
 
+_PARITY_WORDS = 32
+
 
 def pairs_across_classes(docs: DataFrame, bags_of: BagsOf, threshold: float) -> DataFrame:
     """Pairs of keys (one, other) that include all pairs at or above `threshold` with different roots.
@@ -30,19 +36,33 @@ def pairs_across_classes(docs: DataFrame, bags_of: BagsOf, threshold: float) ->
     only if the bounds allow a match, so the pairs inside a class are never formed.
     """
     docs = docs.repartition("key")
-    prefixes = materialize(_prefixes(docs, bags_of, threshold, _frequencies(docs, bags_of)), "prefixes")
+    described = materialize(_describe(docs, bags_of, threshold, _frequencies(docs, bags_of)), "prefixes")
+    prefixes = described.select("key", "root", F.inline("prefix"))
+    shingles = prefixes.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("contested"))
+    prefixes = join_splittable(prefixes, shingles.where("contested"), ["shingle"], "left_semi")
+    prefixes = materialize(prefixes.join(described.select("key", "parity"), "key"), "contested")
     # The smaller bag of a pair must be able to match one of at least its own size.
     smaller = prefixes.where("reach >= size").select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("key", "root", "size", "reach"))
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in prefixes.drop("shingle").columns)
     )
     classes = smaller.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
+        F.min("other_size").alias("least_size"),
+        F.max("other_reach").alias("most_reach"),
+        F.when(F.count("*") == 1, F.any_value("other_parity")).alias("only_parity"),
     )
+
+    def may_be_similar(other_size: str, other_parity: str) -> Column:
+        differing = " + ".join(f"bit_count(parity[{i}] ^ {other_parity}[{i}])" for i in range(_PARITY_WORDS))
+        allowed = (F.col("size") + F.col(other_size)) * ((1 - threshold) / (1 + threshold))
+        return F.isnull(other_parity) | (F.expr(differing) <= allowed + _SLACK)
+
     return (
         join_splittable(prefixes, classes, ["shingle"])
         .where("root != other_root AND least_size <= least(size, reach) AND size <= most_reach")
+        .where(may_be_similar("least_size", "only_parity"))
         .join(smaller, ["shingle", "other_root"])
         .where("other_size <= least(size, reach) AND size <= other_reach")
+        .where(may_be_similar("other_size", "other_parity"))
         .select(F.least("key", "other_key").alias("one"), F.greatest("key", "other_key").alias("other"))
         .distinct()
     )
@@ -68,8 +88,8 @@ def _frequencies(docs: DataFrame, bags_of: BagsOf) -> np.ndarray:
     return frequencies
 
 
-def _prefixes(docs: DataFrame, bags_of: BagsOf, threshold: float, frequencies: np.ndarray) -> DataFrame:
-    """The shingles at which a document can first meet a similar one, of `reach` shingles at most."""
+def _describe(docs: DataFrame, bags_of: BagsOf, threshold: float, frequencies: np.ndarray) -> DataFrame:
+    """A document's `parity`, and the `prefix` in which it can first meet a similar one of up to `reach`."""
 
     def compute(texts: pa.Array) -> pa.Array:
         bags = bags_of(texts)
@@ -83,7 +103,16 @@ def _prefixes(docs: DataFrame, bags_of: BagsOf, threshold: float, frequencies: n
             size=sizes[early],
             reach=np.floor(left[early] * (1 + 1 / threshold) - sizes[early] + _SLACK),
         )
-        return lists_of(entries, owners[early], len(texts))
+        return struct_of(prefix=lists_of(entries, owners[early], len(texts)), parity=_parity(bags))
+
+    prefix = "array<struct<shingle: bigint, size: bigint, reach: bigint>>"
+    found = per_text(compute, f"struct<prefix: {prefix}, parity: array<bigint>>", F.col("text"))
+    return docs.select("key", "root", found.alias("found")).select("key", "root", "found.*")
+
 
-    prefix = per_text(compute, "array<struct<shingle: bigint, size: bigint, reach: bigint>>", F.col("text"))
-    return docs.select("key", "root", prefix.alias("prefix")).select("key", "root", F.inline("prefix"))
+def _parity(bags: Bags) -> pa.Array:
+    """Per bag, `_PARITY_WORDS` words of bits. Every repeat of a shingle flips a bit of its own."""
+    repeats = scramble(np.repeat(bags.elements, bags.weights) + ranks_in(bags.weights).view(np.uint64))
+    bits, words = repeats % (64 * _PARITY_WORDS), np.zeros((len(bags.sizes), _PARITY_WORDS), np.uint64)
+    np.bitwise_xor.at(words, (owners_of(bags.sizes), bits >> 6), np.uint64(1) << (bits & 63))
+    return pa.FixedSizeListArray.from_arrays(words.view(np.int64).ravel(), _PARITY_WORDS)

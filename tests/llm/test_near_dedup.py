@@ -10,7 +10,7 @@ import pytest
 
 from stopwise.llm.bag_minhash import signatures, weighted_jaccard
 from stopwise.llm.components import connected_components
-from stopwise.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from stopwise.llm.near_dedup import EDITED_COPIES, Similarity, drop_near_duplicates, near_duplicate_classes
 from stopwise.llm.prefix_filter import pairs_across_classes
 from stopwise.llm.queries import near_duplicates, read_table
 from stopwise.sources.literal import small_table
@@ -98,6 +98,30 @@ def test_neither_a_shared_passage_nor_a_class_is_expanded_into_pairs(spark):
     assert proposed(spark, sharing | copies, root="least(doc_id, 500)") == set()
 
 
+@pytest.mark.parametrize("variants", [300, 600])
+def test_variants_of_a_template_under_the_threshold_are_hardly_ever_verified(spark, variants):
+    chance, texts = random.Random(variants), {}
+    for number in range(variants):
+        words = prose(0, 200)
+        for place, word in zip(chance.sample(range(200), 4), prose(number + 1, 4), strict=True):
+            words[place] = word
+        texts[number] = " ".join(words)
+    similar, found = similar_pairs(texts), proposed(spark, texts)
+    assert set() < similar <= found and len(found) < 2 * len(similar)
+
+
+def test_copies_with_up_to_eight_edits_in_a_hundred_words_are_found_on_request(spark):
+    chance, rows = random.Random(6), []
+    for number in range(150):
+        original = prose(1000, 40) + prose(number, 160)
+        edited = set(chance.sample(range(200), 6 + number % 11))
+        copy = ["?" if place in edited else word for place, word in enumerate(original)]
+        rows += [(number, original), (number + 500, copy)]
+    found = dict(near_duplicate_classes(documents(spark, rows), EDITED_COPIES).drop("class_size").collect())
+    assert all(class_id in (doc_id, doc_id - 500) for doc_id, class_id in found.items())
+    assert sum(found[number + 500] == number for number in range(150)) >= 0.98 * 150
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     texts = borderline_texts() | {900: " ".join(prose(900, 84)), 901: " ".join(prose(900, 104))}
     expected = brute_force_classes(texts)
@@ -120,6 +144,12 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter([1, 4, 6, 7, 9, 9, None])
 
 
+def test_rows_with_null_or_shared_ids_are_classed_by_their_own_texts(spark):
+    rows = [(9, "twice"), (9, "twice"), (9, "same id"), (None, "twice"), (None, "no id")]
+    found = Counter(map(tuple, near_duplicate_classes(documents(spark, rows)).collect()))
+    assert found == {(9, 9, 3): 2, (9, 9, 1): 1, (None, 9, 3): 1, (None, None, 1): 1}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
