@@ -29,7 +29,10 @@ _LINE_BYTES = byte_class(set(range(256)) - set(b"\n\r"))
 
 
 def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The id of each row and the `STATISTICS` of its whole text; all are 0 for a null or empty one."""
+    """The id of each row and the `STATISTICS` of its whole text; all are 0 for a null or empty one.
+
+    Repeated rows each get their row, and an empty table gives none.
+    """
     kind = f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>"
     measured = docs.select(doc_id, per_text(_measure, kind, docs[text]).alias("statistics"))
     return measured.select(doc_id, "statistics.*")
@@ -51,7 +54,8 @@ def fit_quality_model(
 def with_quality(statistics: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
     """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` on, else 0.
 
-    Every row is scored, those of empty texts and repeated ones too, and no Python runs for it.
+    Every row is scored, those of empty texts and repeated ones too, and no Python runs for it. An empty
+    table stays empty.
     """
     scored = statistics.withColumn("score", model.probability())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

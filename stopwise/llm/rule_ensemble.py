@@ -85,7 +85,7 @@ def fit_rule_ensemble(
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree.toDebugString, features)})
     if not rules:
         return constant
-    intercept, *weights = _lasso(*_patterns(sample, rules), penalty).tolist()
+    intercept, *weights = lasso(*_patterns(sample, rules), penalty).tolist()
     return RuleEnsemble(intercept, {rule: one for rule, one in zip(rules, weights, strict=True) if one})
 
 
@@ -132,7 +132,7 @@ def _patterns(sample: DataFrame, rules: Sequence[Rule]) -> tuple[np.ndarray, np.
     return matrix.reshape(len(counts), -1).astype(float), patterns["label"].to_numpy(), counts / counts.sum()
 
 
-def _lasso(met: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
+def lasso(met: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
     """Logistic weights with an L1 penalty on all but the first, by Newton steps and coordinate descent.
 
     Rules are not scaled, so one that few rows meet needs more evidence to stay.

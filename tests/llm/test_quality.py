@@ -1,11 +1,14 @@
 """Text statistics and the rule ensemble."""
 
+import shutil
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.llm.quality import STATISTICS, fit_quality_model, text_statistics, with_quality
-from stopwise.llm.queries import quality_scores, read_table
-from stopwise.llm.rule_ensemble import fit_rule_ensemble
+from stopwise.llm.queries import is_held_out, quality_scores, read_table
+from stopwise.llm.rule_ensemble import fit_rule_ensemble, lasso
 from stopwise.sources.literal import small_table
 from tests.llm.corpus import documents, with_clashes
 from tests.support import plan_of, rows_of
@@ -14,16 +17,30 @@ LABELS = "doc_id bigint, quality int"
 
 
 def test_statistics_cover_whole_texts(spark):
-    texts = [None, "", "Go go go!\nx #1\nx #1", "ab " * 200_000 + "$" * 600_000]
+    texts = [None, "", "Go go go!\nx #1\nx #1", "ab " * 200_000 + "$" * 600_000, "a, b c. a, b c."]
     rows = rows_of(text_statistics(documents(spark, enumerate(texts))))
     assert all(row[name] == 0 for row in rows[:2] for name in STATISTICS)
     expected = {
         "words": 7, "words_per_line": 7 / 3, "capital_share": 1 / 19, "symbol_share": 2 / 19,
         "stutter_share": 1 / 7, "top_word_share": 2 / 7, "repeated_word_share": 3 / 7,
-        "repeated_line_share": 1 / 3,
+        "repeated_line_share": 1 / 3, "digit_share": 2 / 19, "emphasis_share": 1 / 19, "word_bytes": 13 / 7,
+        "one_byte_word_share": 2 / 7,
     }
     assert {name: rows[2][name] for name in expected} == pytest.approx(expected)
     assert rows[3]["symbol_share"] == 0.5
+    assert (rows[4]["punctuation_share"], rows[4]["repeated_trigram_share"]) == (4 / 15, 1 / 4)
+
+
+def test_the_lasso_equals_plain_proximal_gradient_descent():
+    draw, penalty = np.random.default_rng(2), 0.02
+    met = np.column_stack([np.ones(300), draw.random((300, 8)) < 0.4])
+    labels = (draw.random(300) < 1 / (1 + np.exp(1 - 3 * met[:, 1] + 2 * met[:, 2]))).astype(float)
+    weights = np.zeros(9)
+    for _ in range(5000):
+        weights -= met.T @ (1 / (1 + np.exp(-met @ weights)) - labels) / 300
+        weights[1:] -= weights[1:].clip(-penalty, penalty)
+    assert 2 < np.count_nonzero(weights) < 7
+    assert lasso(met, labels, np.full(300, 1 / 300), penalty) == pytest.approx(weights, abs=1e-4)
 
 
 def test_a_planted_conjunction_is_found_and_compiled(spark):
@@ -62,3 +79,12 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_dir):
     rows = rows_of(scored.where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id"))
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) >= 0.9
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, data_dir, tmp_path):
+    flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = read_table(spark, data_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    shutil.copy(f"{data_dir}/documents.parquet", tmp_path)
+    before, after = (sorted(quality_scores(spark, folder).collect()) for folder in (data_dir, str(tmp_path)))
+    assert before == after
