@@ -1,7 +1,7 @@
 """From raw documents to a training mix: language, near copies, benchmark passages, secrets, weights.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. Extra columns are passed on, a null
+tables. All return the columns that they were given. Extra columns are passed on, a null
 or shared id never merges different texts, and an empty table stays empty.
 """
 
@@ -14,7 +14,7 @@ from stopwise.llm.mixing import mix_sources
 from stopwise.llm.near_dedup import drop_near_duplicates
 from stopwise.llm.queries import is_held_out, read_table, rotating_weights
 from stopwise.llm.secret_scan import redact_secrets
-from stopwise.sources.scratch import materialize
+from stopwise.sources.scratch import Relay
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written to the shared folder and replaces the last."""
+    docs, stored = read_table(spark, sf_dir, "documents"), Relay()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = stored.materialize(stage(spark, docs, sf_dir), name)
     return docs

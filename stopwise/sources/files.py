@@ -58,12 +58,6 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, name: str) -> None:
-        """Give this file another name in its folder, which must be free."""
-        target = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
-        if self._system.exists(target) or not self._system.rename(self._path, target):
-            raise OSError(f"{self} can't be renamed to {name}")
-
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
