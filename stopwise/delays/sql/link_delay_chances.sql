@@ -17,7 +17,7 @@ WITH calls AS (
 ), overall AS (
     SELECT i, j, coalesce(avg((reached = j)::INT), (i = j)::INT) AS share
     FROM range(4) AS earlier(i) CROSS JOIN range(4) AS later(j) LEFT JOIN steps USING (i)
-    GROUP BY ALL
+    GROUP BY i, j
 )
 SELECT a, b, i, j, (count(*) FILTER (reached = j) + share) / (count(reached) + 1) AS chance
 FROM (SELECT DISTINCT station AS a, next_station AS b FROM trip_stations)
