@@ -1,5 +1,6 @@
 """Tables of links that a search joins again and again."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,10 +19,9 @@ ANY_TIME = 0
 BROADCAST_SETTING = "spark.stopwise.search.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
-
-# The links of a hub are copied this many times, and each search uses one of the copies.
+# The links of a hub are copied at least this many times, and each search uses one of the copies.
 SALT = "salt"
-HUB_COPIES = 16
+FEWEST_HUB_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,11 @@ class KeyedLinks:
 
     rows: DataFrame
     hubs: Sequence[int] = ()
+    copies: int = 1
 
     def salt(self, keys: Sequence[Column], search: Column) -> Column:
         """The copy in which a search finds the links of these keys."""
-        return F.when(_key_hash(keys).isin(self.hubs), F.pmod(F.hash(search), HUB_COPIES)).otherwise(0)
+        return F.when(_key_hash(keys).isin(self.hubs), F.pmod(F.hash(search), self.copies)).otherwise(0)
 
 
 class Links:
@@ -60,21 +61,26 @@ class Links:
         tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key = _key_hash([F.col(name) for name in keys])
         rows, layout, hubs = self.rows, [*keys, SLOT], self._hubs(key, tasks)
+        # More copies spread a hub's searches further but repeat its links; the root balances the two.
+        hub_copies = max(FEWEST_HUB_COPIES, math.ceil(4 * math.sqrt(max(hubs.values(), default=0))))
         if hubs:
-            copies = F.when(key.isin(hubs), HUB_COPIES).otherwise(1)
+            copies = F.when(key.isin(list(hubs)), hub_copies).otherwise(1)
             rows, layout = rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1))), [*layout, SALT]
         laid_out = rows.repartition(tasks, *layout).sortWithinPartitions(*layout).persist()
         try:
-            yield KeyedLinks(laid_out.hint("merge"), hubs)
+            yield KeyedLinks(laid_out.hint("merge"), list(hubs), hub_copies)
         finally:
             laid_out.unpersist()
 
-    def _hubs(self, key: Column, tasks: int) -> list[int]:
-        """The keys far above the average with over a quarter of a task's links: `4 * tasks` at most."""
+    def _hubs(self, key: Column, tasks: int) -> dict[int, float]:
+        """For each key far above the average, how many tasks' worth of links it has, if over a quarter.
+
+        There are `4 * tasks` of them at most.
+        """
         degrees = self.rows.groupBy(key.alias("key")).count()
         total, average = degrees.agg(F.sum("count"), F.avg("count")).first()
         hubs = degrees.where(F.col("count") > max(total / tasks / 4, 4 * average))
-        return [row.key for row in hubs.collect()]
+        return {hub: degree * tasks / total for hub, degree in hubs.collect()}
 
 
 def _key_hash(keys: Sequence[Column]) -> Column:
