@@ -22,6 +22,7 @@ from stopwise.plans.region import OpenRegion, Region
 from stopwise.plans.week import Week
 from stopwise.routing import arrivals, backtest, deadlines, graph, paths, routes, transfers
 from stopwise.routing.areas import Areas
+from stopwise.routing.growth import DIRECTIONS
 from stopwise.routing.isochrones import travel_times
 from stopwise.session import side_by_side
 from stopwise.sources import scratch
@@ -137,29 +138,32 @@ def k_latest_routes(spark: SparkSession, data_dir: str, *, k: int = 3, **options
 def robust_routes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the `k` latest routes that arrive in time with the wanted confidence, rain or not.
 
-    Further options are `k` (3) and `max_walk_m` (500). The routes' legs are stored next to them.
+    Further options are `k` (3) and `max_walk_m` (500).
     """
-    return _robust_routes(spark, data_dir, **options)[0]
+    planner, found = _robust_routes(spark, data_dir, False, **options)
+    return planner.deliver("robust_routes", found)
 
 
 def robust_route_legs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Those routes as a traveller follows them: vehicles, walks, names, times and each change's chance."""
-    return _robust_routes(spark, data_dir, **options)[1]
+    planner, found = _robust_routes(spark, data_dir, True, **options)
+    found, region = scratch.materialize(found, "routes"), planner.region
+    planner.deliver("robust_routes", found.drop(*DIRECTIONS))
+    return region.store.write("robust_route_legs", routes.route_legs(found, region.network_stops))
 
 
 def _robust_routes(
     spark: SparkSession,
     data_dir: str,
+    with_directions: bool,
     k: int = 3,
     max_walk_m: float = routes.MAX_WALK_M,
     requests: DataFrame | None = None,
     **options,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Planner, DataFrame]:
     region = Region(spark, data_dir, **options)
     planner = Planner(region, requests, lambda: region.risk_by_rain)
-    found = scratch.materialize(routes.robust_routes(*planner.inputs(), k, max_walk_m), "routes")
-    legs = region.store.write("robust_route_legs", routes.route_legs(found, region.network_stops))
-    return planner.deliver("robust_routes", found.drop("alightings", "legs")), legs
+    return planner, routes.robust_routes(*planner.inputs(), k, max_walk_m, with_directions=with_directions)
 
 
 def route_tradeoffs(
