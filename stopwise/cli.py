@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.functions.times import Period
 from stopwise.jobs import JOBS
 from stopwise.session import LOCAL_SETTINGS, build_session
 from stopwise.sources.catalog import register_view
@@ -18,11 +19,11 @@ from stopwise.sources.tables import SCHEMAS, Tables
 
 
 def _parameter(text: str) -> tuple[str, Any]:
-    """`name=value`, where the value is JSON, an ISO date or else plain text."""
+    """`name=value`, where the value is JSON, an ISO date, two of these joined by `..`, or else plain text."""
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
-    for convert in (json.loads, date.fromisoformat):
+    for convert in (json.loads, date.fromisoformat, Period.parse):
         try:
             return name, convert(value)
         except ValueError:

@@ -42,6 +42,12 @@ class Period:
         """Seven days starting with `first`."""
         return cls(first, first + timedelta(days=6))
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The period written as `2024-07-01..2024-07-07`."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     def days(self) -> list[date]:
         """Every day of the period."""
         return [self.first + timedelta(days=day) for day in range((self.last - self.first).days + 1)]

@@ -59,7 +59,7 @@ def test_a_busy_stop_stays_small_and_accurate_whatever_the_order_of_its_days(spa
         sketches.put(events, Period(date(2024, 7, first), date(2024, 7, last)))
     stored = spark.read.parquet(str(tmp_path / "delay_sketches"))
     assert stored.agg(F.max(F.length("sketch"))).first()[0] < 8 * 3.1 * PRECISION
-    rows = rows_of(sketches.between(Period(date(2024, 7, 2), date(2024, 7, 9))))
+    rows = rows_of(sketches.between(Period.parse("2024-07-02..2024-07-09")))
     assert {row["scope"] for row in rows} == {"1", "network"}
     for row in rows:
         assert_within_rank_error(row, (ids * 7919 % 2999 + ids % 4 * 200)[ids % 4 > 0])
