@@ -59,31 +59,32 @@ def spelling_variants(
     )
     vocabulary, seen = materialize_measured(counted, "vocabulary", most=F.max("n"))
 
-    best = F.min(F.struct((-F.col("near_n")).alias("rarity"), "near"))
-    is_form = -best["rarity"] >= ratio * F.col("n")
-    forms = near_words(vocabulary, symbols).groupBy("word", "n").agg(
-        F.count("*").alias("n_near"),
-        F.when(is_form, best["near"]).alias("form"),
-        F.when(is_form, -best["rarity"]).alias("form_n"),
-    )
-    forms = materialize(forms.drop("n"), "forms")
-    # Counts rise by the ratio at every step, which bounds the length of a chain of forms.
-    roots = _roots(forms, longest_chain=math.log(seen["most"] or 1, ratio))
-    return vocabulary.join(forms, "word", "left").join(roots, "word", "left").select(
+    best = F.min(F.struct((-F.col("near_n")).alias("rarity"), "near")).alias("best")
+    nearest = near_words(vocabulary, symbols).groupBy("word").agg(F.count("*").alias("n_near"), best)
+    best_n = -F.col("best.rarity")
+    is_form = best_n >= ratio * F.col("n")
+    forms = vocabulary.join(nearest, "word", "left").select(
         "word",
-        "form",
-        F.coalesce("root", "word").alias("root"),
+        F.when(is_form, F.col("best.near")).alias("form"),
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        "form_n",
+        F.when(is_form, best_n).alias("form_n"),
     )
+    forms = materialize(forms, "forms")
+    # Counts rise by the ratio at every step, which bounds the length of a chain of forms.
+    roots = _roots(forms, longest_chain=math.log(seen["most"] or 1, ratio))
+    root = F.coalesce("root", "word").alias("root")
+    return forms.join(roots, "word", "left").select("word", "form", root, "n", "n_near", "form_n")
 
 
 def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
-    """All near pairs (word, n, near, near_n), both ways, of a stored table of distinct words (word, n)."""
+    """All near pairs (word, near, near_n), both ways, of a stored table of distinct words (word, n).
+
+    They are partitioned by word, whose near words are limited by its length and the alphabet.
+    """
     is_near = per_text(one_edit_apart, "boolean", F.col("word"), F.col("near"))
     verified = candidate_pairs(vocabulary, symbols).withColumn("is_near", is_near).where("is_near")
-    return verified.drop("is_near").distinct()
+    return verified.drop("is_near").repartition("word").distinct()
 
 
 def candidate_pairs(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
@@ -102,7 +103,7 @@ def candidate_pairs(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     def neighbour_keys(words: pa.Array) -> pa.Array:
         return ReducedWords(words, symbols).neighbour_keys(sieve.passes)
 
-    return with_keys(neighbour_keys).join(reduced, "key").where("word != near").drop("key")
+    return with_keys(neighbour_keys).join(reduced, "key").where("word != near").drop("key", "n")
 
 
 def _roots(forms: DataFrame, longest_chain: float) -> DataFrame:
