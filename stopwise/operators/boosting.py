@@ -36,7 +36,10 @@ _CELLS_PER_RANGE = 2048 * BINS
 _ROWS_PER_BLOCK = 1 << 17
 _FEWEST_ENTRIES_PER_TASK = 250_000
 _MOST_VALUES_PER_TASK = 8_000_000
-_TREES_BETWEEN_WRITES = 5
+
+# New scores are written once a task would otherwise send so many rows down finished trees in every pass.
+_MOST_ROWS_RESCORED = 300_000
+_MOST_TREES_RESCORED = 10
 
 
 class Fit(NamedTuple):
@@ -220,6 +223,7 @@ class _Examples:
         needed = math.ceil(count * (entries + len(fits)) / _MOST_VALUES_PER_TASK)
         tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), needed)
         self.cells, self._fits, self._all_entries = cells, fits, count * (entries + 1)
+        self._rows_per_task = count / tasks
         self._unshuffled_cells = int(spark.conf.get(UNSHUFFLED_SETTING, str(UNSHUFFLED_CELLS)))
         self._relay = scratch.Relay()
         self._store(rows.repartition(tasks), partial(_pack, cells=cells, starts=starts))
@@ -234,7 +238,8 @@ class _Examples:
     def accept(self, trees: Sequence[Tree]) -> None:
         """Count one more finished tree of each fit in the scores."""
         self._recent = [[*earlier, tree] for earlier, tree in zip(self._recent, trees, strict=True)]
-        if len(self._recent[0]) == _TREES_BETWEEN_WRITES:
+        rescored = self._rows_per_task * sum(map(len, self._recent))
+        if rescored >= _MOST_ROWS_RESCORED or len(self._recent[0]) == _MOST_TREES_RESCORED:
             outdated = self._blocks
             self._store(outdated, partial(_rescore, recent=self._recent))
             outdated.unpersist()
