@@ -5,6 +5,9 @@ late at the next stop. The chain has one table of chances per pair of successive
 along a ride gives the chances at its end.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,21 @@ def delay_state(delay_sec: Column) -> Column:
     return sum((delay_sec > limit).cast("int") for limit in STATE_LIMITS_SEC)
 
 
+def carried_over(chances: Sequence[Column] | Column, link: Column) -> list[Column]:
+    """The chance of each state after a link, given those before it and the link's table."""
+    return [sum(chances[i] * link[i][j] for i in STATES) for j in STATES]
+
+
+def slack_second(slack_sec: Column) -> Column:
+    """The `second` under which `DelayChain.slack_table` lists a slack of 0 or more."""
+    return F.least(F.floor(slack_sec), F.lit(PLAUSIBLE_DELAY_SEC[1]))
+
+
+def chance_of_fitting(chances: Sequence[Column] | Column, fits: Column) -> Column:
+    """The chance that a delay fits into a slack. It is exactly 1 if all of every possible state does."""
+    return F.greatest(1 - sum(chances[state] * (1 - fits[state]) for state in STATES), F.lit(0.0))
+
+
 def recorded_steps(stop_events: DataFrame) -> DataFrame:
     """Each call with a known delay: `from_station`, `delay_sec` and `state`, and the run's next such call.
 
@@ -132,36 +150,63 @@ class DelayChain:
         The vehicle is boarded in the states of the first station's own calls, smoothed as links are. Within
         the state that the slack falls into, delays are spread like the network's plausible ones.
         """
-        most = PLAUSIBLE_DELAY_SEC[1]
-        delays = self._steps.where(F.col("delay_sec").between(*PLAUSIBLE_DELAY_SEC))
-        per_second = np.zeros(most + 1)
-        for second, calls in delays.groupBy(F.greatest("delay_sec", F.lit(0))).count().collect():
-            per_second[second] = calls
-        bands = np.split(per_second, np.add(STATE_LIMITS_SEC, 1))
-        below = np.concatenate([band.cumsum() / max(band.sum(), 1) for band in bands])
-        within = small_table(rides.sparkSession, enumerate(below), "second bigint, share_of_state double")
-        network = [band.sum() for band in bands] if per_second.any() else [state == 0 for state in STATES]
-        network = (np.array(network) / sum(network)).tolist()
-
-        in_state = [F.count_if(F.col("state") == state) for state in STATES]
-        boarding = delays.groupBy("from_station").agg(_smoothed(in_state, network).alias("at_start"))
         ridden = (
             self._with_links(rides.select("stations").distinct())
             .withColumn("from_station", F.col("stations")[0])
-            .transform(join_splittable, boarding, ["from_station"], "left")
-            .withColumn("at_start", F.coalesce("at_start", F.lit(network)))
+            .transform(self._with_start)
             .select("stations", F.aggregate("links", "at_start", _step).alias("at_end"))
         )
-        band, share = delay_state(F.col("second")), F.col("share_of_state")
-        fits = (F.when(band > state, 1.0).when(band == state, share).otherwise(0.0) for state in STATES)
-        chance = sum(F.col("at_end")[state] * fit for state, fit in enumerate(fits))
         return (
             join_splittable(rides, ridden, ["stations"])
-            .withColumn("second", F.least(F.floor("slack_sec"), F.lit(most)))
-            .join(within, "second")
-            .select(*rides.columns, F.least(chance, F.lit(1.0)).alias("chance_in_time"))
+            .withColumn("second", slack_second(F.col("slack_sec")))
+            .join(self.slack_table(), "second")
+            .select(*rides.columns, chance_of_fitting(F.col("at_end"), F.col("fits")).alias("chance_in_time"))
         )
 
+    def on_links(self, pairs: DataFrame) -> DataFrame:
+        """For pairs (from_station, to_station), what it takes to follow a ride one link at a time.
+
+        `boarded` holds the chances at the link's end for a vehicle that is boarded at its start, and
+        `carried` is the link's table, for one that was boarded earlier.
+        """
+        carried = F.coalesce("chances", F.lit(self.overall))
+        return (
+            join_splittable(self._with_start(pairs), self.links, ["from_station", "to_station"], "left")
+            .withColumn("carried", carried)
+            .select(*pairs.columns, "carried", _step(F.col("at_start"), F.col("carried")).alias("boarded"))
+        )
+
+    def slack_table(self) -> DataFrame:
+        """Per whole `second` of slack up to the longest plausible delay, each state's share that `fits`."""
+        calls = self._calls_per_second
+        seconds = np.arange(len(calls))
+        band, states = np.searchsorted(STATE_LIMITS_SEC, seconds)[:, None], np.array(STATES)
+        up_to = np.cumsum(calls[:, None] * (band == states), axis=0)
+        fits = np.where(band > states, 1.0, up_to / up_to[-1].clip(min=1))
+        return small_table(self._steps.sparkSession, enumerate(fits), "second bigint, fits array<double>")
+
+    @property
+    def _plausible(self) -> DataFrame:
+        return self._steps.where(F.col("delay_sec").between(*PLAUSIBLE_DELAY_SEC))
+
+    @cached_property
+    def _calls_per_second(self) -> np.ndarray:
+        """How many calls had each plausible delay; early ones count as punctual."""
+        calls = np.zeros(PLAUSIBLE_DELAY_SEC[1] + 1)
+        for second, count in self._plausible.groupBy(F.greatest("delay_sec", F.lit(0))).count().collect():
+            calls[second] = count
+        return calls
+
+    def _with_start(self, rows: DataFrame) -> DataFrame:
+        """Add `at_start`, the chances of the states in which a vehicle is boarded at `from_station`."""
+        calls = np.add.reduceat(self._calls_per_second, [0, *np.add(STATE_LIMITS_SEC, 1)])
+        calls[0] += not calls.any()
+        network = (calls / calls.sum()).tolist()
+        own = _smoothed([F.count_if(F.col("state") == state) for state in STATES], network)
+        boarding = self._plausible.groupBy("from_station").agg(own.alias("at_start"))
+        known = join_splittable(rows, boarding, ["from_station"], "left")
+        return known.withColumn("at_start", F.coalesce("at_start", F.lit(network)))
+
     def _with_links(self, patterns: DataFrame) -> DataFrame:
         """Distinct lists of `stations`, each with the chances of its `links` in order."""
         stations, place = F.col("stations"), F.col("place")
@@ -182,7 +227,7 @@ def _smoothed(counts: list[Column], prior: list[float]) -> Column:
 
 
 def _step(chances: Column, link: Column) -> Column:
-    return F.array(*(sum(chances[i] * link[i][j] for i in STATES) for j in STATES))
+    return F.array(*carried_over(chances, link))
 
 
 def _as_columns(chances: Column) -> list[Column]:

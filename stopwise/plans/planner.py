@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.delays.propagation import DelayChain
+from stopwise.functions.times import Period
 from stopwise.plans.once import computed_once
 from stopwise.plans.region import Region
+from stopwise.routing.delay_models import PropagatedDelays
 from stopwise.routing.graph import Network
 from stopwise.routing.itineraries import itineraries
 from stopwise.routing.paths import best_paths
@@ -55,6 +58,13 @@ class Planner:
         """`requests` and `network`, prepared side by side."""
         return tuple(side_by_side(self.region.spark, [lambda: self.requests, lambda: self.network]))
 
+    def propagated_delays(self, days: Period | None = None) -> PropagatedDelays:
+        """How delay carried along the network's links on `days`, by default in the region's year."""
+        is_learnt = (days or self.region.year).holds(F.col("operating_day"))
+        events = self.region.tables["stop_events"].where(is_learnt)
+        chain, (_, network) = side_by_side(self.region.spark, [lambda: DelayChain(events), self.inputs])
+        return PropagatedDelays(chain, network.rides)
+
     def deliver(self, name: str, answers: DataFrame) -> DataFrame:
         """Store `answers`, and as `<name>_unanswered` the valid requests that got none."""
         store = self.region.store

@@ -7,6 +7,7 @@ region_ids, output_dir, year, resume, outside_changes and through_trips.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from stopwise.plans.region import OpenRegion, Region
 from stopwise.plans.week import Week
 from stopwise.routing import arrivals, backtest, deadlines, graph, paths, routes, transfers
 from stopwise.routing.areas import Areas
+from stopwise.routing.delay_models import DelayModel, NormalDelays
 from stopwise.routing.growth import DIRECTIONS
 from stopwise.routing.isochrones import travel_times
 from stopwise.session import side_by_side
@@ -166,6 +168,30 @@ def _robust_routes(
     return planner, routes.robust_routes(*planner.inputs(), k, max_walk_m, with_directions=with_directions)
 
 
+def propagated_routes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 3,
+    max_walk_m: float = routes.MAX_WALK_M,
+    with_legs: bool = False,
+    **options,
+) -> DataFrame:
+    """Store the `k` latest routes that are safe enough if delay carries from stop to stop along each ride.
+
+    The chances are those of `delay_propagation` in the region's year, for all hours and any weather.
+    `with_legs`, the directions are stored too, as `propagated_route_legs`.
+    """
+    planner = _planner(spark, data_dir, **options)
+    delays, region = planner.propagated_delays(), planner.region
+    found = routes.robust_routes(*planner.inputs(), k, max_walk_m, with_directions=with_legs, delays=delays)
+    if with_legs:
+        found = scratch.materialize(found, "routes")
+        legs = routes.route_legs(found, region.network_stops).drop(*NormalDelays.figures)
+        region.store.write("propagated_route_legs", legs)
+    return planner.deliver("propagated_routes", found.drop(*DIRECTIONS))
+
+
 def route_tradeoffs(
     spark: SparkSession,
     data_dir: str,
@@ -219,6 +245,44 @@ def route_confidence_calibration(spark: SparkSession, data_dir: str, **options)
     return _backtest(spark, data_dir, **options)[1]
 
 
+def planner_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_replayed_day: date = FIRST_HELD_OUT_DAY,
+    hours_around: int = 0,
+    requests: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """Plan with normal and with propagated delays, and see on unseen days which serves travellers better.
+
+    Both models learn from the days before `first_replayed_day`. Each request's best route under each is
+    replayed as in `route_confidence_backtest`, and stored with its outcome as `planner_outcomes`.
+    """
+    region = Region(spark, data_dir, **options)
+    archive, store = region.tables["stop_events"], region.store
+    learnt, unseen = _divided(region.year, first_replayed_day)
+    planner = Planner(region, requests, lambda: observed_risk(archive, learnt))
+    models = {"normal": NormalDelays(), "propagated": planner.propagated_delays(learnt)}
+    valid, network = planner.inputs()
+
+    def plan_and_replay(delays: DelayModel) -> DataFrame:
+        best = routes.robust_routes(valid, network, k=1, delays=delays)
+        planned = scratch.materialize(best.join(valid["request_id", "dow"], "request_id"), "routes")
+        starts = planned.select(*backtest.ROUTE, "depart_sec")
+        return backtest.replay(planned, archive, unseen, hours_around).join(starts, list(backtest.ROUTE))
+
+    replayed = side_by_side(spark, [partial(plan_and_replay, delays) for delays in models.values()])
+    outcomes = backtest.outcomes_by_model(valid, dict(zip(models, replayed, strict=True)))
+    outcomes = store.write("planner_outcomes", outcomes)
+    return store.report("planner_comparison", backtest.compare_models(outcomes))
+
+
+def _divided(year: Period, first_replayed_day: date) -> tuple[Period, Period]:
+    """The days to learn from, and those to replay."""
+    return Period(year.first, first_replayed_day - timedelta(days=1)), Period(first_replayed_day, year.last)
+
+
 def _backtest(
     spark: SparkSession,
     data_dir: str,
@@ -229,11 +293,11 @@ def _backtest(
 ) -> tuple[DataFrame, DataFrame]:
     region = Region(spark, data_dir, **options)
     archive, store = region.tables["stop_events"], region.store
-    learnt = Period(region.year.first, first_replayed_day - timedelta(days=1))
+    learnt, unseen = _divided(region.year, first_replayed_day)
     planner = Planner(region, requests, lambda: observed_risk(archive, learnt))
     found = routes.robust_routes(*planner.inputs())
     planned = store.write("backtest_routes", found.join(planner.requests["request_id", "dow"], "request_id"))
-    outcomes = backtest.replay(planned, archive, Period(first_replayed_day, region.year.last), hours_around)
+    outcomes = backtest.replay(planned, archive, unseen, hours_around)
     chain = DelayChain(archive.where(learnt.holds(F.col("operating_day"))))
     replayed = store.write("backtest_outcomes", backtest.with_propagated(outcomes, planned, chain))
     return replayed, store.report("backtest_calibration", backtest.calibration(replayed))

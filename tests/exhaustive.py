@@ -265,16 +265,23 @@ def delayed_routes(request: dict, rides: list[dict], since: float = -math.inf) -
     return [route for ride in firsts for route in extend([ride], [ride["from_stop"], ride["to_stop"]])]
 
 
+def normal_chance(slack: float, aboard: list[dict]) -> float:
+    return chance(slack, aboard[-1])
+
+
 def confident_routes(
-    request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf
+    request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf, in_time=normal_chance
 ) -> list[dict]:
-    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence."""
-    routes = routes_with_doors(request, rides, walks, since)
+    """Every route, leaving at `since` or later, that arrives in time with the wanted confidence.
+
+    `in_time` gives the chance of a slack after all the rides that were made in one vehicle.
+    """
+    routes = routes_with_doors(request, rides, walks, since, in_time)
     return [{name: value for name, value in route.items() if name != "doors"} for route in routes]
 
 
 def routes_with_doors(
-    request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf
+    request: dict, rides: list[dict], walks: list[dict], since: float = -math.inf, in_time=normal_chance
 ) -> list[dict]:
     """The `confident_routes`, each with its `doors`: the stops at which a vehicle is boarded or left."""
     rides_from = grouped(usable_rides(request, rides), "from_stop")
@@ -282,8 +289,8 @@ def routes_with_doors(
     end, target = request["arrive_sec"], request["target_stop_id"]
     wanted = 0.5 if request["min_confidence"] is None else request["min_confidence"]
 
-    def extend(route: dict, last: dict | None) -> Iterator[dict]:
-        here = route["stops"][-1]
+    def extend(route: dict, aboard: list[dict]) -> Iterator[dict]:
+        here, last = route["stops"][-1], aboard[-1] if aboard else None
         strolls = [] if here == target else walks_from[here]
         for walk in [None, *(walk for walk in strolls if walk["to_stop"] not in route["stops"])]:
             metres = walk["distance_m"] if walk else 0.0
@@ -291,17 +298,18 @@ def routes_with_doors(
             for ride in [None] if stops[-1] == target else rides_from[stops[-1]]:
                 grown = route | {"stops": stops, "walk_m": route["walk_m"] + metres}
                 deadline = (leaves(ride) if ride else end) - metres * 60 / 50
+                stays_aboard = last and ride and not walk and same_vehicle(last, ride)
                 if last is None:
                     grown["depart_sec"] = deadline
                     grown["doors"] = {stops[-1]} if ride else set()
-                elif ride and not walk and same_vehicle(last, ride):
+                elif stays_aboard:
                     if ride["arrival_sec"] < last["arrival_sec"]:
                         continue
                 else:
                     slack = deadline - last["arrival_sec"] - (120 if ride else 0)
                     if slack < 0:
                         continue
-                    grown["confidence"] *= chance(slack, last)
+                    grown["confidence"] *= in_time(slack, aboard)
                     grown["changes"] += ride is not None
                     grown["doors"] = route["doors"] | ({here, stops[-1]} if ride else {here})
                 if grown["walk_m"] > 500 or grown["confidence"] < wanted or grown["depart_sec"] < since:
@@ -309,10 +317,11 @@ def routes_with_doors(
                 if ride is None:
                     yield grown
                 elif ride["to_stop"] not in stops:
-                    yield from extend(grown | {"stops": [*stops, ride["to_stop"]]}, ride)
+                    ridden = [*aboard, ride] if stays_aboard else [ride]
+                    yield from extend(grown | {"stops": [*stops, ride["to_stop"]]}, ridden)
 
     start = {"depart_sec": None, "walk_m": 0.0, "changes": 0, "confidence": 1.0}
-    return list(extend(start | {"stops": [request["origin_stop_id"]]}, None))
+    return list(extend(start | {"stops": [request["origin_stop_id"]]}, []))
 
 
 def through_trips(
