@@ -7,23 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import HOUR
-from stopwise.models.training import DAYTIME_HOURS, SCORED_ARRIVAL, with_hour_and_wet
-from stopwise.operators.boosting import Fit, boost
-from stopwise.operators.encoding import OneHotEncoding, feature_dictionary
+from stopwise.models import boosted_quantiles
+from stopwise.models.boosted_quantiles import CATEGORIES, NUMBERS, PERCENTS, BoostedQuantiles
+from stopwise.models.training import SCORED_ARRIVAL
 from stopwise.operators.joins import join_splittable
 from stopwise.operators.losses import PinballLoss
 from stopwise.operators.ordered import exact_quantiles, fold_copies
 from stopwise.sources import scratch
 
 MODELS = ("constant", "grouped", "boosted")
-PERCENTS = (10, 50, 90)
 
 GROUP = ("product_id", "dow", "hour", "rained")
 SMALLEST_GROUP = 30
 
-CATEGORIES = ("dow", "product_id", "stop_name", "area")
-NUMBERS = ("hour", "total_daily_precip", "wet", "hour_by_precip", "hour_by_wet")
-
 
 def every_fifth_day() -> Column:
     """True on the operating days whose number in the year is divisible by five."""
@@ -40,12 +36,9 @@ def held_out_predictions(
     pinball loss on the `CATEGORIES` and `NUMBERS`. `areas` has one `area` per `bpuic`. Predictions are
     rounded to six decimals, and null without training rows.
     """
-    hour, wet = F.col("hour"), F.col("wet").cast("int")
     rows = (
-        join_splittable(with_hour_and_wet(delays), areas.select("bpuic", "area"), ["bpuic"], "left")
-        .where(hour.between(*DAYTIME_HOURS))
-        .withColumns({"hour_by_precip": hour * F.col("total_daily_precip"), "hour_by_wet": hour * wet})
-        .withColumns({"wet": wet, "held_out": is_held_out})
+        boosted_quantiles.with_features(boosted_quantiles.in_daytime(delays), areas)
+        .withColumn("held_out", is_held_out)
         .select(*dict.fromkeys([*SCORED_ARRIVAL, *GROUP, *CATEGORIES, *NUMBERS, "held_out"]))
     )
     rows = scratch.materialize(rows, "model-rows")
@@ -53,19 +46,15 @@ def held_out_predictions(
 
     overall = _quantiles(training, ["held_out"]).first()
     groups = _quantiles(training, GROUP).where(F.col("n_values") >= SMALLEST_GROUP)
-    dictionary = scratch.materialize(feature_dictionary(training, CATEGORIES, NUMBERS), "dictionary")
-    encoding = OneHotEncoding(dictionary)
-    examples = encoding.with_entries(training.withColumn("target", F.col("arr_delay_sec")), ["target"])
-    fits = [Fit(PinballLoss(percent / 100), depth) for percent in PERCENTS]
-    ensembles = boost(scratch.materialize(examples, "examples"), encoding.indicator_counts, fits, trees)
+    boosted = BoostedQuantiles.fit(training, trees, depth)
+    tested = boosted.predict(rows.where("held_out"), [*SCORED_ARRIVAL, *GROUP])
 
     predictions = {}
-    for percent, ensemble in zip(PERCENTS, ensembles, strict=True):
+    for percent in PERCENTS:
         constant = F.lit(overall and overall[f"q{percent}"]).cast("double")
         predictions["constant", percent] = constant
         predictions["grouped", percent] = F.coalesce(f"q{percent}", constant)
-        predictions["boosted", percent] = ensemble.predict() if overall else constant
-    tested = encoding.with_entries(rows.where("held_out"), [*SCORED_ARRIVAL, *GROUP])
+        predictions["boosted", percent] = F.col(_name("boosted", percent))
     rounded = (F.round(predictions[pair], 6).alias(_name(*pair)) for pair in product(MODELS, PERCENTS))
     return join_splittable(tested, groups, GROUP, "left").select(*SCORED_ARRIVAL, *rounded)
 

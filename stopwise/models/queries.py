@@ -16,6 +16,7 @@ from stopwise.delays.connections import CONNECTION, recorded_connections
 from stopwise.delays.history import with_coordinates
 from stopwise.delays.profiles import stop_delay_map
 from stopwise.models import areas, baseline, classes, connections, history, quantiles, trees
+from stopwise.models.boosted_quantiles import BoostedQuantiles, in_daytime, with_features
 from stopwise.models.quantile_comparison import compare, every_fifth_day, held_out_predictions
 from stopwise.models.training import ARRIVAL, held_out
 from stopwise.network.stops import as_stations, distinct_stops, week_stops
@@ -150,6 +151,29 @@ def quantile_model_comparison(
     return compare(store.stage("quantile_comparison_predictions", predict))
 
 
+def delay_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    precip_mm: Sequence[float] = (0.0, 10.0),
+    tree_count: int = 50,
+    depth: int = 5,
+    **options,
+) -> DataFrame:
+    """Store the delay quantiles to expect per stop, mode, weekday and hour on days with `precip_mm` of rain.
+
+    Boosted models learn them from the region's whole year. They are saved, so that asking the same
+    `output_dir` about other weather doesn't fit them again.
+    """
+    region = Region(spark, data_dir, **options)
+    delays, store = region.daily_delays, region.store.with_settings(tree_count=tree_count, depth=depth)
+    placed = store.stage("quantile_areas", lambda: areas.stop_areas(stop_delay_map(delays, region.stops)))
+    if not BoostedQuantiles.is_saved(store):
+        training = scratch.materialize(with_features(in_daytime(delays), placed), "model-rows")
+        BoostedQuantiles.fit(training, tree_count, depth).save(store)
+    return store.write("delay_outlook", BoostedQuantiles.load(store).outlook(delays, placed, precip_mm))
+
+
 def stop_area_clusters(
     spark: SparkSession, data_dir: str, *, k: int = 10, seed: int = SEED, **options
 ) -> DataFrame:
