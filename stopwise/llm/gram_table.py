@@ -1,13 +1,12 @@
 """The word n-grams of a batch of texts, interned in an open-addressed table of numpy arrays."""
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
 
+from stopwise.llm.byte_hashes import crc32, xxh64
 from stopwise.llm.texts import ALPHANUMERIC, owners_of, split_words
 
 _FREE = -1
@@ -41,15 +40,14 @@ class GramTable:
         counts: Per slot, the number of occurrences; 0 for a free slot.
     """
 
-    def __init__(self, grams: pa.Array, n_buckets: int, key_of: Callable[[bytes], int] = xxh64_intdigest):
-        spellings = grams.to_numpy(zero_copy_only=False)
-        keys = np.fromiter(map(key_of, spellings), np.uint64, len(spellings))
+    def __init__(self, grams: pa.Array, n_buckets: int, keys_of: Callable[[pa.Array], np.ndarray] = xxh64):
+        keys = keys_of(grams)
         capacity = 2 << len(keys).bit_length()
         self.slots, holders = _intern(grams, keys, capacity)
         self.counts = np.bincount(self.slots, minlength=capacity)
         self.buckets = np.zeros(capacity, np.int64)
         taken = np.flatnonzero(self.counts)
-        self.buckets[taken] = np.fromiter(map(zlib.crc32, spellings[holders[taken]]), np.int64) % n_buckets
+        self.buckets[taken] = crc32(grams.take(holders[taken])) % n_buckets
 
 
 def _intern(grams: pa.Array, keys: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

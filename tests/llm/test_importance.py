@@ -7,10 +7,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from stopwise.llm.byte_hashes import crc32, xxh64
 from stopwise.llm.gram_table import GramTable
 from stopwise.llm.importance import Draw, HashedGrams, importance_scores, resample
 from tests.llm.corpus import documents, prose
@@ -45,7 +48,19 @@ def brute_force(docs: list[tuple], target: list[str | None], features: HashedGra
     return rows
 
 
-@pytest.mark.parametrize("keys", [{}, {"key_of": len}, {"key_of": lambda gram: 2**64 - 1}])
+def keyed_by(key_of) -> dict:
+    return {"keys_of": lambda grams: np.fromiter(map(key_of, grams.to_pylist()), np.uint64)}
+
+
+@pytest.mark.parametrize(("of_array", "of_one"), [(xxh64, xxh64_intdigest), (crc32, zlib.crc32)])
+def test_hashes_of_arrays_equal_those_of_the_libraries_at_every_length(of_array, of_one):
+    chance = random.Random(5)
+    strings = [chance.randbytes(length) for length in [*range(70)] * 4 + [100_000, 0, 7]]
+    for part in (slice(None), slice(3, None), slice(0, 1), slice(40, 45), slice(0, 0)):
+        assert of_array(pa.array(strings)[part]).tolist() == list(map(of_one, strings[part]))
+
+
+@pytest.mark.parametrize("keys", [{}, keyed_by(len), keyed_by(lambda gram: 2**64 - 1)])
 def test_the_table_gives_each_distinct_gram_one_slot_even_if_keys_collide(keys):
     spellings = [word[: 1 + n % 6].encode() for n, word in enumerate(prose(1, 150))]
     grams = random.Random(1).choices(spellings, k=2000)
