@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from stopwise.routing import arrivals, deadlines, graph, isochrones, itineraries
 from stopwise.routing.requests import check_requests
 from stopwise.session import side_by_side
 from stopwise.sources import scratch
+from stopwise.sources.literal import small_table
 from tests import exhaustive
 from tests.support import assert_same_rows, largest_task_share, rows_of, table
-from tests.town import STOPS, Town
+from tests.town import NOON, STOPS, Town
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +113,18 @@ def test_robust_routes(town):
     )
 
 
+def test_a_walk_that_first_seemed_too_long_is_taken_once_a_ride_saves_another(spark, town):
+    # From the target, stop 2 is first reached over the walk from stop 3, which leaves too few metres for
+    # the walk from stop 1. Staying aboard is found later, and improves nothing but the metres.
+    links = enumerate(pairwise("23456"))
+    rides = [("line", 1, *link, NOON - 900 + 60 * place, 60, "trip", 1) for place, link in links]
+    walks = small_table(spark, [("1", "2", 300.0, 214), ("3", "6", 300.0, 214)], town.walks.schema)
+    network = graph.Network(small_table(spark, rides, town.rides.schema), walks, town.network.risk.limit(0))
+    request = small_table(spark, [(1, "1", "6", 1, 0, NOON, None, None)], town.requests.schema)
+    found = routes.robust_routes(request, network, with_directions=False).collect()
+    assert [(route.stops, route.walk_m) for route in found] == [(list("123456"), 300.0)]
+
+
 @pytest.mark.slow
 @pytest.mark.usefixtures("partitioned_links")
 def test_searches_need_no_broadcast(spark, town):
