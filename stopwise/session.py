@@ -27,6 +27,8 @@ LOCAL_SETTINGS = {
         "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
+    # Every sort and aggregation of every task starts with a whole page, by default of 32 MiB or more here.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "128k",
