@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import WEEKDAY_NAMES, Period, clock_seconds, service_hour
 from stopwise.operators.joins import join_splittable
+from stopwise.operators.spreading import spread_by
 from stopwise.sources import scratch
 
 LINK = ["route_id", "dow", "from_stop", "to_stop"]
 
 
-def service_dates(trips: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """Each `service_date` of `period` on which a service runs, while its publication is the latest."""
+def service_spans(trips: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """Each service's weekdays, and its `first` and `last` date in `period` under the latest publication."""
     # The window sees one row per day of publication.
     replaced_on = F.lead("pub_date").over(Window.orderBy("pub_date"))
     in_force = trips.select("pub_date").distinct().withColumn("until", F.date_sub(replaced_on, 1))
@@ -21,10 +22,16 @@ def service_dates(trips: DataFrame, calendar: DataFrame, period: Period) -> Data
         calendar.distinct()
         .join(in_force, "pub_date")
         .where(first <= last)
-        .withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+        .select("pub_date", "service_id", *WEEKDAY_NAMES, first.alias("first"), last.alias("last"))
+    )
+
+
+def _per_date(spans: DataFrame) -> DataFrame:
+    """Each row once per `service_date` on which its service runs."""
+    return (
+        spans.withColumn("day", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
         .withColumn("service_date", F.date_from_unix_date("day"))
         .where(F.array(*WEEKDAY_NAMES)[F.weekday("service_date")])
-        .select("pub_date", "service_id", "service_date")
     )
 
 
@@ -51,7 +58,9 @@ def service_by_date(
         .groupBy("pub_date", "route_id", "service_id")
         .agg(*totals)
     )
-    running = per_service.join(service_dates(trips, calendar, period), ["pub_date", "service_id"])
+    # Dates come after the join: Spark takes exploded rows to be as few as their source, and broadcasts them.
+    spans = per_service.join(service_spans(trips, calendar, period).hint("merge"), ["pub_date", "service_id"])
+    running = _per_date(spread_by(spans, "route_id", "pub_date"))
     return running.groupBy("service_date", "route_id", "pub_date").agg(*totals)
 
 
