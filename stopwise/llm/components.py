@@ -1,47 +1,5 @@
-"""Connected components by alternating large and small stars (Kiveris et al. 2014)."""
+"""Connected components, which the corpus operators share with the journey planner."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from stopwise.operators.components import connected_components
 
-from stopwise.operators.joins import join_splittable
-from stopwise.sources.scratch import materialize
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links (one, other), the smallest node `root` of the component of every other node `key`.
-
-    Roots themselves get no row. The number of steps grows with the logarithm of the longest chain, and
-    a node's neighbours are only ever aggregated or joined, never gathered.
-    """
-    edges = links.where("one != other").select(
-        F.greatest("one", "other").alias("key"), F.least("one", "other").alias("root")
-    )
-    while True:
-        edges = materialize(_large_star(_small_star(edges)).distinct(), "stars")
-        if _are_stars(edges):
-            return edges
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("key").agg(F.min("root").alias("smallest"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("key")).otherwise(F.col("root"))
-    stars = join_splittable(edges, _smallest_neighbours(edges), ["key"])
-    return stars.select(moved.alias("key"), F.col("smallest").alias("root"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its smallest one."""
-    above = _smallest_neighbours(edges).withColumnRenamed("key", "root")
-    stars = join_splittable(edges, above, ["root"], "left")
-    return stars.select("key", F.coalesce("smallest", "root").alias("root"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, key, true, root, false) AS (node, is_larger)")
-    unsettled = ends.groupBy("node").agg((F.bool_or("is_larger") & (F.count("*") > 1)).alias("unsettled"))
-    return not unsettled.where("unsettled").count()
+__all__ = ["connected_components"]
