@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.operators.links import SLOT
-from stopwise.routing import paths
+from stopwise.routing import paths, routes
 from stopwise.routing.dead_ends import HUB_SETTING, DeadEnds
 from stopwise.routing.graph import Network
 from stopwise.session import with_settings
@@ -66,3 +66,17 @@ def test_a_part_between_two_hubs_is_no_dead_end(spark):
     links = small_table(spark, [(*pair, 5) for pair in pairs], "from_stop string, to_stop string, slot int")
     gated = DeadEnds(Network(links, links.limit(0), None)).gated(links, "from_stop", "to_stop")
     assert {row.to_stop for row in gated.where(F.col(SLOT) != 5).collect()} == set("abcd")
+
+
+def test_route_searches_stay_in_their_own_valleys(valleys, monkeypatch):
+    requests, network = valleys
+    reached = stops_reached(monkeypatch, routes, "find_deadlines")
+    rides, walks = exhaustive.with_risk(rows_of(network.rides), []), rows_of(network.walks)
+    expected = [
+        (request["request_id"], route["depart_sec"], route["stops"])
+        for request in rows_of(requests)
+        for route in exhaustive.confident_routes(request, rides, walks)
+    ]
+    found = routes.robust_routes(requests, network, k=100, with_directions=False)
+    assert sorted(found["request_id", "depart_sec", "stops"].collect()) == sorted(expected)
+    assert {request for request, *_ in expected} == {0, 1, 2, 3} and len(reached) <= 1 + 3 * 6
