@@ -1,5 +1,7 @@
 """What searches keep and carry along the way."""
 
+import re
+import time
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from stopwise.routing import paths
 from stopwise.routing.graph import Network
 from stopwise.session import with_settings
 from stopwise.sources.literal import small_table
+from stopwise.sources.scratch import LoopState
 from tests.support import rows_joined
 from tests.town import NOON, Town
 
@@ -38,6 +41,21 @@ def test_the_links_of_finished_searches_are_left_behind(spark, monkeypatch):
     assert sizes == [2 * 9 + 6, 6]
 
 
+def test_a_search_frees_the_shuffle_files_of_its_steps(spark, monkeypatch):
+    disk, shuffles = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), []
+
+    def advance(*arguments, advance=LoopState.advance, **options):
+        before = set(re.findall(r"shuffle_\d+_", disk.getAllFiles().mkString()))
+        advance(*arguments, **options)
+        time.sleep(0.5)
+        shuffles.append(set(re.findall(r"shuffle_\d+_", disk.getAllFiles().mkString())) - before)
+
+    monkeypatch.setattr(LoopState, "advance", advance)
+    assert walk_chains(spark, [3]) == 4
+    # The first step also lays out the links, which stay.
+    assert len(shuffles) == 4 and not any(shuffles[1:])
+
+
 def test_the_second_path_is_found_without_flooding_the_town(spark):
     town, walks = Town(spark, seed=1), []
     for x, y, (east, north) in product(range(9), range(9), [(1, 0), (0, 1)]):
