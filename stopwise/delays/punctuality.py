@@ -61,13 +61,13 @@ def _by_day(matrix: DataFrame) -> DataFrame:
 
 
 def days_to_columns(matrix: DataFrame) -> DataFrame:
-    """The matrix with one column of actual times per operating day, named `YYYY-MM-DD`."""
-    return (
-        _by_day(matrix)
-        .groupBy(*MATRIX_KEY, "planned_sec")
-        .pivot("operating_day")
-        .agg(F.first("actual_sec"))
-    )
+    """The matrix with one column of actual times per operating day, named `YYYY-MM-DD`.
+
+    A row's lists hold all its days, so rows are widened one by one; a pivot would keep them all in memory.
+    """
+    days = sorted(day for (day,) in matrix.select(F.explode("days")).distinct().collect())
+    actual = "get(actual_sec, int(array_position(days, DATE '{0}')) - 1) AS `{0}`"
+    return matrix.selectExpr(*MATRIX_KEY, "planned_sec", *map(actual.format, days))
 
 
 def columns_to_days(wide: DataFrame) -> DataFrame:
