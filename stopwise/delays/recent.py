@@ -7,6 +7,8 @@ from stopwise.delays.events import PLAUSIBLE_DELAY_SEC, late_flag
 from stopwise.functions.stats import ratio_or_zero, std_from_sums
 from stopwise.functions.times import MINUTE, slot_number
 from stopwise.operators.ordered import look_back, running_totals
+from stopwise.operators.spreading import spread_by
+from stopwise.sources import scratch
 
 RECENT_FEATURES = ("past_late_rate", "past_count", "past_mean", "past_std", "prev_delay_sec")
 
@@ -38,13 +40,15 @@ def with_recent_delays(delays: DataFrame) -> DataFrame:
     tie_break = [name for name in delays.columns if name not in [*order, "bpuic"]]
     stretch = F.struct("operating_day", slot_number(F.col("arr_time"), 10 * MINUTE))
     arrival, rows = ["bpuic", *order], F.col("_rows")
-    arrivals = delays.groupBy(*arrival).agg(F.count("*").alias("_rows"))
+    # Nearly every row is an arrival of its own, so counting before the shuffle would only fill memory.
+    delays = scratch.materialize(delays, "delays")
+    arrivals = spread_by(delays, *arrival).groupBy(*arrival).agg(F.count("*").alias("_rows")).hint("merge")
     numbered = running_totals(arrivals, ["bpuic"], order, stretch, {"_number": F.lit(1), "_up_to": rows})
     featured = look_back(numbered, ["bpuic"], "_number", LATE_RATE_ROWS, features)
     position = F.col("_up_to") - rows + F.row_number().over(
         Window.partitionBy(*arrival).orderBy(*order, *tie_break)
     )
-    return delays.join(featured.fillna(0, subset=list(RECENT_FEATURES)), arrival).select(
+    return delays.hint("merge").join(featured.fillna(0, subset=list(RECENT_FEATURES)), arrival).select(
         *delays.columns, position.alias("position"), *RECENT_FEATURES
     )
 

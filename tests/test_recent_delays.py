@@ -18,3 +18,17 @@ def test_the_rows_of_one_arrival_for_several_sites_do_not_precede_each_other(spa
     assert sorted(featured["position", "prev_delay_sec", "past_late_rate"].collect()) == [
         (1, 0, 0.0), (2, 0, 0.0), (3, 400, 1.0), (4, 400, 1.0), (5, 10, 0.5), (6, 10, 0.5),
     ]
+
+
+def test_the_delays_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(1, date(2024, 3, 4), at("2024-03-04 08:00"), "trip", delay, "A") for delay in range(3)]
+    arrival = "bpuic long, operating_day date, arr_time timestamp_ntz, trip_id string, arr_delay_sec long"
+    delays = small_table(spark, rows, f"{arrival}, site string")
+    assert len(with_recent_delays(delays.mapInArrow(counted, delays.schema)).collect()) == computed.value == 3
