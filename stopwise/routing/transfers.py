@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.stats import normal_cdf
+from stopwise.network import weekdays
 from stopwise.network.rides import RIDE_KEY
-from stopwise.routing.graph import with_risk
+from stopwise.operators.joins import join_splittable
+from stopwise.operators.spreading import spread_by
+from stopwise.routing.graph import hour_slot, with_risk
 
 # The time it takes to get off one vehicle and on to another at the same stop.
 CHANGE_SEC = 120
@@ -28,58 +31,50 @@ def safety_margin(slack_sec: Column, risk_sec: Column, std_sec: Column) -> Colum
 
 def transfer_confidence(rides: DataFrame, risk: DataFrame, change_sec: int = CHANGE_SEC) -> DataFrame:
     """For each ride, the slack before the next departure of another line, and its chance."""
-    arrivals = with_risk(rides, risk).withColumns(
-        {"stop": F.col("to_stop"), "second": F.col("arrival_sec") + change_sec}
-    )
+    ready = F.col("arrival_sec") + change_sec
+    arrivals = rides.select(*RIDE_KEY, F.col("to_stop").alias("stop"), hour_slot(ready).alias("slot"))
     own_line_is_next = F.col("next_line").eqNullSafe(F.col("route_id"))
     connection = F.when(own_line_is_next, F.col("other_sec")).otherwise(F.col("next_sec"))
     figures = [F.col(name) for name in ("slack_sec", "risk_sec", "std_sec")]
-    return (
-        arrivals.join(_next_departures(rides, change_sec), ["stop", "dow", "second"])
-        .withColumn("slack_sec", connection - F.col("second"))
+    connected = (
+        join_splittable(arrivals, _next_departures(rides).hint("merge"), ["stop", "slot"])
+        .where(weekdays.includes(F.col("dow")))
+        .where((ready <= F.col("next_sec")) & F.coalesce(ready > F.col("previous_sec"), F.lit(True)))
+        .select(*RIDE_KEY, (connection - ready).alias("slack_sec"))
         .where(F.col("slack_sec").isNotNull())
+    )
+    return (
+        with_risk(connected, risk)
         .withColumn("margin", safety_margin(*figures))
         .select(*RIDE_KEY, *figures, normal_cdf(F.col("margin")).alias("confidence"))
     )
 
 
-def _next_departures(rides: DataFrame, change_sec: int) -> DataFrame:
-    """A departure board for each second at which someone is ready to board at a stop.
+def _next_departures(rides: DataFrame) -> DataFrame:
+    """A departure board: an entry serves whoever is ready after `previous_sec` and up to `next_sec`.
 
-    `next_sec` is the next departure, `next_line` its line unless several leave together, and
-    `other_sec` the first departure after it that isn't of that line alone. That answers the
-    question for every arriving line without pairing arrivals with departures, and the window sees
-    one row per second of the day at most, however busy the stop is.
+    `next_line` is that departure's line unless several leave together, and `other_sec` the first departure
+    after it that isn't of that line alone. That answers the question for every arriving line. An entry is
+    listed under the `slot` of each hour that it serves, once for all the `weekdays` on which it is alike.
+    A stop has one per second of the week at most, however busy it is.
     """
-    leaving = F.struct(
-        F.col("from_stop").alias("stop"),
-        (F.col("arrival_sec") - F.col("travel_sec")).alias("second"),
-        F.col("route_id").alias("line"),
+    second = F.col("next_sec")
+    leaving = (F.col("arrival_sec") - F.col("travel_sec")).alias("next_sec")
+    departures = (
+        rides.select(F.col("from_stop").alias("stop"), "dow", leaving, "route_id")
+        .dropna()
+        .groupBy("stop", "dow", second)
+        .agg(F.when(F.min("route_id") == F.max("route_id"), F.min("route_id")).alias("next_line"))
     )
-    being_ready = F.struct(
-        F.col("to_stop").alias("stop"),
-        (F.col("arrival_sec") + change_sec).alias("second"),
-        F.lit(None).cast("string").alias("line"),
-    )
-    timeline = (
-        rides.select("dow", F.inline(F.array(leaving, being_ready)))
-        .groupBy("stop", "dow", "second")
-        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))
-    )
-    only_line = F.when(F.col("first_line") == F.col("last_line"), F.col("first_line"))
-    departure = F.when(F.col("first_line").isNotNull(), F.struct("second", only_line.alias("line")))
-
-    backwards = Window.partitionBy("stop", "dow").orderBy(F.desc("second"))
+    backwards = Window.partitionBy("stop", "dow").orderBy(second.desc())
     from_now = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    after_now = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = F.last(departure, ignorenulls=True).over(after_now)
-    line_changes = departure.isNotNull() & ~F.col("later.line").eqNullSafe(only_line)
-    upcoming = F.coalesce(departure, F.col("later"))
-    return timeline.withColumn("later", later).select(
-        "stop", "dow", "second",
-        upcoming["second"].alias("next_sec"),
-        upcoming["line"].alias("next_line"),
-        F.last(F.when(line_changes, F.col("later.second")), ignorenulls=True)
-        .over(from_now)
-        .alias("other_sec"),
+    line_changes = ~F.lag("next_line").over(backwards).eqNullSafe(F.col("next_line"))
+    return (
+        spread_by(departures, "stop")
+        .withColumn("previous_sec", F.lead(second).over(backwards))
+        .withColumn("other_sec", F.when(line_changes, F.lag(second).over(backwards)))
+        .withColumn("other_sec", F.last("other_sec", ignorenulls=True).over(from_now))
+        .groupBy("stop", "previous_sec", second, "next_line", "other_sec")
+        .agg(F.bit_or(weekdays.day_bit(F.col("dow"))).alias("weekdays"))
+        .withColumn("slot", F.explode(F.sequence(hour_slot(F.col("previous_sec")), hour_slot(second))))
     )
