@@ -5,10 +5,11 @@
 as small as the allowed lateness, and only ever appends.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from stopwise.delays.events import RUN, arrival_delay
 from stopwise.functions.times import HOUR, add_seconds, floor_time, seconds_between, slot_number
 from stopwise.network.stops import as_stations
+from stopwise.operators.joins import join_splittable
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.sources.upsert import UpsertTable
@@ -31,6 +33,7 @@ LOOK_BACK_SEC = HOUR
 ALLOWED_LATENESS_SEC = 48 * HOUR
 
 _WEATHER_SIDE = {"site": "at", "hour_start": "serves"}
+_MATCH = [*ARRIVAL, "site", "valid_time_gmt", *WEATHER_MEANS]
 
 
 def station_sites(region_stops: DataFrame, region_stations: DataFrame) -> DataFrame:
@@ -102,6 +105,10 @@ class TimelyMatches:
     exactly as in a batch join; the others are dropped and counted. An arrival leaves the state once the
     watermark has passed it, and an observation an hour later. State and files are committed together, so
     after a stop no match is lost or written twice.
+
+    A watermark moves only between batches, so a first batch that takes a whole archive would hold all of it
+    as state. Its backlog, the arrivals that its own watermark passes, can meet no later row. These are
+    matched by a shuffle join instead, and only the rows that have to wait enter the state.
     """
 
     def __init__(
@@ -112,32 +119,72 @@ class TimelyMatches:
         allowed_lateness_sec: int = ALLOWED_LATENESS_SEC,
         files_per_batch: int | None = None,
     ):
-        def once_each(rows: DataFrame, moment: str, name: str) -> DataFrame:
-            # Watermarks need instants. Reading the wall clock as UTC keeps the session's zone out of it.
-            timed = rows.withColumn(name, F.timestamp_seconds(slot_number(F.col(moment), 1)))
-            return timed.withWatermark(name, f"{allowed_lateness_sec} seconds").dropDuplicates()
-
-        events, downloads = (tables.stream(name, files_per_batch) for name in (ARRIVALS, WEATHER))
-        arrivals = _with_hour(once_each(complete_arrivals(events), "arr_time", "arrived"))
-        observations = _per_hour_served(once_each(_observations(downloads), "local_time", "observed"))
-        observations = observations.withColumnsRenamed(_WEATHER_SIDE)
-        meet = f"""site = at AND hour_start = serves
-            AND observed <= arrived AND observed > arrived - INTERVAL {LOOK_BACK_SEC} SECONDS"""
-        matches = arrivals.join(sites, "bpuic").join(observations, F.expr(meet))
-        self._matches = matches.select(*ARRIVAL, "site", "valid_time_gmt", *WEATHER_MEANS)
-        self._store, self._name = store, "timely_weather_matches"
+        self._sites, self._tables, self._store, self._name = sites, tables, store, "timely_weather_matches"
+        self._allowed_lateness_sec = allowed_lateness_sec
+        self._streams = {name: tables.stream(name, files_per_batch) for name in (ARRIVALS, WEATHER)}
+        self._starts_with_archive = files_per_batch is None and tables.are_files
+        self._backlog_stage = f"{self._name}_backlog"
+        self._backlog_record = store.root / f"_{self._backlog_stage}"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the files that are there and stop, or look for new ones `every` "1 minute"."""
-        checkpoint = self._store.path(f"_{self._name}_checkpoint")
-        writer = self._matches.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        return writer.trigger(**trigger(every)).start(self._store.path(self._name))
+        checkpoint = f"_{self._name}_checkpoint"
+        if self._starts_with_archive and not (self._store.root / checkpoint).exists():
+            self._match_backlog()
+        writer = self._matches().writeStream.option("checkpointLocation", self._store.path(checkpoint))
+        return writer.format("parquet").trigger(**trigger(every)).start(self._store.path(self._name))
 
     def read(self) -> DataFrame:
         """The arrivals that have met an observation so far, with the columns of `MatchedArrivals`."""
-        stored = self._store.spark.read.schema(self._matches.schema).parquet(self._store.path(self._name))
+        stored = self._store.spark.read.schema(self._matches().schema).parquet(self._store.path(self._name))
+        if backlog := self._backlog():
+            streamed = stored.where(_second("arr_time") >= backlog["end_sec"])
+            stored = streamed.unionByName(self._store.read(self._backlog_stage))
         return _per_arrival(stored)
 
+    def _backlog(self) -> dict | None:
+        """The `files` of each feed at the first start, and the `end_sec` of the arrivals matched then."""
+        return json.loads(self._backlog_record.read_text() or "null")
+
+    def _match_backlog(self) -> None:
+        feeds = {name: self._tables[name] for name in self._streams}
+        arrivals, observations = complete_arrivals(feeds[ARRIVALS]), _observations(feeds[WEATHER])
+        arrived, observed = _second("arr_time"), _second("local_time")
+        newest = [arrivals.agg(F.max(arrived)).first()[0], observations.agg(F.max(observed)).first()[0]]
+        if None in newest:
+            return
+        end_sec = min(newest) - self._allowed_lateness_sec
+        placed = join_splittable(arrivals.where(arrived < end_sec).distinct(), self._sites, ["bpuic"])
+        weather = _per_hour_served(observations.distinct())
+        self._store.write(self._backlog_stage, _meet(_with_hour(placed), weather, "inner").select(_MATCH))
+        files = {name: rows.agg(F.collect_set(_file())).first()[0] for name, rows in feeds.items()}
+        self._backlog_record.write_text(json.dumps({"end_sec": end_sec, "files": files}))
+
+    def _matches(self) -> DataFrame:
+        backlog = self._backlog()
+
+        def waiting(feed: str, rows_of: Callable, moment: str, serves_sec: int) -> DataFrame:
+            stream = self._streams[feed]
+            if not backlog:
+                return rows_of(stream)
+            was_there = _file().isin(backlog["files"][feed])
+            recent = rows_of(stream.where(was_there)).where(_second(moment) + serves_sec >= backlog["end_sec"])
+            return recent.union(rows_of(stream.where(~was_there)))
+
+        def once_each(rows: DataFrame, moment: str, name: str) -> DataFrame:
+            # Watermarks need instants. Reading the wall clock as UTC keeps the session's zone out of it.
+            timed = rows.withColumn(name, F.timestamp_seconds(_second(moment)))
+            return timed.withWatermark(name, f"{self._allowed_lateness_sec} seconds").dropDuplicates()
+
+        arrivals = waiting(ARRIVALS, complete_arrivals, "arr_time", 0)
+        arrivals = _with_hour(once_each(arrivals, "arr_time", "arrived"))
+        observations = waiting(WEATHER, _observations, "local_time", LOOK_BACK_SEC)
+        observations = _per_hour_served(once_each(observations, "local_time", "observed"))
+        observations = observations.withColumnsRenamed(_WEATHER_SIDE)
+        meet = f"""site = at AND hour_start = serves
+            AND observed <= arrived AND observed > arrived - INTERVAL {LOOK_BACK_SEC} SECONDS"""
+        return arrivals.join(self._sites, "bpuic").join(observations, F.expr(meet)).select(_MATCH)
+
 
 def state_figures(query: StreamingQuery) -> list[tuple[int, int, int]]:
     """For each recent batch of a stream: its id, the rows dropped as too late, and the rows kept as state."""
@@ -151,6 +198,14 @@ def state_figures(query: StreamingQuery) -> list[tuple[int, int, int]]:
     ]
 
 
+def _second(moment: str) -> Column:
+    return slot_number(F.col(moment), 1)
+
+
+def _file() -> Column:
+    return F.concat_ws("/", "_metadata.file_name", F.unix_millis("_metadata.file_modification_time"))
+
+
 def _observations(downloads: DataFrame) -> DataFrame:
     return flatten(downloads, list(WEATHER_MEANS))
 
@@ -166,6 +221,14 @@ def _per_hour_served(observations: DataFrame) -> DataFrame:
     return observations.withColumn("hour_start", F.explode(hours))
 
 
+def _meet(placed: DataFrame, observations: DataFrame, how: str) -> DataFrame:
+    """Join arrivals with a `site` and `hour_start` to the observations that they meet."""
+    age = seconds_between(F.col("local_time"), F.col("arr_time"))
+    meet = F.expr("site = at AND hour_start = serves") & age.between(0, LOOK_BACK_SEC - 1)
+    # Spark takes exploded rows to be as few as their source, and would broadcast them.
+    return placed.join(observations.withColumnsRenamed(_WEATHER_SIDE).hint("merge"), meet, how)
+
+
 def _both_feeds(stop_events: DataFrame, downloads: DataFrame) -> DataFrame:
     arrivals = _with_hour(complete_arrivals(stop_events)).withColumn("feed", F.lit(ARRIVALS))
     observations = _per_hour_served(_observations(downloads)).withColumn("feed", F.lit(WEATHER))
@@ -175,10 +238,7 @@ def _both_feeds(stop_events: DataFrame, downloads: DataFrame) -> DataFrame:
 def _match_stored(rows: DataFrame, sites: DataFrame) -> DataFrame:
     arrivals = rows.where(F.col("feed") == ARRIVALS).select(*ARRIVAL, "hour_start")
     observations = rows.where(F.col("feed") == WEATHER).drop("feed", *ARRIVAL)
-    observations = observations.withColumnsRenamed(_WEATHER_SIDE)
-    age = seconds_between(F.col("local_time"), F.col("arr_time"))
-    meet = F.expr("site = at AND hour_start = serves") & age.between(0, LOOK_BACK_SEC - 1)
-    return _with_hour(_per_arrival(arrivals.join(sites, "bpuic", "left").join(observations, meet, "left")))
+    return _with_hour(_per_arrival(_meet(arrivals.join(sites, "bpuic", "left"), observations, "left")))
 
 
 def _per_arrival(matches: DataFrame) -> DataFrame:

@@ -101,3 +101,23 @@ def test_the_join_in_the_state_store_survives_restarts_drops_late_rows_and_forge
     # The two newest rows stay to be known again; the join keeps the observation, and the arrival per site.
     assert found == expected and quiet == 2 + 3 < busy
     assert catch_up([arrival("07-08 08:20")], [observation("07-08 08:01", 99)]) == (expected, 2, quiet)
+
+
+def test_an_archive_is_matched_whole_without_entering_the_state(feeds, deliver):
+    def catch_up() -> tuple[dict, int, int]:
+        matches = TimelyMatches(*feeds, allowed_lateness_sec=2 * HOUR)
+        query = matches.start()
+        query.awaitTermination()
+        _, dropped, kept = zip(*state_figures(query), strict=True)
+        return met(matches.read()), sum(dropped), max(kept)
+
+    days = [f"07-{day:02}" for day in range(1, 21)]
+    times = [*(f"{day} 00:10" for day in days[1:]), "07-20 09:59", "07-20 10:00", "07-20 12:00"]
+    weather = [*(f"{day} 23:50" for day in days[:-1]), "07-20 09:30", "07-20 12:00"]
+    deliver(2 * [arrival(time) for time in times], 2 * [observation(time, 10) for time in weather])
+    expected = dict.fromkeys(times, (1, 10))
+    found, dropped, most_kept = catch_up()
+    assert (found, dropped) == (expected, 0) and most_kept < len(days)
+
+    deliver([arrival("07-02 00:20")], [observation("07-01 23:55", 99), observation("07-20 11:30", 20)])
+    assert catch_up()[:2] == (expected | {"07-20 12:00": (2, 15)}, 2)
