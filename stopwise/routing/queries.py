@@ -26,7 +26,7 @@ from stopwise.routing.areas import Areas
 from stopwise.routing.delay_models import DelayModel, NormalDelays
 from stopwise.routing.growth import DIRECTIONS
 from stopwise.routing.isochrones import travel_times
-from stopwise.session import side_by_side
+from stopwise.session import FREE_SHUFFLES, in_session, side_by_side, with_settings
 from stopwise.sources import scratch
 
 # The weekday and arrival time for which the graph is shown when no request names them.
@@ -259,7 +259,7 @@ def planner_comparison(
     Both models learn from the days before `first_replayed_day`. Each request's best route under each is
     replayed as in `route_confidence_backtest`, and stored with its outcome as `planner_outcomes`.
     """
-    region = Region(spark, data_dir, **options)
+    region = Region(with_settings(spark, FREE_SHUFFLES), data_dir, **options)
     archive, store = region.tables["stop_events"], region.store
     learnt, unseen = _divided(region.year, first_replayed_day)
     planner = Planner(region, requests, lambda: observed_risk(archive, learnt))
@@ -275,7 +275,7 @@ def planner_comparison(
     replayed = side_by_side(spark, [partial(plan_and_replay, delays) for delays in models.values()])
     outcomes = backtest.outcomes_by_model(valid, dict(zip(models, replayed, strict=True)))
     outcomes = store.write("planner_outcomes", outcomes)
-    return store.report("planner_comparison", backtest.compare_models(outcomes))
+    return in_session(spark, store.report("planner_comparison", backtest.compare_models(outcomes)))
 
 
 def _divided(year: Period, first_replayed_day: date) -> tuple[Period, Period]:
