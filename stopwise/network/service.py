@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import WEEKDAY_NAMES, Period, clock_seconds, service_hour
-from stopwise.operators.joins import join_splittable
+from stopwise.network import weekdays
 from stopwise.operators.spreading import spread_by
 from stopwise.sources import scratch
 
@@ -70,25 +70,17 @@ def timetable_gaps(rides: DataFrame) -> DataFrame:
     Hours count from the link's first ride to its last. A ride ends if its vehicle doesn't leave its stop
     again. Ending trips are listed only where another ride goes on, for at a terminus all of them end.
     """
-    vehicle_at = ["trip_id", "instance", "dow", "to_stop"]
-    leaving = rides.groupBy(*vehicle_at[:-1], F.col("from_stop").alias("to_stop")).agg(
-        F.max("arrival_sec").alias("onward_sec")
-    )
-    ends = ~(F.col("onward_sec") >= F.col("arrival_sec")).eqNullSafe(True)
-    judged = rides.join(leaving, vehicle_at, "left").withColumn("ends", ends)
-    judged = scratch.materialize(judged.select(*LINK, "trip_id", "arrival_sec", "ends"), "rides")
-
-    second, hour = F.col("arrival_sec"), F.col("hour")
+    second, hour, ending = F.col("arrival_sec"), F.col("hour"), F.col("ending_trips")
     sums = [F.sum(name).alias(name) for name in ("rides", "ending_rides")]
     longest_gap = F.max("longest_gap_sec").alias("longest_gap_sec")
     empty_hours = (F.max(hour) - F.min(hour) + 1 - F.count("*")).cast("int")
-    # The window sees one row per second of the day at most, however busy the link is.
-    links = (
-        judged.groupBy(*LINK, second)
-        .agg(F.count("*").alias("rides"), F.count_if("ends").alias("ending_rides"))
+    all_ending = F.sort_array(F.array_distinct(F.flatten(F.collect_list(ending))))
+    some_go_on = F.sum("ending_rides") < F.sum("rides")
+    return (
+        _with_endings(rides)
         .withColumn("longest_gap_sec", second - F.lag(second).over(Window.partitionBy(LINK).orderBy(second)))
         .groupBy(*LINK, service_hour(second).alias("hour"))
-        .agg(*sums, longest_gap)
+        .agg(*sums, longest_gap, F.collect_set("ending_trip").alias("ending_trips"))
         .groupBy(LINK)
         .agg(
             sums[0],
@@ -97,12 +89,36 @@ def timetable_gaps(rides: DataFrame) -> DataFrame:
             empty_hours.alias("empty_hours"),
             longest_gap,
             sums[1],
+            F.when(some_go_on, all_ending).otherwise(F.array()).alias("vanishing_trip_ids"),
         )
     )
-    vanishing = (
-        join_splittable(judged.where("ends"), judged.where("NOT ends").select(LINK).distinct(), LINK)
-        .groupBy(LINK)
-        .agg(F.sort_array(F.collect_set("trip_id")).alias("vanishing_trip_ids"))
+
+
+def _with_endings(rides: DataFrame) -> DataFrame:
+    """Each distinct ride with its number of `rides`, its `ending_rides`, and its `ending_trip` if it ends.
+
+    A ride's weekdays travel as one row until the rides of a link are together, where they then stay.
+    """
+    vehicle, second = ["trip_id", "instance"], F.col("arrival_sec")
+    link = [name for name in LINK if name != "dow"]
+    days = {name: F.col("dow") == dow for dow, name in enumerate(WEEKDAY_NAMES, start=1)}
+    counts = (F.count_if(on).alias(day) for day, on in days.items())
+    folded = scratch.materialize(rides.groupBy(*link, *vehicle, second).agg(*counts), "rides")
+    leaving = folded.groupBy(*vehicle, F.col("from_stop").alias("to_stop")).agg(
+        *(F.max(F.when(F.col(day) > 0, second)).alias(f"{day}_onward") for day in days)
+    )
+    going_on = sum(F.when(F.col(f"{day}_onward") >= second, 1 << n).otherwise(0) for n, day in enumerate(days))
+    judged = folded.join(leaving, [*vehicle, "to_stop"], "left")
+    judged = spread_by(judged.select(*link, "trip_id", second, *days, going_on.alias("weekdays")), *link)
+
+    dow = F.col("day") + 1
+    ends = ~weekdays.includes(dow)
+    return (
+        judged.select("*", F.posexplode(F.array(*days)).alias("day", "rides"))
+        .where("rides > 0")
+        .select(
+            *link, dow.alias("dow"), second, "rides",
+            F.when(ends, F.col("rides")).otherwise(0).alias("ending_rides"),
+            F.when(ends, F.col("trip_id")).alias("ending_trip"),
+        )
     )
-    listed = links.join(vanishing, LINK, "left")
-    return listed.withColumn("vanishing_trip_ids", F.coalesce("vanishing_trip_ids", F.array()))
