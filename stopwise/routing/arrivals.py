@@ -1,6 +1,6 @@
 """When each stop can really be reached from an origin, by timetable and on foot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.network import weekdays
@@ -64,13 +64,17 @@ def _exits(week_calls: DataFrame) -> Lookup:
     A boarding adds nothing if the search also boards that trip at an earlier call that leaves no later.
     So unless its times run backwards, a trip's calls are met once and not once for each of its stops.
     """
-    along_trip = Window.partitionBy(SEARCH, "trip_id").orderBy("stop_sequence", "departure_sec")
-    boarded_before = F.min("departure_sec").over(along_trip.rowsBetween(Window.unboundedPreceding, -1))
+
+    def is_worth_boarding(same_trip: WindowSpec) -> Column:
+        along_trip = same_trip.orderBy("stop_sequence", "departure_sec")
+        boarded_before = F.min("departure_sec").over(along_trip.rowsBetween(Window.unboundedPreceding, -1))
+        return boarded_before.isNull() | (F.col("departure_sec") < boarded_before)
+
     timed = week_calls.select("trip_id", "stop_sequence", "stop_id", "arrival_sec").dropna()
     return Lookup(
         Links(timed.toDF("exit_trip", "exit_sequence", "exit_stop", "exit_sec")),
         # A walk matches nothing under any key. Its stop, unlike null, spreads walks over the tasks.
         on={"exit_trip": F.coalesce("trip_id", "stop_id")},
         where=F.expr("exit_sequence > stop_sequence AND exit_sec >= departure_sec"),
-        needed=boarded_before.isNull() | (F.col("departure_sec") < boarded_before),
+        needed=is_worth_boarding,
     )

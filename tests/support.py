@@ -8,7 +8,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -62,9 +62,18 @@ def largest_task_share(frame: DataFrame) -> float:
     return Counter(row.task for row in tasks).most_common(1)[0][1] / len(tasks)
 
 
-@contextmanager
-def rows_joined(spark: SparkSession) -> Iterator[list[int]]:
+def rows_joined(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards holds the number of rows that each join inside the block has produced."""
+    return _counted(spark, "Join", "number of output rows")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds the number of rows that each shuffle inside the block has moved."""
+    return _counted(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _counted(spark: SparkSession, operator: str, measure: str) -> Iterator[list[int]]:
     store = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -78,8 +87,8 @@ def rows_joined(spark: SparkSession) -> Iterator[list[int]]:
         shown = store.executionMetrics(execution).mkString("", ";", ";")
         values = dict(re.findall(r"(\d+) -> ([\d,]+);", shown))
         for node in as_list(store.planGraph(execution).allNodes()):
-            for metric in as_list(node.metrics()) if "Join" in node.name() else []:
-                if metric.name() == "number of output rows":
+            for metric in as_list(node.metrics()) if operator in node.name() else []:
+                if metric.name() == measure:
                     counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
 
 
