@@ -15,7 +15,7 @@ from stopwise.operators.chains import rank_chains
 from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from tests import exhaustive
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, rows_shuffled, table
 
 DAY = date(2024, 7, 3)
 
@@ -94,6 +94,18 @@ def test_many_trips_that_meet_in_one_second_take_turns_without_being_paired(spar
     assert continuing.where(f"INT(trip_id) = INT(head_trip_id) + {count}").count() == count
 
 
+def test_calls_are_shuffled_once_and_then_travel_with_their_piece(spark, tmp_path):
+    visits = [(f"stop {n}", 100 * n, 100 * n) for n in range(41)]
+    calls = [call for n in range(4) for call in calls_of(str(n), visits[10 * n : 10 * n + 11])]
+    stop_times, trips = table(spark, "stop_times", calls), table(spark, "trips", map(trip, "0123"))
+    store = StageStore(spark, str(tmp_path))
+    with rows_shuffled(spark) as shuffled:
+        ThroughTrips(whole_trips(stop_times), trips).write(store)
+    assert [count for count in shuffled if count > 20] == [len(calls)]
+    stored = store.read("through_trip_calls")["stop_sequence", "stop_id"].collect()
+    assert stored == [(n + 1, f"stop {n}") for n in range(41)]
+
+
 def test_an_empty_timetable(spark):
     assert stitched_stop_times(table(spark, "stop_times", []), table(spark, "trips", [])).count() == 0
 
