@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from stopwise.delays.events import RUN, arrival_delay
 from stopwise.functions.times import HOUR, add_seconds, floor_time, seconds_between, slot_number
-from stopwise.network.stops import as_stations
 from stopwise.operators.joins import join_splittable
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
@@ -24,6 +23,7 @@ from stopwise.sources.upsert import UpsertTable
 from stopwise.streaming.feeds import WEATHER_MEANS, complete_arrivals
 from stopwise.streaming.runner import Feed, LiveTable, trigger
 from stopwise.weather.observations import flatten
+from stopwise.weather.site_groups import SiteGroups
 
 ARRIVALS, WEATHER = "stop_events", "weather_history"
 ARRIVAL = [*RUN, "bpuic", "arr_time", "arr_actual"]
@@ -36,11 +36,6 @@ _WEATHER_SIDE = {"site": "at", "hour_start": "serves"}
 _MATCH = [*ARRIVAL, "site", "valid_time_gmt", *WEATHER_MEANS]
 
 
-def station_sites(region_stops: DataFrame, region_stations: DataFrame) -> DataFrame:
-    """Each `bpuic` with each distinct weather `site` of its regions."""
-    return as_stations(region_stops).join(region_stations, "uuid").select("bpuic", "site").distinct()
-
-
 class MatchedArrivals(LiveTable):
     """The table `live_arrival_weather`: every distinct arrival with its delay and the weather that it met.
 
@@ -63,8 +58,9 @@ class MatchedArrivals(LiveTable):
             further_sources=[WEATHER],
             moment="hour_start",
             contribute=_both_feeds,
-            combine=lambda rows: rows.distinct(),
-            summarise=partial(_match_stored, sites=sites),
+            combine=lambda rows: rows.repartitionByRange("hour_start", "bpuic", "site").distinct(),
+            summarise=partial(_match_stored, groups=SiteGroups(sites)),
+            in_time_ranges=True,
         )
         super().__init__(feed, tables, store, **options)
         self._allowed_lateness_sec = allowed_lateness_sec
@@ -221,12 +217,13 @@ def _per_hour_served(observations: DataFrame) -> DataFrame:
     return observations.withColumn("hour_start", F.explode(hours))
 
 
-def _meet(placed: DataFrame, observations: DataFrame, how: str) -> DataFrame:
-    """Join arrivals with a `site` and `hour_start` to the observations that they meet."""
+def _meet(placed: DataFrame, observations: DataFrame, how: str, place: str = "site") -> DataFrame:
+    """Join arrivals with a `place` and `hour_start` to the observations that they meet."""
     age = seconds_between(F.col("local_time"), F.col("arr_time"))
-    meet = F.expr("site = at AND hour_start = serves") & age.between(0, LOOK_BACK_SEC - 1)
+    meet = F.expr(f"{place} = at AND hour_start = serves") & age.between(0, LOOK_BACK_SEC - 1)
+    weather = observations.withColumnsRenamed({place: "at", "hour_start": "serves"})
     # Spark takes exploded rows to be as few as their source, and would broadcast them.
-    return placed.join(observations.withColumnsRenamed(_WEATHER_SIDE).hint("merge"), meet, how)
+    return placed.join(weather.hint("merge"), meet, how)
 
 
 def _both_feeds(stop_events: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -235,14 +232,17 @@ def _both_feeds(stop_events: DataFrame, downloads: DataFrame) -> DataFrame:
     return arrivals.unionByName(observations, allowMissingColumns=True)
 
 
-def _match_stored(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def _match_stored(rows: DataFrame, groups: SiteGroups) -> DataFrame:
     arrivals = rows.where(F.col("feed") == ARRIVALS).select(*ARRIVAL, "hour_start")
     observations = rows.where(F.col("feed") == WEATHER).drop("feed", *ARRIVAL)
-    return _with_hour(_per_arrival(_meet(arrivals.join(sites, "bpuic", "left"), observations, "left")))
+    placed, weather = arrivals.join(groups.stations, "bpuic", "left"), observations.join(groups.sites, "site")
+    # All matches of an arrival come from one task, so with the join's keys they are summed up in place.
+    matched = _per_arrival(_meet(placed, weather, "left", "site_group"), "site_group", "hour_start")
+    return _with_hour(matched.drop("site_group", "hour_start"))
 
 
-def _per_arrival(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*ARRIVAL, arrival_delay().alias("delay_sec")).agg(
+def _per_arrival(matches: DataFrame, *also_by: str) -> DataFrame:
+    return matches.groupBy(*ARRIVAL, *also_by, arrival_delay().alias("delay_sec")).agg(
         F.count("valid_time_gmt").alias("observations"),
         *(F.avg(field).alias(mean) for field, mean in WEATHER_MEANS.items()),
     )

@@ -12,8 +12,9 @@ from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.streaming import feeds
-from stopwise.streaming.arrival_weather import MatchedArrivals, TimelyMatches, state_figures, station_sites
+from stopwise.streaming.arrival_weather import MatchedArrivals, TimelyMatches, state_figures
 from stopwise.streaming.runner import Feed, LiveTable
+from stopwise.weather.site_groups import station_sites
 
 
 def _catch_up(feed: Feed, tables: Tables, output_dir: str | None = None, **options) -> DataFrame:

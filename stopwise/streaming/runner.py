@@ -34,6 +34,7 @@ class Feed:
     its own output too, and doesn't depend on order. `moment` names the date or time in the key.
     If the kept rows aren't the result yet, `summarise` derives it from them, day by day.
     `contribute` also gets the rows of any `further_sources`, each as another argument.
+    If `combine` leaves its rows `in_time_ranges`, one per task, they are stored without another shuffle.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Feed:
     combine: Step
     summarise: Step | None = None
     further_sources: Sequence[str] = ()
+    in_time_ranges: bool = False
 
 
 def trigger(every: str | None) -> dict:
@@ -72,10 +74,9 @@ class LiveTable:
         self._checkpoint = store.path(f"_{feed.name}_checkpoint")
         kept = feed.combine(self._contributions)
         partition = _PERIODS[period](F.col(feed.moment).cast("date"))
-        if feed.summarise is None:
-            self._kept = self._result = UpsertTable(store, feed.name, kept.schema, partition)
-        else:
-            self._kept = UpsertTable(store, f"{feed.name}_rows", kept.schema, partition)
+        kept_name = feed.name if feed.summarise is None else f"{feed.name}_rows"
+        self._kept = self._result = UpsertTable(store, kept_name, kept.schema, partition, feed.in_time_ranges)
+        if feed.summarise is not None:
             self._result = UpsertTable(store, feed.name, feed.summarise(kept).schema, partition)
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -14,7 +14,7 @@ from stopwise.sources.literal import small_table
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.streaming.arrival_weather import MatchedArrivals, TimelyMatches, state_figures
-from tests.support import at, table
+from tests.support import at, rows_shuffled, table
 
 
 def arrival(time: str, station: int = 1) -> dict:
@@ -78,6 +78,15 @@ def test_the_record_counts_every_row_once_however_late_and_reports_the_late_ones
     assert counted == {"stop_events": (6, 2), "weather_history": (8, 3)}
 
 
+def test_an_arrival_is_shuffled_three_times_however_many_sites_it_has(spark, feeds, deliver):
+    times = [f"07-08 08:{minute:02}" for minute in range(40)]
+    weather = [observation("07-08 08:00", 10), observation("07-08 08:00", 20, "B")]
+    deliver([arrival(time) for time in times], weather)
+    with rows_shuffled(spark) as shuffled:
+        assert met(MatchedArrivals(*feeds).catch_up()) == dict.fromkeys(times, (2, 15))
+    assert max(shuffled) <= len(times) + len(weather) and sum(count >= len(times) for count in shuffled) <= 3
+
+
 def test_the_join_in_the_state_store_survives_restarts_drops_late_rows_and_forgets_old_ones(feeds, deliver):
     def catch_up(arrivals: list[dict], downloads: list[dict]) -> tuple[dict, int, int]:
         deliver(arrivals, downloads)
