@@ -7,10 +7,24 @@ from stopwise.delays.events import CALL_TIMES, arrival_delay, departure_delay
 from stopwise.functions.times import Period, clock_text, is_business_time, iso_weekday
 from stopwise.network.stops import as_stations
 from stopwise.operators.joins import join_splittable
+from stopwise.weather.site_groups import SiteGroups, station_sites
 
 _EVENT_COLUMNS = ("trip_id", "bpuic", "stop_name", "product_id", *CALL_TIMES)
 
 
+def business_events(stop_events: DataFrame, period: Period) -> DataFrame:
+    """The complete events of a period's business hours, repeats included."""
+    day = F.col("operating_day")
+    in_hours = stop_events.where(period.holds(day) & is_business_time(day, F.hour("arr_time")))
+    return in_hours.select(day, *_EVENT_COLUMNS).dropna()
+
+
+def _as_delays(events: DataFrame, *weather: str) -> DataFrame:
+    day = F.col("operating_day")
+    delays = arrival_delay().alias("arr_delay_sec"), departure_delay().alias("dep_delay_sec")
+    return events.select(day, iso_weekday(day).alias("dow"), *_EVENT_COLUMNS, *delays, "site", *weather)
+
+
 def delays_by_site(
     stop_events: DataFrame, region_stops: DataFrame, region_stations: DataFrame, period: Period
 ) -> DataFrame:
@@ -19,20 +33,8 @@ def delays_by_site(
     Events are cut to the regions and made distinct before the sites multiply them. Every later
     join is on a unique key, so the result needs no second pass to be distinct.
     """
-    day = F.col("operating_day")
-    stations = as_stations(region_stops)
-    events = (
-        stop_events.where(period.holds(day) & is_business_time(day, F.hour("arr_time")))
-        .select(day, *_EVENT_COLUMNS)
-        .dropna()
-        .join(stations, "bpuic", "left_semi")
-        .distinct()
-        .withColumns({"arr_delay_sec": arrival_delay(), "dep_delay_sec": departure_delay()})
-    )
-    sites = stations.join(region_stations, "uuid").select("bpuic", "site").distinct()
-    return events.join(sites, "bpuic").select(
-        day, iso_weekday(day).alias("dow"), *_EVENT_COLUMNS, "arr_delay_sec", "dep_delay_sec", "site"
-    )
+    events = business_events(stop_events, period).join(as_stations(region_stops), "bpuic", "left_semi")
+    return _as_delays(events.distinct().join(station_sites(region_stops, region_stations), "bpuic"))
 
 
 def with_daily_weather(site_delays: DataFrame, daily_precipitation: DataFrame) -> DataFrame:
@@ -43,15 +45,16 @@ def with_daily_weather(site_delays: DataFrame, daily_precipitation: DataFrame) -
     return joined.select(*site_delays.columns, *measures)
 
 
-def with_hourly_weather(site_delays: DataFrame, hourly_weather: DataFrame) -> DataFrame:
-    """The rows of `delays_by_site` whose site reported in their planned hour, with its weather."""
-    measures = ("avg_wspd", "avg_temp", "avg_precip", "rained")
+def with_hourly_weather(events: DataFrame, groups: SiteGroups, hourly_weather: DataFrame) -> DataFrame:
+    """The distinct `business_events` with their delays, once per site that reported in their planned hour.
+
+    An event is shuffled once, to be made distinct where the weather of all its sites is waiting.
+    """
+    measures, keys = ("avg_wspd", "avg_temp", "avg_precip", "rained"), ["site_group", "operating_day", "hour"]
     weather = hourly_weather.select("site", F.col("day").alias("operating_day"), "hour", *measures)
-    return (
-        site_delays.withColumn("hour", F.hour("arr_time"))
-        .join(weather, ["site", "operating_day", "hour"])
-        .select(*site_delays.columns, *measures)
-    )
+    placed = events.join(groups.stations, "bpuic").withColumn("hour", F.hour("arr_time"))
+    joined = placed.repartition(*keys).distinct().join(weather.join(groups.sites, "site"), keys)
+    return _as_delays(joined, *measures)
 
 
 def with_coordinates(delays: DataFrame, region_stops: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from stopwise.session import side_by_side
 from stopwise.sources.stages import StageStore
 from stopwise.sources.tables import Tables
 from stopwise.weather import aggregates, stations
+from stopwise.weather.site_groups import SiteGroups, station_sites
 
 # The uuids of shapes, in either case; None stands for all districts.
 RegionIds = Sequence[str] | None
@@ -167,7 +168,9 @@ class Region:
 
     def _join_hourly_delays(self) -> DataFrame:
         self.prepare("stops", "weather_stations", "hourly_weather")
-        return history.with_hourly_weather(self._site_delays(), self.hourly_weather)
+        events = history.business_events(self.tables["stop_events"], self.year)
+        groups = SiteGroups(station_sites(self.stops, self.weather_stations))
+        return history.with_hourly_weather(events, groups, self.hourly_weather)
 
     def _site_delays(self) -> DataFrame:
         events = self.tables["stop_events"]
