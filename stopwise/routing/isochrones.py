@@ -10,6 +10,7 @@ from stopwise.network.timetable import CALL_COLUMNS, without_copied_trips
 from stopwise.network.walking import leisurely_seconds
 from stopwise.operators.links import SLOT, Links
 from stopwise.operators.search import SEARCH, Lookup, Step, settle
+from stopwise.operators.spreading import tasks_for
 from stopwise.routing.graph import hour_slot, in_asked_slots
 from stopwise.routing.requests import Searches
 
@@ -58,10 +59,12 @@ def travel_times(
 def _original_calls(week_calls: DataFrame) -> DataFrame:
     """The timed calls without copies, which can leave a trip with other calls on other days."""
     timed = week_calls.select(*CALL_COLUMNS, weekdays.from_flags().alias("weekdays")).dropna()
+    # Calls compress so well that tasks sized by bytes would sort millions of them, several times over.
+    tasks = tasks_for(timed.sparkSession, week_calls.count())
     return weekdays.split_uneven_trips(
-        without_copied_trips(timed)
+        without_copied_trips(timed.repartition(tasks, "stop_id", "arrival_sec", "departure_sec"))
         # One shuffle by trip serves this grouping and all the windows that follow.
-        .repartition("trip_id")
+        .repartition(tasks, "trip_id")
         .groupBy(*CALL_COLUMNS)
         .agg(F.bit_or("weekdays").alias("weekdays"))
     )
