@@ -13,6 +13,8 @@ from stopwise.operators.ordered import fold_copies, unfold_copies
 
 FREQUENT_FROM_DAYS = 200
 
+_DAYS_PER_WORD = 64
+
 _SPREAD = {"least_min": 0.0, "q1_min": 0.25, "median_min": 0.5, "q3_min": 0.75, "most_min": 1.0}
 
 
@@ -23,16 +25,23 @@ def frequent_trips(
     min_days: int = FREQUENT_FROM_DAYS,
     operators: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The trips that called at one of `stops`, matched by name, on at least `min_days` days."""
-    operator = F.col("operator_abrv")
+    """The trips that called at one of `stops`, matched by name, on at least `min_days` days.
+
+    No task holds the events of its stops: they pass a hash table of the names unsorted, and a trip's days
+    are gathered as the bits of a few words.
+    """
+    operator, day = F.col("operator_abrv"), F.unix_date("operating_day")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, _DAYS_PER_WORD))
     name = normalized_label(F.col("stop_name")).alias("name")
     return (
         stop_events.where(period.holds(F.col("operating_day")))
         .where(operator.isNotNull() if operators is None else operator.isin(list(operators)))
         .select(operator, *RUN, name)
-        .join(stops.select(name), "name", "left_semi")
+        .join(stops.select(name).hint("shuffle_hash"), "name", "left_semi")
+        .groupBy(operator, "trip_id", F.floor(day / _DAYS_PER_WORD))
+        .agg(F.bit_or(day_bit).alias("days"))
         .groupBy(operator, "trip_id")
-        .agg(F.count_distinct("operating_day").cast("int").alias("active_days"))
+        .agg(F.sum(F.bit_count("days")).cast("int").alias("active_days"))
         .where(F.col("active_days") >= min_days)
     )
 
