@@ -1,8 +1,11 @@
 """Trees that are learnt in blocks against those of Spark ML."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.models import trees
 from stopwise.models.training import BLOCKED_SETTING, Boosting, TreeModel
 from stopwise.session import in_session, with_settings
 from stopwise.sources.scratch import materialize
@@ -25,3 +28,18 @@ def test_many_rows_are_learnt_in_blocks_with_the_predictions_of_spark_ml(spark,
     assert "ArrowEvalPython" in plan_of(blocked) and "ArrowEvalPython" not in plan_of(plain)
     expected = dict(plain.select("id", "score").collect())
     assert dict(blocked.select("id", "score").collect()) == pytest.approx(expected, abs=1e-5)
+
+
+def test_sign_and_size_of_a_delay_are_both_learnt_in_blocks(spark, monkeypatch):
+    monkeypatch.delattr(Boosting, "fit")
+    for name in ("DELAY_SIGN", "DELAY_SIZE"):
+        model = getattr(trees, name)
+        monkeypatch.setattr(trees, name, replace(model, boosting=replace(model.boosting, trees=2)))
+    delays = with_settings(spark, {BLOCKED_SETTING: "1"}).range(0, 200, 1, 1).selectExpr(
+        "DATE '2024-05-01' AS operating_day", "string(id) AS trip_id", "1 AS bpuic", "'A' AS site", "3 AS dow",
+        "make_timestamp_ntz(2024, 5, 1, int(8 + id % 2), 0, 0) AS arr_time", "'Bus' AS product_id",
+        "id % 2 * 120 - 30 AS arr_delay_sec", "'Post' AS stop_name", "0D AS total_daily_precip",
+        "47D AS stop_lat", "8D AS stop_lon",
+    )
+    predicted = dict(trees.predict_signed_delays(delays).select("arr_delay_sec", "predicted_sec").collect())
+    assert predicted == pytest.approx({-30: -30, 90: 90})
