@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import add_seconds, seconds_between
 from stopwise.operators.joins import join_splittable
-from stopwise.operators.picking import top_per_group
+from stopwise.operators.picking import first_per_key, top_per_group
 
 _STOP_DAY = ("operating_day", "bpuic")
 CONNECTION = (*_STOP_DAY, "line_id", "trip_id", "arr_time", "next_trip_id", "slack_sec", "missed")
@@ -20,10 +20,13 @@ def recorded_connections(stop_events: DataFrame, change_sec: int) -> DataFrame:
     """
     is_irregular = F.col("failed") | F.col("unplanned") | F.col("transit")
     calls = stop_events.dropna(subset=["bpuic", "line_id"]).where(~is_irregular.eqNullSafe(True))
-    arrivals = _reported(calls, "arr_time", "arr_actual").withColumn(
-        "moment", add_seconds(F.col("arr_time"), F.lit(change_sec))
+    arrivals = (
+        calls.dropna(subset=["arr_time", "arr_actual"])
+        .groupBy(*_STOP_DAY, "line_id", "trip_id", "arr_time")
+        .agg(F.max("arr_actual").alias("arr_actual"))
+        .withColumn("moment", add_seconds(F.col("arr_time"), F.lit(change_sec)))
     )
-    board = _departure_board(_reported(calls, "dep_time", "dep_actual"), arrivals)
+    board = _departure_board(calls.dropna(subset=["dep_time", "dep_actual"]), arrivals)
 
     onward = F.when(F.col("next.line_id") == F.col("line_id"), F.col("other")).otherwise(F.col("next"))
     outcome = {
@@ -35,11 +38,6 @@ def recorded_connections(stop_events: DataFrame, change_sec: int) -> DataFrame:
     return joined.where(onward.isNotNull()).withColumns(outcome).select(*CONNECTION)
 
 
-def _reported(calls: DataFrame, planned: str, actual: str) -> DataFrame:
-    complete = calls.dropna(subset=[planned, actual])
-    return complete.groupBy(*_STOP_DAY, "line_id", "trip_id", planned).agg(F.max(actual).alias(actual))
-
-
 def _departure_board(departures: DataFrame, asked: DataFrame) -> DataFrame:
     """For each `moment` that is `asked` at a stop, the `next` departure and the first `other` line's.
 
@@ -47,10 +45,14 @@ def _departure_board(departures: DataFrame, asked: DataFrame) -> DataFrame:
     lines per second can matter, so the window sees at most three rows per second, however busy the stop is.
     """
     departure, second = F.col("departure"), [*_STOP_DAY, "moment"]
-    per_line = departures.groupBy(*_STOP_DAY, F.col("dep_time").alias("moment"), "line_id").agg(
-        F.min(F.struct("trip_id", "line_id", "dep_time", "dep_actual")).alias("departure")
+    reports = departures.select(*_STOP_DAY, "dep_time", "line_id", "trip_id", "dep_actual")
+    per_line = first_per_key(reports, [*_STOP_DAY, "dep_time", "line_id"], ["trip_id", F.desc("dep_actual")])
+    leaving = top_per_group(per_line, [*_STOP_DAY, "dep_time"], ["trip_id", "line_id"], 2, "place").select(
+        *_STOP_DAY,
+        F.col("dep_time").alias("moment"),
+        "place",
+        F.struct("trip_id", "line_id", "dep_time", "dep_actual").alias("departure"),
     )
-    leaving = top_per_group(per_line, second, ["departure"], 2, "place").drop("line_id")
     waiting = asked.select(*second, F.lit(0).alias("place")).distinct()
 
     backwards = Window.partitionBy(*_STOP_DAY).orderBy(F.desc("moment"), F.desc("place"))
@@ -60,6 +62,6 @@ def _departure_board(departures: DataFrame, asked: DataFrame) -> DataFrame:
         leaving.unionByName(waiting, allowMissingColumns=True)
         .withColumn("next", F.last(departure, ignorenulls=True).over(later))
         .withColumn("other", F.last(after_a_change_of_line, ignorenulls=True).over(later))
-        .where(departure.isNull())
+        .where(departure.isNull() & F.col("next").isNotNull())
         .select(*second, "next", "other")
     )

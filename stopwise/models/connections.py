@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from stopwise.functions.times import HOUR, floor_time, iso_weekday
 from stopwise.models.training import Boosting
 from stopwise.network.stops import as_stations
-from stopwise.operators import metrics
+from stopwise.operators import dense_trees, metrics, saved_trees
+from stopwise.operators.boosting import Ensemble
 from stopwise.operators.encoding import TargetEncoding, target_means
 from stopwise.operators.joins import join_splittable
+from stopwise.sources import scratch
 from stopwise.sources.stages import StageStore
 
 # Misses are rare, and with shorter steps the chances of safe connections would stay far too high.
@@ -41,15 +43,18 @@ class MissModel:
     """Boosted trees with the stops' miss rates that they read. Without training rows there are no trees."""
 
     encoding: TargetEncoding
-    trees: GBTClassificationModel | None
+    trees: GBTClassificationModel | Ensemble | None
 
     @classmethod
     def train(cls, training: DataFrame, store: StageStore) -> "MissModel":
         """Learn `missed`, and save both parts as stages."""
         rates = store.write(_STOP_RATES, target_means(training, _CATEGORIES, "missed", _FOLD_KEY))
         encoding = TargetEncoding(rates, _CATEGORIES, _FOLD_KEY)
-        trees = _BOOSTING.fit(_with_features(training, encoding).withColumnRenamed("missed", "target"))
-        if trees is not None:
+        examples = _with_features(training, encoding).withColumnRenamed("missed", "target")
+        if _BOOSTING.suits_blocks(training):
+            trees = _BOOSTING.fit_in_blocks(scratch.materialize(examples["numbers", "target"], "examples"))
+            store.write(_TREES, saved_trees.as_table(store.spark, [trees]))
+        elif (trees := _BOOSTING.fit(examples)) is not None:
             store.write_model(_TREES, trees)
         return cls(encoding, trees)
 
@@ -57,20 +62,25 @@ class MissModel:
     def load(cls, store: StageStore) -> "MissModel":
         """The model that `train` last saved."""
         rates = store.read(_STOP_RATES)
-        has_trees = not rates.dropna(subset=["feature"]).isEmpty()
-        trees = GBTClassificationModel.load(store.path(_TREES)) if has_trees else None
+        if rates.dropna(subset=["feature"]).isEmpty():
+            trees = None
+        elif _TREES in store.readable_stages():
+            (trees,) = saved_trees.from_table(store.read(_TREES))
+        else:
+            trees = GBTClassificationModel.load(store.path(_TREES))
         return cls(TargetEncoding(rates, _CATEGORIES, _FOLD_KEY), trees)
 
     def score(self, connections: DataFrame) -> DataFrame:
         """Add `prob_missed`, which is 0 without trees. An unseen stop counts as an average one."""
-        scored = _BOOSTING.score(self.trees, _with_features(connections, self.encoding), "prob_missed")
+        score = dense_trees.score if isinstance(self.trees, Ensemble) else _BOOSTING.score
+        scored = score(self.trees, _with_features(connections, self.encoding), "prob_missed")
         return scored.select(*connections.columns, "prob_missed")
 
 
 def _with_features(connections: DataFrame, encoding: TargetEncoding) -> DataFrame:
     times = (iso_weekday(F.col("operating_day")), F.hour("arr_time"))
     values = F.array("slack_sec", *encoding.columns, *times, "precip_hrly").cast("array<double>")
-    return encoding.apply(connections).withColumn("features", array_to_vector(values))
+    return encoding.apply(connections).withColumns({"numbers": values, "features": array_to_vector(values)})
 
 
 def held_out_report(predictions: DataFrame) -> DataFrame:

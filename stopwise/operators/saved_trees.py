@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from stopwise.operators.boosting import Ensemble
 from stopwise.operators.histograms import Cells, Tree
-from stopwise.operators.losses import LogLoss, Loss, PinballLoss
+from stopwise.operators.losses import LogisticSlope, LogLoss, Loss, PinballLoss, SquaredSlope
 from stopwise.sources.literal import small_table
 
 SCHEMA = """model int, loss string, quantile double, start double, cuts array<array<double>>, positions int,
@@ -15,7 +15,13 @@ SCHEMA = """model int, loss string, quantile double, start double, cuts array<ar
         depth: int, cell: array<int>, width: array<int>, entry: array<int>,
         gain: array<double>, value: array<double>>>"""
 
-_LOSSES = {"squared": Loss, "logistic": LogLoss, "pinball": PinballLoss}
+_LOSSES = {
+    "squared": Loss,
+    "logistic": LogLoss,
+    "pinball": PinballLoss,
+    "squared_slope": SquaredSlope,
+    "logistic_slope": LogisticSlope,
+}
 _BY_NODE = ("cell", "width", "entry", "gain", "value")
 
 
