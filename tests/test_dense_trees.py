@@ -21,8 +21,9 @@ def test_many_rows_are_learnt_in_blocks_with_the_predictions_of_spark_ml(spark,
     )
     rows, delay = materialize(rows, "rows"), F.expr("9 * dow + 40 * precip * place + 10 * noise")
     model = TreeModel(Boosting(classify, trees=4, depth=3), ["dow"], ["precip", "place"])
+    target = delay > 30 if classify else delay
     plain, blocked = (
-        model.fit_and_score(in_session(session, rows), delay > 30 if classify else delay, F.lit(True), "score")
+        model.fit_and_score(in_session(session, rows), target, F.lit(True), "score")
         for session in (spark, with_settings(spark, {BLOCKED_SETTING: "4096"}))
     )
     assert "ArrowEvalPython" in plan_of(blocked) and "ArrowEvalPython" not in plan_of(plain)
@@ -36,10 +37,10 @@ def test_sign_and_size_of_a_delay_are_both_learnt_in_blocks(spark, monkeypatch):
         model = getattr(trees, name)
         monkeypatch.setattr(trees, name, replace(model, boosting=replace(model.boosting, trees=2)))
     delays = with_settings(spark, {BLOCKED_SETTING: "1"}).range(0, 200, 1, 1).selectExpr(
-        "DATE '2024-05-01' AS operating_day", "string(id) AS trip_id", "1 AS bpuic", "'A' AS site", "3 AS dow",
+        "DATE '2024-05-01' AS operating_day", "string(id) AS trip_id", "1 AS bpuic", "'A' AS site",
         "make_timestamp_ntz(2024, 5, 1, int(8 + id % 2), 0, 0) AS arr_time", "'Bus' AS product_id",
         "id % 2 * 120 - 30 AS arr_delay_sec", "'Post' AS stop_name", "0D AS total_daily_precip",
-        "47D AS stop_lat", "8D AS stop_lon",
+        "47D AS stop_lat", "8D AS stop_lon", "3 AS dow",
     )
     predicted = dict(trees.predict_signed_delays(delays).select("arr_delay_sec", "predicted_sec").collect())
     assert predicted == pytest.approx({-30: -30, 90: 90})
